@@ -1,0 +1,38 @@
+"""Small helpers for the columns of a DataFrame."""
+
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from panelcast.functions.text import quoted
+
+
+def require_columns(table: DataFrame, names: Iterable[str]) -> None:
+    """Refuse a table that lacks any of the columns, naming all that are missing."""
+    present = set(table.columns)
+    missing = [name for name in dict.fromkeys(names) if name not in present]
+    if missing:
+        raise ValueError(f"missing required column: {', '.join(missing)}")
+
+
+def select_named(table: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Select columns by their exact names, each once."""
+    return table.selectExpr(*map(quoted, dict.fromkeys(names)))
+
+
+def stack(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of several tables, matched by column name, with nulls for absent columns."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
+def with_evaluated(table: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are evaluated exactly once per row.
+
+    Catalyst copies a projected expression into every filter that it pushes down, which for a
+    costly one, such as decoding a whole file, repeats the work. Filters stay above a generator,
+    so the columns are made by one that yields a single row.
+    """
+    fields = [value.alias(name) for name, value in columns.items()]
+    return table.select("*", F.inline(F.array(F.struct(*fields))))
