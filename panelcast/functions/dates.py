@@ -10,11 +10,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StringType, TimestampNTZType, TimestampType
 
-from panelcast.functions.text import strip
+from panelcast.functions.text import PADDING, strip
 
 # Years outside this range are placeholders such as 9999. The range also bounds a monthly
 # series, which is what makes it safe to hold all months in one list or one task.
 FIRST_YEAR, LAST_YEAR = 1678, 2261
+_YEAR_IN_RANGE = "(?:2[01][0-9]{2}|1[7-9][0-9]{2}|16[89][0-9]|167[89]|22[0-5][0-9]|226[01])"
 MAX_MONTHS = 12 * (LAST_YEAR - FIRST_YEAR + 1)
 
 # The common month formats by label, in order of preference.
@@ -29,7 +30,7 @@ MONTH_FORMATS = {
 
 # For each strftime directive, the text it stands for and its Spark datetime pattern.
 _DIRECTIVES = {
-    "%Y": ("[0-9]{4}", "yyyy"),
+    "%Y": (_YEAR_IN_RANGE, "yyyy"),
     "%y": ("[0-9]{2}", "yy"),
     "%m": ("[0-9]{1,2}", "M"),
     "%b": ("[A-Za-z]{3}", "MMM"),
@@ -63,36 +64,37 @@ def _translate(month_format: str) -> tuple[str, str]:
     return shape, pattern
 
 
-def has_shape(text: Column, *month_formats: str) -> Column:
+def has_shape(text: Column, *month_formats: str, padded: bool = False) -> Column:
     """Whether the whole text looks like one of the formats. The date need not exist."""
     shapes = "|".join(_translate(month_format)[0] for month_format in month_formats)
-    return text.rlike(rf"\A(?:{shapes})\z")
+    padding = PADDING if padded else ""
+    return text.rlike(rf"\A{padding}(?:{shapes}){padding}\z")
 
 
 def detect_month(raw: Column) -> Column:
     """The first day of the month that text of any common format names, else null."""
-    text = strip(raw.cast("string"))
-    dashed = F.replace(text, F.lit("/"), F.lit("-"))
-    day = (
-        F.when(
-            has_shape(text, "%Y-%m", "%Y/%m", "%Y-%m-%d", "%Y/%m/%d", "%Y-%m-%d %H:%M:%S"),
-            dashed.try_cast("date"),
+    raw = raw.cast("string")
+    text, dash = strip(raw), F.lit("-")
+    numeric = ("%Y-%m", "%Y/%m", "%Y-%m-%d", "%Y/%m/%d", "%Y-%m-%d %H:%M:%S")
+    return (
+        F.when(has_shape(raw, "%Y-%m"), raw.try_cast("date"))
+        .when(
+            has_shape(raw, *numeric, padded=True),
+            F.trunc(F.replace(text, F.lit("/"), dash).try_cast("date"), "month"),
         )
-        .when(has_shape(text, "%Y%m"), F.overlay(text, F.lit("-"), 5, 0).try_cast("date"))
+        .when(has_shape(raw, "%Y%m", padded=True), F.overlay(text, dash, 5, 0).try_cast("date"))
         .when(
-            has_shape(text, "%Y %b", "%Y-%b"),
-            F.try_to_date(F.overlay(text, F.lit("-"), 5, 1), "yyyy-MMM"),
+            has_shape(raw, "%Y %b", "%Y-%b", padded=True),
+            F.try_to_date(F.overlay(text, dash, 5, 1), "yyyy-MMM"),
         )
     )
-    in_range = text.substr(1, 4).between(str(FIRST_YEAR), str(LAST_YEAR))
-    return F.when(in_range, F.trunc(day, "month"))
 
 
 def parse_month(raw: Column, month_format: str) -> Column:
     """The first day of the month, for text that fits a strftime format exactly; else null."""
     text = raw.cast("string")
-    day = F.when(has_shape(text, month_format), F.try_to_date(text, _translate(month_format)[1]))
-    return F.when(F.year(day).between(FIRST_YEAR, LAST_YEAR), F.trunc(day, "month"))
+    _, pattern = _translate(month_format)
+    return F.when(has_shape(text, month_format), F.trunc(F.try_to_date(text, pattern), "month"))
 
 
 def month_of(time: Column) -> Column:
@@ -109,9 +111,8 @@ def normalize_month(raw: Column, data_type: DataType, month_format: str | None =
 
 def normalize_year(raw: Column) -> Column:
     """The year that a value starts with, as in 2021, 2021.0 or 2021-12-31; else null."""
-    digits = F.regexp_extract_all(strip(raw.cast("string")), F.lit(r"\A[0-9]{4}(?![0-9])"), 0)
-    year = F.get(digits, 0).cast("int")
-    return F.when(year.between(FIRST_YEAR, LAST_YEAR), year)
+    start = rf"\A{PADDING}({_YEAR_IN_RANGE})(?![0-9])"
+    return F.get(F.regexp_extract_all(raw.cast("string"), F.lit(start), 1), 0).cast("int")
 
 
 def sortable_time(raw: Column, data_type: DataType) -> Column:

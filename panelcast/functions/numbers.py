@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
-from panelcast.functions.text import WHITE_SPACE, quoted
+from panelcast.functions.text import PADDING, quoted, strip
 
 # Stricter than Spark's cast, which also reads "1d", "0x1p3", "NaN" and "Infinity".
 _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
@@ -15,8 +15,10 @@ _INTEGER = r"[+-]?[0-9]++"
 
 def _padded(text: Column, pattern: str) -> Column:
     """The text without its padding if the rest fits the pattern, else null."""
-    whole = rf"\A[{WHITE_SPACE}]*+({pattern})[{WHITE_SPACE}]*+\z"
-    return F.get(F.regexp_extract_all(text.cast("string"), F.lit(whole), 1), 0)
+    text = text.cast("string")
+    return F.when(text.rlike(rf"\A{pattern}\z"), text).when(
+        text.rlike(rf"\A{PADDING}{pattern}{PADDING}\z"), strip(text)
+    )
 
 
 def nan_to_null(value: Column) -> Column:
@@ -27,7 +29,8 @@ def nan_to_null(value: Column) -> Column:
 def finite(value: Column) -> Column:
     """The value as a double, with NaN and both infinities as null."""
     number = value.cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    # Infinity times zero is NaN. Unlike a CASE, this lets Spark compute the value only once.
+    return F.nanvl(number + number * 0, F.lit(None))
 
 
 def parse_number(text: Column) -> Column:

@@ -7,6 +7,8 @@ Nulls keep their place in a window but never count as values.
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import mul
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,8 +21,6 @@ AGGREGATES: dict[str, Callable[[Column], Column]] = {
     "min": F.min,
     "max": F.max,
     "variance": F.var_samp,
-    "skewness": F.skewness,
-    "kurtosis": F.kurtosis,
     "values": F.collect_list,
     "latest": F.last,
 }
@@ -50,14 +50,29 @@ def _rank(window: Parts) -> Column:
     return (first + window["count"] + 1 - from_top) / 2
 
 
+def _standardised_sum(window: Parts, power: int) -> Column:
+    """The sum of a power of the values' z-scores; null if all values are equal.
+
+    Several times faster than Spark's ``skewness`` and ``kurtosis`` over a sliding frame.
+    """
+    mean = F.try_divide(window["sum"], window["count"])
+
+    def add(total: Column, value: Column) -> Column:
+        return total + reduce(mul, [value - mean] * power)
+
+    total = F.aggregate(window["values"], F.lit(0.0), add)
+    return F.try_divide(total, F.pow(window["variance"], power / 2))
+
+
 def _sample_skewness(window: Parts) -> Column:
-    n = window["count"]
-    return F.when(n > 2, window["skewness"] * F.sqrt(n * (n - 1)) / (n - 2))
+    n = window["count"].cast("double")
+    return F.when(n > 2, _standardised_sum(window, 3) * n / ((n - 1) * (n - 2)))
 
 
 def _sample_kurtosis(window: Parts) -> Column:
-    n = window["count"]
-    return F.when(n > 3, ((n + 1) * window["kurtosis"] + 6) * (n - 1) / ((n - 2) * (n - 3)))
+    n = window["count"].cast("double")
+    excess = _standardised_sum(window, 4) * n * (n + 1) / (n - 1) - 3 * (n - 1) * (n - 1)
+    return F.when(n > 3, excess / ((n - 2) * (n - 3)))
 
 
 STATISTICS = {
@@ -69,8 +84,8 @@ STATISTICS = {
     "count": Statistic((), lambda w: w["count"].cast("double")),
     "var": Statistic(("variance",), lambda w: w["variance"]),
     "sem": Statistic(("variance",), lambda w: F.sqrt(F.try_divide(w["variance"], w["count"] - 1))),
-    "skew": Statistic(("skewness",), _sample_skewness),
-    "kurt": Statistic(("kurtosis",), _sample_kurtosis),
+    "skew": Statistic(("values", "sum", "variance"), _sample_skewness),
+    "kurt": Statistic(("values", "sum", "variance"), _sample_kurtosis),
     "median": Statistic(("values",), _median),
     "rank": Statistic(("values", "latest"), _rank),
     # A column paired with itself.
@@ -85,13 +100,13 @@ def parts_for(statistics: Iterable[str]) -> list[str]:
 
 
 def merge_halves(early: Parts, late: Parts) -> dict[str, Column]:
-    """The mergeable parts of a window, from those of its two halves. ``early`` may be null.
+    """The mergeable parts of a window, from those of its two halves. Either may be null.
 
     Variances combine by the pairwise update of Chan, Golub and LeVeque (1979). No running total
     is ever subtracted from, so a huge value leaves no trace once it is out of the window.
     """
     zero = F.lit(0)
-    count = F.coalesce(early["count"], zero) + late["count"]
+    count = F.coalesce(early["count"], zero) + F.coalesce(late["count"], zero)
     least, greatest = F.least(early["min"], late["min"]), F.greatest(early["max"], late["max"])
     gap = F.try_divide(early["sum"], early["count"]) - F.try_divide(late["sum"], late["count"])
     squares = (

@@ -9,6 +9,8 @@ WHITE_SPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+# Any run of the same characters, in a regular expression.
+PADDING = r"\p{IsWhite_Space}*+"
 
 
 def quoted(name: str) -> str:
@@ -29,4 +31,4 @@ def strip(text: Column) -> Column:
 def normalize_sector(sector: Column) -> Column:
     """Give a sector one spelling: stripped and lower-case, or null if nothing is left."""
     text = sector.cast("string")
-    return F.when(text.rlike(f"[^{WHITE_SPACE}]"), F.lower(strip(text)))
+    return F.when(~text.rlike(rf"\A{PADDING}\z"), F.lower(strip(text)))

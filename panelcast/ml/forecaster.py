@@ -55,6 +55,14 @@ class Forecaster:
         features = LagRoller(SECTOR_MONTHS, recipe).fit(panel.select("month", "sector", LABEL))
         return cls(features, regressor)
 
+    @property
+    def recipe(self) -> Recipe:
+        return self.features.getRecipe()
+
+    @property
+    def history(self) -> DataFrame:
+        return self.features.history
+
     def transform(self, panel: DataFrame) -> DataFrame:
         """Features and a prediction for each of the panel's rows, using their true amounts."""
         return self.regressor.predict(self.features.transform(panel))
@@ -66,15 +74,15 @@ class Forecaster:
         that features no longer reach, and predicts, all within those partitions.
 
         Args:
-            history: Newer history to go on from, in the form of ``features.history``.
+            history: Newer history to go on from, in the form of :attr:`history`.
 
         Returns:
             ``sector``, ``horizon``, ``month``, the features and ``prediction``.
         """
         if horizon < 1:
             raise ValueError("horizon must be at least 1")
-        recipe, ahead = self.features.getRecipe(), F.col("horizon")
-        rows = (self.features.history if history is None else history).select(
+        recipe, ahead = self.recipe, F.col("horizon")
+        rows = (self.history if history is None else history).select(
             "sector", "month", LABEL, (1 - F.col(STEPS_BACK)).alias("horizon")
         )
         # Forecasts ride along on the newest row of their sector until the end.
@@ -101,7 +109,7 @@ class Forecaster:
 
     def save(self, path: str) -> None:
         """Write everything under a new path. A saved forecaster may be in use, so none is replaced."""
-        spark = self.features.history.sparkSession
+        spark = self.history.sparkSession
         if files.list_names(spark, path):
             raise FileExistsError(f"{path} is not empty; save each forecaster under a new path")
         self.features.write().session(spark).save(f"{path}/features")

@@ -24,7 +24,8 @@ from pyspark.ml.regression import (
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions.numbers import finite_or_zero
+from panelcast.functions.numbers import finite, finite_or_zero
+from panelcast.functions.text import quoted
 from panelcast.sources import files
 from panelcast.workspace import checkpoint
 
@@ -45,7 +46,7 @@ class TreeModel:
     ensemble: GBTRegressionModel | RandomForestRegressionModel
 
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
-        vectors = rows.withColumn("_features", _vector(finite_or_zero(self.features)))
+        vectors = rows.withColumn("_features", array_to_vector(_values(self.features)))
         predicted = self.ensemble.transform(vectors).withColumn(name, F.col("_prediction"))
         return predicted.drop("_features", "_prediction")
 
@@ -75,23 +76,21 @@ class TrainingSet:
 
     @classmethod
     def prepare(cls, rows: DataFrame, features: Sequence[str], label: str) -> "TrainingSet":
-        inputs = [f"x{i}" for i in range(len(features))]
-        points = rows.select(finite_or_zero([*features, label])).toDF(*inputs, "label")
         if len(features) <= MAX_CONDENSED_FEATURES:
-            points, n_rows = _condense(points, inputs)
+            points, n_rows = _condense(rows, features, label)
             most_points = min(n_rows, LEVELS ** len(features))
         else:
-            points = points.withColumn("weight", F.lit(1))
-            most_points = n_rows = points.count()
+            points = rows.select(_values(features), *finite_or_zero([label]), F.lit(1))
+            most_points = n_rows = rows.count()
         if n_rows == 0:
             raise ValueError("there are no rows to learn from")
 
         # MLlib draws its samples by partition and position. Fixing both by the points' content
         # makes a seed give the same trees however the input happened to be split.
         tasks = math.ceil(most_points * len(features) / _VALUES_PER_TASK)
-        content = F.xxhash64(*inputs, F.col("label").cast("float")).alias("content")
         settled = (
-            points.select(F.array(*inputs).alias("values"), "label", "weight", content)
+            points.toDF("values", "label", "weight")
+            .withColumn("content", F.xxhash64("values", "label"))
             .repartition(tasks, "content")
             .sortWithinPartitions("content")
             .select(array_to_vector(F.col("values")).alias("_features"), "label", "weight")
@@ -99,17 +98,25 @@ class TrainingSet:
         return cls(list(features), checkpoint(settled), n_rows)
 
 
-def _vector(values: Sequence[Column]) -> Column:
-    return array_to_vector(F.array(*values))
+def _values(features: Sequence[str]) -> Column:
+    """The features as one array, with zero for the missing ones.
+
+    They are cleaned in a loop: an expression per column of a wide table makes generated code
+    too long for the JVM to compile.
+    """
+    values = F.expr(f"array({', '.join(f'double({quoted(name)})' for name in features)})")
+    return F.transform(values, lambda value: F.coalesce(finite(value), F.lit(0.0)))
 
 
-def _condense(points: DataFrame, inputs: Sequence[str]) -> tuple[DataFrame, int]:
-    """Move each value to the nearest of its feature's levels, and merge the points that coincide.
+def _condense(rows: DataFrame, features: Sequence[str], label: str) -> tuple[DataFrame, int]:
+    """Move each value to the nearest of its feature's levels, and merge the rows that coincide.
 
     Levels are quantiles, closer together in the tails, where squared errors are made. MLlib puts
     thresholds halfway between levels, just where "nearest" changes, so the trees apply to the
-    original values as they are. Also returns the number of points that went in.
+    original values as they are. Returns each cell's values, label and weight, and the row count.
     """
+    inputs = [f"x{i}" for i in range(len(features))]
+    points = rows.select(finite_or_zero([*features, label])).toDF(*inputs, "label")
     shares = ((1 - np.cos(np.linspace(0, np.pi, LEVELS))) / 2).tolist()
     fractions = F.expr(f"array({', '.join(f'{share!r}D' for share in shares)})")
     quantiles = (F.percentile(_leading_digits(F.col(name)), fractions) for name in inputs)
@@ -122,21 +129,23 @@ def _condense(points: DataFrame, inputs: Sequence[str]) -> tuple[DataFrame, int]
     # Bucketizer wants two buckets at least, so a last one starts where no value can be.
     edges = [[-np.inf, *(v[:-1] / 2 + v[1:] / 2), np.finfo(float).max, np.inf] for v in levels]
     nearest = Bucketizer(splitsArray=edges, inputCols=inputs, outputCols=indices)
+    # The last digits of a mean depend on the order of addition, and would decide tied splits.
+    mean = F.greatest(F.min("label"), F.least(F.max("label"), F.avg("label").cast("float")))
     cells = (
         nearest.transform(points)
         .groupBy(indices)
-        .agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+        .agg(mean.alias("label"), F.count("*").alias("weight"))
     )
     values = (
-        f"array({', '.join(f'{level!r}D' for level in own.tolist())})[int({index})] AS {name}"
-        for own, index, name in zip(levels, indices, inputs)
+        f"array({', '.join(f'{level!r}D' for level in own.tolist())})[int({index})]"
+        for own, index in zip(levels, indices)
     )
-    return cells.selectExpr(*values, "label", "weight"), count
+    return cells.selectExpr(f"array({', '.join(values)})", "label", "weight"), count
 
 
 def _leading_digits(value: Column) -> Column:
-    """A value to about four digits, which keeps exact quantiles small and free of row order."""
-    unit = F.pow(2.0, F.floor(F.log2(F.abs(value))) - 12)
+    """A value to about three digits, which keeps exact quantiles small and free of row order."""
+    unit = F.pow(2.0, F.floor(F.log2(F.abs(value))) - 9)
     return F.coalesce(F.rint(F.try_divide(value, unit)) * unit, F.lit(0.0))
 
 
@@ -175,9 +184,9 @@ class Forest(_Ensemble):
 class Boosting(_Ensemble):
     """Gradient-boosted trees. Each corrects ``learning_rate`` of the error that it finds."""
 
-    trees: int = 10
+    trees: int = 8
     max_depth: int = 4
-    learning_rate: float = 0.6
+    learning_rate: float = 0.7
     subsample: float = 1.0
     seed: int = 7
 

@@ -16,6 +16,7 @@ from panelcast.functions.headers import GRAINS, KEY_NAMES, column_position, targ
 from panelcast.functions.text import normalize_sector, strip
 from panelcast.operators.columns import with_evaluated
 from panelcast.operators.ordering import number_in_groups
+from panelcast.operators.partitioning import spread
 from panelcast.operators.pieces import Ordering
 from panelcast.sources.csv_files import MAIN_FILE
 from panelcast.sources.csv_text import decode_csv, explode_records, field_at, inferred_type
@@ -40,7 +41,7 @@ def open_files(
         .when(name == main_file, "main")
         .otherwise("side")
     )
-    decoded = decode_csv(files, F.when(is_csv, F.col("content"))).drop("content")
+    decoded = decode_csv(spread(files, "file_id"), F.when(is_csv, F.col("content"))).drop("content")
     stripped = decoded.withColumn("header", F.transform(header, strip))
     key_at = F.struct(*(column_position(header, names).alias(key) for key, names in KEY_NAMES.items()))
     return with_evaluated(stripped, role=role, key_at=key_at)

@@ -52,14 +52,15 @@ def prepend_history(
     in the join, which is an inner one so that adaptive execution can split a hot key.
     """
     first = F.min(TIME) if series.ascending else F.max(TIME)
-    groups = map(column, (*batch_keys, *series.keys))
-    starts = series.with_time(rows).groupBy(*groups).agg(first.alias("_start"))
+    keys = {f"_key{i}": column(key) for i, key in enumerate(series.keys)}
+    groups = [*map(column, batch_keys), *(key.alias(alias) for alias, key in keys.items())]
+    starts = series.with_time(rows).groupBy(groups).agg(first.alias("_start"))
 
     time, start = F.col(TIME), F.col("_start")
     earlier = (
-        starts.join(series.with_time(history), list(series.keys))
+        starts.join(series.with_time(history), [key.eqNullSafe(F.col(a)) for a, key in keys.items()])
         .where(time < start if series.ascending else time > start)
-        .drop(TIME, "_start", STEPS_BACK)
+        .drop(*keys, TIME, "_start", STEPS_BACK)
     )
     return stack(
         [rows.withColumn("is_history", F.lit(False)), earlier.withColumn("is_history", F.lit(True))]

@@ -18,6 +18,7 @@ from panelcast.functions.numbers import coerce_target, finite
 from panelcast.functions.text import column
 from panelcast.operators.columns import require_columns, stack
 from panelcast.operators.keys import clean_key, strip_headers
+from panelcast.operators.partitioning import spread
 
 
 def main_columns(
@@ -105,7 +106,7 @@ def fill_gaps(cells: DataFrame, months: Sequence[date]) -> DataFrame:
     done = F.lag(at, 1, 0).over(by_month)
     until = F.when(F.lead(at).over(by_month).isNull(), len(months)).otherwise(at)
     spans = (
-        cells.where(F.col("sector").isNotNull())
+        spread(cells.where(F.col("sector").isNotNull()), "sector")
         .withColumn("_at", F.coalesce(F.array_position(calendar, F.col("month")), F.lit(0)))
         .withColumns({"_from": done + 1, "_length": until - done})
         .withColumn("_month", F.explode(F.slice(calendar, "_from", "_length")))

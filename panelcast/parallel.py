@@ -4,10 +4,12 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
 
 
-def run_all(work: Callable, items: Iterable, parallelism: int = 8) -> list:
-    """``work(item)`` for each item, in order. Job groups and scheduler pools carry over."""
+def run_all(spark: SparkSession, work: Callable, items: Iterable, parallelism: int = 8) -> list:
+    """``work(item)`` for each item, in order. Job groups, tags and scheduler pools carry over."""
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(parallelism) as pool:
-        started = [pool.submit(inheritable_thread_target(work), item) for item in items]
+        started = [pool.submit(inheriting(work), item) for item in items]
         return [future.result() for future in started]

@@ -1,5 +1,7 @@
 """Jobs that train, judge, tune and apply forecasters of each sector's monthly amount."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from panelcast.operators.features import Recipe, fill_zero
 from panelcast.operators.panel import dense_panel, latest_reports, observed_months
 from panelcast.plans.features import HOLDOUT_START, panel_features
 from panelcast.plans.panel import read_keyed, read_reports, series_panel
-from panelcast.sources.sinks import write_parquet
+from panelcast.sources.sinks import write_months, write_parquet
 from panelcast.sources.tables import SIDE_TABLES, small_table
 from panelcast.workspace import checkpoint, new_folder
 
@@ -138,10 +140,15 @@ def feature_recipe_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.search_recipes(series_panel(spark, data_dir), RECIPES)
 
 
-def train_and_publish_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def train_and_publish_model(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    holdout_start: date = HOLDOUT_START,
+) -> DataFrame:
     """Merge, compare, prune and tune; save the final forecaster and report each stage's scores."""
-    table = _modelling_table(spark, data_dir)
-    return workflow.train_and_publish(table, HOLDOUT, output or new_folder(spark, "forecaster"))
+    table, holdout = _modelling_table(spark, data_dir), validation.holdout(holdout_start)
+    return workflow.train_and_publish(table, holdout, output or new_folder(spark, "forecaster"))
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -161,8 +168,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str, output: str | None = Non
 def next_month_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Forecast the coming month for every sector, replacing earlier forecasts of that month only."""
     forecasts = Forecaster.fit(series_panel(spark, data_dir)).forecast().drop("horizon")
-    writer = forecasts.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(output or new_folder(spark, "forecasts"), mode="overwrite", partitionBy="month")
+    write_months(forecasts, output or new_folder(spark, "forecasts"))
     return forecasts
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.operators import dataset, merge, panel, quality
 from panelcast.operators.keys import canonicalize_keys
 from panelcast.operators.ordering import sort_with_position
+from panelcast.parallel import run_all
 from panelcast.sources.sinks import write_csv
 from panelcast.sources.tables import MAIN_TABLE, SIDE_TABLES, read_table
 from panelcast.workspace import new_folder
@@ -17,7 +18,8 @@ def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_keyed(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     """Tables by name, with canonical keys."""
-    return {name: canonicalize_keys(read_table(spark, data_dir, name)) for name in names}
+    tables = run_all(spark, lambda name: canonicalize_keys(read_table(spark, data_dir, name)), names)
+    return dict(zip(names, tables))
 
 
 def panel_densify(spark: SparkSession, data_dir: str) -> DataFrame:

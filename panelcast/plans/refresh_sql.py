@@ -4,7 +4,7 @@ from panelcast.plans.cleaning_sql import not_nan
 from panelcast.plans.features_sql import DEALS, FEATURED_PANELS, deal_features
 from panelcast.plans.forecasting_sql import NEXT_PREDICTION, PRE_HOLDOUT_MODEL, RECENT_AMOUNTS
 from panelcast.plans.panel_sql import PANELS
-from panelcast.plans.scoring_sql import REQUESTS, SCORED
+from panelcast.plans.scoring_sql import REQUESTS, SCORED_REQUESTS
 
 REFRESHED_FEATURES = f"""WITH {FEATURED_PANELS},
 known AS (SELECT month, sector FROM reports WHERE reported_at < TIMESTAMP '2024-07-01')
@@ -27,14 +27,8 @@ FROM {DEALS} QUALIFY steps_back <= 6"""
 
 CURRENT_PRICE_FEATURES = deal_features("deal_price", lags=(1,), windows=(3,))
 
-REQUEST_PREDICTIONS = f"""WITH {REQUESTS},
-accepted AS (
-    SELECT record_no AS row_id, request_id AS batch_id, year_month, sector, month, amount,
-           amount IS NULL AS to_predict
-    FROM records JOIN outcomes USING (request_id) WHERE status = 'ok'),
-{SCORED}
-SELECT batch_id AS request_id, row_id AS record_no, sector, year_month, prediction
-FROM scored WHERE to_predict"""
+REQUEST_PREDICTIONS = f"""WITH {SCORED_REQUESTS}
+SELECT request_id, record_no, sector, year_month, prediction FROM answered WHERE to_predict"""
 
 DAILY_TRAFFIC = f"""WITH {REQUESTS}
 SELECT CAST(received_at AS DATE) AS day, kind, status, count(*) AS n_requests,

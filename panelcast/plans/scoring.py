@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from panelcast.ml.forecaster import LABEL, SECTOR_MONTHS, STANDARD_RECIPE, Forecaster
 from panelcast.ml.linear import LeastSquares
-from panelcast.ml.stages import LagRoller
 from panelcast.ml.trees import Boosting
+from panelcast.operators.history import history_tail
 from panelcast.plans.panel import series_panel
 from panelcast.scoring import batches, jobs, requests
 from panelcast.sources.tables import read_table, table_path
@@ -56,9 +56,9 @@ def prediction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def features_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of every row of the accepted batches, continuing from the end of the panel."""
-    fitted = LagRoller(SECTOR_MONTHS, STANDARD_RECIPE).fit(series_panel(spark, data_dir))
+    history = history_tail(series_panel(spark, data_dir), SECTOR_MONTHS, STANDARD_RECIPE)
     rows = batches.prepare_rows(read_table(spark, data_dir, "scoring_rows"))
-    featured = batches.batch_features(batches.accepted_rows(rows), fitted)
+    featured = batches.batch_features(batches.accepted_rows(rows), history, STANDARD_RECIPE)
     return featured.select("row_id", "batch_id", "sector", "year_month", *_FEATURES)
 
 

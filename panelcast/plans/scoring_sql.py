@@ -70,7 +70,7 @@ REQUEST_STATUSES = f"WITH {REQUESTS} SELECT request_id, kind, status, n_rows FRO
 _CONTINUED_FEATURES = standard_features(
     "continued",
     "PARTITION BY batch_id, sector ORDER BY month, row_id",
-    "0 AS fit, row_id, batch_id, sector, year_month, month, to_predict",
+    "0 AS fit, row_id, batch_id, sector, year_month, month, amount, to_predict",
 )
 
 # Given ``accepted`` rows of batches, ``scored`` has their features and linear predictions.
@@ -114,3 +114,25 @@ SELECT batch_id,
            AS position,
        row_id, sector, year_month, prediction
 FROM scored WHERE to_predict QUALIFY position <= 10"""
+
+# Ends in ``answered``: the same for the records of all sound requests.
+SCORED_REQUESTS = f"""{REQUESTS},
+accepted AS (
+    SELECT record_no AS row_id, request_id AS batch_id, year_month, sector, month, amount,
+           amount IS NULL AS to_predict
+    FROM records JOIN outcomes USING (request_id) WHERE status = 'ok'),
+{SCORED},
+answered AS (
+    SELECT * FROM (SELECT * RENAME (batch_id AS request_id, row_id AS record_no) FROM scored)
+    JOIN (SELECT request_id, kind FROM requests) USING (request_id))"""
+
+JSON_REQUEST_FEATURES = f"""WITH {SCORED_REQUESTS}
+SELECT request_id, record_no, sector, year_month, {FEATURE_LIST}
+FROM answered WHERE kind = 'json' AND to_predict"""
+
+UPLOAD_FEATURES = f"""WITH {SCORED_REQUESTS}
+SELECT request_id, record_no,
+       CAST(row_number() OVER (PARTITION BY request_id ORDER BY sector, month, record_no)
+            AS INTEGER) AS position,
+       sector, year_month, amount, to_predict, {FEATURE_LIST}
+FROM answered WHERE kind = 'csv'"""

@@ -12,9 +12,8 @@ from panelcast.functions.dates import detect_month
 from panelcast.functions.numbers import finite, nan_to_null
 from panelcast.functions.text import column, normalize_sector
 from panelcast.ml.forecaster import LABEL, Forecaster
-from panelcast.ml.stages import LagRollerModel
 from panelcast.operators.columns import require_columns
-from panelcast.operators.features import Series
+from panelcast.operators.features import Recipe, Series
 from panelcast.operators.history import features_with_history
 from panelcast.operators.pieces import DEFAULT_PIECE_ROWS
 from panelcast.sources.csv_files import read_csv
@@ -69,7 +68,8 @@ def accepted_rows(prepared: DataFrame) -> DataFrame:
 
 def batch_features(
     prepared: DataFrame,
-    fitted: LagRollerModel,
+    history: DataFrame,
+    recipe: Recipe,
     batch: str = "batch_id",
     order: str = "row_id",
     piece_rows: int | None = DEFAULT_PIECE_ROWS,
@@ -77,13 +77,14 @@ def batch_features(
     """Append features. A series is one batch and sector as written, by month and then ``order``."""
     tiebreak = [order] if order in prepared.columns else []
     series = Series(SECTOR, "month", tiebreak, piece_rows=piece_rows)
-    return features_with_history(prepared, fitted.history, series, fitted.getRecipe(), [batch])
+    return features_with_history(prepared, history, series, recipe, [batch])
 
 
 def score_rows(rows: DataFrame, forecaster: Forecaster) -> DataFrame:
     """Every row of the accepted batches with ``month``, ``to_predict``, features and a prediction."""
-    featured = batch_features(accepted_rows(prepare_rows(rows)), forecaster.features)
-    return forecaster.regressor.predict(featured).drop(LABEL)
+    accepted = accepted_rows(prepare_rows(rows))
+    featured = batch_features(accepted, forecaster.history, forecaster.recipe)
+    return forecaster.regressor.predict(featured)
 
 
 def position_in_batch(batch: str, order: str) -> Column:
@@ -127,4 +128,9 @@ def score_table(
 
     rejected = batch_outcomes(prepare_rows(rows)).where(~F.col("accepted"))
     write_json(rejected.select("batch_id", "reason"), f"{output_path}/rejected")
-    return write_parquet(score_rows(rows, forecaster), f"{output_path}/scored")
+
+    # The caller's own columns of these names step aside while scoring uses them.
+    aside = {name: f"_sent_{name}" for name in ("month", LABEL)}
+    scored = score_rows(rows.withColumnsRenamed(aside), forecaster).drop(*aside)
+    restored = scored.withColumnsRenamed({moved: name for name, moved in aside.items()})
+    return write_parquet(restored, f"{output_path}/scored")

@@ -12,6 +12,7 @@ from panelcast.functions.dates import detect_month
 from panelcast.functions.numbers import parse_number
 from panelcast.ml.forecaster import LABEL, Forecaster
 from panelcast.operators.columns import stack, with_evaluated
+from panelcast.operators.partitioning import spread
 from panelcast.scoring.batches import AMOUNT, SECTOR, YEAR_MONTH, batch_features
 from panelcast.sources.csv_text import decode_csv, field_at
 from panelcast.sources.json_text import decode_json, member_string, member_text
@@ -39,7 +40,8 @@ def decode_requests(log: DataFrame, keep_other_columns: bool = False) -> DataFra
         keep_other_columns: Give each CSV record the rest of its fields as a JSON list.
     """
     kind, body, header = F.col("kind"), F.col("body"), F.col("header")
-    requests = decode_json(log.dropDuplicates(["request_id"]), F.when(kind == "json", body), _SENT)
+    requests = spread(log.dropDuplicates(["request_id"]), "request_id", "kind")
+    requests = decode_json(requests, F.when(kind == "json", body), _SENT)
     requests = decode_csv(requests, F.when(kind == "csv", body))
     at = {name: F.array_position(header, name).cast("int") - 1 for name in _SENT}
 
@@ -103,7 +105,9 @@ def score_requests(validated: DataFrame, forecaster: Forecaster) -> DataFrame:
     records = request_records(validated.where(F.col("status") == "ok")).withColumns(
         {"month": detect_month(F.col(YEAR_MONTH)), "to_predict": F.col(LABEL).isNull()}
     )
-    featured = batch_features(records, forecaster.features, "request_id", "record_no", piece_rows=None)
+    featured = batch_features(
+        records, forecaster.history, forecaster.recipe, "request_id", "record_no", piece_rows=None
+    )
     return forecaster.regressor.predict(featured)
 
 

@@ -63,7 +63,8 @@ def read_csv(
     if schema is not None:
         return reader(header=True).csv(path, schema)
 
-    first = reader(header=False).csv(path).first()
+    # In multi-line mode, Spark's look at the first record loses the escapes of a path.
+    first = reader(header=False).csv(path, multiLine=multiline and "\\" not in path).first()
     names = [(name or "").strip(WHITE_SPACE) for name in first or ()]
     if not any(names):
         raise UnreadableCsv(f"{path} has no header")

@@ -48,7 +48,7 @@ class CurrentForecasts(StreamJob):
         self.forecasts = StoredTable(self.spark, f"{path}/forecasts", forecast, by_sector)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        recipe, reports = self.forecaster.features.getRecipe(), clean_reports(batch)
+        recipe, reports = self.forecaster.recipe, clean_reports(batch)
         before = self.recent.snapshot(before=version)
         known = [date.fromisoformat(month) for month in before.notes.get("months", ())]
         months = sorted({*known, *observed_months(reports)})[-recipe.rows_behind :]

@@ -1,12 +1,15 @@
 """Comparing tables regardless of row order, with a tolerance for floating-point numbers."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import contextmanager, redirect_stdout
+from datetime import date
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
@@ -58,3 +61,26 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows > 0
     assert_same_rows(rows_of(actual), rows_of(expected))
+
+
+def plan_of(table: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain()
+    return printed.getvalue()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]):
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def month_number(number: int) -> date:
+    """Months counted from January 2020."""
+    return date(2020 + number // 12, number % 12 + 1, 1)
