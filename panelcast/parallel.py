@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 def run_all(spark: SparkSession, work: Callable, items: Iterable, parallelism: int = 8) -> list:
     """``work(item)`` for each item, in order. Job groups, tags and scheduler pools carry over."""
-    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(parallelism) as pool:
-        started = [pool.submit(inheriting(work), item) for item in items]
+        # Wrapped anew for each item, so that no two threads share one copy of the properties.
+        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in started]
