@@ -48,12 +48,12 @@ def coerce_target(text: Column) -> Column:
     return F.coalesce(parse_number(text), F.lit(0.0))
 
 
-def missing_to_null(table: DataFrame) -> DataFrame:
+def missing_to_null(table: DataFrame, keep_empty_text: bool = False) -> DataFrame:
     """Turn NaN and empty text into null in every column of a table."""
     templates = {
         DoubleType: "nanvl({0}, NULL) AS {0}",
         FloatType: "nanvl({0}, CAST(NULL AS FLOAT)) AS {0}",
-        StringType: "nullif({0}, '') AS {0}",
+        StringType: "{0}" if keep_empty_text else "nullif({0}, '') AS {0}",
     }
     return table.selectExpr(
         *(

@@ -99,6 +99,29 @@ def parts_for(statistics: Iterable[str]) -> list[str]:
     return sorted({"count"}.union(*(STATISTICS[name].parts for name in statistics)))
 
 
+def parts_of(window: Column) -> dict[str, Column]:
+    """All parts of a window that is at hand as an array, newest value first."""
+    values = F.array_compact(window)
+    count = F.array_size(values)
+    total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+    mean = F.try_divide(total, count)
+    squares = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + (value - mean) ** 2)
+    least, greatest = F.array_min(values), F.array_max(values)
+    return {
+        "count": count,
+        "sum": total,
+        "min": least,
+        "max": greatest,
+        "variance": _variance(squares, count, least == greatest),
+        "values": values,
+        "latest": F.get(window, 0),
+    }
+
+
+def _variance(squares: Column, count: Column, all_equal: Column) -> Column:
+    return F.when(count > 1, F.when(all_equal, 0.0).otherwise(F.try_divide(squares, count - 1)))
+
+
 def merge_halves(early: Parts, late: Parts) -> dict[str, Column]:
     """The mergeable parts of a window, from those of its two halves. Either may be null.
 
@@ -114,11 +137,10 @@ def merge_halves(early: Parts, late: Parts) -> dict[str, Column]:
         + F.coalesce(late["variance"] * (late["count"] - 1), zero)
         + F.coalesce(gap * gap * F.try_divide(early["count"] * late["count"], count), zero)
     )
-    variance = F.when(least == greatest, 0.0).otherwise(F.try_divide(squares, count - 1))
     return {
         "count": count,
         "sum": F.coalesce(early["sum"] + late["sum"], early["sum"], late["sum"]),
         "min": least,
         "max": greatest,
-        "variance": F.when(count > 1, variance),
+        "variance": _variance(squares, count, least == greatest),
     }

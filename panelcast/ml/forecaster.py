@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.ml.linear import LeastSquares, LinearModel
 from panelcast.ml.stages import LagRoller, LagRollerModel
 from panelcast.ml.trees import Boosting, Forest, TreeModel
-from panelcast.operators.features import POLICIES, Recipe, Series, add_features
-from panelcast.operators.history import STEPS_BACK
+from panelcast.operators.features import POLICIES, Recipe, Series, add_features, next_features
 from panelcast.sources import files
 from panelcast.workspace import checkpoint
 
@@ -70,48 +69,37 @@ class Forecaster:
     def forecast(self, horizon: int = 1, history: DataFrame | None = None) -> DataFrame:
         """Forecast the months after the history, feeding each prediction back as an amount.
 
-        The history is shuffled by sector once. Every step then appends a month, drops the one
-        that features no longer reach, and predicts, all within those partitions.
+        Each sector's few history rows are gathered into one, and every step extends that row, so
+        any horizon takes one shuffle.
 
         Args:
-            history: Newer history to go on from, in the form of :attr:`history`.
+            history: The last months of a newer panel, to go on from those instead.
 
         Returns:
             ``sector``, ``horizon``, ``month``, the features and ``prediction``.
         """
         if horizon < 1:
             raise ValueError("horizon must be at least 1")
-        recipe, ahead = self.recipe, F.col("horizon")
-        rows = (self.history if history is None else history).select(
-            "sector", "month", LABEL, (1 - F.col(STEPS_BACK)).alias("horizon")
+        newest_first = F.sort_array(F.collect_list(F.struct("month", LABEL)), asc=False)
+        sectors = (
+            (self.history if history is None else history)
+            .groupBy("sector")
+            .agg(F.max("month").alias("last_month"), newest_first[LABEL].alias("recent"))
         )
-        # Forecasts ride along on the newest row of their sector until the end.
-        rows = rows.withColumn("made", F.array()).repartition("sector")
-        result = F.struct("horizon", "month", *recipe.feature_names, "prediction")
-        for step in range(1, horizon + 1):
-            later = F.explode(F.sequence(F.lit(0), (ahead == step - 1).cast("int")))
-            extended = rows.withColumn("later", later).select(
-                "sector",
-                F.add_months("month", "later").alias("month"),
-                F.when(F.col("later") == 0, F.col(LABEL)).alias(LABEL),
-                (ahead + F.col("later")).alias("horizon"),
-                F.when(F.col("later") == 1, F.col("made")).alias("made"),
+        features = next_features(self.recipe, {LABEL: F.col("recent")})
+        steps = [f"step{ahead}" for ahead in range(1, horizon + 1)]
+        for ahead, step in enumerate(steps, 1):
+            month = F.add_months("last_month", ahead).alias("month")
+            made = F.struct(F.lit(ahead).alias("horizon"), month, *features, "prediction")
+            sectors = self.regressor.predict(sectors.withColumns(features)).withColumns(
+                {step: made, "recent": F.array_prepend("recent", F.col("prediction"))}
             )
-            predicted = self.regressor.predict(panel_features(extended, recipe))
-            rows = predicted.where(ahead > step - recipe.rows_behind).select(
-                "sector",
-                "month",
-                F.when(ahead == step, F.col("prediction")).otherwise(F.col(LABEL)).alias(LABEL),
-                "horizon",
-                F.when(ahead == step, F.concat("made", F.array(result))).alias("made"),
-            )
-        return rows.select("sector", F.inline("made"))
+        return sectors.select("sector", F.inline(F.array(*steps)))
 
     def save(self, path: str) -> None:
         """Write everything under a new path. A saved forecaster may be in use, so none is replaced."""
         spark = self.history.sparkSession
-        if files.list_names(spark, path):
-            raise FileExistsError(f"{path} is not empty; save each forecaster under a new path")
+        files.require_unused(spark, path)
         self.features.write().session(spark).save(f"{path}/features")
         self.regressor.save(spark, f"{path}/regressor")
         about = {"regressor": type(self.regressor).__name__}

@@ -3,7 +3,8 @@
 from collections.abc import Sequence
 from dataclasses import asdict
 
-from pyspark.ml import Estimator, Model, Transformer
+from pyspark.ml import Estimator, Model, Pipeline, Transformer
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import (
@@ -164,3 +165,11 @@ class ZeroFiller(Transformer, HasInputCols, DefaultParamsReadable, DefaultParams
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return fill_zero(dataset, self.getInputCols())
+
+
+def forecasting_stages(series: Series, recipe: Recipe, label: str, regressor: Estimator) -> Pipeline:
+    """The feature step, zero filling and any MLlib regressor, to be fitted and saved as one."""
+    features = recipe.feature_names
+    assembler = VectorAssembler(inputCols=features, outputCol=regressor.getFeaturesCol())
+    labelled = regressor.copy({regressor.labelCol: label})
+    return Pipeline(stages=[LagRoller(series, recipe), ZeroFiller(features), assembler, labelled])

@@ -18,6 +18,7 @@ from panelcast.operators.columns import with_evaluated
 from panelcast.operators.ordering import number_in_groups
 from panelcast.operators.partitioning import spread
 from panelcast.operators.pieces import Ordering
+from panelcast.operators.skew import lookup_table
 from panelcast.sources.csv_files import MAIN_FILE
 from panelcast.sources.csv_text import decode_csv, explode_records, field_at, inferred_type
 from panelcast.workspace import checkpoint
@@ -166,7 +167,7 @@ def side_grains(catalogued: DataFrame) -> DataFrame:
             "feeds_bridge": has("sector", "city"),
         }
     )
-    bridges = sides.groupBy("folder").agg(F.bool_or("feeds_bridge").alias("has_bridge"))
+    bridges = lookup_table(sides, ["folder"], F.bool_or("feeds_bridge").alias("has_bridge"))
     grain = F.col("grain")
     reason = F.when(grain.isNull(), "no_key").when(
         (grain == "city") & ~F.col("has_bridge"), "no_bridge"

@@ -5,7 +5,7 @@ which features to derive. Offsets count rows, not time, and never cross from one
 another. Any number of features costs one shuffle.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -166,19 +166,24 @@ def add_features(
     sources = list(dict.fromkeys(name for recipe in recipes for name in recipe.columns))
     require_columns(rows, [*series.columns, *sources])
     ordering = series.ordering(sources)
-    timed = series.with_time(rows)
-
-    cuts = series.piece_rows and find_cuts(
-        timed if cut_like is None else series.with_time(cut_like),
-        ordering,
-        series.piece_rows,
-        behind=max(recipe.rows_behind for recipe in recipes),
-        ahead=max(recipe.rows_ahead for recipe in recipes),
-    )
-    if cuts:
-        featured = _derive(cuts.assign(timed), ordering, [PIECE], recipes).where(~F.col(BORROWED))
+
+    cuts = None
+    if series.piece_rows is not None:
+        cuts = find_cuts(
+            series.with_time(rows if cut_like is None else cut_like),
+            ordering,
+            series.piece_rows,
+            behind=max(recipe.rows_behind for recipe in recipes),
+            ahead=max(recipe.rows_ahead for recipe in recipes),
+        )
+    if cuts is None:
+        featured = _derive(series.with_time(rows), ordering, [], recipes)
     else:
-        featured = _derive(timed, ordering, [], recipes)
+        # Shuffling here, and not where the window asks for it, leaves working columns out of it.
+        pieces = cuts.assign(series.with_time(rows)).drop(TIME)
+        pieces = pieces.repartition(*map(column, series.keys), PIECE)
+        featured = _derive(series.with_time(pieces), ordering, [PIECE], recipes)
+        featured = featured.where(~F.col(BORROWED))
     names = [name for recipe in recipes for name in recipe.feature_names]
     return select_named(featured, [*rows.columns, *names])
 
@@ -214,13 +219,16 @@ def _derive(
 
     features = {}
     for name, frame, statistic, minimum in wanted:
-        parts = F.col(labels[frame])
-        # Zero is a meaningful count, so its minimum applies to rows seen and not to values.
-        seen = F.col("_number") if statistic == "count" else parts["count"]
-        features[name] = F.when(seen >= minimum, rolling.STATISTICS[statistic].formula(parts))
+        features[name] = _statistic(statistic, F.col(labels[frame]), F.col("_number"), minimum)
     return rows.withColumns(features)
 
 
+def _statistic(name: str, parts: rolling.Parts, row_number: Column, minimum: int) -> Column:
+    # Zero is a meaningful count, so its minimum applies to rows seen and not to values.
+    seen = row_number if name == "count" else parts["count"]
+    return F.when(seen >= minimum, rolling.STATISTICS[name].formula(parts))
+
+
 def _aggregate(frame: _Frame, parts: Sequence[str], window: WindowSpec) -> Column:
     usable = finite(column(frame.source))
     return F.struct(*(rolling.AGGREGATES[part](usable).over(window).alias(part) for part in parts))
@@ -253,6 +261,18 @@ def _with_long_window(rows: DataFrame, keys: Sequence[str], frame: _Frame, label
     )
 
 
+def next_features(recipe: Recipe, recent: Mapping[str, Column]) -> dict[str, Column]:
+    """The features of the row that follows a series, from arrays of its values, newest first."""
+    if min([*recipe.lags, *(recipe.shift for _ in recipe.windows)], default=1) < 1:
+        raise ValueError("the features of a row yet to come can only look at earlier rows")
+    features = {name: nan_to_null(F.get(recent[source], lag - 1)) for name, source, lag in recipe.lag_features()}
+    for name, frame, statistic, minimum in recipe.rolling_features():
+        values = recent[frame.source]
+        parts = rolling.parts_of(F.transform(F.slice(values, frame.shift, frame.length), finite))
+        features[name] = _statistic(statistic, parts, F.array_size(values) + 1, minimum)
+    return features
+
+
 def fill_zero(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The first missing-feature policy: a feature that could not be derived becomes zero."""
     zero = F.lit(0.0)

@@ -31,6 +31,7 @@ def canonicalize_keys(
     table: DataFrame,
     month_format: str | None = None,
     key_names: Mapping[str, Sequence[str]] = KEY_NAMES,
+    keep_empty_text: bool = False,
 ) -> DataFrame:
     """Find, clean and rename the month, year, sector and city columns that a table has.
 
@@ -39,8 +40,9 @@ def canonicalize_keys(
     Args:
         month_format: A strftime format such as ``%Y/%m``; by default any common format is read.
         key_names: The names to look for, by key.
+        keep_empty_text: For tables that never were CSV, where empty and missing are different.
     """
-    table = missing_to_null(strip_headers(table))
+    table = missing_to_null(strip_headers(table), keep_empty_text)
     found = {find_column(table.columns, names): key for key, names in key_names.items()}
     found.pop(None, None)
     cleaned = {name: clean_key(key, table.schema[name], month_format) for name, key in found.items()}

@@ -9,14 +9,14 @@ import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from panelcast.functions.headers import GRAINS, KEY_NAMES, find_grain
 from panelcast.functions.text import quoted
 from panelcast.operators.columns import select_named, stack
-from panelcast.operators.skew import left_join
+from panelcast.operators.skew import left_join, lookup_table
 
 log = logging.getLogger(__name__)
 
@@ -84,12 +84,19 @@ def measures_only(side: DataFrame) -> DataFrame:
     return select_named(side, [*grain_keys(side), *(n for n in numeric if n not in KEY_NAMES)])
 
 
+def per_key(side: DataFrame, keys: Sequence[str], aggregate: Column) -> DataFrame:
+    """Aggregate a side table for a dense panel, where only keys without the sector can be hot."""
+    if "sector" in keys:
+        return side.groupBy(*keys).agg(aggregate)
+    return lookup_table(side, keys, aggregate)
+
+
 def most_complete(side: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key: that with the fewest nulls, then the greatest values from the left."""
     values = [quoted(name) for name in side.columns if name not in keys]
     filled = " + ".join(["0", *(f"int({value} IS NOT NULL)" for value in values)])
     best = F.expr(f"max(struct({', '.join([f'{filled} AS _filled', *values])}))")
-    winners = side.groupBy(*keys).agg(best.alias("_best")).select(*keys, "_best.*")
+    winners = per_key(side, keys, best.alias("_best")).select(*keys, "_best.*")
     return select_named(winners, side.columns)
 
 

@@ -5,12 +5,17 @@ from pyspark.sql import DataFrame
 _BYTES_PER_CORE = 16 << 20
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of a table's size, from the files behind it. Starts no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition a small table by keys over all cores; leave a large one as it is.
+    """Deal a small table out over all cores, by keys if given; leave a large one as it is.
 
     Spark sizes tasks by their input bytes, so it hands a few megabytes to a single task even if
     they are about to be decoded or multiplied. A large table already has tasks enough.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores, *keys) if estimate < cores * _BYTES_PER_CORE else rows
+    is_small = estimated_bytes(rows) < cores * _BYTES_PER_CORE
+    return rows.repartition(cores, *keys) if is_small else rows

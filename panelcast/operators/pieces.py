@@ -81,8 +81,9 @@ class Cuts:
 
         # Binary search for the number of marks that the row is past, unrolled so that it stays
         # in generated code. Groups without marks end at zero.
-        passed, place = F.col("_passed"), self.ordering.place()
-        placed = placed.withColumn("_passed", F.lit(0))
+        passed, place = F.col("_passed"), F.col("_place")
+        where = F.when(F.col("_marks").isNotNull(), self.ordering.place())
+        placed = placed.withColumns({"_passed": F.lit(0), "_place": where})
         for bit in reversed(range(self.most_marks.bit_length())):
             further = passed + (1 << bit)
             is_past = self.ordering.is_after(place, F.get("_marks", further - 1))

@@ -16,7 +16,7 @@ from panelcast.functions.numbers import nan_to_null
 from panelcast.functions.text import column
 from panelcast.operators.columns import require_columns, stack
 from panelcast.operators.features import TIME, Series
-from panelcast.operators.merge import grain_keys, lay_out, sector_city_map
+from panelcast.operators.merge import grain_keys, lay_out, per_key, sector_city_map
 from panelcast.operators.panel import fill_gaps, month_array, observed_months
 from panelcast.workspace import checkpoint
 
@@ -64,6 +64,12 @@ def validate_series(
     return report
 
 
+def key_domains(reports: DataFrame) -> DataFrame:
+    """One row for each distinct month and one for each distinct sector, with ``n_rows``."""
+    by_each = reports.groupingSets([["month"], ["sector"]], "month", "sector")
+    return by_each.agg(F.count("*").alias("n_rows")).dropna("all", subset=["month", "sector"])
+
+
 def duplicate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's repeated keys, which would multiply panel rows, with their number of rows."""
 
@@ -94,7 +100,7 @@ def dataset_health(reports: DataFrame, sides: Mapping[str, DataFrame], target: s
     merged = grid.withColumns({"year": F.year("month"), "_copies": F.lit(1)})
     for join in layout.joins:
         groups = [*join.keys, "city"] if join.brings_city else join.keys
-        matches = join.table.groupBy(groups).agg(F.count("*").alias("_matches"))
+        matches = per_key(join.table, groups, F.count("*").alias("_matches"))
         merged = (
             merged.join(matches, join.keys, "left")
             .withColumn("_copies", F.col("_copies") * F.coalesce("_matches", F.lit(1)))
@@ -149,7 +155,7 @@ def side_coverage(reports: DataFrame, sides: Mapping[str, DataFrame]) -> DataFra
 
     def coverage(name: str, side: DataFrame) -> DataFrame:
         keys = grain_keys(side)
-        counted = side.groupBy(keys).agg(F.count("*").alias("_rows"))
+        counted = per_key(side, keys, F.count("*").alias("_rows"))
         if "sector" in keys:
             counted = counted.join(sectors.withColumn("_sectors", F.lit(1)), "sector", "left")
         elif "city" in keys:

@@ -1,12 +1,13 @@
-"""A left join that stays balanced when one key holds much of the right side."""
+"""Joins that stay balanced when one key holds much of either side."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from panelcast.functions.text import column
+from panelcast.operators.partitioning import estimated_bytes
 
 DEFAULT_SHARD_ROWS = 50_000
 # Bounds on the broadcast list of hot keys and on the copies of a left row. Further keys take
@@ -17,6 +18,17 @@ _SAMPLES_PER_SHARD = 32
 _SEED = 20_190_101
 
 
+def lookup_table(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``rows.groupBy(keys).agg(...)``, to be joined to a table in which a key may be hot.
+
+    Adaptive execution splits a hot key only if both sides of a join come straight out of a
+    shuffle, and a plain aggregate by the join's keys would be joined where it lies. Grouping by
+    the keys as one struct makes Spark shuffle the much smaller result once more.
+    """
+    grouped = rows.groupBy(F.struct(*map(column, keys)).alias("_key")).agg(*aggregates)
+    return grouped.select("_key.*", "*").drop("_key")
+
+
 def left_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], shard_rows: int = DEFAULT_SHARD_ROWS
 ) -> DataFrame:
@@ -27,7 +39,9 @@ def left_join(
     about ``shard_rows``; exact copies, which share a shard, adaptive execution can split there.
     """
     keys = list(keys)
-    hot = _hot_keys(right, keys, shard_rows)
+    # A table with fewer bytes than twenty for each row of one shard is not worth a look.
+    is_tiny = estimated_bytes(right) < 20 * shard_rows
+    hot = None if is_tiny else _hot_keys(right, keys, shard_rows)
     if hot is None:
         return left.join(right, keys, "left")
 

@@ -124,6 +124,13 @@ def history_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_named(tail, ["row_id", *tail.columns])
 
 
+def history_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The later deals, together with the few earlier ones from which their features continue."""
+    deals, is_earlier = _deals(spark, data_dir), F.col("date") < HOLDOUT_START
+    tail = history.history_tail(deals.where(is_earlier), SECTOR_DEALS, PRICE_RECIPE)
+    return history.prepend_history(deals.where(~is_earlier), tail, SECTOR_DEALS)
+
+
 def fit_transform_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit the price features on earlier deals, save them, and derive later ones from the save."""
     deals, is_earlier = _deals(spark, data_dir), F.col("date") < HOLDOUT_START

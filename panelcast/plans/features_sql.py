@@ -144,6 +144,14 @@ LATER_DEAL_FEATURES = f"""
 SELECT * FROM ({with_features(DEALS, _BY_DATE, _DEAL_COLUMNS, ("deal_price",), lags=(1,))})
 WHERE date >= DATE '2024-01-01'"""
 
+LATER_DEALS_WITH_HISTORY = f"""
+WITH later AS (SELECT * FROM {DEALS} WHERE date >= DATE '2024-01-01')
+SELECT *, false AS is_history FROM later
+UNION ALL BY NAME
+SELECT row_id, date, sector_id, {not_nan("deal_price")} AS deal_price, true AS is_history
+FROM {DEALS} SEMI JOIN later USING (sector_id) WHERE date < DATE '2024-01-01'
+QUALIFY row_number() OVER (PARTITION BY sector_id ORDER BY date DESC, row_id DESC) <= 6"""
+
 # The panel with its features, as they are and zero-filled: common table expressions.
 FEATURED_PANELS = f"""{PANELS},
 featured AS ({standard_features("panel", _BY_MONTH, _CELL)}),

@@ -2,19 +2,22 @@
 
 from datetime import date
 
+from pyspark.ml import Estimator
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.ml import metrics, selection, tuning, validation, workflow
 from panelcast.ml.forecaster import LABEL, STANDARD_RECIPE, Forecaster
 from panelcast.ml.linear import LeastSquares, monthly_moments
+from panelcast.ml.stages import forecasting_stages
 from panelcast.ml.trees import Boosting, Forest
 from panelcast.operators.dataset import with_side_measures
 from panelcast.operators.features import Recipe, fill_zero
 from panelcast.operators.panel import dense_panel, latest_reports, observed_months
 from panelcast.plans.features import HOLDOUT_START, panel_features
 from panelcast.plans.panel import read_keyed, read_reports, series_panel
-from panelcast.sources.sinks import write_months, write_parquet
+from panelcast.sources.sinks import write_months
 from panelcast.sources.tables import SIDE_TABLES, small_table
 from panelcast.workspace import checkpoint, new_folder
 
@@ -37,8 +40,7 @@ _FORECAST_COLUMNS = ["month", "sector", LABEL, "prediction"]
 def _modelling_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel with its features and all numeric side columns, computed once."""
     sides = read_keyed(spark, data_dir, *SIDE_TABLES)
-    merged = with_side_measures(panel_features(spark, data_dir), sides)
-    return write_parquet(merged, new_folder(spark, "modelling-table"))
+    return checkpoint(with_side_measures(panel_features(spark, data_dir), sides))
 
 
 def linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +51,15 @@ def linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.predict_folds(rows, FEATURES, monthly, folds).select(_FORECAST_COLUMNS)
 
 
+def staged_forecast(
+    spark: SparkSession, data_dir: str, regressor: Estimator | None = None
+) -> DataFrame:
+    """The held-out forecasts of any MLlib regressor, by default the linear one, as ML stages."""
+    train, later = HOLDOUT.split(checkpoint(series_panel(spark, data_dir).drop("year")))
+    stages = forecasting_stages(SECTOR_MONTHS, STANDARD_RECIPE, LABEL, regressor or LinearRegression())
+    return stages.fit(train).transform(later).select(_FORECAST_COLUMNS)
+
+
 def _tree_forecast(spark: SparkSession, data_dir: str, learner: Forest | Boosting) -> DataFrame:
     train, test = HOLDOUT.split(checkpoint(panel_features(spark, data_dir)))
     return learner.fit(train, FEATURES, LABEL).predict(test).select(_FORECAST_COLUMNS)
@@ -147,8 +158,12 @@ def train_and_publish_model(
     holdout_start: date = HOLDOUT_START,
 ) -> DataFrame:
     """Merge, compare, prune and tune; save the final forecaster and report each stage's scores."""
-    table, holdout = _modelling_table(spark, data_dir), validation.holdout(holdout_start)
-    return workflow.train_and_publish(table, holdout, output or new_folder(spark, "forecaster"))
+    return workflow.train_and_publish(
+        series_panel(spark, data_dir),
+        read_keyed(spark, data_dir, *SIDE_TABLES),
+        validation.holdout(holdout_start),
+        output or new_folder(spark, "forecaster"),
+    )
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -22,6 +22,18 @@ def read_keyed(spark: SparkSession, data_dir: str, *names: str) -> dict[str, Dat
     return dict(zip(names, tables))
 
 
+def key_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months and the sectors that span the panel, each with its number of reports."""
+    return quality.key_domains(read_reports(spark, data_dir))
+
+
+def panel_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of an observed month and an observed sector, and whether it was reported."""
+    reports = read_reports(spark, data_dir)
+    cells = reports.select("month", "sector").distinct()
+    return panel.fill_gaps(cells, panel.observed_months(reports))
+
+
 def panel_densify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report, plus a zero for each observed month and sector that has none."""
     return panel.densify(read_reports(spark, data_dir))
@@ -51,8 +63,8 @@ def _attached(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
 
 def join_month_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each panel row with the resale deals of its month and sector, of which it may have many."""
-    deals = read_keyed(spark, data_dir, "resale_deals")
-    return merge.merge_side_tables(series_panel(spark, data_dir), deals).table
+    deals = canonicalize_keys(read_table(spark, data_dir, "resale_deals"), keep_empty_text=True)
+    return merge.attach(series_panel(spark, data_dir), deals, "resale_deals")
 
 
 def join_month(spark: SparkSession, data_dir: str, month_format: str = "%Y-%m-%d") -> DataFrame:

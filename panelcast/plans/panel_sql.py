@@ -72,6 +72,15 @@ _SIDE_GRAINS = (
     ("sector_poi", "places", ("sector",)),
 )
 
+KEY_DOMAINS = f"""WITH {PANELS}
+SELECT month, NULL AS sector, count(*) AS n_rows FROM reports WHERE month IS NOT NULL GROUP BY month
+UNION ALL
+SELECT NULL, sector, count(*) FROM reports WHERE sector IS NOT NULL GROUP BY sector"""
+
+GRID_CELLS = f"""WITH {PANELS}
+SELECT month, sector, amount IS NOT NULL AS is_reported
+FROM grid LEFT JOIN winners USING (month, sector)"""
+
 DENSE_PANEL = f"WITH {PANELS} SELECT * FROM dense"
 
 SERIES_PANEL = f"WITH {PANELS} SELECT * FROM panel"

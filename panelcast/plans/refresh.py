@@ -4,16 +4,18 @@ The streaming jobs take in whatever files their table has gained and then stop.
 the same ``output``, they go on from there.
 """
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.ml.forecaster import Forecaster
 from panelcast.ml.linear import LeastSquares
 from panelcast.operators.features import Recipe
 from panelcast.plans.features import HOLDOUT_START, PRICE_RECIPE, SECTOR_DEALS
 from panelcast.plans.panel import read_reports, series_panel
-from panelcast.plans.scoring import publish
+from panelcast.sources import files
 from panelcast.sources.tables import MAIN_TABLE, stream_table
 from panelcast.streaming.feature_store import FeatureStore
 from panelcast.streaming.reports import CurrentAmounts, CurrentForecasts
@@ -22,6 +24,17 @@ from panelcast.streaming.series import CurrentFeatures, CurrentHistory
 from panelcast.workspace import new_folder
 
 
+def _own_model(spark: SparkSession, data_dir: str, output: str, until: date = date.max) -> str:
+    """The path of a linear forecaster that a stream fits on its first run and then keeps."""
+    pointer = f"{output}/model.json"
+    if not files.exists(spark, pointer):
+        name = f"model-{uuid.uuid4().hex}"
+        panel = series_panel(spark, data_dir).where(F.col("month") < until)
+        Forecaster.fit(panel, LeastSquares()).save(f"{output}/{name}")
+        files.write_document(spark, pointer, name)
+    return f"{output}/{files.read_document(spark, pointer)}"
+
+
 def incremental_feature_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = date(2024, 7, 1)
 ) -> DataFrame:
@@ -44,11 +57,9 @@ def stream_forecast_refresh(
     spark: SparkSession, data_dir: str, model: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Every sector's current next-month forecast; by default from the pre-holdout linear model."""
-    if model is None:
-        earlier = series_panel(spark, data_dir).where(F.col("month") < HOLDOUT_START)
-        model = publish(earlier, LeastSquares())
-    reports = stream_table(spark, data_dir, MAIN_TABLE)
-    return CurrentForecasts(reports, output or new_folder(spark, "forecasts"), model).catch_up()
+    output = output or new_folder(spark, "forecasts")
+    model = model or _own_model(spark, data_dir, output, until=HOLDOUT_START)
+    return CurrentForecasts(stream_table(spark, data_dir, MAIN_TABLE), output, model).catch_up()
 
 
 def stream_history_tail(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -70,9 +81,9 @@ def score_stream(
     spark: SparkSession, data_dir: str, model: str | None = None, output: str | None = None
 ) -> DataFrame:
     """The predictions for JSON and CSV requests as they arrive; by default from a linear model."""
-    model = model or publish(series_panel(spark, data_dir), LeastSquares())
+    output = output or new_folder(spark, "predictions")
     log = stream_table(spark, data_dir, "scoring_requests")
-    return RequestScorer(log, output or new_folder(spark, "predictions"), model).catch_up()
+    return RequestScorer(log, output, model or _own_model(spark, data_dir, output)).catch_up()
 
 
 def stream_request_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

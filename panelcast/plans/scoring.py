@@ -19,31 +19,30 @@ from panelcast.workspace import new_folder
 _FEATURES = STANDARD_RECIPE.feature_names
 
 
-def publish(panel: DataFrame, learner: LeastSquares | Boosting) -> str:
+def _publish(panel: DataFrame, learner: LeastSquares | Boosting) -> str:
     """Fit a forecaster on a panel, save it in the shared folder and return its path."""
     path = new_folder(panel.sparkSession, "forecaster")
     Forecaster.fit(panel, learner).save(path)
     return path
 
 
-def _records(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    log = read_table(spark, data_dir, "scoring_requests").where(F.col("kind") == kind)
-    return requests.request_records(requests.decode_requests(log))
+def _log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "scoring_requests")
 
 
 def json_records_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all well-formed JSON requests."""
-    return _records(spark, data_dir, "json")
+    return requests.request_records(requests.decode_json_requests(_log(spark, data_dir)))
 
 
 def csv_upload_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all readable CSV uploads, whatever the order of their columns."""
-    return _records(spark, data_dir, "csv")
+    return requests.request_records(requests.decode_csv_uploads(_log(spark, data_dir)))
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each request can be scored, or the first reason why not."""
-    decoded = requests.decode_requests(read_table(spark, data_dir, "scoring_requests"))
+    decoded = requests.decode_requests(_log(spark, data_dir))
     n_rows = F.array_size("records").cast("bigint").alias("n_rows")
     return requests.validate(decoded).select("request_id", "kind", "status", n_rows)
 
@@ -68,7 +67,7 @@ def score_batch(
     """Score and write all rows of the accepted batches, and return those that had no amount."""
     scored = batches.score_table(
         spark,
-        model or publish(series_panel(spark, data_dir), LeastSquares()),
+        model or _publish(series_panel(spark, data_dir), LeastSquares()),
         table_path(data_dir, "scoring_rows"),
         output or new_folder(spark, "scored-batches"),
     )
@@ -92,8 +91,8 @@ def score_json_requests(
 ) -> DataFrame:
     """Predict, by default with boosted trees, the records of JSON requests that have no amount."""
     predicted = jobs.score_json_requests(
-        read_table(spark, data_dir, "scoring_requests"),
-        model or publish(series_panel(spark, data_dir), Boosting()),
+        _log(spark, data_dir),
+        model or _publish(series_panel(spark, data_dir), Boosting()),
         output or new_folder(spark, "scored-requests"),
     )
     return predicted.select("request_id", "record_no", "sector", "year_month", *_FEATURES, "prediction")
@@ -104,8 +103,8 @@ def score_csv_uploads(
 ) -> DataFrame:
     """Write every row of the CSV uploads back with a prediction, by default from boosted trees."""
     scored = jobs.score_csv_uploads(
-        read_table(spark, data_dir, "scoring_requests"),
-        model or publish(series_panel(spark, data_dir), Boosting()),
+        _log(spark, data_dir),
+        model or _publish(series_panel(spark, data_dir), Boosting()),
         output or new_folder(spark, "scored-uploads"),
     )
     sent = ["sector", "year_month", LABEL, "to_predict"]
@@ -117,7 +116,7 @@ def json_responses(
 ) -> DataFrame:
     """Write the answer to each JSON request: its counts and ordered predictions, or its error."""
     return jobs.answer_json_requests(
-        read_table(spark, data_dir, "scoring_requests"),
-        model or publish(series_panel(spark, data_dir), LeastSquares()),
+        _log(spark, data_dir),
+        model or _publish(series_panel(spark, data_dir), LeastSquares()),
         output or new_folder(spark, "responses"),
     )

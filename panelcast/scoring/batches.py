@@ -16,6 +16,7 @@ from panelcast.operators.columns import require_columns
 from panelcast.operators.features import Recipe, Series
 from panelcast.operators.history import features_with_history
 from panelcast.operators.pieces import DEFAULT_PIECE_ROWS
+from panelcast.operators.skew import lookup_table
 from panelcast.sources.csv_files import read_csv
 from panelcast.sources.sinks import write_json, write_parquet
 
@@ -62,7 +63,7 @@ def batch_outcomes(prepared: DataFrame) -> DataFrame:
 
 def accepted_rows(prepared: DataFrame) -> DataFrame:
     """The rows of the batches without a faulty row. One would shift all lags after it."""
-    rejected = prepared.where(_fault().isNotNull()).select("batch_id").distinct()
+    rejected = lookup_table(prepared.where(_fault().isNotNull()), ["batch_id"], F.count("*"))
     return prepared.join(rejected, "batch_id", "left_anti").select(*map(column, prepared.columns))
 
 

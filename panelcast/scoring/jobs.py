@@ -14,10 +14,9 @@ from panelcast.sources.sinks import write_csv, write_json
 from panelcast.workspace import checkpoint
 
 
-def _score(log: DataFrame, kind: str, model_path: str, output: str) -> tuple[DataFrame, DataFrame]:
-    """The validated requests of one kind, and their scored records."""
-    forecaster = Forecaster.load(log.sparkSession, model_path)
-    decoded = requests.decode_requests(log.where(F.col("kind") == kind), kind == "csv")
+def _score(decoded: DataFrame, model_path: str, output: str) -> tuple[DataFrame, DataFrame]:
+    """The validated requests, and their scored records."""
+    forecaster = Forecaster.load(decoded.sparkSession, model_path)
     validated = checkpoint(requests.validate(decoded))
     write_json(validated.select(*requests.OUTCOME_COLUMNS), f"{output}/outcomes")
     return validated, requests.score_requests(validated, forecaster)
@@ -25,7 +24,7 @@ def _score(log: DataFrame, kind: str, model_path: str, output: str) -> tuple[Dat
 
 def score_json_requests(log: DataFrame, model_path: str, output: str) -> DataFrame:
     """Write the ``predictions`` for the JSON records without an amount; return them with features."""
-    _, scored = _score(log, "json", model_path, output)
+    _, scored = _score(requests.decode_json_requests(log), model_path, output)
     predicted = checkpoint(scored.where("to_predict").drop("month", LABEL, "to_predict"))
     answers = predicted.select("request_id", "record_no", SECTOR, YEAR_MONTH, "prediction")
     write_json(answers, f"{output}/predictions")
@@ -34,7 +33,8 @@ def score_json_requests(log: DataFrame, model_path: str, output: str) -> DataFra
 
 def answer_json_requests(log: DataFrame, model_path: str, output: str) -> DataFrame:
     """Write ``responses``, one JSON line per JSON request, and return them."""
-    answers = checkpoint(requests.responses(*_score(log, "json", model_path, output)))
+    validated, scored = _score(requests.decode_json_requests(log), model_path, output)
+    answers = checkpoint(requests.responses(validated, scored))
     line = F.format_string('{"request_id":%d,"response":%s}', "request_id", "response")
     answers.select(line).write.mode("overwrite").text(f"{output}/responses")
     return answers
@@ -46,7 +46,7 @@ def score_csv_uploads(log: DataFrame, model_path: str, output: str) -> DataFrame
     Uploads differ in their further columns, so these are written together in ``other_columns``.
     Returns the scored rows with their features.
     """
-    _, scored = _score(log, "csv", model_path, output)
+    _, scored = _score(requests.decode_csv_uploads(log, keep_fields=True), model_path, output)
     scored = checkpoint(scored.withColumn("position", position_in_batch("request_id", "record_no")))
     sent = [YEAR_MONTH, SECTOR, AMOUNT, "other_columns"]
     write_csv(scored.select("request_id", "record_no", *sent, "prediction"), f"{output}/scored")

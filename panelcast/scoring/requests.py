@@ -5,6 +5,8 @@ batch. It arrives as a single row, so whatever is done per request, such as orde
 or writing its answer, is bounded by the size of a row.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,50 +27,82 @@ ERRORS = {
     "bad_rows": f"there are no rows, or a row lacks a sector or a readable {YEAR_MONTH}",
 }
 
-OUTCOME_COLUMNS = ("request_id", "received_at", "kind", "status", "n_rows_input", "n_rows_pred", "error")
-
+_ABOUT = ("request_id", "received_at", "kind")
 _SENT = (YEAR_MONTH, SECTOR, AMOUNT)
 
+OUTCOME_COLUMNS = (*_ABOUT, "status", "n_rows_input", "n_rows_pred", "error")
 
-def decode_requests(log: DataFrame, keep_other_columns: bool = False) -> DataFrame:
-    """One row per request, however often it was logged, with its body decoded.
 
-    ``records`` is null for a malformed body and otherwise lists ``year_month``, ``sector`` and
-    ``amount``. ``has_year_month`` and ``has_sector`` say whether these columns were sent.
+def _record(year_month: Column, sector: Column, amount: Column) -> Column:
+    return F.struct(
+        year_month.alias(YEAR_MONTH), sector.alias(SECTOR), parse_number(amount).alias(LABEL)
+    )
 
-    Args:
-        keep_other_columns: Give each CSV record the rest of its fields as a JSON list.
-    """
-    kind, body, header = F.col("kind"), F.col("body"), F.col("header")
-    requests = spread(log.dropDuplicates(["request_id"]), "request_id", "kind")
-    requests = decode_json(requests, F.when(kind == "json", body), _SENT)
-    requests = decode_csv(requests, F.when(kind == "csv", body))
-    at = {name: F.array_position(header, name).cast("int") - 1 for name in _SENT}
-
-    def record(year_month: Column, sector: Column, amount: Column, others: Column) -> Column:
-        fields = {YEAR_MONTH: year_month, SECTOR: sector, LABEL: parse_number(amount)}
-        if keep_other_columns:
-            fields |= {AMOUNT: amount, "other_columns": others.cast("string")}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    def from_object(sent: Column) -> Column:
+
+def _content(records: Column, has_column: Callable[[str], Column]) -> Column:
+    required = (has_column(name).alias(f"has_{name}") for name in (YEAR_MONTH, SECTOR))
+    return F.struct(records.alias("records"), *required)
+
+
+def _with_json_content(requests: DataFrame) -> DataFrame:
+    def record(sent: Column) -> Column:
         keys = member_string(sent[YEAR_MONTH]), member_string(sent[SECTOR])
-        return record(*keys, member_text(sent[AMOUNT]), F.lit(None))
+        return _record(*keys, member_text(sent[AMOUNT]))
+
+    content = _content(
+        F.transform("objects", record),
+        lambda name: F.exists("objects", lambda sent: sent[name].isNotNull()),
+    )
+    decoded = decode_json(requests, F.when(F.col("kind") == "json", F.col("body")), _SENT)
+    return with_evaluated(decoded, json=F.when(F.col("objects").isNotNull(), content))
+
 
-    def from_fields(fields: Column) -> Column:
-        named = F.transform(header, lambda name, i: F.create_map(name, F.get(fields, i)))
+def _with_csv_content(requests: DataFrame, keep_fields: bool = False) -> DataFrame:
+    at = {name: F.array_position("header", name).cast("int") - 1 for name in _SENT}
+
+    def record(fields: Column) -> Column:
+        sent = {name: field_at(fields, at[name]) for name in _SENT}
+        if not keep_fields:
+            return _record(*sent.values())
+        named = F.transform("header", lambda name, i: F.create_map(name, F.get(fields, i)))
         others = F.filter(named, lambda _, i: ~i.isin(*at.values()))
         listed = F.when(F.array_size(others) > 0, F.to_json(others))
-        return record(*(field_at(fields, at[name]) for name in _SENT), listed)
+        with_amount = _record(*sent.values()).withField(AMOUNT, sent[AMOUNT])
+        return with_amount.withField("other_columns", listed)
 
-    def has(name: str) -> Column:
-        return F.coalesce(F.exists("objects", lambda sent: sent[name].isNotNull()), at[name] >= 0)
+    content = _content(F.transform("records", record), lambda name: at[name] >= 0)
+    decoded = decode_csv(requests, F.when(F.col("kind") == "csv", F.col("body")))
+    return with_evaluated(decoded, csv=F.when(F.col("header").isNotNull(), content))
 
-    records = F.coalesce(F.transform("objects", from_object), F.transform("records", from_fields))
-    decoded = with_evaluated(
-        requests, _records=records, has_year_month=has(YEAR_MONTH), has_sector=has(SECTOR)
-    )
-    return decoded.drop("body", "objects", "header", "records").withColumnRenamed("_records", "records")
+
+def _distinct(log: DataFrame, kind: str | None = None) -> DataFrame:
+    wanted = log if kind is None else log.where(F.col("kind") == kind)
+    return spread(wanted.dropDuplicates(["request_id"]))
+
+
+def decode_requests(log: DataFrame) -> DataFrame:
+    """One row per request, however often it was logged, with its body decoded.
+
+    ``records`` is null for a malformed body and otherwise lists ``year_month``, ``sector`` and
+    ``amount``. ``has_year_month`` and ``has_sector`` say whether these columns were sent.
+    """
+    decoded = _with_csv_content(_with_json_content(_distinct(log)))
+    return decoded.withColumn("content", F.coalesce("json", "csv")).select(*_ABOUT, "content.*")
+
+
+def decode_json_requests(log: DataFrame) -> DataFrame:
+    """:func:`decode_requests` for the JSON requests alone."""
+    return _with_json_content(_distinct(log, "json")).select(*_ABOUT, "json.*")
+
+
+def decode_csv_uploads(log: DataFrame, keep_fields: bool = False) -> DataFrame:
+    """:func:`decode_requests` for the CSV uploads alone.
+
+    Args:
+        keep_fields: Also give each record its amount as sent, and its remaining fields as a JSON
+            list in ``other_columns``.
+    """
+    return _with_csv_content(_distinct(log, "csv"), keep_fields).select(*_ABOUT, "csv.*")
 
 
 def validate(decoded: DataFrame) -> DataFrame:

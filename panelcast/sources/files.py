@@ -32,6 +32,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def require_unused(spark: SparkSession, folder: str) -> None:
+    """Refuse a folder that already holds something."""
+    if list_names(spark, folder):
+        raise FileExistsError(f"{folder} is not empty; choose a new path")
+
+
 def read_document(spark: SparkSession, path: str) -> Any:
     system, location = _locate(spark, path)
     if not system.exists(location):

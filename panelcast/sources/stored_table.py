@@ -33,12 +33,18 @@ def hash_partition(keys: Iterable[str], buckets: int) -> Column:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table under ``path``. ``partition`` gives each row one of a bounded set of whole numbers."""
+    """A table under ``path``.
+
+    Attributes:
+        partition: Gives each row one of a bounded set of whole numbers.
+        settings: What the stored rows depend on. A table made with other settings is refused.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition: Column
+    settings: str = ""
 
     def snapshot(self, before: int | None = None) -> "Snapshot":
         """The table as it is, or as it was before a version."""
@@ -48,6 +54,8 @@ class StoredTable:
         if version is None:
             return Snapshot(self)
         manifest = files.read_document(self.spark, self.manifest_path(version))
+        if manifest["settings"] != self.settings:
+            raise ValueError(f"{self.path} was made with {manifest['settings']}, not {self.settings}")
         folders = {int(part): held for part, held in manifest["folders"].items()}
         return Snapshot(self, version, folders, manifest["notes"])
 
@@ -116,6 +124,6 @@ class Snapshot:
             if name.startswith("_part="):
                 folders.setdefault(int(name.removeprefix("_part=")), []).append(f"{update}/{name}")
         notes = self.notes | notes
-        manifest = {"folders": folders, "notes": notes}
+        manifest = {"settings": table.settings, "folders": folders, "notes": notes}
         files.write_document(table.spark, table.manifest_path(version), manifest)
         return Snapshot(table, version, folders, notes)

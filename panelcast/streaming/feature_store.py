@@ -29,7 +29,7 @@ class FeatureStore:
         for name in recipe.feature_names:
             schema.add(name, "double")
         partition = F.coalesce(month_partition(F.col("month")), F.lit(_SECTORS))
-        self.table = StoredTable(spark, path, schema, partition)
+        self.table = StoredTable(spark, path, schema, partition, str(recipe.feature_names))
         self.recipe = recipe
 
     def merge(self, reports: DataFrame) -> int:

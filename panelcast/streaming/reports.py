@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelcast.ml.forecaster import SECTOR_MONTHS, Forecaster
-from panelcast.operators.history import history_tail
+from panelcast.ml.forecaster import Forecaster
 from panelcast.operators.panel import clean_reports, dense_panel, latest_reports, observed_months
 from panelcast.sources.stored_table import StoredTable, hash_partition, month_partition
 from panelcast.streaming.job import StreamJob
 
 _CELLS = "month date, sector string, amount double, reported_at timestamp_ntz"
+_FORECASTS = "sector string, month date, prediction double"
 
 
 class CurrentAmounts(StreamJob):
@@ -43,9 +43,11 @@ class CurrentForecasts(StreamJob):
         super().__init__(reports, path)
         self.forecaster = Forecaster.load(self.spark, model_path)
         by_sector = hash_partition(["sector"], buckets)
-        forecast = StructType.fromDDL("sector string, month date, prediction double")
-        self.recent = StoredTable(self.spark, f"{path}/recent", StructType.fromDDL(_CELLS), by_sector)
-        self.forecasts = StoredTable(self.spark, f"{path}/forecasts", forecast, by_sector)
+        settings = f"{buckets} buckets for the model at {model_path}"
+        self.recent, self.forecasts = (
+            StoredTable(self.spark, f"{path}/{name}", StructType.fromDDL(ddl), by_sector, settings)
+            for name, ddl in (("recent", _CELLS), ("forecasts", _FORECASTS))
+        )
 
     def apply(self, batch: DataFrame, version: int) -> None:
         recipe, reports = self.forecaster.recipe, clean_reports(batch)
@@ -60,8 +62,7 @@ class CurrentForecasts(StreamJob):
         after = before.commit(version, cells, stale, months=[m.isoformat() for m in months])
 
         changed = [part for part, held in after.folders.items() if held != before.folders.get(part)]
-        history = history_tail(dense_panel(after.read(changed), months), SECTOR_MONTHS, recipe)
-        forecasts = self.forecaster.forecast(history=history)
+        forecasts = self.forecaster.forecast(history=dense_panel(after.read(changed), months))
         self.forecasts.snapshot(before=version).commit(version, forecasts, changed)
 
     def read(self) -> DataFrame:

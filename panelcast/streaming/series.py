@@ -18,33 +18,39 @@ from panelcast.streaming.job import StreamJob
 _OPEN_END = 99_999_999
 
 
-def _schema(source: DataFrame, series: Series, numbers: list[str]) -> StructType:
-    own = [source.schema[name] for name in series.columns]
-    return StructType([*own, *(StructField(name, DoubleType()) for name in numbers)])
+class _SeriesJob(StreamJob):
+    def __init__(self, rows: DataFrame, path: str, series: Series, recipe: Recipe):
+        # Narrowed on the stream itself, because a micro-batch cannot push anything into its scan.
+        needed = select_named(series.placeable(rows), [*series.columns, *recipe.columns])
+        super().__init__(needed, path)
+        self.series, self.recipe = series, recipe
+
+    def _schema(self, *features: str) -> StructType:
+        """The series' columns as they arrive, then the recipe's columns and the given features."""
+        numbers = (StructField(name, DoubleType()) for name in (*self.recipe.columns, *features))
+        return StructType([*(self.source.schema[name] for name in self.series.columns), *numbers])
 
 
-class CurrentHistory(StreamJob):
+class CurrentHistory(_SeriesJob):
     """The last rows of each series that a recipe reaches, and no more."""
 
     def __init__(self, rows: DataFrame, path: str, series: Series, recipe: Recipe, buckets: int = 8):
-        super().__init__(rows, path)
-        self.series, self.recipe = series, recipe
-        schema = _schema(rows, series, recipe.columns).add(STEPS_BACK, IntegerType())
+        super().__init__(rows, path, series, recipe)
+        schema = self._schema().add(STEPS_BACK, IntegerType())
         by_series = hash_partition(series.keys, buckets)
-        self.tails = StoredTable(self.spark, f"{path}/tails", schema, by_series)
+        settings = f"{buckets} buckets of {recipe.rows_behind} rows by {series.columns}"
+        self.tails = StoredTable(self.spark, f"{path}/tails", schema, by_series, settings)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self.tails.snapshot(before=version).merge(
-            version,
-            self.series.placeable(batch),
-            lambda rows: history_tail(rows, self.series, self.recipe),
+            version, batch, lambda rows: history_tail(rows, self.series, self.recipe)
         )
 
     def read(self) -> DataFrame:
         return self.tails.snapshot().read()
 
 
-class CurrentFeatures(StreamJob):
+class CurrentFeatures(_SeriesJob):
     """Every row with its features, corrected whenever a late row takes its place before it.
 
     A row is stored under the month of the last row that reaches back to it, not under its own.
@@ -56,28 +62,27 @@ class CurrentFeatures(StreamJob):
     def __init__(self, rows: DataFrame, path: str, series: Series, recipe: Recipe):
         if recipe.rows_ahead or not series.ascending:
             raise ValueError("features of a stream can only look at earlier rows")
-        super().__init__(rows, path)
-        self.series, self.recipe = series, recipe
+        super().__init__(rows, path, series, recipe)
         self.needed_until = Recipe("_month", lags=-recipe.rows_behind, windows=())
         [until] = self.needed_until.feature_names
         self.features = StoredTable(
             self.spark,
             f"{path}/features",
-            _schema(rows, series, [*recipe.columns, *recipe.feature_names]),
+            self._schema(*recipe.feature_names),
             F.coalesce(column(until).cast("int"), F.lit(_OPEN_END)),
+            f"{recipe.feature_names} by {series.columns}",
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:
         series, names = self.series, self.recipe.feature_names
-        arrived = select_named(series.placeable(batch), [*series.columns, *self.recipe.columns])
-        [earliest] = self._with_month(arrived).agg(F.min("_month")).first()
+        [earliest] = self._with_month(batch).agg(F.min("_month")).first()
         if earliest is None:
             return
 
         before = self.features.snapshot(before=version)
         affected = [part for part in before.folders if part >= earliest]
         stored = before.read(affected).withColumnsRenamed({n: f"_stored_{n}" for n in names})
-        rows = self._with_month(stack([stored, arrived]))
+        rows = self._with_month(stack([stored, batch]))
         derived = add_features(rows, series, self.recipe, self.needed_until)
 
         # Rows from before the earliest month are only there as context, and lack their own.

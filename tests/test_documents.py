@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from panelcast.operators import deliveries
 from panelcast.scoring import requests
 from panelcast.sources.csv_text import decode_csv
-from panelcast.sources.tables import small_table
+from panelcast.sources.tables import STREAM_SCHEMAS, small_table
 from tests import by_hand
 from tests.by_hand import AMOUNT
 from tests.support import assert_same_rows, rows_of
@@ -103,8 +103,8 @@ ODD_CSV = [
 @example(ODD_JSON)
 def test_requests_are_decoded_and_judged_like_a_plain_reader_does(spark, bodies):
     sent = [*(("json", b) for b in bodies), *(("csv", b) for b in ODD_CSV), ("xml", ENVELOPE)]
-    rows = [(at, kind, body) for at, (kind, body) in enumerate(sent)]
-    log = small_table(spark, rows * 2, "request_id bigint, kind string, body string")
+    rows = [(at, None, kind, body) for at, (kind, body) in enumerate(sent)]
+    log = small_table(spark, rows * 2, STREAM_SCHEMAS["scoring_requests"])
     validated = requests.validate(requests.decode_requests(log))
 
     expected = [by_hand.request(kind, body) for kind, body in sent]

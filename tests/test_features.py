@@ -17,6 +17,7 @@ from panelcast.operators.features import (
     add_features,
     drop_warmup,
     fill_zero,
+    next_features,
 )
 from panelcast.operators.history import features_with_history, history_tail
 from panelcast.operators.ordering import number_in_groups, sort_with_position
@@ -146,6 +147,17 @@ def test_times_given_as_text_are_ordered_as_times_and_returned_as_given(spark):
     assert_same_rows(featured.select("t", "y_lag1"), zip(times, [None, 0.0, 1.0, 2.0, 3.0]))
 
 
+@pytest.mark.parametrize("known", [1, 4, 30])
+def test_features_of_the_next_row_equal_those_of_a_row_appended(spark, known):
+    rows = [(at, "a", datetime(2024, 1, 1), row[3]) for at, row in enumerate(odd_rows(31, seed=3))]
+    recipe = Recipe("y", lags=(1, 5), windows=(4, 20), statistics=STATISTICS, min_periods=3, shift=2)
+    recent = small_table(spark, [([row[3] for row in rows[known - 1 :: -1]],)], "y array<double>")
+    upcoming = recent.select(F.lit(known), *next_features(recipe, {"y": F.col("y")}).values())
+    assert_same_rows(upcoming, derive(spark, rows, WHOLE, recipe).where(F.col("id") == known))
+    with pytest.raises(ValueError, match="earlier rows"):
+        next_features(Recipe("y", shift=0), {"y": F.col("y")})
+
+
 def test_feature_names_and_reach():
     recipe = Recipe(("a", "b"), lags=(1, 3), windows=(6, 12), statistics="max", shift=2)
     assert recipe.feature_names == [

@@ -33,6 +33,8 @@ JOBS = [
     (deliveries.canonicalize_keys, deliveries_sql.RECORD_KEYS),
     (deliveries.month_format_choice, deliveries_sql.MONTH_FORMATS_BY_FILE),
     (deliveries.side_file_grains, deliveries_sql.SIDE_FILE_GRAINS),
+    (panel.key_domains, panel_sql.KEY_DOMAINS),
+    (panel.panel_grid, panel_sql.GRID_CELLS),
     (panel.panel_densify, panel_sql.DENSE_PANEL),
     (panel.series_panel, panel_sql.SERIES_PANEL),
     (panel.sort_panel, panel_sql.SORTED_PANEL),
@@ -61,6 +63,7 @@ JOBS = [
     (features.feature_matrix, features_sql.FEATURE_MATRIX),
     (features.features_in_input_order, features_sql.FEATURES_BY_POSITION),
     (features.history_tail, features_sql.LAST_DEALS_BY_HOME_TYPE),
+    (features.history_union, features_sql.LATER_DEALS_WITH_HISTORY),
     (features.fit_transform_features, features_sql.LATER_DEAL_FEATURES),
     (features.panel_features, features_sql.PANEL_FEATURES),
     (features.fill_zero, features_sql.ZERO_FILLED_FEATURES),
@@ -69,6 +72,7 @@ JOBS = [
     (features.side_column_features, features_sql.SIDE_COLUMN_FEATURES),
     (features.order_panel_features, features_sql.ORDER_PANEL_FEATURES),
     (forecasting.linear_forecast, forecasting_sql.LINEAR_FORECASTS),
+    (forecasting.staged_forecast, forecasting_sql.LINEAR_FORECASTS),
     (forecasting.forecast_metrics, forecasting_sql.FORECAST_SCORES),
     (forecasting.time_series_split, forecasting_sql.FOLD_MEMBERS),
     (forecasting.cross_validate, forecasting_sql.FOLD_SCORES),

@@ -3,8 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from panelcast.operators.merge import attach
 from panelcast.plans import deliveries, features, panel, scoring
+from panelcast.scoring.batches import accepted_rows, prepare_rows
 from tests.support import plan_of, session_settings
 
 
@@ -48,3 +51,26 @@ def test_scans_read_only_what_is_needed(spark, data_dir):
 
 def test_tails_are_trimmed_before_the_shuffle(spark, data_dir):
     assert re.search(r"WindowGroupLimit .* 13, Partial", plan_of(features.history_tail(spark, data_dir)))
+
+
+def test_adaptive_execution_can_split_a_hot_batch_or_city(spark):
+    number = F.col("id")
+    key = F.when(number % 3 == 0, 0).otherwise(number)
+    rows = spark.range(30_000, numPartitions=8).select(
+        key.alias("batch_id"),
+        key.cast("string").alias("city"),
+        F.when(key % 100 != 1, F.md5(number.cast("string"))).alias("sector"),
+        F.lit("2025-01").alias("year_month"),
+    )
+    cities = rows.select("city", F.col("batch_id").alias("size"))
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with session_settings(spark, as_if_large):
+        prepared = prepare_rows(rows)
+        for joined in (accepted_rows(prepared), attach(prepared, cities, "towns", "most_complete")):
+            joined.collect()
+            assert "skew=true" in plan_of(joined)

@@ -1,11 +1,10 @@
 import pytest
 from pyspark.errors import SparkRuntimeException
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from panelcast.ml.stages import LagRoller, LagRollerModel, ZeroFiller
+from panelcast.ml.stages import LagRoller, LagRollerModel, forecasting_stages
 from panelcast.operators.features import Recipe, Series
 from panelcast.sources.sinks import write_parquet
 from panelcast.sources.tables import small_table
@@ -86,13 +85,7 @@ def test_history_outlives_the_training_table(past, later, tmp_path):
 
 
 def test_the_stages_are_fitted_and_saved_within_a_pipeline(past, later, tmp_path):
-    stages = [
-        LagRoller(SERIES, RECIPE),
-        ZeroFiller(FEATURES),
-        VectorAssembler(inputCols=FEATURES, outputCol="features"),
-        LinearRegression(labelCol="y"),
-    ]
-    fitted = Pipeline(stages=stages).fit(past)
+    fitted = forecasting_stages(SERIES, RECIPE, "y", LinearRegression()).fit(past)
     fitted.save(str(tmp_path / "model"))
     loaded = PipelineModel.load(str(tmp_path / "model"))
     assert_same_rows(*(model.transform(later).drop("features") for model in (loaded, fitted)))

@@ -2,7 +2,9 @@
 
 import itertools
 import random
+from dataclasses import replace
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,12 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelcast.cli import main
-from panelcast.ml.forecaster import panel_features
+from panelcast.ml.forecaster import Forecaster, panel_features
 from panelcast.ml.linear import LeastSquares
 from panelcast.operators.panel import series_panel
 from panelcast.plans import panel, refresh, refresh_sql
 from panelcast.plans.features import HOLDOUT_START
-from panelcast.plans.scoring import publish
 from panelcast.sources import files
 from panelcast.sources.stored_table import StoredTable
 from panelcast.sources.tables import MAIN_TABLE, STREAM_SCHEMAS, small_table, stream_table
@@ -57,10 +58,12 @@ def stop_at_manifest(monkeypatch, after_writing: bool):
 
 @pytest.mark.parametrize(("job", "name", "time", "sql"), JOBS, ids=[job[0].__name__ for job in JOBS])
 def test_late_rows_restarts_and_crashes_change_nothing(spark, odd_dir, tmp_path, job, name, time, sql):
-    options = {"output": str(tmp_path / "state")}
+    run = partial(job, spark, str(tmp_path), output=str(tmp_path / "state"))
     if job in (refresh.score_stream, refresh.stream_forecast_refresh):
         months = F.lit(True) if job is refresh.score_stream else F.col("month") < HOLDOUT_START
-        options["model"] = publish(panel.series_panel(spark, odd_dir).where(months), LeastSquares())
+        fitted = Forecaster.fit(panel.series_panel(spark, odd_dir).where(months), LeastSquares())
+        fitted.save(str(tmp_path / "model"))
+        run = partial(run, model=str(tmp_path / "model"))
     inbox = tmp_path / f"{name}.parquet"
     inbox.mkdir()
 
@@ -70,8 +73,8 @@ def test_late_rows_restarts_and_crashes_change_nothing(spark, odd_dir, tmp_path,
         if number in (2, 3):
             with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
                 stop_at_manifest(patch, after_writing=number == 3)
-                job(spark, str(tmp_path), **options)
-        result = job(spark, str(tmp_path), **options)
+                run()
+        result = run()
     assert_matches_sql(result, sql, odd_dir)
 
 
@@ -134,3 +137,5 @@ def test_an_update_leaves_other_partitions_and_earlier_versions_alone(spark, tmp
     assert_same_rows(second.read(), zip([*range(7), 9]))
     assert_same_rows(table.snapshot(before=1).read(), zip(range(6)))
     assert table.unused_folders() == [f"{tmp_path}/data/{first.folders[0][0]}"]
+    with pytest.raises(ValueError, match="was made with"):
+        replace(table, settings="4 buckets").snapshot()
