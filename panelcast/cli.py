@@ -46,7 +46,9 @@ def build_all(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Merge each of many folders of CSV files into a training table of its own."""
     tables = merge_folders(read_deliveries(spark, given.root), given.main_file, given.exclude)
     report = write_folder_tables(tables, given.output)
-    return report.groupBy("status").agg(F.count("*").alias("folders"), F.sum("n_rows").alias("rows"))
+    return report.groupBy("status").agg(
+        F.count("*").alias("folders"), F.sum("n_rows").alias("rows")
+    )
 
 
 def train(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
@@ -64,7 +66,9 @@ def forecast(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 def score(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Score a Parquet table or a CSV file of batches."""
     scored = score_table(spark, given.model, given.input, given.output, given.clean_sectors)
-    return scored.agg(F.count("*").alias("n_rows_input"), F.count_if("to_predict").alias("n_rows_pred"))
+    return scored.agg(
+        F.count("*").alias("n_rows_input"), F.count_if("to_predict").alias("n_rows_pred")
+    )
 
 
 def answer(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
@@ -77,7 +81,7 @@ def answer(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 
 
 def follow(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
-    """Score the requests that arrive in scoring_requests, going on from where the last run stopped."""
+    """Score requests as they arrive in scoring_requests, going on from the last run."""
     log = stream_table(spark, given.data_dir, "scoring_requests")
     scorer = RequestScorer(log, given.output, given.model)
     scorer.start(given.interval).awaitTermination()
@@ -105,7 +109,9 @@ def _parser() -> argparse.ArgumentParser:
     one.add_argument("--month-format", help="of the side files, such as %%Y/%%m")
     one.add_argument("--on-duplicate", choices=DUPLICATE_POLICIES, default="keep")
     one.add_argument(
-        "--single-line", action="store_true", help="no field holds a line break, so split large files"
+        "--single-line",
+        action="store_true",
+        help="no field holds a line break; splits large files",
     )
 
     command(train, "data_dir", "model").add_argument(

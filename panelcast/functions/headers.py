@@ -6,7 +6,7 @@ files are matched inside one Spark job. Case is ignored, earlier candidates win,
 equal names the rightmost column does.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 from operator import and_
 
@@ -85,8 +85,8 @@ def target_position(header: Column) -> Column:
     return F.coalesce(column_position(header, TARGET_NAMES), _best_position(header, loose_match))
 
 
-def _best_position(header: Column, judge) -> Column:
-    """The position of the name to which ``judge`` gives the greatest positive score and tiebreak."""
+def _best_position(header: Column, judge: Callable[..., tuple[Column, Column]]) -> Column:
+    """The position of the name with the greatest positive score, and then tiebreak."""
 
     def entry(name: Column, at: Column) -> Column:
         score, tiebreak = judge(name, at)

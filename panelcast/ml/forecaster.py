@@ -97,7 +97,7 @@ class Forecaster:
         return sectors.select("sector", F.inline(F.array(*steps)))
 
     def save(self, path: str) -> None:
-        """Write everything under a new path. A saved forecaster may be in use, so none is replaced."""
+        """Write everything under a new path. A saved model may be in use, so none is replaced."""
         spark = self.history.sparkSession
         files.require_unused(spark, path)
         self.features.write().session(spark).save(f"{path}/features")

@@ -167,7 +167,9 @@ class ZeroFiller(Transformer, HasInputCols, DefaultParamsReadable, DefaultParams
         return fill_zero(dataset, self.getInputCols())
 
 
-def forecasting_stages(series: Series, recipe: Recipe, label: str, regressor: Estimator) -> Pipeline:
+def forecasting_stages(
+    series: Series, recipe: Recipe, label: str, regressor: Estimator
+) -> Pipeline:
     """The feature step, zero filling and any MLlib regressor, to be fitted and saved as one."""
     features = recipe.feature_names
     assembler = VectorAssembler(inputCols=features, outputCol=regressor.getFeaturesCol())

@@ -154,7 +154,11 @@ class _Ensemble:
         return self.grow(TrainingSet.prepare(rows, features, label))
 
     def grow(self, training: TrainingSet) -> TreeModel:
-        columns = {"featuresCol": "_features", "weightCol": "weight", "predictionCol": "_prediction"}
+        columns = {
+            "featuresCol": "_features",
+            "weightCol": "weight",
+            "predictionCol": "_prediction",
+        }
         estimator = self._estimator().setParams(maxBins=LEVELS, **columns)
         return TreeModel(training.features, estimator.fit(training.points))
 

@@ -65,14 +65,16 @@ def assign_folds(rows: DataFrame, folds: Sequence[Fold]) -> DataFrame:
     """One row per fold that a row belongs to, with ``fold`` first and its ``role`` last."""
     month = F.col("month")
     roles = (F.when(f.trains(month), "train").when(f.tests(month), "test") for f in folds)
-    placed = rows.select("*", F.posexplode(F.array(*roles).cast("array<string>")).alias("fold", "role"))
+    placed = rows.select(
+        "*", F.posexplode(F.array(*roles).cast("array<string>")).alias("fold", "role")
+    )
     return placed.where(F.col("role").isNotNull()).select("fold", *rows.columns, "role")
 
 
 def predict_folds(
     rows: DataFrame, features: Sequence[str], monthly: Mapping[date, Moments], folds: Sequence[Fold]
 ) -> DataFrame:
-    """Each fold's test rows with ``fold``, ``test_start``, ``n_train`` and a linear ``prediction``."""
+    """Each fold's test rows, linearly predicted, with ``fold``, ``test_start`` and ``n_train``."""
     fits = []
     for fold in folds:
         training = fold.training_moments(monthly)

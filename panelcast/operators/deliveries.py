@@ -44,7 +44,9 @@ def open_files(
     )
     decoded = decode_csv(spread(files, "file_id"), F.when(is_csv, F.col("content"))).drop("content")
     stripped = decoded.withColumn("header", F.transform(header, strip))
-    key_at = F.struct(*(column_position(header, names).alias(key) for key, names in KEY_NAMES.items()))
+    key_at = F.struct(
+        *(column_position(header, names).alias(key) for key, names in KEY_NAMES.items())
+    )
     return with_evaluated(stripped, role=role, key_at=key_at)
 
 

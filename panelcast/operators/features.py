@@ -265,7 +265,10 @@ def next_features(recipe: Recipe, recent: Mapping[str, Column]) -> dict[str, Col
     """The features of the row that follows a series, from arrays of its values, newest first."""
     if min([*recipe.lags, *(recipe.shift for _ in recipe.windows)], default=1) < 1:
         raise ValueError("the features of a row yet to come can only look at earlier rows")
-    features = {name: nan_to_null(F.get(recent[source], lag - 1)) for name, source, lag in recipe.lag_features()}
+    features = {
+        name: nan_to_null(F.get(recent[source], lag - 1))
+        for name, source, lag in recipe.lag_features()
+    }
     for name, frame, statistic, minimum in recipe.rolling_features():
         values = recent[frame.source]
         parts = rolling.parts_of(F.transform(F.slice(values, frame.shift, frame.length), finite))

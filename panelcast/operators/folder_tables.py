@@ -45,7 +45,7 @@ class FolderTables:
 def merge_folders(
     files: DataFrame, main_file: str = MAIN_FILE, exclude: Collection[str] = ()
 ) -> FolderTables:
-    """Densify each folder's main file and attach its side files. Folders never affect each other."""
+    """Densify each folder's main file and attach its side files, apart from all other folders."""
     opened = checkpoint(deliveries.open_files(files, main_file, exclude))
     catalogued = deliveries.catalogue(opened)
     grains = deliveries.side_grains(catalogued)
@@ -152,7 +152,7 @@ def _source(name: Column, *origin: Column) -> Column:
 
 
 def _claim(added: Column, source: Column) -> Column:
-    """Append a column under the first free name of ``name``, ``name_stem``, ``name_stem_stem``..."""
+    """Append a column, with its file's stem added to its name until that is free."""
 
     def is_free(name: Column) -> Column:
         return ~F.exists(added, lambda other: F.lower(other["name"]) == F.lower(name))

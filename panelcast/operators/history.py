@@ -58,7 +58,9 @@ def prepend_history(
 
     time, start = F.col(TIME), F.col("_start")
     earlier = (
-        starts.join(series.with_time(history), [key.eqNullSafe(F.col(a)) for a, key in keys.items()])
+        starts.join(
+            series.with_time(history), [key.eqNullSafe(F.col(a)) for a, key in keys.items()]
+        )
         .where(time < start if series.ascending else time > start)
         .drop(*keys, TIME, "_start", STEPS_BACK)
     )

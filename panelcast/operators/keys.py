@@ -45,5 +45,7 @@ def canonicalize_keys(
     table = missing_to_null(strip_headers(table), keep_empty_text)
     found = {find_column(table.columns, names): key for key, names in key_names.items()}
     found.pop(None, None)
-    cleaned = {name: clean_key(key, table.schema[name], month_format) for name, key in found.items()}
+    cleaned = {
+        name: clean_key(key, table.schema[name], month_format) for name, key in found.items()
+    }
     return table.withColumns(cleaned).toDF(*(found.get(name, name) for name in table.columns))

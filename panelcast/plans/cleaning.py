@@ -1,4 +1,4 @@
-"""Raw values beside their cleaned form, row for row, to see what a cleaning rule does to a table."""
+"""Raw values beside their cleaned form, row for row, to show what each cleaning rule does."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,6 +1,7 @@
 """The cleaning rules, and the results of :mod:`panelcast.plans.cleaning`, in DuckDB SQL."""
 
 _SPACE = r"[\x09-\x0D\x85\pZ]"
+_NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 _DAY = "[0-9]{1,2}"
 _CLOCK = "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
@@ -49,7 +50,7 @@ def clean_year(value: str) -> str:
 
 def number(value: str) -> str:
     text = stripped(value)
-    return rf"""CASE WHEN regexp_full_match({text}, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+    return f"""CASE WHEN regexp_full_match({text}, '{_NUMBER}')
         THEN {finite(f"TRY_CAST({text} AS DOUBLE)")} END"""
 
 

@@ -59,7 +59,8 @@ _FILES = f"""{csv_tables(f"SELECT file_id AS id, content AS text FROM csv_files
 keyed AS (
     SELECT id, CAST(count(*) AS INTEGER) AS n_columns,
            {_best("column_no", "month", "date")} AS month_no,
-           {_best("column_no", "year", "data_year", "city_indicator_data_year", "stat_year")} AS year_no,
+           {_best("column_no", "year", "data_year", "city_indicator_data_year", "stat_year")}
+               AS year_no,
            {_best("column_no", "sector", "sector_id")} AS sector_no,
            {_best("column_no", "city", "city_id", "city_name")} AS city_no
     FROM headers GROUP BY id),
@@ -105,7 +106,8 @@ _EXACT_TARGET = _best(
     "amount_of_new_house_transaction",
 )
 _LOOSE_TARGET = """first(column_name ORDER BY column_no) FILTER (list_bool_and(
-    [contains(replace(lower(column_name), ' ', ''), w) FOR w IN ['amount', 'new', 'house', 'trans']]))"""
+    [contains(replace(lower(column_name), ' ', ''), w)
+     FOR w IN ['amount', 'new', 'house', 'trans']]))"""
 
 MAIN_FILE_COLUMNS = f"""WITH {_FILES},
 mains AS (

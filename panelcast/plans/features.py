@@ -42,7 +42,7 @@ def _deal_features(
 
 
 def validate_series(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Per sector of the deals: null and tied dates, missing prices, and whether it can be fitted."""
+    """Per sector: null and tied dates, missing prices, and whether its deals can be fitted."""
     deals = read_table(spark, data_dir, "resale_deals")
     return quality.validate_series(deals, SECTOR_DEALS, ["deal_price"], strict)
 
@@ -112,7 +112,7 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def features_in_input_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price features alone, numbered and sorted in the order in which the deals were entered."""
+    """The price features alone, numbered and sorted as the deals were entered."""
     featured = _deal_features(spark, data_dir, PRICE_RECIPE).drop("sector_id", "date")
     return sort_with_position(featured, "row_id").drop("row_id")
 
@@ -131,11 +131,15 @@ def history_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.prepend_history(deals.where(~is_earlier), tail, SECTOR_DEALS)
 
 
-def fit_transform_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def fit_transform_features(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Fit the price features on earlier deals, save them, and derive later ones from the save."""
     deals, is_earlier = _deals(spark, data_dir), F.col("date") < HOLDOUT_START
     path = output or new_folder(spark, "price-features")
-    LagRoller(SECTOR_DEALS, PRICE_RECIPE).fit(deals.where(is_earlier)).write().session(spark).save(path)
+    LagRoller(
+        SECTOR_DEALS, PRICE_RECIPE
+    ).fit(deals.where(is_earlier)).write().session(spark).save(path)
     return LagRollerModel.read().session(spark).load(path).transform(deals.where(~is_earlier))
 
 

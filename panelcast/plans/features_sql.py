@@ -41,7 +41,9 @@ def with_features(
     features = []
     for name in columns:
         for lag in lags:
-            gathered.append(f"lag({not_nan(f'{name}::DOUBLE')}, {lag}) OVER series AS {name}_lag{lag}")
+            gathered.append(
+                f"lag({not_nan(f'{name}::DOUBLE')}, {lag}) OVER series AS {name}_lag{lag}"
+            )
             features.append(f"{name}_lag{lag}")
     for name in columns:
         usable = finite(f"{name}::DOUBLE")

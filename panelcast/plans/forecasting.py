@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.ml import metrics, selection, tuning, validation, workflow
-from panelcast.ml.forecaster import LABEL, STANDARD_RECIPE, Forecaster
+from panelcast.ml.forecaster import LABEL, SECTOR_MONTHS, STANDARD_RECIPE, Forecaster
 from panelcast.ml.linear import LeastSquares, monthly_moments
 from panelcast.ml.stages import forecasting_stages
 from panelcast.ml.trees import Boosting, Forest
@@ -56,7 +56,9 @@ def staged_forecast(
 ) -> DataFrame:
     """The held-out forecasts of any MLlib regressor, by default the linear one, as ML stages."""
     train, later = HOLDOUT.split(checkpoint(series_panel(spark, data_dir).drop("year")))
-    stages = forecasting_stages(SECTOR_MONTHS, STANDARD_RECIPE, LABEL, regressor or LinearRegression())
+    stages = forecasting_stages(
+        SECTOR_MONTHS, STANDARD_RECIPE, LABEL, regressor or LinearRegression()
+    )
     return stages.fit(train).transform(later).select(_FORECAST_COLUMNS)
 
 
@@ -167,21 +169,25 @@ def train_and_publish_model(
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The held-out months as predicted by a forecaster before it is saved and after it is loaded."""
+    """The held-out months as a forecaster predicts them before saving and after loading."""
     train, later = HOLDOUT.split(checkpoint(series_panel(spark, data_dir).drop("year")))
     path = output or new_folder(spark, "forecaster")
     fitted = Forecaster.fit(train)
     fitted.save(path)
 
-    before = fitted.transform(later).select("month", "sector", F.col("prediction").alias("prediction_before"))
+    before = fitted.transform(later).select(
+        "month", "sector", F.col("prediction").alias("prediction_before")
+    )
     after = fill_zero(Forecaster.load(spark, path).transform(later), FEATURES)
     return after.join(before, ["month", "sector"]).select(
-        "month", "sector", LABEL, *FEATURES, "prediction_before", F.col("prediction").alias("prediction_after")
+        "month", "sector", LABEL, *FEATURES, "prediction_before", F.col("prediction").alias(
+            "prediction_after"
+        )
     )
 
 
 def next_month_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Forecast the coming month for every sector, replacing earlier forecasts of that month only."""
+    """Forecast the coming month for every sector, replacing only that month's earlier output."""
     forecasts = Forecaster.fit(series_panel(spark, data_dir)).forecast().drop("horizon")
     write_months(forecasts, output or new_folder(spark, "forecasts"))
     return forecasts

@@ -18,7 +18,9 @@ def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_keyed(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     """Tables by name, with canonical keys."""
-    tables = run_all(spark, lambda name: canonicalize_keys(read_table(spark, data_dir, name)), names)
+    tables = run_all(
+        spark, lambda name: canonicalize_keys(read_table(spark, data_dir, name)), names
+    )
     return dict(zip(names, tables))
 
 

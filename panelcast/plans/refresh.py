@@ -64,7 +64,9 @@ def stream_forecast_refresh(
 
 def stream_history_tail(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The last six deals of every sector, which is what the price features need."""
-    deals, path = stream_table(spark, data_dir, "resale_deals"), output or new_folder(spark, "tails")
+    deals, path = stream_table(spark, data_dir, "resale_deals"), output or new_folder(
+        spark, "tails"
+    )
     tails = CurrentHistory(deals, path, SECTOR_DEALS, PRICE_RECIPE).catch_up()
     return tails.select("sector_id", "steps_back", "row_id", "date", "deal_price")
 
@@ -86,7 +88,9 @@ def score_stream(
     return RequestScorer(log, output, model or _own_model(spark, data_dir, output)).catch_up()
 
 
-def stream_request_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_request_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Daily totals of the scoring traffic by kind and outcome."""
     log = stream_table(spark, data_dir, "scoring_requests")
     return RequestTotals(log, output or new_folder(spark, "traffic")).catch_up()

@@ -71,7 +71,9 @@ def score_batch(
         table_path(data_dir, "scoring_rows"),
         output or new_folder(spark, "scored-batches"),
     )
-    return scored.where("to_predict").select("row_id", "batch_id", "sector", "year_month", "prediction")
+    return scored.where("to_predict").select(
+        "row_id", "batch_id", "sector", "year_month", "prediction"
+    )
 
 
 def prediction_preview(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
@@ -95,7 +97,9 @@ def score_json_requests(
         model or _publish(series_panel(spark, data_dir), Boosting()),
         output or new_folder(spark, "scored-requests"),
     )
-    return predicted.select("request_id", "record_no", "sector", "year_month", *_FEATURES, "prediction")
+    return predicted.select(
+        "request_id", "record_no", "sector", "year_month", *_FEATURES, "prediction"
+    )
 
 
 def score_csv_uploads(

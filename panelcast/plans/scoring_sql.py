@@ -38,7 +38,8 @@ records AS MATERIALIZED (
           FROM objects
           UNION ALL
           SELECT 'csv', id, record_no, max(value) FILTER (column_no = month_no),
-                 max(value) FILTER (column_no = sector_no), max(value) FILTER (column_no = amount_no)
+                 max(value) FILTER (column_no = sector_no),
+                 max(value) FILTER (column_no = amount_no)
           FROM cells JOIN uploads USING (id) GROUP BY id, record_no)),
 sent_columns AS (
     SELECT request_id,

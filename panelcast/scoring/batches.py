@@ -82,7 +82,7 @@ def batch_features(
 
 
 def score_rows(rows: DataFrame, forecaster: Forecaster) -> DataFrame:
-    """Every row of the accepted batches with ``month``, ``to_predict``, features and a prediction."""
+    """Every row of the accepted batches as prepared, with its features and its prediction."""
     accepted = accepted_rows(prepare_rows(rows))
     featured = batch_features(accepted, forecaster.history, forecaster.recipe)
     return forecaster.regressor.predict(featured)

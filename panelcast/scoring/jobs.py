@@ -23,7 +23,7 @@ def _score(decoded: DataFrame, model_path: str, output: str) -> tuple[DataFrame,
 
 
 def score_json_requests(log: DataFrame, model_path: str, output: str) -> DataFrame:
-    """Write the ``predictions`` for the JSON records without an amount; return them with features."""
+    """Write ``predictions`` for the JSON records without an amount; return them with features."""
     _, scored = _score(requests.decode_json_requests(log), model_path, output)
     predicted = checkpoint(scored.where("to_predict").drop("month", LABEL, "to_predict"))
     answers = predicted.select("request_id", "record_no", SECTOR, YEAR_MONTH, "prediction")

@@ -108,7 +108,9 @@ def decode_csv_uploads(log: DataFrame, keep_fields: bool = False) -> DataFrame:
 def validate(decoded: DataFrame) -> DataFrame:
     """Add each request's ``status``, its ``error``, and its row counts if it is ok."""
     records = F.col("records")
-    unusable = F.exists(records, lambda r: r[SECTOR].isNull() | detect_month(r[YEAR_MONTH]).isNull())
+    unusable = F.exists(
+        records, lambda r: r[SECTOR].isNull() | detect_month(r[YEAR_MONTH]).isNull()
+    )
     judged = with_evaluated(
         decoded,
         status=F.when(records.isNull(), "malformed")
@@ -135,7 +137,7 @@ def request_records(decoded: DataFrame) -> DataFrame:
 
 
 def score_requests(validated: DataFrame, forecaster: Forecaster) -> DataFrame:
-    """Every record of the sound requests with ``month``, ``to_predict``, features and a prediction."""
+    """The sound requests' records with ``month``, ``to_predict``, features and a prediction."""
     records = request_records(validated.where(F.col("status") == "ok")).withColumns(
         {"month": detect_month(F.col(YEAR_MONTH)), "to_predict": F.col(LABEL).isNull()}
     )
@@ -146,11 +148,16 @@ def score_requests(validated: DataFrame, forecaster: Forecaster) -> DataFrame:
 
 
 def responses(validated: DataFrame, scored: DataFrame) -> DataFrame:
-    """Each request with its ``response``: a JSON object of counts and predictions, or of an error."""
+    """Each request with its ``response``: JSON with its counts and predictions, or its error."""
     entry = F.struct(SECTOR, "month", "record_no", YEAR_MONTH, "prediction").alias("entry")
     about = ["status", "n_rows_input", "n_rows_pred", "error"]
     gathered = (
-        stack([validated.select("request_id", *about), scored.where("to_predict").select("request_id", entry)])
+        stack(
+            [
+                validated.select("request_id", *about),
+                scored.where("to_predict").select("request_id", entry),
+            ]
+        )
         .groupBy("request_id")
         .agg(*(F.max(name).alias(name) for name in about), F.collect_list("entry").alias("entries"))
     )
@@ -158,5 +165,7 @@ def responses(validated: DataFrame, scored: DataFrame) -> DataFrame:
         F.sort_array("entries"), lambda entry: entry.dropFields("month", "record_no")
     )
     answer = F.struct("n_rows_input", "n_rows_pred", predictions.alias("predictions"))
-    response = F.when(F.col("status") == "ok", F.to_json(answer)).otherwise(F.to_json(F.struct("error")))
+    response = F.when(F.col("status") == "ok", F.to_json(answer)).otherwise(
+        F.to_json(F.struct("error"))
+    )
     return gathered.withColumn("response", response).drop("error", "entries")

@@ -131,7 +131,10 @@ def read_csv_folder(
 
 
 def read_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """The files in the folders under ``root`` as ``file_id``, ``folder``, ``file_name``, ``content``."""
+    """One row of ``file_id``, ``folder``, ``file_name`` and ``content`` per file under ``root``.
+
+    Spark lists neither empty files nor those whose name starts with an underscore or a dot.
+    """
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
     relative = F.substr("path", F.lit(len(files.full_name(spark, root)) + 2))
     parts = F.split(relative, "/", 2)

@@ -55,7 +55,9 @@ class StoredTable:
             return Snapshot(self)
         manifest = files.read_document(self.spark, self.manifest_path(version))
         if manifest["settings"] != self.settings:
-            raise ValueError(f"{self.path} was made with {manifest['settings']}, not {self.settings}")
+            raise ValueError(
+                f"{self.path} was made with {manifest['settings']}, not {self.settings}"
+            )
         folders = {int(part): held for part, held in manifest["folders"].items()}
         return Snapshot(self, version, folders, manifest["notes"])
 
@@ -99,7 +101,9 @@ class Snapshot:
         parts = rows.select(self.table.partition.alias("part"))
         return [p for (p,) in parts.where(F.col("part").isin(*self.folders)).distinct().collect()]
 
-    def merge(self, version: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(
+        self, version: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
         """Replace the partitions that the rows touch by ``combine`` of their old and new rows."""
         touched = self.touched_by(rows)
         together = self.read(touched).unionByName(rows, allowMissingColumns=True)

@@ -24,8 +24,8 @@ class FeatureStore:
         if recipe.rows_ahead:
             raise ValueError("stored features can only look at earlier months")
         schema = StructType.fromDDL(
-            "month date, sector string, amount double, reported_at timestamp_ntz, is_reported boolean"
-        )
+            "month date, sector string, amount double, reported_at timestamp_ntz"
+        ).add("is_reported", "boolean")
         for name in recipe.feature_names:
             schema.add(name, "double")
         partition = F.coalesce(month_partition(F.col("month")), F.lit(_SECTORS))
@@ -42,8 +42,12 @@ class FeatureStore:
         delivery = checkpoint(latest_reports(reports))
         delivered = set(observed_months(delivery))
         months = sorted(delivered.union(_months(before)))
-        changed = {m for i, new in enumerate(months) if new in delivered for m in months[i : i + reach + 1]}
-        context = [m for i, m in enumerate(months) if changed.intersection(months[i : i + reach + 1])]
+        changed = {
+            m for i, new in enumerate(months) if new in delivered for m in months[i : i + reach + 1]
+        }
+        context = [
+            m for i, m in enumerate(months) if changed.intersection(months[i : i + reach + 1])
+        ]
 
         known = before.read([_SECTORS])
         reported = before.read([month_partition(m) for m in context]).where("is_reported")
@@ -52,7 +56,9 @@ class FeatureStore:
         rewritten = self._derive(cells, context).where(is_changed)
 
         newcomers = (
-            delivery.select("sector", F.lit(None).cast("date").alias("month"), F.lit(0.0).alias(LABEL))
+            delivery.select(
+                "sector", F.lit(None).cast("date").alias("month"), F.lit(0.0).alias(LABEL)
+            )
             .dropna(subset="sector")
             .distinct()
             .join(known, "sector", "left_anti")

@@ -15,7 +15,9 @@ _OUTCOMES = (
     "request_id bigint, received_at timestamp_ntz, kind string, status string, "
     "n_rows_input bigint, n_rows_pred bigint, error string"
 )
-_PREDICTIONS = "request_id bigint, record_no int, sector string, year_month string, prediction double"
+_PREDICTIONS = (
+    "request_id bigint, record_no int, sector string, year_month string, prediction double"
+)
 _TOTALS = (
     "day date, kind string, status string, "
     "n_requests bigint, n_rows_input bigint, n_rows_pred bigint"

@@ -34,7 +34,9 @@ class _SeriesJob(StreamJob):
 class CurrentHistory(_SeriesJob):
     """The last rows of each series that a recipe reaches, and no more."""
 
-    def __init__(self, rows: DataFrame, path: str, series: Series, recipe: Recipe, buckets: int = 8):
+    def __init__(
+        self, rows: DataFrame, path: str, series: Series, recipe: Recipe, buckets: int = 8
+    ):
         super().__init__(rows, path, series, recipe)
         schema = self._schema().add(STEPS_BACK, IntegerType())
         by_series = hash_partition(series.keys, buckets)

@@ -33,7 +33,9 @@ def month(raw):
     for shape in shapes:
         if match := re.fullmatch(shape, text, re.ASCII):
             try:
-                parts = [int(p) if p.isdigit() else MONTH_NAMES.index(p.lower()) for p in match.groups()]
+                parts = [
+                    int(p) if p.isdigit() else MONTH_NAMES.index(p.lower()) for p in match.groups()
+                ]
                 moment = datetime(*(parts if len(parts) > 2 else [*parts, 1]))
             except ValueError:
                 return None
@@ -136,7 +138,11 @@ def _keyed_table(content):
     for key, at in keys.items():
         header[at] = key
         for record in records:
-            record[at] = {"month": month, "year": year, "sector": sector}.get(key, lambda v: v)(record[at])
+            record[at] = {
+                "month": month,
+                "year": year,
+                "sector": sector,
+            }.get(key, lambda v: v)(record[at])
     return header, records, keys
 
 
@@ -155,7 +161,9 @@ def folder_table(files, exclude=("old_prices.csv",)):
     loose = [
         at
         for at, name in enumerate(names)
-        if all(word in name.lower().replace(" ", "") for word in ("amount", "new", "house", "trans"))
+        if all(
+            word in name.lower().replace(" ", "") for word in ("amount", "new", "house", "trans")
+        )
     ]
     target = _position(names, exact)
     keys["target"] = target if target is not None else next(iter(loose), None)
@@ -163,7 +171,9 @@ def folder_table(files, exclude=("old_prices.csv",)):
         if keys.get(needed) is None:
             return f"no_{needed}", None, None
 
-    reports = [(r[keys["month"]], r[keys["sector"]], number(r[keys["target"]]) or 0.0) for r in records]
+    reports = [
+        (r[keys["month"]], r[keys["sector"]], number(r[keys["target"]]) or 0.0) for r in records
+    ]
     header = ["month", "sector", "year", names[keys["target"]]]
     rows = [
         [when, where, when.year, amount]
@@ -199,6 +209,8 @@ def folder_table(files, exclude=("old_prices.csv",)):
         if grain is None or (grain == ("city",) and not feeders):
             continue
         if grain == ("city",) and "city" not in header:
-            attach("", ["sector", "city"], [pair for pair in pairs if None not in pair], {"sector": 0})
+            attach(
+                "", ["sector", "city"], [pair for pair in pairs if None not in pair], {"sector": 0}
+            )
         attach(name.removesuffix(".csv"), names, records, {key: keys[key] for key in grain})
     return "ok", header, rows

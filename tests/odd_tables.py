@@ -12,7 +12,15 @@ import pyarrow.parquet as pq
 
 from panelcast.sources.tables import MAIN_TABLE, SIDE_TABLES
 
-TABLES = (MAIN_TABLE, *SIDE_TABLES, "resale_deals", "scoring_rows", "scoring_requests", "csv_files", "orders")
+TABLES = (
+    MAIN_TABLE,
+    *SIDE_TABLES,
+    "resale_deals",
+    "scoring_rows",
+    "scoring_requests",
+    "csv_files",
+    "orders",
+)
 UNIQUE = {"row_id", "file_id", "o_orderkey"}
 NEVER_NULL = UNIQUE | {"batch_id", "request_id", "received_at", "kind", "folder", "file_name"}
 HOT_KEYS = {
@@ -34,7 +42,9 @@ def write_odd_tables(source: Path, target: Path) -> None:
             for field in table.schema:
                 if field.name not in NEVER_NULL and chance.random() < 0.02:
                     odd_numbers = [None, float("nan"), float("inf"), float("-inf")]
-                    row[field.name] = chance.choice(odd_numbers) if field.type == pa.float64() else None
+                    row[field.name] = chance.choice(
+                        odd_numbers
+                    ) if field.type == pa.float64() else None
         if not UNIQUE & set(table.schema.names):
             rows += chance.choices(rows, k=len(rows) // 10 + 1)
         chance.shuffle(rows)
@@ -42,4 +52,6 @@ def write_odd_tables(source: Path, target: Path) -> None:
         folder = target / f"{name}.parquet"
         folder.mkdir()
         for part in range(3):
-            pq.write_table(pa.Table.from_pylist(rows[part::3], table.schema), folder / f"{part}.parquet")
+            pq.write_table(
+                pa.Table.from_pylist(rows[part::3], table.schema), folder / f"{part}.parquet"
+            )

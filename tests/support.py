@@ -47,11 +47,15 @@ def assert_same_rows(
 
     def order(row: tuple) -> tuple:
         exact = [repr(value) for value, loose in zip(row, inexact) if not loose]
-        rough = [f"{value:.6e}" if value else repr(value) for value, loose in zip(row, inexact) if loose]
+        rough = [
+            f"{value:.6e}" if value else repr(value) for value, loose in zip(row, inexact) if loose
+        ]
         return exact, rough
 
     for got, wanted in zip(sorted(actual, key=order), sorted(expected, key=order)):
-        same = got == wanted or all(_same(a, b, tolerance) for a, b in zip(got, wanted, strict=True))
+        same = got == wanted or all(
+            _same(a, b, tolerance) for a, b in zip(got, wanted, strict=True)
+        )
         assert same, f"{got} should be {wanted}"
 
 

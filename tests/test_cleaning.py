@@ -35,7 +35,9 @@ def test_months_are_read_in_every_common_format_and_no_other(spark, settings):
     bad = [None, "", "2021", "2021-13", "202113", "20213", "2023-02-30", "22-05", "9999-12"]
     bad += ["2021-03/17", "2021-03-17 24:00:00", "2021-03-17T08:00:00", "2021 March", "2021 Mrz"]
     with session_settings(spark, settings):
-        assert apply(spark, dates.detect_month, good + bad) == [MARCH] * len(good) + [None] * len(bad)
+        assert apply(
+            spark, dates.detect_month, good + bad
+        ) == [MARCH] * len(good) + [None] * len(bad)
 
 
 def test_years_are_accepted_within_the_stated_range_only(spark):
@@ -68,10 +70,28 @@ def test_an_unusable_month_format_is_refused(spark, month_format):
 
 
 FRAGMENTS = ["2021", "1677", "03", "3", "13", "29", "0", "-", "/", " ", ".", "+", "e", "E", "Feb"]
-FRAGMENTS += ["08:30:00", HARD_SPACE, WIDE_SPACE, "\t", "\n", "NaN", "inf", "d", ",", "É", "Σ", "İ", "３"]
+FRAGMENTS += [
+    "08:30:00",
+    HARD_SPACE,
+    WIDE_SPACE,
+    "\t",
+    "\n",
+    "NaN",
+    "inf",
+    "d",
+    ",",
+    "É",
+    "Σ",
+    "İ",
+    "３",
+]
 
 
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=6).map("".join), min_size=300, max_size=400))
+@given(
+    st.lists(
+        st.lists(st.sampled_from(FRAGMENTS), max_size=6).map("".join), min_size=300, max_size=400
+    )
+)
 def test_rules_agree_with_their_plain_statement_on_any_text(spark, values):
     for rule, plain in [
         (dates.detect_month, by_hand.month),
@@ -115,13 +135,17 @@ def test_columns_are_found_alike_in_a_schema_and_in_a_header_column(spark):
     targets = apply(spark, headers.target_position, names, "array<string>")
     assert list(zip(names, months, targets)) == HEADERS
     for header, month, target in HEADERS:
-        assert headers.find_column(header, month_names) == (None if month is None else header[month])
+        assert headers.find_column(header, month_names) == (
+            None if month is None else header[month]
+        )
         assert headers.find_target(header) == (None if target is None else header[target])
 
 
 def test_keys_of_any_name_and_type_become_canonical(spark):
     row = (float("nan"), datetime(2021, 3, 17, 8), 2021.0, 7, " Ulm ", "")
-    table = small_table(spark, [row], "a double, b timestamp_ntz, c double, d int, e string, f string")
+    table = small_table(
+        spark, [row], "a double, b timestamp_ntz, c double, d int, e string, f string"
+    )
     raw = table.toDF("price.per`m2 ", " Date", "STAT_YEAR", "Sector_ID", "city_name", "note")
     keyed = canonicalize_keys(raw)
     assert keyed.columns == ["price.per`m2", "month", "year", "sector", "city", "note"]

@@ -15,7 +15,22 @@ from tests.by_hand import AMOUNT
 from tests.support import assert_same_rows, rows_of
 
 BOM = "\N{BYTE ORDER MARK}"
-CSV_FRAGMENTS = ["a", "NA", " ", ",", ",", '"', '""', '"x,y"', '"x\ny"', "\n", "\r\n", "\r", "\\", BOM]
+CSV_FRAGMENTS = [
+    "a",
+    "NA",
+    " ",
+    ",",
+    ",",
+    '"',
+    '""',
+    '"x,y"',
+    '"x\ny"',
+    "\n",
+    "\r\n",
+    "\r",
+    "\\",
+    BOM,
+]
 csv_texts = st.tuples(
     st.sampled_from(["", "a,b,c\n", f'{BOM}"a",b\r\n']),
     st.lists(st.sampled_from(CSV_FRAGMENTS), max_size=10).map("".join),
@@ -29,9 +44,13 @@ def as_files(spark, contents):
 
 
 @given(st.lists(csv_texts, min_size=200, max_size=250))
-@example([None, "", BOM, "\n\n", 'a\n""\n', 'a\n"b""', "a,b\n1\n\n \n", "a\n1,\n", 'a\n1"2\n', "a\r"])
+@example(
+    [None, "", BOM, "\n\n", 'a\n""\n', 'a\n"b""', "a,b\n1\n\n \n", "a\n1,\n", 'a\n1"2\n', "a\r"]
+)
 def test_csv_cells_equal_those_of_a_plain_reader(spark, contents):
-    documents = {at: found for at, text in enumerate(contents) if (found := by_hand.csv_document(text))}
+    documents = {
+        at: found for at, text in enumerate(contents) if (found := by_hand.csv_document(text))
+    }
     expected = [
         (at, record_no, column_no, name.strip(), value)
         for at, (header, records) in documents.items()
@@ -71,11 +90,23 @@ RECORD = '{"year_month": "2025-01", "sector": "a"}'
 ENVELOPE = f'{{"rows": [{RECORD}]}}'
 ODD_JSON = [
     *(None, "", " ", "null", "7", '"rows"', RECORD, f"[{RECORD}]", f"[{ENVELOPE}]", ENVELOPE[:-1]),
-    *(ENVELOPE + tail for tail in (" \n", " x", ENVELOPE, f",{ENVELOPE}", "]", ",", ',{"seal":0}]')),
+    *(
+        ENVELOPE + tail
+        for tail in (" \n", " x", ENVELOPE, f",{ENVELOPE}", "]", ",", ',{"seal":0}]')
+    ),
     *(f'{{"rows": {rows}}}' for rows in ("[]", "null", "{}", '""', "7", "[{}]", RECORD, '"[]"')),
-    *(f'{{"rows": [{RECORD}, {item}]}}' for item in ("null", "1", '""', '"x"', "[]", f"[{RECORD}]", "")),
-    *(f'{{"rows": [{item}, {RECORD}], "more": 1}}' for item in ("true", "[1]", '{"x": {"y": [1]}}')),
-    *(ENVELOPE[:-1] + tail for tail in (', "x": }', ', "x": NaN}', ', "seal": 1}', ', "x": 01}', ",}")),
+    *(
+        f'{{"rows": [{RECORD}, {item}]}}'
+        for item in ("null", "1", '""', '"x"', "[]", f"[{RECORD}]", "")
+    ),
+    *(
+        f'{{"rows": [{item}, {RECORD}], "more": 1}}'
+        for item in ("true", "[1]", '{"x": {"y": [1]}}')
+    ),
+    *(
+        ENVELOPE[:-1] + tail
+        for tail in (', "x": }', ', "x": NaN}', ', "seal": 1}', ', "x": 01}', ",}")
+    ),
     ENVELOPE.replace('"', "'"),
     ENVELOPE.replace("rows", "Rows"),
     ENVELOPE.replace('"a"', '"a\nb"'),
@@ -83,9 +114,26 @@ ODD_JSON = [
     BOM + ENVELOPE,
 ]
 json_values = st.sampled_from(
-    [None, True, 7, -2.5e-7, 10**25, 202501, "2025-01", "2025/2", " 1e3 ", "NaN", "", 'é"\\', [1], {"a": 1}]
+    [
+        None,
+        True,
+        7,
+        -2.5e-7,
+        10**25,
+        202501,
+        "2025-01",
+        "2025/2",
+        " 1e3 ",
+        "NaN",
+        "",
+        'é"\\',
+        [1],
+        {"a": 1},
+    ]
+)
+json_records = st.dictionaries(
+    st.sampled_from(["year_month", "sector", "Sector", AMOUNT, "x"]), json_values
 )
-json_records = st.dictionaries(st.sampled_from(["year_month", "sector", "Sector", AMOUNT, "x"]), json_values)
 json_bodies = st.lists(json_records, max_size=3).map(lambda rows: json.dumps({"rows": rows}))
 ODD_CSV = [
     "year_month,sector",
@@ -108,9 +156,15 @@ def test_requests_are_decoded_and_judged_like_a_plain_reader_does(spark, bodies)
     validated = requests.validate(requests.decode_requests(log))
 
     expected = [by_hand.request(kind, body) for kind, body in sent]
-    statuses = {sent[at]: status for at, status in rows_of(validated.select("request_id", "status"))}
+    statuses = {
+        sent[at]: status for at, status in rows_of(validated.select("request_id", "status"))
+    }
     assert statuses == {request: status for request, (status, _) in zip(sent, expected)}
     assert_same_rows(
         requests.request_records(validated),
-        [(at, no, *r) for at, (_, records) in enumerate(expected) for no, r in enumerate(records, 1)],
+        [
+            (at, no, *r)
+            for at, (_, records) in enumerate(expected)
+            for no, r in enumerate(records, 1)
+        ],
     )

@@ -55,9 +55,13 @@ def with_pandas(rows: list[tuple], recipe: Recipe, ascending: bool = True) -> li
         usable = series.y.where(np.isfinite(series.y)).shift(recipe.shift)
         columns = [series.y.shift(lag) for lag in recipe.lags]
         for length in recipe.windows:
-            window = usable.rolling(length, length if recipe.min_periods is None else recipe.min_periods)
+            window = usable.rolling(
+                length, length if recipe.min_periods is None else recipe.min_periods
+            )
             columns += [window.agg(statistic) for statistic in recipe.statistics]
-        result += zip(series.id, *([None if np.isnan(v) else v for v in c.tolist()] for c in columns))
+        result += zip(
+            series.id, *([None if np.isnan(v) else v for v in c.tolist()] for c in columns)
+        )
     return result
 
 
@@ -71,7 +75,13 @@ def derive(spark, rows, series, recipe):
     [
         Recipe("y", lags=(0, 1, 5, -2), windows=(3, 6), statistics=("mean", "std", "min", "max")),
         Recipe("y", lags=(), windows=8, statistics=STATISTICS, min_periods=4, shift=2),
-        Recipe("y", windows=(1, 4), statistics=("sum", "count", "median", "var"), min_periods=0, shift=0),
+        Recipe(
+            "y",
+            windows=(1, 4),
+            statistics=("sum", "count", "median", "var"),
+            min_periods=0,
+            shift=0,
+        ),
         Recipe(
             "y",
             windows=(3, LONG_WINDOW, LONG_WINDOW + 7),
@@ -109,7 +119,9 @@ def test_cutting_series_into_pieces_changes_nothing(spark, lags, windows, shift,
 def test_a_hot_series_is_spread_even_if_all_its_times_are_equal(spark):
     rows = spark.range(90_000).select("id", F.lit("hot").alias("key"), F.lit(0).alias("time"))
     cuts = find_cuts(rows, Ordering(["key"], "time", ["id"]), piece_rows=3000, behind=6)
-    sizes = cuts.assign(rows).groupBy(PIECE).agg(F.count("*"), F.count_if(~F.col(BORROWED))).collect()
+    sizes = cuts.assign(rows).groupBy(PIECE).agg(
+        F.count("*"), F.count_if(~F.col(BORROWED))
+    ).collect()
     assert sum(own for _, _, own in sizes) == 90_000
     assert max(size for _, size, _ in sizes) < 6000
     assert sum(size for _, size, _ in sizes) < 1.25 * 90_000
@@ -142,7 +154,9 @@ def test_features_never_depend_on_their_own_row_later_rows_or_other_series(spark
 
 def test_times_given_as_text_are_ordered_as_times_and_returned_as_given(spark):
     times = ["2024-9", "2024/9/15", "2024-09-15T08:00:00", "2024 Oct", "202411"]
-    rows = small_table(spark, [("a", t, float(at)) for at, t in enumerate(times)], "k string, t string, y double")
+    rows = small_table(
+        spark, [("a", t, float(at)) for at, t in enumerate(times)], "k string, t string, y double"
+    )
     featured = add_features(rows, Series("k", "t"), Recipe("y", windows=()))
     assert_same_rows(featured.select("t", "y_lag1"), zip(times, [None, 0.0, 1.0, 2.0, 3.0]))
 
@@ -150,7 +164,9 @@ def test_times_given_as_text_are_ordered_as_times_and_returned_as_given(spark):
 @pytest.mark.parametrize("known", [1, 4, 30])
 def test_features_of_the_next_row_equal_those_of_a_row_appended(spark, known):
     rows = [(at, "a", datetime(2024, 1, 1), row[3]) for at, row in enumerate(odd_rows(31, seed=3))]
-    recipe = Recipe("y", lags=(1, 5), windows=(4, 20), statistics=STATISTICS, min_periods=3, shift=2)
+    recipe = Recipe(
+        "y", lags=(1, 5), windows=(4, 20), statistics=STATISTICS, min_periods=3, shift=2
+    )
     recent = small_table(spark, [([row[3] for row in rows[known - 1 :: -1]],)], "y array<double>")
     upcoming = recent.select(F.lit(known), *next_features(recipe, {"y": F.col("y")}).values())
     assert_same_rows(upcoming, derive(spark, rows, WHOLE, recipe).where(F.col("id") == known))
@@ -176,7 +192,9 @@ def test_impossible_recipes_are_refused(settings):
 
 
 def test_missing_feature_policies(spark):
-    rows = small_table(spark, [(1, None), (2, float("nan")), (3, 0.0), (None, 4.0)], "id int, f double")
+    rows = small_table(
+        spark, [(1, None), (2, float("nan")), (3, 0.0), (None, 4.0)], "id int, f double"
+    )
     assert rows_of(fill_zero(rows, ["f"])) == [(1, 0.0), (2, 0.0), (3, 0.0), (None, 4.0)]
     assert rows_of(drop_warmup(rows, ["f"])) == [(3, 0.0), (None, 4.0)]
 

@@ -45,7 +45,11 @@ FOLDERS = {
         MAIN_FILE: MAIN,
         **{f"{n}.csv": f"sector,v,v_3\na,{n},\n" + f"007,{n},1\n" * (n % 3) for n in range(7)},
     },
-    "city by year": {MAIN_FILE: MAIN, "a.csv": "year,city\n2021,Ulm\n", "b.csv": "city,size\nUlm,1\n"},
+    "city by year": {
+        MAIN_FILE: MAIN,
+        "a.csv": "year,city\n2021,Ulm\n",
+        "b.csv": "city,size\nUlm,1\n",
+    },
     "no records": {MAIN_FILE: "month,sector,amount_new_house_transactions", "a.csv": "year,x"},
     "no target": {MAIN_FILE: "month,sector,turnover\n2021-11,a,1\n"},
     "no main": {"a.csv": "year,x\n2021,1\n"},
@@ -73,7 +77,9 @@ def report_by_hand(folders):
 
 
 def sides_as_text(rows):
-    return [[*row[:4], *(None if value is None else str(value) for value in row[4:])] for row in rows]
+    return [
+        [*row[:4], *(None if value is None else str(value) for value in row[4:])] for row in rows
+    ]
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
@@ -141,7 +147,11 @@ def test_csv_and_json_outputs_survive_a_trip_to_disk(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path / "csv"), table.schema), rows)
 
     write_json(table, str(tmp_path / "json"))
-    lines = [line for part in (tmp_path / "json").glob("part-*") for line in part.read_bytes().splitlines()]
+    lines = [
+        line
+        for part in (tmp_path / "json").glob("part-*")
+        for line in part.read_bytes().splitlines()
+    ]
     assert_same_rows([json.loads(line).values() for line in lines], rows)
 
 
@@ -151,7 +161,9 @@ def test_building_from_the_command_line(spark, root, tmp_path, capsys):
     assert "Amount New House Trans" in capsys.readouterr().out
     written = read_csv(spark, str(tmp_path / "one")).select("month", "sector", "spend")
     months = [(date(2021, 11, 1), 2), (date(2022, 1, 1), 4)]
-    assert rows_of(written) == [(str(m), sector, spend) for m, spend in months for sector in ("007", "a")]
+    assert rows_of(written) == [
+        (str(m), sector, spend) for m, spend in months for sector in ("007", "a")
+    ]
 
     main(["build-all", str(root), str(tmp_path / "all")])
     assert "no_target" in capsys.readouterr().out

@@ -17,7 +17,7 @@ from panelcast.plans import features_sql, forecasting, panel_sql
 from panelcast.plans.features import HOLDOUT_START
 from panelcast.plans.forecasting import FEATURES
 from panelcast.sources.tables import small_table
-from tests.support import assert_same_rows, month_number, rows_of, run_sql
+from tests.support import assert_same_rows, month_number, run_sql
 
 CELL = ["month", "sector"]
 
@@ -54,7 +54,9 @@ def planted(spark, size=20_000):
     signal = (number * 7919 % 1000).cast("double")
     return spark.range(size).select(
         signal.alias("signal"),
-        F.when(number % 9 == 0, float("nan")).when(number % 9 == 1, float("inf")).otherwise(number % 13).alias("noise"),
+        F.when(
+            number % 9 == 0, float("nan")
+        ).when(number % 9 == 1, float("inf")).otherwise(number % 13).alias("noise"),
         F.lit(0.1).alias("constant"),
         F.lit(None).cast("double").alias("empty"),
         (F.when(signal > 600, 100.0).otherwise(0.0) + signal / 100).alias("amount"),
@@ -65,7 +67,9 @@ PLANTED = ["signal", "noise", "constant", "empty"]
 
 
 def test_least_squares_copes_with_constant_and_collinear_features(spark):
-    rows = planted(spark).withColumns({"twice": F.col("signal") * 2 + 1e9, "amount": F.col("signal") * 3 - 5})
+    rows = planted(spark).withColumns(
+        {"twice": F.col("signal") * 2 + 1e9, "amount": F.col("signal") * 3 - 5}
+    )
     model = LeastSquares().fit(rows, [*PLANTED, "twice"], "amount")
     assert score_models({"fit": model}, rows)["fit"].rmse < 1e-4
 
@@ -79,7 +83,9 @@ def test_nothing_is_fitted_on_no_rows(spark, learner):
 def test_condensing_keeps_every_rows_weight_and_label(spark):
     rows = planted(spark)
     points = TrainingSet.prepare(rows, PLANTED, "amount").points
-    size, weight, total = points.agg(F.count("*"), F.sum("weight"), F.expr("sum(weight * label)")).first()
+    size, weight, total = points.agg(
+        F.count("*"), F.sum("weight"), F.expr("sum(weight * label)")
+    ).first()
     assert size <= LEVELS * 13
     assert (weight, total) == pytest.approx(rows.agg(F.count("*"), F.sum("amount")).first())
 
@@ -100,15 +106,22 @@ def test_scores_equal_those_of_mllib(spark):
     scores = score_models({"fit": model}, planted(spark))["fit"]
     for metric in ("rmse", "mae", "r2"):
         evaluator = RegressionEvaluator(labelCol="amount", metricName=metric)
-        assert getattr(scores, metric) == pytest.approx(evaluator.evaluate(model.predict(planted(spark))))
+        assert getattr(scores, metric) == pytest.approx(
+            evaluator.evaluate(model.predict(planted(spark)))
+        )
 
 
 def test_folds_are_consecutive_and_end_with_the_last_month(spark):
     months = [month_number(n) for n in range(14)]
-    spans = [(months.index(f.test_start), months.index(f.test_end)) for f in validation.time_folds(months, 3)]
+    spans = [
+        (months.index(f.test_start), months.index(f.test_end))
+        for f in validation.time_folds(months, 3)
+    ]
     assert spans == [(5, 7), (8, 10), (11, 13)]
     assert validation.time_folds(months[:3], 3) == []
-    assert validation.assign_folds(small_table(spark, list(zip(months)), "month date"), []).count() == 0
+    assert validation.assign_folds(
+        small_table(spark, list(zip(months)), "month date"), []
+    ).count() == 0
 
 
 def test_a_seed_always_draws_the_same_different_candidates():
@@ -118,17 +131,27 @@ def test_a_seed_always_draws_the_same_different_candidates():
 
 def test_families_without_signal_are_pruned():
     shares = [("a", "history", 0.9), ("x", "side", 0.06), ("b", "history", 0.04)]
-    assert selection.prune_families([selection.RankedFeature(*entry, 0) for entry in shares]) == ["a", "b"]
+    assert selection.prune_families(
+        [selection.RankedFeature(*entry, 0) for entry in shares]
+    ) == ["a", "b"]
 
 
 def test_forecasts_build_on_each_other_under_any_recipe(spark):
-    rows = [(month_number(n), sector, start + 2.0 * n) for n in range(9) for sector, start in (("a", 1), ("b", 50))]
+    rows = [
+        (month_number(n), sector, start + 2.0 * n)
+        for n in range(9)
+        for sector, start in (("a", 1), ("b", 50))
+    ]
     panel = small_table(spark, rows, "month date, sector string, amount double")
     recipe = Recipe("amount", lags=(), windows=2, statistics="max")
     forecasts = Forecaster.fit(panel, LeastSquares(), recipe, "drop_warmup").forecast(3)
     assert_same_rows(
         forecasts.select("sector", "month", "prediction"),
-        [(sector, month_number(n), start + 2.0 * n) for n in (9, 10, 11) for sector, start in (("a", 1), ("b", 50))],
+        [
+            (sector, month_number(n), start + 2.0 * n)
+            for n in (9, 10, 11)
+            for sector, start in (("a", 1), ("b", 50))
+        ],
     )
 
 
@@ -142,7 +165,10 @@ def test_tree_forecasts_beat_the_mean_on_held_out_months(spark, data_dir, filled
 
 def test_the_comparison_ranks_six_models_on_the_same_rows(spark, data_dir, filled):
     train, test = split(filled)
-    training = {"fill_zero": train, "drop_warmup": train[train.month >= sorted(set(train.month))[6]]}
+    training = {
+        "fill_zero": train,
+        "drop_warmup": train[train.month >= sorted(set(train.month))[6]],
+    }
     board = forecasting.model_comparison(spark, data_dir).toPandas().sort_values("place")
     assert list(board.place) == [1, 2, 3, 4, 5, 6] and board.rmse.is_monotonic_increasing
     for entry in board.itertuples():
@@ -175,7 +201,9 @@ def test_elimination_equals_refitting_on_the_rows(spark, data_dir, filled):
     train, test = split(filled.merge(sides[[*CELL, *forecasting.PLAUSIBLE_COLUMNS]]).fillna(0))
     expected = []
     for step in range(1, 10):
-        error, removed = min((linear_rmse(train, train, [n for n in left if n != out]), out) for out in left)
+        error, removed = min(
+            (linear_rmse(train, train, [n for n in left if n != out]), out) for out in left
+        )
         left.remove(removed)
         expected.append((step, removed, len(left), error, linear_rmse(train, test, left)))
     assert_same_rows(forecasting.feature_elimination(spark, data_dir), expected)
@@ -185,19 +213,33 @@ def test_recipe_search_equals_refitting_on_the_rows(spark, data_dir, filled):
     frame = filled.sort_values("month")
     amounts = frame.groupby("sector").amount
     frame["amount_lag12"] = amounts.shift(12).fillna(0)
-    frame["amount_rollmean12_s1_mp12"] = amounts.transform(lambda a: a.shift().rolling(12).mean()).fillna(0)
-    folds = [split(frame, f.test_start, f.test_end) for f in validation.time_folds(sorted(set(frame.month)), 5)]
+    frame["amount_rollmean12_s1_mp12"] = amounts.transform(
+        lambda a: a.shift().rolling(12).mean()
+    ).fillna(0)
+    folds = [
+        split(frame, f.test_start, f.test_end)
+        for f in validation.time_folds(sorted(set(frame.month)), 5)
+    ]
     errors = sorted(
-        (float(np.mean([linear_rmse(*fold, recipe.feature_names) for fold in folds])), name, len(recipe.feature_names))
+        (
+            float(np.mean([linear_rmse(*fold, recipe.feature_names) for fold in folds])),
+            name,
+            len(recipe.feature_names),
+        )
         for name, recipe in forecasting.RECIPES.items()
     )
     expected = [(name, size, error, place) for place, (error, name, size) in enumerate(errors, 1)]
     assert_same_rows(forecasting.feature_recipe_search(spark, data_dir), expected)
 
 
-def test_random_search_marks_the_best_candidate_and_saves_its_refit(spark, data_dir, filled, tmp_path):
+def test_random_search_marks_the_best_candidate_and_saves_its_refit(
+    spark, data_dir, filled, tmp_path
+):
     trials = forecasting.random_search(spark, data_dir, str(tmp_path)).toPandas()
-    folds = [split(filled, f.test_start, f.test_end) for f in validation.time_folds(sorted(set(filled.month)), 3)]
+    folds = [
+        split(filled, f.test_start, f.test_end)
+        for f in validation.time_folds(sorted(set(filled.month)), 3)
+    ]
     assert_same_rows(
         trials[["candidate", "fold", "n_train", "n_test"]].values.tolist(),
         [(c, f, len(train), len(test)) for c in range(4) for f, (train, test) in enumerate(folds)],
@@ -227,7 +269,9 @@ def test_next_months_forecast_replaces_only_that_month(spark, data_dir, filled,
     result = forecasting.next_month_forecast(spark, data_dir, str(tmp_path / "out")).toPandas()
 
     recent = filled.sort_values("month", ascending=False).groupby("sector").amount.agg(list)
-    expected = [(s, date(2025, 1, 1), a[0], a[2], sum(a[:3]) / 3, sum(a[:6]) / 6) for s, a in recent.items()]
+    expected = [
+        (s, date(2025, 1, 1), a[0], a[2], sum(a[:3]) / 3, sum(a[:6]) / 6) for s, a in recent.items()
+    ]
     assert_same_rows(result.drop(columns="prediction").values, expected)
     assert result.prediction.corr(result.amount_lag1) > 0.9
     written = spark.read.schema(earlier.schema).parquet(str(tmp_path / "out"))
@@ -239,7 +283,10 @@ def test_error_quantiles_lie_at_their_ranks(spark, data_dir):
     errors = (forecasts.prediction - forecasts.amount).abs().groupby(forecasts.month)
     assert_same_rows(
         forecasting.approx_error_quantiles(spark, data_dir),
-        [(m, len(e), *np.quantile(e, [0.5, 0.9, 0.99], method="inverted_cdf").tolist()) for m, e in errors],
+        [
+            (m, len(e), *np.quantile(e, [0.5, 0.9, 0.99], method="inverted_cdf").tolist())
+            for m, e in errors
+        ],
     )
 
 
@@ -250,7 +297,9 @@ def test_training_publishes_a_model_that_forecasts(spark, data_dir, filled, tmp_
     stages = spark.read.json(f"{model}/reports/stages").toPandas().set_index("stage")
     assert stages.n_features.to_dict() == {"baseline": 89, "features": 4, "tuned": 4}
     assert (stages.n_test == len(test)).all()
-    assert stages.rmse[["features", "tuned"]].max() < min(0.5 * mean_rmse(train, test), stages.rmse["baseline"])
+    assert stages.rmse[["features", "tuned"]].max() < min(
+        0.5 * mean_rmse(train, test), stages.rmse["baseline"]
+    )
 
     main(["forecast", model, output, "--horizon", "2"])
     months = spark.read.parquet(output).groupBy("month").count()

@@ -28,7 +28,9 @@ def reports(spark):
         ("2022-03", None, "1", None),
         ("total", "c", "1", None),
     ]
-    schema = "Date string, Sector_ID string, `Amount New House Trans` string, reported_at timestamp_ntz"
+    schema = (
+        "Date string, Sector_ID string, `Amount New House Trans` string, reported_at timestamp_ntz"
+    )
     return panel.clean_reports(small_table(spark, rows, schema))
 
 
@@ -99,13 +101,17 @@ def test_policies_for_repeated_keys(spark, reports):
     rows = [(2021, 9.0, None), (2021, 1.0, 5.0), (2021, 2.0, 0.0)]
     side = small_table(spark, rows, "year int, gdp double, spend double")
     assert merge.attach(cells, side, "macro").count() == 3
-    assert rows_of(merge.attach(cells, side, "macro", "most_complete").select(side.columns)) == rows[2:]
+    assert rows_of(
+        merge.attach(cells, side, "macro", "most_complete").select(side.columns)
+    ) == rows[2:]
     with pytest.raises(ValueError, match="macro repeats a key"):
         merge.attach(cells, side, "macro", "error")
 
 
 def test_salting_hot_keys_changes_no_row_of_a_left_join(spark):
-    left = small_table(spark, [(0, "x"), (0, "y"), (1, "z"), (5, "w"), (-1, "v"), (None, "u")], "k long, l string")
+    left = small_table(
+        spark, [(0, "x"), (0, "y"), (1, "z"), (5, "w"), (-1, "v"), (None, "u")], "k long, l string"
+    )
     number = F.col("id")
     right = spark.range(9000).select(
         F.when(number % 4 < 2, number % 4).when(number % 4 == 2, number - 1).alias("k"),
@@ -122,17 +128,23 @@ def test_a_sector_in_two_known_cities_is_covered_once(spark, reports):
         "towns": small_table(spark, [("Orv",), ("Ulm",), ("Esk",), (None,)], "city string"),
         "zones": small_table(spark, pairs, "sector string, city string"),
     }
-    assert_same_rows(quality.side_coverage(reports, sides), [("towns", 4, 1, 1, 9, 3), ("zones", 3, 0, 1, 9, 3)])
+    assert_same_rows(
+        quality.side_coverage(reports, sides), [("towns", 4, 1, 1, 9, 3), ("zones", 3, 0, 1, 9, 3)]
+    )
 
 
 def test_the_exported_panel_reads_back_in_order(spark, data_dir, tmp_path):
     (tmp_path / "part-old.csv").write_text("left from an earlier export")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         exported = rows_of(jobs.sort_panel(spark, data_dir, str(tmp_path)))
-    parts = [by_hand.csv_document(path.read_text("utf-8")) for path in sorted(tmp_path.glob("part-*"))]
+    parts = [
+        by_hand.csv_document(path.read_text("utf-8")) for path in sorted(tmp_path.glob("part-*"))
+    ]
     assert len(parts) > 1
     assert all(header == ["position", "month", "sector", "amount"] for header, _ in parts)
-    written = [(int(p), date.fromisoformat(m), s, float(a)) for _, part in parts for p, m, s, a in part]
+    written = [
+        (int(p), date.fromisoformat(m), s, float(a)) for _, part in parts for p, m, s, a in part
+    ]
     assert written == sorted(exported)
 
 

@@ -50,7 +50,9 @@ def test_scans_read_only_what_is_needed(spark, data_dir):
 
 
 def test_tails_are_trimmed_before_the_shuffle(spark, data_dir):
-    assert re.search(r"WindowGroupLimit .* 13, Partial", plan_of(features.history_tail(spark, data_dir)))
+    assert re.search(
+        r"WindowGroupLimit .* 13, Partial", plan_of(features.history_tail(spark, data_dir))
+    )
 
 
 def test_adaptive_execution_can_split_a_hot_batch_or_city(spark):

@@ -44,9 +44,15 @@ def test_batches_continue_from_history_and_never_see_each_other(spark, next_is_o
 
 
 def test_only_month_and_sector_are_required(spark, next_is_one_more, tmp_path):
-    rows = small_table(spark, [("2020-09", " A ", "mine", 3)], "year_month string, sector string, month string, amount int")
+    rows = small_table(
+        spark,
+        [("2020-09", " A ", "mine", 3)],
+        "year_month string, sector string, month string, amount int",
+    )
     result = scored(spark, next_is_one_more, tmp_path, rows, clean_sectors=True)
-    assert rows_of(result.select("month", "amount", "to_predict", "prediction")) == [("mine", 3, True, 81.0)]
+    assert rows_of(result.select("month", "amount", "to_predict", "prediction")) == [
+        ("mine", 3, True, 81.0)
+    ]
     with pytest.raises(ValueError, match="missing required column: sector"):
         scored(spark, next_is_one_more, tmp_path, rows.drop("sector"))
 
@@ -74,10 +80,14 @@ def test_answers_outcomes_and_previews_are_written(spark, next_is_one_more, tmp_
         ("csv", None),
     ]
     log = [(at, datetime(2025, 1, 1), *request) for at, request in enumerate(bodies)]
-    small_table(spark, log * 2, STREAM_SCHEMAS["scoring_requests"]).write.parquet(str(tmp_path / "log"))
+    small_table(spark, log * 2, STREAM_SCHEMAS["scoring_requests"]).write.parquet(
+        str(tmp_path / "log")
+    )
     main(["answer", next_is_one_more, str(tmp_path / "log"), str(tmp_path)])
 
-    lines = [json.loads(line) for (line,) in rows_of(spark.read.text(str(tmp_path / "json/responses")))]
+    lines = [
+        json.loads(line) for (line,) in rows_of(spark.read.text(str(tmp_path / "json/responses")))
+    ]
     prediction = {"sector": "a", "year_month": "2020-10", "prediction": 6.0}
     assert {line["request_id"]: line["response"] for line in lines} == {
         0: {"n_rows_input": 2, "n_rows_pred": 1, "predictions": [prediction]},
@@ -90,13 +100,17 @@ def test_answers_outcomes_and_previews_are_written(spark, next_is_one_more, tmp_
         outcomes.select("request_id", "status", "n_rows_input", "n_rows_pred"),
         [(3, "ok", 2, 1), (4, "ok", 12, 12), (5, "malformed", None, None)],
     )
-    written = read_csv(spark, str(tmp_path / "csv/scored"), text_columns=[AMOUNT]).where("request_id = 3")
+    written = read_csv(spark, str(tmp_path / "csv/scored"), text_columns=[AMOUNT]).where(
+        "request_id = 3"
+    )
     assert_same_rows(
         written.select(AMOUNT, "other_columns", "prediction"),
         [("1e1", '[{"note":"x,y"}]', 81.0), (None, '[{"note":""}]', 11.0)],
     )
     preview = spark.read.json(str(tmp_path / "csv/preview")).where("request_id = 4")
-    assert_same_rows(preview.select("position", "year_month"), [(n, f"2021-{n}") for n in range(1, 11)])
+    assert_same_rows(
+        preview.select("position", "year_month"), [(n, f"2021-{n}") for n in range(1, 11)]
+    )
 
 
 @pytest.mark.parametrize(
@@ -111,7 +125,9 @@ def test_boosted_trees_score_the_right_features(spark, data_dir, job, sql):
     result = job(spark, data_dir)
     assert_matches_sql(result.drop("prediction"), sql, data_dir)
     assert result.dropna(subset=FEATURES).corr("prediction", "amount_lag1") > 0.9
-    assert result.groupBy(FEATURES).agg(F.count_distinct("prediction").alias("n")).where("n != 1").isEmpty()
+    assert result.groupBy(FEATURES).agg(
+        F.count_distinct("prediction").alias("n")
+    ).where("n != 1").isEmpty()
 
 
 def test_responses_hold_each_requests_predictions_in_order(spark, data_dir):
@@ -130,4 +146,8 @@ def test_responses_hold_each_requests_predictions_in_order(spark, data_dir):
             for request_id, _, sector, month, value in predictions
             if request_id == answer.request_id
         ]
-        assert response == {"n_rows_input": answer.n_rows_input, "n_rows_pred": len(listed), "predictions": listed}
+        assert response == {
+            "n_rows_input": answer.n_rows_input,
+            "n_rows_pred": len(listed),
+            "predictions": listed,
+        }

@@ -23,14 +23,20 @@ def past(spark):
 
 @pytest.fixture
 def later(spark):
-    return small_table(spark, [(8, "a", "2024-11", None), (7, "c", "2024-11", 1.0), (6, "b", "2025-01", None)], SCHEMA)
+    return small_table(
+        spark,
+        [(8, "a", "2024-11", None), (7, "c", "2024-11", 1.0), (6, "b", "2025-01", None)],
+        SCHEMA,
+    )
 
 
 def test_known_series_continue_and_unseen_ones_start_cold(past, later):
     roller = LagRoller(SERIES, RECIPE)
     assert roller.feature_names == FEATURES
     featured = roller.fit(past).transform(later)
-    assert_same_rows(featured.select("g", *FEATURES), [("a", 4.0, 3.0), ("b", 10.0, None), ("c", None, None)])
+    assert_same_rows(
+        featured.select("g", *FEATURES), [("a", 4.0, 3.0), ("b", 10.0, None), ("c", None, None)]
+    )
 
 
 @pytest.mark.parametrize(

@@ -56,8 +56,12 @@ def stop_at_manifest(monkeypatch, after_writing: bool):
     monkeypatch.setattr(files, "write_document", stop)
 
 
-@pytest.mark.parametrize(("job", "name", "time", "sql"), JOBS, ids=[job[0].__name__ for job in JOBS])
-def test_late_rows_restarts_and_crashes_change_nothing(spark, odd_dir, tmp_path, job, name, time, sql):
+@pytest.mark.parametrize(
+    ("job", "name", "time", "sql"), JOBS, ids=[job[0].__name__ for job in JOBS]
+)
+def test_late_rows_restarts_and_crashes_change_nothing(
+    spark, odd_dir, tmp_path, job, name, time, sql
+):
     run = partial(job, spark, str(tmp_path), output=str(tmp_path / "state"))
     if job in (refresh.score_stream, refresh.stream_forecast_refresh):
         months = F.lit(True) if job is refresh.score_stream else F.col("month") < HOLDOUT_START
@@ -93,7 +97,9 @@ def test_a_new_month_moves_the_forecast_of_silent_sectors(spark, next_is_one_mor
     assert_same_rows(deliver(("2020-02", None, "9")), [("a", march, 1.0), ("b", march, 1.0)])
 
 
-def test_a_request_logged_again_after_a_restart_is_answered_once(spark, next_is_one_more, tmp_path, capsys):
+def test_a_request_logged_again_after_a_restart_is_answered_once(
+    spark, next_is_one_more, tmp_path, capsys
+):
     request = (1, datetime(2025, 1, 1), "csv", "year_month,sector\n2020-09,a\n")
     for _ in range(2):
         log = small_table(spark, [request], STREAM_SCHEMAS["scoring_requests"])
