@@ -74,13 +74,14 @@ def has_shape(text: Column, *month_formats: str, padded: bool = False) -> Column
 def detect_month(raw: Column) -> Column:
     """The first day of the month that text of any common format names, else null."""
     raw = raw.cast("string")
-    text, dash = strip(raw), F.lit("-")
+    text, slash, dash = strip(raw), F.lit("/"), F.lit("-")
     numeric = ("%Y-%m", "%Y/%m", "%Y-%m-%d", "%Y/%m/%d", "%Y-%m-%d %H:%M:%S")
     return (
-        F.when(has_shape(raw, "%Y-%m"), raw.try_cast("date"))
+        # Most values need neither stripping nor truncating.
+        F.when(has_shape(raw, "%Y-%m", "%Y/%m"), F.replace(raw, slash, dash).try_cast("date"))
         .when(
             has_shape(raw, *numeric, padded=True),
-            F.trunc(F.replace(text, F.lit("/"), dash).try_cast("date"), "month"),
+            F.trunc(F.replace(text, slash, dash).try_cast("date"), "month"),
         )
         .when(has_shape(raw, "%Y%m", padded=True), F.overlay(text, dash, 5, 0).try_cast("date"))
         .when(

@@ -31,4 +31,6 @@ def strip(text: Column) -> Column:
 def normalize_sector(sector: Column) -> Column:
     """Give a sector one spelling: stripped and lower-case, or null if nothing is left."""
     text = sector.cast("string")
-    return F.when(~text.rlike(rf"\A{PADDING}\z"), F.lower(strip(text)))
+    # Stripping costs more than seeing that there is nothing to strip, which is the usual case.
+    is_bare = text.rlike(r"(?s)\A\P{IsWhite_Space}.*+(?<=\P{IsWhite_Space})")
+    return F.lower(F.when(is_bare, text).when(~text.rlike(rf"\A{PADDING}\z"), strip(text)))

@@ -9,6 +9,7 @@ from panelcast.ml.linear import LeastSquares, LinearModel
 from panelcast.ml.stages import LagRoller, LagRollerModel
 from panelcast.ml.trees import Boosting, Forest, TreeModel
 from panelcast.operators.features import POLICIES, Recipe, Series, add_features, next_features
+from panelcast.operators.partitioning import spread
 from panelcast.sources import files
 from panelcast.workspace import checkpoint
 
@@ -82,7 +83,7 @@ class Forecaster:
             raise ValueError("horizon must be at least 1")
         newest_first = F.sort_array(F.collect_list(F.struct("month", LABEL)), asc=False)
         sectors = (
-            (self.history if history is None else history)
+            spread(self.history if history is None else history, "sector")
             .groupBy("sector")
             .agg(F.max("month").alias("last_month"), newest_first[LABEL].alias("recent"))
         )

@@ -1,12 +1,12 @@
 """Small helpers for the columns of a DataFrame."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.text import quoted
+from panelcast.functions.text import column, quoted
 
 
 def require_columns(table: DataFrame, names: Iterable[str]) -> None:
@@ -36,3 +36,10 @@ def with_evaluated(table: DataFrame, **columns: Column) -> DataFrame:
     """
     fields = [value.alias(name) for name, value in columns.items()]
     return table.select("*", F.inline(F.array(F.struct(*fields))))
+
+
+def with_all_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows in which no key is null, with each key cleaned once and not again for the check."""
+    cleaned = {f"_{key}": column(key) for key in keys}
+    kept = with_evaluated(table, **cleaned).dropna(subset=list(map(quoted, cleaned)))
+    return kept.withColumns({key: column(f"_{key}") for key in keys}).drop(*cleaned)

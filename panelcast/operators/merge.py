@@ -15,7 +15,7 @@ from pyspark.sql.types import NumericType
 
 from panelcast.functions.headers import GRAINS, KEY_NAMES, find_grain
 from panelcast.functions.text import quoted
-from panelcast.operators.columns import select_named, stack
+from panelcast.operators.columns import select_named, stack, with_all_keys
 from panelcast.operators.skew import left_join, lookup_table
 
 log = logging.getLogger(__name__)
@@ -75,7 +75,7 @@ def grain_keys(side: DataFrame) -> list[str]:
 def sector_city_map(tables: Iterable[DataFrame]) -> DataFrame | None:
     """The distinct sector-city pairs of all tables that have both keys; None if none has."""
     pairs = [t.select("sector", "city") for t in tables if {"sector", "city"} <= set(t.columns)]
-    return stack(pairs).dropna().distinct() if pairs else None
+    return with_all_keys(stack(pairs), ["sector", "city"]).distinct() if pairs else None
 
 
 def measures_only(side: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ def most_complete(side: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = [quoted(name) for name in side.columns if name not in keys]
     filled = " + ".join(["0", *(f"int({value} IS NOT NULL)" for value in values)])
     best = F.expr(f"max(struct({', '.join([f'{filled} AS _filled', *values])}))")
-    winners = per_key(side, keys, best.alias("_best")).select(*keys, "_best.*")
+    winners = per_key(with_all_keys(side, keys), keys, best.alias("_best")).select(*keys, "_best.*")
     return select_named(winners, side.columns)
 
 

@@ -16,7 +16,7 @@ from panelcast.functions.dates import MAX_MONTHS
 from panelcast.functions.headers import KEY_NAMES, find_column, find_target
 from panelcast.functions.numbers import coerce_target, finite
 from panelcast.functions.text import column
-from panelcast.operators.columns import require_columns, stack
+from panelcast.operators.columns import require_columns, stack, with_all_keys
 from panelcast.operators.keys import clean_key, strip_headers
 from panelcast.operators.partitioning import spread
 
@@ -105,10 +105,12 @@ def fill_gaps(cells: DataFrame, months: Sequence[date]) -> DataFrame:
     by_month = Window.partitionBy("sector").orderBy(at)
     done = F.lag(at, 1, 0).over(by_month)
     until = F.when(F.lead(at).over(by_month).isNull(), len(months)).otherwise(at)
+    # Not a filter, which Spark would push below the aggregation and so clean every sector twice.
+    length = F.when(F.col("sector").isNotNull(), until - done)
     spans = (
-        spread(cells.where(F.col("sector").isNotNull()), "sector")
+        spread(cells, "sector")
         .withColumn("_at", F.coalesce(F.array_position(calendar, F.col("month")), F.lit(0)))
-        .withColumns({"_from": done + 1, "_length": until - done})
+        .withColumns({"_from": done + 1, "_length": length})
         .withColumn("_month", F.explode(F.slice(calendar, "_from", "_length")))
     )
     is_reported = F.col("_month").eqNullSafe(F.col("month"))
@@ -150,4 +152,4 @@ def densify(reports: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         reported = reported.withColumn("_months", month_array(observed_months(reports)))
     gaps = F.explode(F.array_except("_months", "_reported")).alias("month")
     rows = stack([reports, reported.select(*within, "sector", gaps)])
-    return _as_panel(rows.dropna(subset=["month", "sector"]), within)
+    return _as_panel(with_all_keys(rows, ["month", "sector"]), within)

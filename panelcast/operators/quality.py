@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.numbers import nan_to_null
 from panelcast.functions.text import column
-from panelcast.operators.columns import require_columns, stack
+from panelcast.operators.columns import require_columns, stack, with_all_keys
 from panelcast.operators.features import TIME, Series
 from panelcast.operators.merge import grain_keys, lay_out, per_key, sector_city_map
 from panelcast.operators.panel import fill_gaps, month_array, observed_months
@@ -79,7 +79,7 @@ def duplicate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.col(key) if key in own else F.lit(None).cast(data_type).alias(key)
             for key, data_type in _KEY_TYPES.items()
         ]
-        return table.where(_all_present(own)).select(F.lit(name).alias("table_name"), *keys)
+        return with_all_keys(table, own).select(F.lit(name).alias("table_name"), *keys)
 
     keyed = stack(keys_of(name, table) for name, table in tables.items() if grain_keys(table))
     return keyed.groupBy(keyed.columns).agg(F.count("*").alias("n_rows")).where("n_rows > 1")
@@ -100,7 +100,9 @@ def dataset_health(reports: DataFrame, sides: Mapping[str, DataFrame], target: s
     merged = grid.withColumns({"year": F.year("month"), "_copies": F.lit(1)})
     for join in layout.joins:
         groups = [*join.keys, "city"] if join.brings_city else join.keys
-        matches = per_key(join.table, groups, F.count("*").alias("_matches"))
+        matches = per_key(
+            with_all_keys(join.table, join.keys), groups, F.count("*").alias("_matches")
+        )
         merged = (
             merged.join(matches, join.keys, "left")
             .withColumn("_copies", F.col("_copies") * F.coalesce("_matches", F.lit(1)))

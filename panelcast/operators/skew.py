@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from panelcast.functions.text import column
+from panelcast.operators.columns import with_all_keys
 from panelcast.operators.partitioning import estimated_bytes
 
 DEFAULT_SHARD_ROWS = 50_000
@@ -42,6 +43,7 @@ def left_join(
     # A table with fewer bytes than twenty for each row of one shard is not worth a look.
     is_tiny = estimated_bytes(right) < 20 * shard_rows
     hot = None if is_tiny else _hot_keys(right, keys, shard_rows)
+    right = with_all_keys(right, keys)
     if hot is None:
         return left.join(right, keys, "left")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelcast.ml.forecaster import Forecaster
+from panelcast.operators.columns import with_all_keys
 from panelcast.operators.panel import clean_reports, dense_panel, latest_reports, observed_months
 from panelcast.sources.stored_table import StoredTable, hash_partition, month_partition
 from panelcast.streaming.job import StreamJob
@@ -24,7 +25,7 @@ class CurrentAmounts(StreamJob):
         self.cells = StoredTable(self.spark, f"{path}/cells", StructType.fromDDL(_CELLS), by_month)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        reports = clean_reports(batch).dropna(subset=["month", "sector"])
+        reports = with_all_keys(clean_reports(batch), ["month", "sector"])
         self.cells.snapshot(before=version).merge(version, reports, latest_reports)
 
     def read(self) -> DataFrame:
