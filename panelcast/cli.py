@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 
 from panelcast.ml.forecaster import Forecaster
 from panelcast.operators.dataset import build_dataset_from_folder
-from panelcast.operators.folder_tables import merge_folders, write_folder_tables
+from panelcast.operators.folder_tables import (
+    export_folder_tables,
+    merge_folders,
+    write_folder_tables,
+)
 from panelcast.operators.merge import DUPLICATE_POLICIES
 from panelcast.operators.quality import table_health
 from panelcast.plans.forecasting import train_and_publish_model
@@ -46,6 +50,8 @@ def build_all(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Merge each of many folders of CSV files into a training table of its own."""
     tables = merge_folders(read_deliveries(spark, given.root), given.main_file, given.exclude)
     report = write_folder_tables(tables, given.output)
+    if given.csv:
+        export_folder_tables(spark, given.output)
     return report.groupBy("status").agg(
         F.count("*").alias("folders"), F.sum("n_rows").alias("rows")
     )
@@ -105,6 +111,7 @@ def _parser() -> argparse.ArgumentParser:
     for own in (one, many):
         own.add_argument("--main-file", default=MAIN_FILE, help="the file with the target")
         own.add_argument("--exclude", nargs="*", default=(), help="file names to leave out")
+    many.add_argument("--csv", action="store_true", help="also write each table as CSV")
     one.add_argument("--output", help="where to write the table as CSV")
     one.add_argument("--month-format", help="of the side files, such as %%Y/%%m")
     one.add_argument("--on-duplicate", choices=DUPLICATE_POLICIES, default="keep")

@@ -1,7 +1,5 @@
 """Reading numbers from text, and turning every kind of missing value into null."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
@@ -63,7 +61,7 @@ def missing_to_null(table: DataFrame, keep_empty_text: bool = False) -> DataFram
     )
 
 
-def finite_or_zero(names: Iterable[str]) -> list[Column]:
-    """The named columns as doubles, with zero for null, NaN and infinity: what a model takes."""
-    template = "CASE WHEN abs(double({0})) < double('inf') THEN double({0}) ELSE 0D END"
-    return [F.expr(template.format(quoted(name))) for name in names]
+def finite_or_zero(name: str) -> Column:
+    """A column as a model takes it: a double, with zero for null, NaN and infinity."""
+    number = f"double({quoted(name)})"
+    return F.expr(f"CASE WHEN abs({number}) < double('inf') THEN {number} ELSE 0D END")

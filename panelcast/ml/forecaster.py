@@ -45,10 +45,12 @@ class Forecaster:
         """Fit on a dense panel. ``policy`` says how training treats the warm-up rows."""
         featured = checkpoint(panel_features(panel.select("month", "sector", LABEL), recipe))
         training = POLICIES[policy](featured, recipe.feature_names)
-        return cls.around(learner.fit(training, recipe.feature_names, LABEL), featured, recipe)
+        return cls.from_regressor(
+            learner.fit(training, recipe.feature_names, LABEL), featured, recipe
+        )
 
     @classmethod
-    def around(
+    def from_regressor(
         cls, regressor: LinearModel | TreeModel, panel: DataFrame, recipe: Recipe = STANDARD_RECIPE
     ) -> "Forecaster":
         """Complete a regressor that is already fitted with the history of its panel."""

@@ -45,7 +45,7 @@ class LinearModel:
 def weighted_sum(
     features: Sequence[str], weights: Iterable[Column | float], intercept: Column | float
 ) -> Column:
-    terms = (value * weight for value, weight in zip(finite_or_zero(features), weights))
+    terms = (finite_or_zero(name) * weight for name, weight in zip(features, weights))
     return sum(terms, F.lit(intercept))
 
 
@@ -101,7 +101,7 @@ def monthly_moments(rows: DataFrame, names: Sequence[str]) -> dict[date, Moments
 
 def _gather(rows: DataFrame, names: Sequence[str], group: Column) -> dict:
     size = len(names)
-    values = (value.alias(f"x{i}") for i, value in enumerate(finite_or_zero(names)))
+    values = (finite_or_zero(name).alias(f"x{i}") for i, name in enumerate(names))
     pairs = combinations_with_replacement(range(size), 2)
     summary = (
         rows.select(group.alias("part"), *values)

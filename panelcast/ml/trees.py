@@ -4,10 +4,12 @@ MLlib reads its training data once per level of every tree. But a tree only asks
 of a threshold a value lies, and under squared error all rows on the same side of every
 threshold act like one row with their mean label and their count as its weight. With few
 features the rows are therefore condensed into such cells first: two passes over the data, after
-which the cost of growing, comparing and tuning trees no longer depends on its size.
+which the cost of growing, comparing and tuning trees no longer depends on its size. Every row
+counts, but bootstrap samples and subsamples draw cells and not single rows.
 """
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -23,9 +25,10 @@ from pyspark.ml.regression import (
 )
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from panelcast.functions.numbers import finite, finite_or_zero
-from panelcast.functions.text import quoted
+from panelcast.functions.text import column, quoted
 from panelcast.sources import files
 from panelcast.workspace import checkpoint
 
@@ -77,25 +80,21 @@ class TrainingSet:
     @classmethod
     def prepare(cls, rows: DataFrame, features: Sequence[str], label: str) -> "TrainingSet":
         if len(features) <= MAX_CONDENSED_FEATURES:
-            points, n_rows = _condense(rows, features, label)
+            levels, n_rows = _find_levels(rows, features)
             most_points = min(n_rows, LEVELS ** len(features))
         else:
-            points = rows.select(_values(features), *finite_or_zero([label]), F.lit(1))
-            most_points = n_rows = rows.count()
+            levels, n_rows = None, rows.count()
+            most_points = n_rows
         if n_rows == 0:
             raise ValueError("there are no rows to learn from")
+        points = _cells(rows, features, label, levels) if levels else _points(rows, features, label)
 
         # MLlib draws its samples by partition and position. Fixing both by the points' content
         # makes a seed give the same trees however the input happened to be split.
         tasks = math.ceil(most_points * len(features) / _VALUES_PER_TASK)
-        settled = (
-            points.toDF("values", "label", "weight")
-            .withColumn("content", F.xxhash64("values", "label"))
-            .repartition(tasks, "content")
-            .sortWithinPartitions("content")
-            .select(array_to_vector(F.col("values")).alias("_features"), "label", "weight")
-        )
-        return cls(list(features), checkpoint(settled), n_rows)
+        settled = points.repartition(tasks, "content").sortWithinPartitions("content")
+        vectors = array_to_vector(F.col("values")).alias("_features")
+        return cls(list(features), checkpoint(settled.select(vectors, "label", "weight")), n_rows)
 
 
 def _values(features: Sequence[str]) -> Column:
@@ -108,62 +107,79 @@ def _values(features: Sequence[str]) -> Column:
     return F.transform(values, lambda value: F.coalesce(finite(value), F.lit(0.0)))
 
 
-def _condense(rows: DataFrame, features: Sequence[str], label: str) -> tuple[DataFrame, int]:
+def _points(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    """Each row as a point. Its other columns, such as its keys, keep equal points apart."""
+    others = [
+        f for f in rows.schema if f.name not in features and isinstance(f.dataType, AtomicType)
+    ]
+    return rows.withColumn("_values", _values(features)).select(
+        F.col("_values").alias("values"),
+        finite_or_zero(label).alias("label"),
+        F.lit(1).alias("weight"),
+        F.xxhash64("_values", *(column(field.name) for field in others)).alias("content"),
+    )
+
+
+def _find_levels(rows: DataFrame, features: Sequence[str]) -> tuple[list[np.ndarray], int]:
+    """Each feature's levels, and the number of rows.
+
+    Levels are quantiles, closer together in the tails, where squared errors are made. They are
+    read off a histogram with 256 steps for each doubling of a value: its size is bounded by the
+    range of a double, and unlike a sketch it does not depend on the order of the rows.
+    """
+    value = F.col("value")
+    step = F.pow(2.0, F.floor(F.log2(F.abs(value))) - 8)
+    stepped = F.coalesce(F.floor(F.try_divide(value, step)) * step, F.lit(0.0))
+    values = F.posexplode(F.array(*map(finite_or_zero, features))).alias("feature", "value")
+    counted = rows.select(values).groupBy("feature", stepped.alias("value")).count()
+    histogram = counted.toArrow().to_pandas()
+
+    shares = (1 - np.cos(np.linspace(0, np.pi, LEVELS))) / 2
+    levels = [
+        np.unique(np.quantile(own["value"], shares, weights=own["count"], method="inverted_cdf"))
+        for _, own in histogram.groupby("feature")
+    ]
+    return levels, int(histogram["count"].sum()) // len(features)
+
+
+def _cells(
+    rows: DataFrame, features: Sequence[str], label: str, levels: Sequence[np.ndarray]
+) -> DataFrame:
     """Move each value to the nearest of its feature's levels, and merge the rows that coincide.
 
-    Levels are quantiles, closer together in the tails, where squared errors are made. MLlib puts
-    thresholds halfway between levels, just where "nearest" changes, so the trees apply to the
-    original values as they are. Returns each cell's values, label and weight, and the row count.
+    MLlib puts thresholds halfway between levels, just where "nearest" changes, so the trees
+    apply to the original values as they are.
     """
-    inputs = [f"x{i}" for i in range(len(features))]
-    points = rows.select(finite_or_zero([*features, label])).toDF(*inputs, "label")
-    shares = ((1 - np.cos(np.linspace(0, np.pi, LEVELS))) / 2).tolist()
-    fractions = F.expr(f"array({', '.join(f'{share!r}D' for share in shares)})")
-    quantiles = (F.percentile(_leading_digits(F.col(name)), fractions) for name in inputs)
-    count, *found = points.agg(F.count("*"), *quantiles).first()
-    if count == 0:
-        return points, 0
-
-    levels = [np.unique(values) for values in found]
-    indices = [f"{name}_level" for name in inputs]
+    inputs = [f"value{i}" for i in range(len(features))]
+    indices = [f"level{i}" for i in range(len(features))]
+    points = rows.select(*map(finite_or_zero, (*features, label))).toDF(*inputs, "label")
     # Bucketizer wants two buckets at least, so a last one starts where no value can be.
     edges = [[-np.inf, *(v[:-1] / 2 + v[1:] / 2), np.finfo(float).max, np.inf] for v in levels]
-    nearest = Bucketizer(splitsArray=edges, inputCols=inputs, outputCols=indices)
+    placed = Bucketizer(splitsArray=edges, inputCols=inputs, outputCols=indices).transform(points)
+
     # The last digits of a mean depend on the order of addition, and would decide tied splits.
     mean = F.greatest(F.min("label"), F.least(F.max("label"), F.avg("label").cast("float")))
-    cells = (
-        nearest.transform(points)
-        .groupBy(indices)
+    values = (F.get(F.lit(own), F.col(index).cast("int")) for own, index in zip(levels, indices))
+    return (
+        placed.groupBy(indices)
         .agg(mean.alias("label"), F.count("*").alias("weight"))
+        .withColumns({"values": F.array(*values), "content": F.xxhash64(*indices)})
     )
-    values = (
-        f"array({', '.join(f'{level!r}D' for level in own.tolist())})[int({index})]"
-        for own, index in zip(levels, indices)
-    )
-    return cells.selectExpr(f"array({', '.join(values)})", "label", "weight"), count
-
 
-def _leading_digits(value: Column) -> Column:
-    """A value to about three digits, which keeps exact quantiles small and free of row order."""
-    unit = F.pow(2.0, F.floor(F.log2(F.abs(value))) - 9)
-    return F.coalesce(F.rint(F.try_divide(value, unit)) * unit, F.lit(0.0))
 
-
-class _Ensemble:
+class _Ensemble(ABC):
     def fit(self, rows: DataFrame, features: Sequence[str], label: str) -> TreeModel:
         return self.grow(TrainingSet.prepare(rows, features, label))
 
     def grow(self, training: TrainingSet) -> TreeModel:
-        columns = {
-            "featuresCol": "_features",
-            "weightCol": "weight",
-            "predictionCol": "_prediction",
-        }
-        estimator = self._estimator().setParams(maxBins=LEVELS, **columns)
+        estimator = self._estimator().setParams(
+            featuresCol="_features", weightCol="weight", predictionCol="_prediction", maxBins=LEVELS
+        )
         return TreeModel(training.features, estimator.fit(training.points))
 
+    @abstractmethod
     def _estimator(self) -> Estimator:
-        raise NotImplementedError
+        """The MLlib regressor with this learner's settings."""
 
 
 @dataclass(frozen=True)

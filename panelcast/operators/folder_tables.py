@@ -18,7 +18,7 @@ from panelcast.operators import deliveries
 from panelcast.operators.columns import stack
 from panelcast.operators.panel import densify
 from panelcast.sources.csv_files import MAIN_FILE
-from panelcast.sources.csv_text import explode_records, field_at
+from panelcast.sources.csv_text import csv_line, explode_records, field_at
 from panelcast.sources.sinks import write_json, write_parquet
 from panelcast.workspace import checkpoint
 
@@ -107,6 +107,39 @@ def read_folder_table(spark: SparkSession, output: str, folder: str) -> DataFram
     return rows.select(*_PANEL_KEYS, "target", *side_values).toDF(*entry.columns)
 
 
+def export_folder_tables(spark: SparkSession, output: str, rows_per_file: int = 1_000_000) -> None:
+    """Write the tables under ``output`` once more as CSV text, in ``csv/folder=NAME``.
+
+    Every file has its folder's own header. A directory per folder is handy for people but hard
+    on a file system, so this is a step of its own.
+    """
+    rows = spark.read.parquet(f"{output}/tables")
+    sizes = rows.groupBy("folder").agg(F.ceil(F.count("*") / rows_per_file).alias("parts"))
+    folders = spark.read.parquet(f"{output}/folders").where(F.col("status") == "ok")
+    folders = folders.join(sizes, "folder", "left").fillna({"parts": 1})
+
+    headers = folders.select(
+        "folder",
+        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+        csv_line(F.col("columns")).alias("line"),
+    )
+    panel = [F.col(name).cast("string") for name in (*_PANEL_KEYS, "target")]
+    side_names = F.slice("columns", len(panel) + 1, F.array_size("columns"))
+    values = F.concat(F.array(*panel), F.transform(side_names, lambda n: F.col("side_values")[n]))
+    lines = rows.join(checkpoint(folders), "folder").select(
+        "folder",
+        F.pmod(F.xxhash64("month", "sector"), F.col("parts")).alias("part"),
+        csv_line(values).alias("line"),
+        "month",
+        "sector",
+    )
+    # A header has no month, and nulls sort first.
+    files = stack([headers, lines]).repartition("folder", "part")
+    ordered = files.sortWithinPartitions("folder", "part", "month", "sector")
+    writer = ordered.select("folder", "part", "line").write.mode("overwrite")
+    writer.partitionBy("folder", "part").text(f"{output}/csv")
+
+
 def _in_grain(key: Column) -> Column:
     """Whether a key is one of those by which the row's file attaches."""
     keys = F.coalesce(

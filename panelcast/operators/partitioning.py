@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-_BYTES_PER_CORE = 16 << 20
+_BYTES_PER_CORE = 4 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -10,12 +10,24 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _is_small(rows: DataFrame) -> bool:
+    """Whether Spark would give a table fewer tasks than the cluster has cores."""
+    return estimated_bytes(rows) < _cores(rows) * _BYTES_PER_CORE
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a small table out over all cores, by keys if given; leave a large one as it is.
 
     Spark sizes tasks by their input bytes, so it hands a few megabytes to a single task even if
     they are about to be decoded or multiplied. A large table already has tasks enough.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = estimated_bytes(rows) < cores * _BYTES_PER_CORE
-    return rows.repartition(cores, *keys) if is_small else rows
+    return rows.repartition(_cores(rows), *keys) if _is_small(rows) else rows
+
+
+def cluster_by(rows: DataFrame, key: str) -> DataFrame:
+    """Arrange rows for a partitioned write: one task for a small key, and many for a large one."""
+    return rows.repartition(_cores(rows), key) if _is_small(rows) else rows.hint("rebalance", key)

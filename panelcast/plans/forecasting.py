@@ -31,7 +31,7 @@ RECIPES = {
     "yearly": Recipe(LABEL, lags=(1, 3, 12), windows=(3, 6, 12)),
 }
 
-# The side columns that could plausibly drive sales, and so are worth trying one by one.
+# The side columns that could plausibly explain sales, and so are worth trying one by one.
 PLAUSIBLE_COLUMNS = ("land_area", "price", "planned_units", "land_quota", "residents", "shops")
 
 _FORECAST_COLUMNS = ["month", "sector", LABEL, "prediction"]
@@ -143,7 +143,7 @@ def random_search(spark: SparkSession, data_dir: str, output: str | None = None)
     """Try four settings of the boosted trees in three folds; refit the best on all and save it."""
     rows = checkpoint(panel_features(spark, data_dir))
     search = tuning.random_search(rows, FEATURES, tuning.draw_candidates(4))
-    best = Forecaster.around(search.best.fit(rows, FEATURES, LABEL), rows)
+    best = Forecaster.from_regressor(search.best.fit(rows, FEATURES, LABEL), rows)
     best.save(output or new_folder(spark, "tuned-forecaster"))
     return search.trials
 
@@ -175,15 +175,11 @@ def model_roundtrip(spark: SparkSession, data_dir: str, output: str | None = Non
     fitted = Forecaster.fit(train)
     fitted.save(path)
 
-    before = fitted.transform(later).select(
-        "month", "sector", F.col("prediction").alias("prediction_before")
-    )
+    cell = ["month", "sector"]
+    before = fitted.transform(later).select(*cell, F.col("prediction").alias("prediction_before"))
     after = fill_zero(Forecaster.load(spark, path).transform(later), FEATURES)
-    return after.join(before, ["month", "sector"]).select(
-        "month", "sector", LABEL, *FEATURES, "prediction_before", F.col("prediction").alias(
-            "prediction_after"
-        )
-    )
+    both = after.withColumnRenamed("prediction", "prediction_after").join(before, cell)
+    return both.select(*cell, LABEL, *FEATURES, "prediction_before", "prediction_after")
 
 
 def next_month_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

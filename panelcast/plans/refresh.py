@@ -42,9 +42,9 @@ def incremental_feature_refresh(
     reports = read_reports(spark, data_dir)
     was_known = (F.col("reported_at") < cutoff).eqNullSafe(True)
     store = FeatureStore(spark, output or new_folder(spark, "feature-store"))
-    first = store.merge(reports.where(was_known))
+    store.merge(reports.where(was_known))
     store.merge(reports.where(~was_known))
-    return store.read(since=first)
+    return store.read(since=0)
 
 
 def stream_panel_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -89,3 +89,14 @@ def inferred_type(value: Column) -> Column:
     )
     names = F.array(F.lit("bigint"), F.lit("double"), F.lit("string"))
     return F.coalesce(F.get(names, F.max(width)), F.lit("double"))
+
+
+def csv_line(fields: Column) -> Column:
+    """An array of fields as one record, quoted where needed and with nulls left empty."""
+
+    def encode(field: Column) -> Column:
+        quote = F.lit('"')
+        in_quotes = F.concat(quote, F.replace(field, quote, F.lit('""')), quote)
+        return F.when(field.rlike(r'[",\r\n]'), in_quotes).otherwise(field)
+
+    return F.array_join(F.transform(fields, encode), ",", "")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelcast.functions.text import column
+from panelcast.operators.partitioning import cluster_by
 from panelcast.sources import files
 
 
@@ -27,6 +28,11 @@ def month_partition(time: Column | date) -> Column | int:
     return F.year(time) * 100 + F.month(time)
 
 
+def day_partition(time: Column) -> Column:
+    """The number of a day's partition, such as 20240317."""
+    return month_partition(time) * 100 + F.day(time)
+
+
 def hash_partition(keys: Iterable[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*map(column, keys)), F.lit(buckets))
 
@@ -36,21 +42,20 @@ class StoredTable:
     """A table under ``path``.
 
     Attributes:
-        partition: Gives each row one of a bounded set of whole numbers.
+        partition: Gives each row one of a bounded set of whole numbers. None suits a table
+            that is only appended to.
         settings: What the stored rows depend on. A table made with other settings is refused.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
-    partition: Column
+    partition: Column | None = None
     settings: str = ""
 
     def snapshot(self, before: int | None = None) -> "Snapshot":
         """The table as it is, or as it was before a version."""
-        names = files.list_names(self.spark, f"{self.path}/versions")
-        versions = [int(name[:-5]) for name in names if re.fullmatch(r"[0-9]+\.json", name)]
-        version = max((v for v in versions if before is None or v < before), default=None)
+        version = self._latest_version(before)
         if version is None:
             return Snapshot(self)
         manifest = files.read_document(self.spark, self.manifest_path(version))
@@ -61,6 +66,13 @@ class StoredTable:
         folders = {int(part): held for part, held in manifest["folders"].items()}
         return Snapshot(self, version, folders, manifest["notes"])
 
+    def _latest_version(self, before: int | None) -> int | None:
+        if before and self.has_version(before - 1):
+            return before - 1
+        names = files.list_names(self.spark, f"{self.path}/versions")
+        versions = [int(m[1]) for name in names if (m := re.fullmatch(r"([0-9]+)\.json", name))]
+        return max((v for v in versions if before is None or v < before), default=None)
+
     def has_version(self, version: int) -> bool:
         return files.exists(self.spark, self.manifest_path(version))
 
@@ -119,8 +131,10 @@ class Snapshot:
 
         update = f"{version}-{uuid.uuid4().hex}"
         stored = [column(f.name).cast(f.dataType) for f in table.schema]
-        # Rebalancing gives small partitions one file each and spreads large ones over many tasks.
-        arranged = rows.select(*stored, table.partition.alias("_part")).hint("rebalance", "_part")
+        if table.partition is None:
+            arranged = rows.select(*stored, F.lit(0).alias("_part"))
+        else:
+            arranged = cluster_by(rows.select(*stored, table.partition.alias("_part")), "_part")
         arranged.write.partitionBy("_part").parquet(f"{table.path}/data/{update}")
 
         folders = {part: list(held) for part, held in self.folders.items() if part not in replacing}

@@ -42,26 +42,21 @@ class FeatureStore:
         delivery = checkpoint(latest_reports(reports))
         delivered = set(observed_months(delivery))
         months = sorted(delivered.union(_months(before)))
-        changed = {
-            m for i, new in enumerate(months) if new in delivered for m in months[i : i + reach + 1]
-        }
-        context = [
-            m for i, m in enumerate(months) if changed.intersection(months[i : i + reach + 1])
-        ]
+        changed = _within(months, delivered, reach)
+        context = _within(months[::-1], set(changed), reach)[::-1]
 
         known = before.read([_SECTORS])
         reported = before.read([month_partition(m) for m in context]).where("is_reported")
         cells = latest_reports(stack([known, reported, delivery]))
-        is_changed = F.array_contains(month_array(sorted(changed)), F.col("month"))
+        is_changed = F.array_contains(month_array(changed), F.col("month"))
         rewritten = self._derive(cells, context).where(is_changed)
 
         newcomers = (
-            delivery.select(
-                "sector", F.lit(None).cast("date").alias("month"), F.lit(0.0).alias(LABEL)
-            )
-            .dropna(subset="sector")
+            delivery.select("sector")
+            .dropna()
             .distinct()
             .join(known, "sector", "left_anti")
+            .withColumns({"month": F.lit(None).cast("date"), LABEL: F.lit(0.0)})
         )
         rows = [rewritten, newcomers]
         if len(changed) < len(months):
@@ -88,5 +83,12 @@ class FeatureStore:
         return panel_features(fill_gaps(cells, months).fillna({LABEL: 0.0}), self.recipe)
 
 
+def _within(months: list[date], marked: set[date], steps: int) -> list[date]:
+    """The months that are marked or follow a marked one in the list by at most ``steps``."""
+    return [
+        m for i, m in enumerate(months) if marked.intersection(months[max(i - steps, 0) : i + 1])
+    ]
+
+
 def _months(snapshot: Snapshot) -> list[date]:
     return [date.fromisoformat(month) for month in snapshot.notes.get("months", ())]

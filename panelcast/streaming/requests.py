@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from panelcast.ml.forecaster import Forecaster
 from panelcast.scoring.requests import decode_requests, score_requests, validate
-from panelcast.sources.stored_table import StoredTable, month_partition
+from panelcast.sources.stored_table import StoredTable, day_partition
 from panelcast.streaming.job import StreamJob
 
 _OUTCOMES = (
@@ -28,13 +28,13 @@ class _RequestJob(StreamJob):
     """Handles each request once, and records its outcome: its counts, or why it was rejected.
 
     The outcomes double as the memory of what was seen. A copy has the ``received_at`` of its
-    original, so only that partition is consulted and no state builds up on the executors.
+    original, so only that day is consulted and no state builds up on the executors.
     """
 
     def __init__(self, log: DataFrame, path: str):
         super().__init__(log, path)
-        schema, by_month = StructType.fromDDL(_OUTCOMES), month_partition(F.col("received_at"))
-        self.outcomes = StoredTable(self.spark, f"{path}/outcomes", schema, by_month)
+        schema, by_day = StructType.fromDDL(_OUTCOMES), day_partition(F.col("received_at"))
+        self.outcomes = StoredTable(self.spark, f"{path}/outcomes", schema, by_day)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         before = self.outcomes.snapshot(before=version)
@@ -59,7 +59,7 @@ class RequestScorer(_RequestJob):
         super().__init__(log, path)
         self.forecaster = Forecaster.load(self.spark, model_path)
         schema = StructType.fromDDL(_PREDICTIONS)
-        self.predictions = StoredTable(self.spark, f"{path}/predictions", schema, F.lit(0))
+        self.predictions = StoredTable(self.spark, f"{path}/predictions", schema)
 
     def handle(self, validated: DataFrame, version: int) -> None:
         predicted = score_requests(validated, self.forecaster).where("to_predict")

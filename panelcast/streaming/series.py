@@ -32,7 +32,11 @@ class _SeriesJob(StreamJob):
 
 
 class CurrentHistory(_SeriesJob):
-    """The last rows of each series that a recipe reaches, and no more."""
+    """The last rows of each series that a recipe reaches, and no more.
+
+    A micro-batch rewrites the buckets of its series. More buckets make small batches cheaper; a
+    large bucket is written by many tasks either way.
+    """
 
     def __init__(
         self, rows: DataFrame, path: str, series: Series, recipe: Recipe, buckets: int = 8

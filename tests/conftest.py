@@ -59,5 +59,5 @@ def next_is_one_more(spark, tmp_path_factory) -> str:
     rows = [(month_number(n), "a", 10.0 * (n + 1)) for n in range(8)]
     panel = small_table(spark, rows, "month date, sector string, amount double")
     path = str(tmp_path_factory.mktemp("model"))
-    Forecaster.around(LinearModel(["amount_lag1"], [1.0], 1.0), panel).save(path)
+    Forecaster.from_regressor(LinearModel(["amount_lag1"], [1.0], 1.0), panel).save(path)
     return path

@@ -8,7 +8,12 @@ import pytest
 
 from panelcast.cli import main
 from panelcast.operators.dataset import build_dataset_from_folder
-from panelcast.operators.folder_tables import merge_folders, read_folder_table, write_folder_tables
+from panelcast.operators.folder_tables import (
+    export_folder_tables,
+    merge_folders,
+    read_folder_table,
+    write_folder_tables,
+)
 from panelcast.plans.deliveries import build_folder_tables
 from panelcast.sources.csv_files import MAIN_FILE, read_csv, read_deliveries
 from panelcast.sources.sinks import write_csv, write_json
@@ -94,11 +99,18 @@ def test_each_written_table_and_every_problem_can_be_read_back(spark, root, tmp_
     tables = merge_folders(read_deliveries(spark, str(root)), exclude=["old_prices.csv"])
     assert_same_rows(write_folder_tables(tables, str(tmp_path)), report_by_hand(FOLDERS))
 
-    for folder in ("office", "bridged", "many of one grain"):
+    export_folder_tables(spark, str(tmp_path), rows_per_file=3)
+    for folder in ("office", "bridged", "many of one grain", "no records"):
         _, header, rows = by_hand.folder_table(FOLDERS[folder])
         written = read_folder_table(spark, str(tmp_path), folder)
         assert written.columns == header
         assert_same_rows(written, sides_as_text(rows))
+
+        files = (tmp_path / "csv" / f"folder={folder}").glob("*/part-*")
+        parts = [by_hand.csv_document(path.read_text("utf-8")) for path in files]
+        assert {tuple(own_header) for own_header, _ in parts} == {tuple(header)}
+        as_text = [[*map(str, row[:4]), *row[4:]] for row in sides_as_text(rows)]
+        assert_same_rows([record for _, records in parts for record in records], as_text)
     with pytest.raises(ValueError, match="no_target"):
         read_folder_table(spark, str(tmp_path), "no target")
 
