@@ -10,11 +10,8 @@ from pyspark.sql import functions as F
 
 from panelcast.ml.forecaster import Forecaster
 from panelcast.operators.dataset import build_dataset_from_folder
-from panelcast.operators.folder_tables import (
-    export_folder_tables,
-    merge_folders,
-    write_folder_tables,
-)
+from panelcast.operators.folder_output import export_folder_tables, write_folder_tables
+from panelcast.operators.folder_tables import merge_folders
 from panelcast.operators.merge import DUPLICATE_POLICIES
 from panelcast.operators.quality import table_health
 from panelcast.plans.forecasting import train_and_publish_model

@@ -126,6 +126,5 @@ def sortable_time(raw: Column, data_type: DataType) -> Column:
         return raw
     text = F.replace(strip(raw), F.lit("/"), F.lit("-"))
     has_day = text.rlike(r"\A[0-9]{4}-[0-9]{1,2}-[0-9]")
-    return F.when(has_day, text.try_cast("timestamp_ntz")).otherwise(
-        detect_month(raw).cast("timestamp_ntz")
-    )
+    month = detect_month(raw).cast("timestamp_ntz")
+    return F.when(has_day, text.try_cast("timestamp_ntz")).otherwise(month)

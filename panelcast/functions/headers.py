@@ -85,11 +85,11 @@ def target_position(header: Column) -> Column:
     return F.coalesce(column_position(header, TARGET_NAMES), _best_position(header, loose_match))
 
 
-def _best_position(header: Column, judge: Callable[..., tuple[Column, Column]]) -> Column:
+def _best_position(header: Column, rate: Callable[..., tuple[Column, Column]]) -> Column:
     """The position of the name with the greatest positive score, and then tiebreak."""
 
     def entry(name: Column, at: Column) -> Column:
-        score, tiebreak = judge(name, at)
+        score, tiebreak = rate(name, at)
         return F.struct(score.alias("score"), tiebreak.alias("tiebreak"), at.alias("at"))
 
     matches = F.filter(F.transform(header, entry), lambda match: match["score"] > 0)

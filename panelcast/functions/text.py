@@ -31,6 +31,8 @@ def strip(text: Column) -> Column:
 def normalize_sector(sector: Column) -> Column:
     """Give a sector one spelling: stripped and lower-case, or null if nothing is left."""
     text = sector.cast("string")
-    # Stripping costs more than seeing that there is nothing to strip, which is the usual case.
-    is_bare = text.rlike(r"(?s)\A\P{IsWhite_Space}.*+(?<=\P{IsWhite_Space})")
-    return F.lower(F.when(is_bare, text).when(~text.rlike(rf"\A{PADDING}\z"), strip(text)))
+    # Most sectors are plain ASCII without padding, which is quicker to see than to strip.
+    is_plain = text.rlike(r"\A[!-~][ -~]*+(?<! )\z")
+    # Under a collation, lower follows Unicode's own rules and not those of the JVM's locale.
+    folded = F.collate(F.lower(F.collate(strip(text), "UNICODE")), "UTF8_BINARY")
+    return F.when(is_plain, F.lower(text)).when(~text.rlike(rf"\A{PADDING}\z"), folded)

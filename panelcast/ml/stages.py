@@ -83,9 +83,8 @@ class LagRoller(Estimator, _LagRollerParams):
         if not series.with_time(dataset).where(F.col(TIME).isNull()).isEmpty():
             raise ValueError(f"column {series.time} holds null or unreadable times")
 
-        dropped = {"all": (), "drop_sources": recipe.columns, "features_only": dataset.columns}[
-            self.getOrDefault(self.output)
-        ]
+        left_out = {"all": (), "drop_sources": recipe.columns, "features_only": dataset.columns}
+        dropped = left_out[self.getOrDefault(self.output)]
         kept = [name for name in dataset.columns if name in ids or name not in dropped]
         history = checkpoint(history_tail(dataset, series, recipe))
         return self._copyValues(LagRollerModel(history, [*kept, *recipe.feature_names]))

@@ -140,10 +140,9 @@ def main_files(opened: DataFrame) -> DataFrame:
     return opened.groupBy("folder").agg(main).select("folder", status.alias("status"), "main.*")
 
 
-def catalogue(opened: DataFrame) -> DataFrame:
-    """Every file without its records: its stem, size and place in its folder's merge order."""
-    role, name = F.col("role"), F.col("file_name")
-    is_table = role.isin("main", "side")
+def describe(opened: DataFrame) -> DataFrame:
+    """Every file without its records, but with its stem and size if it is a main or side file."""
+    is_table, name = F.col("role").isin("main", "side"), F.col("file_name")
     described = opened.withColumns(
         {
             "stem": F.when(is_table, F.left(name, F.length(name) - len(".csv"))),
@@ -151,19 +150,24 @@ def catalogue(opened: DataFrame) -> DataFrame:
             "n_records": F.when(is_table, F.array_size("records").cast("bigint")),
         }
     )
+    return checkpoint(described.drop("records"))
+
+
+def catalogue(opened: DataFrame) -> DataFrame:
+    """:func:`describe`, with each side file's ``merge_order`` in its folder."""
     by_name = Ordering(("folder", "role"), "file_name", ("file_id",))
-    numbered = number_in_groups(checkpoint(described.drop("records")), by_name, "merge_order")
-    order = F.when(role == "side", F.col("merge_order").cast("int"))
+    numbered = number_in_groups(describe(opened), by_name, "merge_order")
+    order = F.when(F.col("role") == "side", F.col("merge_order").cast("int"))
     return numbered.withColumn("merge_order", order)
 
 
-def side_grains(catalogued: DataFrame) -> DataFrame:
-    """The side files of a catalogue with their ``grain``, or else a ``skip_reason``."""
+def side_grains(described: DataFrame) -> DataFrame:
+    """The described side files with their ``grain``, or else a ``skip_reason``."""
 
     def has(*keys: str) -> Column:
         return reduce(and_, (F.col("key_at")[key].isNotNull() for key in keys))
 
-    sides = catalogued.where(F.col("role") == "side").withColumns(
+    sides = described.where(F.col("role") == "side").withColumns(
         {
             "grain": F.coalesce(*(F.when(has(*keys), name) for name, keys in GRAINS.items())),
             "feeds_bridge": has("sector", "city"),

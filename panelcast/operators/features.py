@@ -18,7 +18,7 @@ from panelcast.functions.text import column
 from panelcast.operators.columns import require_columns, select_named
 from panelcast.operators.pieces import BORROWED, DEFAULT_PIECE_ROWS, PIECE, Ordering, find_cuts
 
-TIME = "_time"
+TIME = "_sortable_time"
 
 # Spark aggregates a sliding frame anew for every row. From this length on it is cheaper to
 # sort twice more and put each window together from two running aggregates.
@@ -217,9 +217,10 @@ def _derive(
     for frame in long:
         rows = _with_long_window(rows, [*ordering.keys, *within], frame, labels[frame])
 
-    features = {}
-    for name, frame, statistic, minimum in wanted:
-        features[name] = _statistic(statistic, F.col(labels[frame]), F.col("_number"), minimum)
+    features = {
+        name: _statistic(statistic, F.col(labels[frame]), F.col("_number"), minimum)
+        for name, frame, statistic, minimum in wanted
+    }
     return rows.withColumns(features)
 
 

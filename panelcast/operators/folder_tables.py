@@ -9,22 +9,22 @@ a large folder is spread over the cluster like any other table.
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.headers import GRAINS, KEY_NAMES, target_position
 from panelcast.functions.numbers import coerce_target
 from panelcast.operators import deliveries
 from panelcast.operators.columns import stack
+from panelcast.operators.folder_columns import PANEL_KEYS, grain_has, headers, name_columns
+from panelcast.operators.ordering import number_in_groups
 from panelcast.operators.panel import densify
+from panelcast.operators.pieces import Ordering
+from panelcast.parallel import run_together
 from panelcast.sources.csv_files import MAIN_FILE
-from panelcast.sources.csv_text import csv_line, explode_records, field_at
-from panelcast.sources.sinks import write_json, write_parquet
+from panelcast.sources.csv_text import explode_records, field_at
 from panelcast.workspace import checkpoint
 
-_PANEL_KEYS = ("month", "sector", "year")
-_SOURCE_TYPE = "struct<name: string, file_id: bigint, at: int, key: string, stem: string>"
-
 
 @dataclass(frozen=True)
 class FolderTables:
@@ -47,180 +47,45 @@ def merge_folders(
 ) -> FolderTables:
     """Densify each folder's main file and attach its side files, apart from all other folders."""
     opened = checkpoint(deliveries.open_files(files, main_file, exclude))
-    catalogued = deliveries.catalogue(opened)
-    grains = deliveries.side_grains(catalogued)
-    folders = checkpoint(_name_columns(deliveries.main_files(catalogued), grains))
-
-    attachments = _attachments(folders)
-    sides = checkpoint(_side_records(opened, attachments))
-    bridge = sides.where("bridged").select("folder", "sector", "city").dropna().distinct()
-    bridge = bridge.select("folder", "sector", F.create_map(F.lit("city"), "city").alias("values"))
-    combined = _combine_files(sides, attachments.agg(F.max("rank")).first()[0] or 0)
+    described = deliveries.describe(opened)
+    mains, grains = checkpoint(deliveries.main_files(described)), deliveries.side_grains(described)
+
+    sound = mains.where(F.col("status") == "ok")
+    attached = checkpoint(grains.dropna(subset="grain").join(sound, "folder", "left_semi"))
+    by_name = Ordering(("folder", "grain"), "file_name", ("file_id",))
+    rows, columns, ranked = run_together(
+        files.sparkSession,
+        lambda: _panels(opened, sound),
+        lambda: name_columns(sound, attached),
+        lambda: number_in_groups(attached, by_name, "rank"),
+    )
+    sides = checkpoint(_side_records(opened, _attachments(ranked, columns)))
+    combined = _combine_files(sides)
 
-    rows = _attach(_panels(opened, folders), bridge, ["sector"])
+    rows = _attach(rows, _bridge(sides, columns), ["sector"])
     for grain, keys in GRAINS.items():
         if grain == "city":
             rows = rows.withColumn("city", F.col("side_values")["city"])
         rows = _attach(rows, combined.where(F.col("grain") == grain), keys)
     return FolderTables(
-        rows.select("folder", *_PANEL_KEYS, "target", "side_values"),
-        folders.select("folder", "status", "columns"),
-        _problems(catalogued, grains, folders),
+        rows.select("folder", *PANEL_KEYS, "target", "side_values"),
+        mains.select("folder", "status").join(headers(columns), "folder", "left"),
+        _problems(described, grains, mains),
     )
 
 
-def write_folder_tables(tables: FolderTables, output: str) -> DataFrame:
-    """Write ``tables``, ``folders`` and ``problems`` under a path, and report on each folder."""
-    rows = write_parquet(tables.rows.sortWithinPartitions("folder"), f"{output}/tables")
-    folders = write_parquet(tables.folders, f"{output}/folders")
-    write_json(tables.problems, f"{output}/problems")
-
-    totals = rows.groupBy("folder").agg(
-        F.count("*").alias("n_rows"),
-        F.sum(F.size("side_values") + len(_PANEL_KEYS) + 1).alias("filled"),
-        F.sum("target").alias("target_sum"),
-    )
-    built, n_rows, n_columns = F.col("status") == "ok", F.col("n_rows"), F.array_size("columns")
-    return (
-        folders.join(totals, "folder", "left")
-        .fillna(0)
-        .select(
-            "folder",
-            "status",
-            F.when(built, n_rows).alias("n_rows"),
-            n_columns.alias("n_columns"),
-            F.array_join("columns", ",").alias("header"),
-            (n_rows * n_columns - F.col("filled")).alias("null_cells"),
-            F.when(built, F.col("target_sum")).alias("target_sum"),
-        )
-    )
-
-
-def read_folder_table(spark: SparkSession, output: str, folder: str) -> DataFrame:
-    """One folder's written table with its own columns; side values are text, as delivered."""
-    of_folder = F.col("folder") == folder
-    entry = spark.read.parquet(f"{output}/folders").where(of_folder).first()
-    if entry is None or entry.status != "ok":
-        raise ValueError(f"folder {folder} has no table: {entry.status if entry else 'unknown'}")
-    side_values = [F.col("side_values")[name] for name in entry.columns[len(_PANEL_KEYS) + 1 :]]
-    rows = spark.read.parquet(f"{output}/tables").where(of_folder)
-    return rows.select(*_PANEL_KEYS, "target", *side_values).toDF(*entry.columns)
-
+def _attachments(ranked: DataFrame, columns: DataFrame) -> DataFrame:
+    """Per side file: its grain, its ``rank`` from 0 in that grain, and the columns ``added``."""
+    added = columns.groupBy("file_id").agg(F.collect_list(F.struct("at", "name")).alias("added"))
+    files = ranked.select("file_id", "grain", (F.col("rank") - 1).alias("rank"))
+    return files.join(added.dropna(subset="file_id"), "file_id", "left")
 
-def export_folder_tables(spark: SparkSession, output: str, rows_per_file: int = 1_000_000) -> None:
-    """Write the tables under ``output`` once more as CSV text, in ``csv/folder=NAME``.
 
-    Every file has its folder's own header. A directory per folder is handy for people but hard
-    on a file system, so this is a step of its own.
-    """
-    rows = spark.read.parquet(f"{output}/tables")
-    sizes = rows.groupBy("folder").agg(F.ceil(F.count("*") / rows_per_file).alias("parts"))
-    folders = spark.read.parquet(f"{output}/folders").where(F.col("status") == "ok")
-    folders = folders.join(sizes, "folder", "left").fillna({"parts": 1})
-
-    headers = folders.select(
-        "folder",
-        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-        csv_line(F.col("columns")).alias("line"),
-    )
-    panel = [F.col(name).cast("string") for name in (*_PANEL_KEYS, "target")]
-    side_names = F.slice("columns", len(panel) + 1, F.array_size("columns"))
-    values = F.concat(F.array(*panel), F.transform(side_names, lambda n: F.col("side_values")[n]))
-    lines = rows.join(checkpoint(folders), "folder").select(
-        "folder",
-        F.pmod(F.xxhash64("month", "sector"), F.col("parts")).alias("part"),
-        csv_line(values).alias("line"),
-        "month",
-        "sector",
-    )
-    # A header has no month, and nulls sort first.
-    files = stack([headers, lines]).repartition("folder", "part")
-    ordered = files.sortWithinPartitions("folder", "part", "month", "sector")
-    writer = ordered.select("folder", "part", "line").write.mode("overwrite")
-    writer.partitionBy("folder", "part").text(f"{output}/csv")
-
-
-def _in_grain(key: Column) -> Column:
-    """Whether a key is one of those by which the row's file attaches."""
-    keys = F.coalesce(
-        *(F.when(F.col("grain") == grain, F.lit(list(keys))) for grain, keys in GRAINS.items())
-    )
-    return F.array_contains(keys, key).eqNullSafe(True)
-
-
-def _name_columns(mains: DataFrame, grains: DataFrame) -> DataFrame:
-    """Per folder: the side ``files`` to attach, the columns ``added``, and all its ``columns``.
-
-    A name depends on every name before it, so a folder's headers, and nothing else of it, meet
-    in one row. That row is about as large as the header which is made from it.
-    """
-
-    def describe(name: Column, at: Column) -> Column:
-        key = F.coalesce(*(F.when(F.col("key_at")[key] == at, key) for key in KEY_NAMES))
-        return _source(F.coalesce(key, name), F.col("file_id"), at, key, F.col("stem"))
-
-    own = F.filter(F.transform("header", describe), lambda source: ~_in_grain(source["key"]))
-    # A file by city asks for a column that no file holds: the city from the bridge.
-    wanted = F.when(F.col("grain") == "city", F.array_prepend(own, _source(F.lit("city"))))
-    file = F.struct("merge_order", "file_id", "grain", wanted.otherwise(own).alias("wanted"))
-    attached = (
-        grains.where(F.col("grain").isNotNull())
-        .groupBy("folder")
-        .agg(F.sort_array(F.collect_list(file)).alias("files"))
-    )
-
-    panel_names = [*map(F.lit, _PANEL_KEYS), F.col("target_column")]
-    start = F.array(*map(_source, panel_names)).cast(f"array<{_SOURCE_TYPE}>")
-    requests = F.coalesce(F.flatten("files.wanted"), F.array())
-    return (
-        mains.join(attached, "folder", "left")
-        .withColumn("added", F.when(F.col("status") == "ok", F.aggregate(requests, start, _claim)))
-        .withColumn("columns", F.col("added.name"))
-    )
-
-
-def _source(name: Column, *origin: Column) -> Column:
-    """A column of a folder's table: its name, then its file, position, key and stem, if any."""
-    return F.struct(name, *(origin or [F.lit(None)] * 4)).cast(_SOURCE_TYPE)
-
-
-def _claim(added: Column, source: Column) -> Column:
-    """Append a column, with its file's stem added to its name until that is free."""
-
-    def is_free(name: Column) -> Column:
-        return ~F.exists(added, lambda other: F.lower(other["name"]) == F.lower(name))
-
-    def suffixed(times: Column) -> Column:
-        return F.concat(source["name"], F.repeat(F.concat(F.lit("_"), source["stem"]), times))
-
-    rivals = F.filter(added, lambda o: F.lower(o["name"]).startswith(F.lower(suffixed(F.lit(1)))))
-    candidates = F.transform(F.sequence(F.lit(1), F.array_size(rivals) + 1), suffixed)
-    renamed = source.withField("name", F.get(F.filter(candidates, is_free), 0))
-    return (
-        F.when(is_free(source["name"]), F.array_append(added, source))
-        .when(source["file_id"].isNotNull(), F.array_append(added, renamed))
-        .otherwise(added)
-    )
-
-
-def _attachments(folders: DataFrame) -> DataFrame:
-    """Per side file of a sound folder: its grain, its columns, and its rank within that grain."""
-    file = F.col("file")
-    before = F.filter(
-        "files", lambda f: (f["grain"] == file["grain"]) & (f["merge_order"] < file["merge_order"])
-    )
-    bridged = F.exists("added", lambda c: (c["name"] == "city") & c["file_id"].isNull())
-    return (
-        folders.where(F.col("status") == "ok")
-        .withColumn("file", F.explode("files"))
-        .select(
-            "file.file_id",
-            "file.grain",
-            F.array_size(before).alias("rank"),
-            F.filter("added", lambda source: source["file_id"] == file["file_id"]).alias("added"),
-            bridged.alias("bridged"),
-        )
-    )
+def _bridge(sides: DataFrame, columns: DataFrame) -> DataFrame:
+    """The distinct sector-city pairs of the folders that need them, as a side table by sector."""
+    needed = sides.join(columns.where("is_bridged"), "folder", "left_semi")
+    pairs = needed.select("folder", "sector", "city").dropna().distinct()
+    return pairs.withColumn("values", F.create_map(F.lit("city"), "city"))
 
 
 def _side_records(opened: DataFrame, attachments: DataFrame) -> DataFrame:
@@ -228,7 +93,7 @@ def _side_records(opened: DataFrame, attachments: DataFrame) -> DataFrame:
 
     def entry(source: Column) -> Column:
         # Month and sector are always part of the grain, and a city stays as written.
-        value = F.when(source["key"] == "year", F.col("year").cast("string"))
+        value = F.when(source["at"] == F.col("key_at.year"), F.col("year").cast("string"))
         return F.struct(source["name"], value.otherwise(field_at(F.col("fields"), source["at"])))
 
     values = F.map_filter(
@@ -237,19 +102,20 @@ def _side_records(opened: DataFrame, attachments: DataFrame) -> DataFrame:
     return (
         explode_records(opened.join(attachments, "file_id"))
         .select("*", *deliveries.record_keys())
-        .select("folder", "grain", "rank", "bridged", *KEY_NAMES, values.alias("values"))
+        .select("folder", "grain", "rank", *KEY_NAMES, values.alias("values"))
     )
 
 
-def _combine_files(sides: DataFrame, highest_rank: int) -> DataFrame:
+def _combine_files(sides: DataFrame) -> DataFrame:
     """One side table per folder and grain.
 
     Attaching two files by the same key is the same as attaching their full outer join. Files
     are joined in pairs, so each step halves their number.
     """
-    key = F.struct(*(F.when(_in_grain(F.lit(k)), F.col(k)).alias(k) for k in KEY_NAMES))
+    highest_rank = sides.agg(F.max("rank")).first()[0] or 0
+    key = F.struct(*(F.when(grain_has(k), F.col(k)).alias(k) for k in KEY_NAMES))
     for name in KEY_NAMES:
-        sides = sides.where(F.col(name).isNotNull() | ~_in_grain(F.lit(name)))
+        sides = sides.where(F.col(name).isNotNull() | ~grain_has(name))
     sides = sides.select("folder", "grain", key.alias("key"), "rank", "values")
 
     pair = ["folder", "grain", "key", "rank"]
@@ -265,9 +131,9 @@ def _combine_files(sides: DataFrame, highest_rank: int) -> DataFrame:
     return sides.select("folder", "grain", "key.*", "values")
 
 
-def _panels(opened: DataFrame, folders: DataFrame) -> DataFrame:
+def _panels(opened: DataFrame, sound: DataFrame) -> DataFrame:
     """The dense panel of each sound folder, still without side values."""
-    mains = opened.join(folders.where(F.col("status") == "ok").select("file_id"), "file_id")
+    mains = opened.join(sound.select("file_id"), "file_id")
     records = explode_records(mains.withColumn("target_at", target_position(F.col("header"))))
     amount = coerce_target(field_at(F.col("fields"), F.col("target_at"))).alias("amount")
     reports = records.select("folder", *deliveries.record_keys(), amount).drop("year", "city")
@@ -285,10 +151,10 @@ def _merged(*maps: str) -> Column:
     return F.map_concat(*(F.coalesce(name, F.create_map()) for name in maps))
 
 
-def _problems(catalogued: DataFrame, grains: DataFrame, folders: DataFrame) -> DataFrame:
+def _problems(described: DataFrame, grains: DataFrame, folders: DataFrame) -> DataFrame:
     role, status = F.col("role"), F.col("status")
     reasons = [
-        catalogued.withColumn("reason", F.when(~role.isin("main", "side"), role)),
+        described.withColumn("reason", F.when(~role.isin("main", "side"), role)),
         grains.withColumn("reason", F.col("skip_reason")),
         folders.withColumns({"reason": F.when(status != "ok", status), "file_name": F.lit(None)}),
     ]

@@ -13,3 +13,8 @@ def run_all(spark: SparkSession, work: Callable, items: Iterable, parallelism: i
         # Wrapped anew for each item, so that no two threads share one copy of the properties.
         started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in started]
+
+
+def run_together(spark: SparkSession, *steps: Callable) -> list:
+    """The results of several independent steps."""
+    return run_all(spark, lambda step: step(), steps)

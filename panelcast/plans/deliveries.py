@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators import deliveries
-from panelcast.operators.folder_tables import merge_folders, write_folder_tables
+from panelcast.operators.folder_output import write_folder_tables
+from panelcast.operators.folder_tables import merge_folders
 from panelcast.sources.tables import read_table
 from panelcast.workspace import new_folder
 

@@ -1,4 +1,4 @@
-"""Jobs that train, judge, tune and apply forecasters of each sector's monthly amount."""
+"""Jobs that train, evaluate, tune and apply forecasters of each sector's monthly amount."""
 
 from datetime import date
 

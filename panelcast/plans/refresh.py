@@ -64,18 +64,18 @@ def stream_forecast_refresh(
 
 def stream_history_tail(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The last six deals of every sector, which is what the price features need."""
-    deals, path = stream_table(spark, data_dir, "resale_deals"), output or new_folder(
-        spark, "tails"
-    )
-    tails = CurrentHistory(deals, path, SECTOR_DEALS, PRICE_RECIPE).catch_up()
+    output = output or new_folder(spark, "tails")
+    deals = stream_table(spark, data_dir, "resale_deals")
+    tails = CurrentHistory(deals, output, SECTOR_DEALS, PRICE_RECIPE).catch_up()
     return tails.select("sector_id", "steps_back", "row_id", "date", "deal_price")
 
 
 def stream_lag_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every deal with the previous price and the mean of three, corrected for late entries."""
-    deals, path = stream_table(spark, data_dir, "resale_deals"), output or new_folder(spark, "lags")
+    output = output or new_folder(spark, "lags")
+    deals = stream_table(spark, data_dir, "resale_deals")
     recipe = Recipe("deal_price", windows=3)
-    featured = CurrentFeatures(deals, path, SECTOR_DEALS, recipe).catch_up()
+    featured = CurrentFeatures(deals, output, SECTOR_DEALS, recipe).catch_up()
     return featured.select("row_id", "sector_id", "date", *recipe.feature_names)
 
 

@@ -165,7 +165,6 @@ def responses(validated: DataFrame, scored: DataFrame) -> DataFrame:
         F.sort_array("entries"), lambda entry: entry.dropFields("month", "record_no")
     )
     answer = F.struct("n_rows_input", "n_rows_pred", predictions.alias("predictions"))
-    response = F.when(F.col("status") == "ok", F.to_json(answer)).otherwise(
-        F.to_json(F.struct("error"))
-    )
+    refusal = F.struct("error")
+    response = F.when(F.col("status") == "ok", F.to_json(answer)).otherwise(F.to_json(refusal))
     return gathered.withColumn("response", response).drop("error", "entries")

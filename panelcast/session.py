@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     # The JVM does not compile longer methods, and code generated for a wide table exceeds this.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streams and tuning run the same plans again and again; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark remove a checkpoint once no DataFrame uses it.

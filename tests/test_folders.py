@@ -8,12 +8,12 @@ import pytest
 
 from panelcast.cli import main
 from panelcast.operators.dataset import build_dataset_from_folder
-from panelcast.operators.folder_tables import (
+from panelcast.operators.folder_output import (
     export_folder_tables,
-    merge_folders,
     read_folder_table,
     write_folder_tables,
 )
+from panelcast.operators.folder_tables import merge_folders
 from panelcast.plans.deliveries import build_folder_tables
 from panelcast.sources.csv_files import MAIN_FILE, read_csv, read_deliveries
 from panelcast.sources.sinks import write_csv, write_json
@@ -55,6 +55,7 @@ FOLDERS = {
         "a.csv": "year,city\n2021,Ulm\n",
         "b.csv": "city,size\nUlm,1\n",
     },
+    "keys only": {MAIN_FILE: MAIN, "a.csv": "sector\na\na\n", "b.csv": "Year,x,X,year\n1,2,3,2021"},
     "no records": {MAIN_FILE: "month,sector,amount_new_house_transactions", "a.csv": "year,x"},
     "no target": {MAIN_FILE: "month,sector,turnover\n2021-11,a,1\n"},
     "no main": {"a.csv": "year,x\n2021,1\n"},

@@ -80,9 +80,8 @@ def test_answers_outcomes_and_previews_are_written(spark, next_is_one_more, tmp_
         ("csv", None),
     ]
     log = [(at, datetime(2025, 1, 1), *request) for at, request in enumerate(bodies)]
-    small_table(spark, log * 2, STREAM_SCHEMAS["scoring_requests"]).write.parquet(
-        str(tmp_path / "log")
-    )
+    logged_twice = small_table(spark, log * 2, STREAM_SCHEMAS["scoring_requests"])
+    logged_twice.write.parquet(str(tmp_path / "log"))
     main(["answer", next_is_one_more, str(tmp_path / "log"), str(tmp_path)])
 
     lines = [
@@ -100,11 +99,9 @@ def test_answers_outcomes_and_previews_are_written(spark, next_is_one_more, tmp_
         outcomes.select("request_id", "status", "n_rows_input", "n_rows_pred"),
         [(3, "ok", 2, 1), (4, "ok", 12, 12), (5, "malformed", None, None)],
     )
-    written = read_csv(spark, str(tmp_path / "csv/scored"), text_columns=[AMOUNT]).where(
-        "request_id = 3"
-    )
+    written = read_csv(spark, str(tmp_path / "csv/scored"), text_columns=[AMOUNT])
     assert_same_rows(
-        written.select(AMOUNT, "other_columns", "prediction"),
+        written.where("request_id = 3").select(AMOUNT, "other_columns", "prediction"),
         [("1e1", '[{"note":"x,y"}]', 81.0), (None, '[{"note":""}]', 11.0)],
     )
     preview = spark.read.json(str(tmp_path / "csv/preview")).where("request_id = 4")
