@@ -2,25 +2,33 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.ml.forecaster import Forecaster
+from panelcast.ml.trees import Boosting
+from panelcast.ml.tuning import draw_candidates
+from panelcast.ml.validation import holdout
+from panelcast.ml.workflow import train_and_publish
 from panelcast.operators.dataset import build_dataset_from_folder
 from panelcast.operators.folder_output import export_folder_tables, write_folder_tables
 from panelcast.operators.folder_tables import merge_folders
+from panelcast.operators.keys import canonicalize_keys
 from panelcast.operators.merge import DUPLICATE_POLICIES
+from panelcast.operators.panel import clean_reports, series_panel
 from panelcast.operators.quality import table_health
-from panelcast.plans.forecasting import train_and_publish_model
-from panelcast.scoring import jobs
+from panelcast.plans.inputs import read_keyed, read_reports
+from panelcast.plans.listing import all_jobs
 from panelcast.scoring.batches import score_table
+from panelcast.scoring.jobs import answer_json_requests, score_csv_uploads
 from panelcast.session import build_session
-from panelcast.sources.csv_files import MAIN_FILE, read_deliveries
-from panelcast.sources.sinks import write_csv, write_months
-from panelcast.sources.tables import stream_table
+from panelcast.sources import files
+from panelcast.sources.csv_files import MAIN_FILE, read_csv_folder, read_deliveries
+from panelcast.sources.sinks import write_csv, write_months, write_parquet
+from panelcast.sources.tables import SIDE_TABLES, small_table, stream_table
 from panelcast.streaming.requests import RequestScorer
 from panelcast.workspace import checkpoint
 
@@ -55,8 +63,18 @@ def build_all(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 
 
 def train(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
-    """Compare and tune models on the housing tables, and save the final forecaster."""
-    return train_and_publish_model(spark, given.data_dir, given.model, given.holdout_start)
+    """Compare and tune models on CSV files or Parquet tables, and save the final forecaster."""
+    if files.exists(spark, f"{given.data_dir}/{given.main_file}"):
+        folder = read_csv_folder(spark, given.data_dir, given.main_file, given.exclude)
+        reports = clean_reports(folder.main)
+        sides = {name: canonicalize_keys(side) for name, side in folder.sides.items()}
+    else:
+        reports = read_reports(spark, given.data_dir)
+        sides = read_keyed(spark, given.data_dir, *SIDE_TABLES)
+    candidates = draw_candidates(given.candidates, base=Boosting(trees=given.trees))
+    return train_and_publish(
+        series_panel(reports), sides, holdout(given.holdout_start), given.model, candidates
+    )
 
 
 def forecast(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
@@ -77,8 +95,8 @@ def score(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 def answer(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Answer a Parquet log of JSON and CSV requests."""
     log = spark.read.parquet(given.log)
-    jobs.answer_json_requests(log, given.model, f"{given.output}/json")
-    jobs.score_csv_uploads(log, given.model, f"{given.output}/csv")
+    answer_json_requests(log, given.model, f"{given.output}/json")
+    score_csv_uploads(log, given.model, f"{given.output}/csv")
     outcomes = spark.read.schema("kind string, status string").json(f"{given.output}/*/outcomes")
     return outcomes.groupBy("kind", "status").count().orderBy("kind", "status")
 
@@ -91,21 +109,34 @@ def follow(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     return scorer.outcomes.snapshot().read().groupBy("status").count()
 
 
+def jobs(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """List the ready-made jobs."""
+    listed = [(name, job.__doc__) for name, job in all_jobs().items()]
+    return small_table(spark, listed, "job string, purpose string")
+
+
+def run(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Run a ready-made job on the housing tables and write its result as Parquet."""
+    result = write_parquet(all_jobs()[given.job](spark, given.data_dir), given.output)
+    return result.agg(F.count("*").alias("rows"))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="panelcast", description=__doc__)
     parser.add_argument("--verbose", action="store_true", help="log each step")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(run, *paths: str) -> argparse.ArgumentParser:
-        name = run.__name__.replace("_", "-")
-        own = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        own.set_defaults(run=run)
+    def command(action: Callable, *paths: str) -> argparse.ArgumentParser:
+        name = action.__name__.replace("_", "-")
+        own = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        own.set_defaults(action=action)
         for path in paths:
             own.add_argument(path)
         return own
 
     one, many = command(build, "folder"), command(build_all, "root", "output")
-    for own in (one, many):
+    training = command(train, "data_dir", "model")
+    for own in (one, many, training):
         own.add_argument("--main-file", default=MAIN_FILE, help="the file with the target")
         own.add_argument("--exclude", nargs="*", default=(), help="file names to leave out")
     many.add_argument("--csv", action="store_true", help="also write each table as CSV")
@@ -118,7 +149,9 @@ def _parser() -> argparse.ArgumentParser:
         help="no field holds a line break; splits large files",
     )
 
-    command(train, "data_dir", "model").add_argument(
+    training.add_argument("--candidates", type=int, default=4, help="settings to try")
+    training.add_argument("--trees", type=int, default=Boosting.trees, help="per boosted model")
+    training.add_argument(
         "--holdout-start", type=date.fromisoformat, required=True, help="such as 2024-01-01"
     )
     command(forecast, "model", "output").add_argument("--horizon", type=int, default=1)
@@ -129,6 +162,12 @@ def _parser() -> argparse.ArgumentParser:
     command(follow, "model", "data_dir", "output").add_argument(
         "--interval", help="such as '1 minute'; without it, stop once caught up"
     )
+
+    command(jobs)
+    running = command(run)
+    running.add_argument("job", choices=all_jobs(), metavar="job")
+    running.add_argument("data_dir")
+    running.add_argument("output")
     return parser
 
 
@@ -138,4 +177,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("panelcast").setLevel(logging.INFO if given.verbose else logging.WARNING)
     spark = SparkSession.getActiveSession() or build_session()
-    given.run(spark, given).show(n=100, truncate=False)
+    given.action(spark, given).show(n=100, truncate=False)

@@ -11,12 +11,8 @@ _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _INTEGER = r"[+-]?[0-9]++"
 
 
-def _padded(text: Column, pattern: str) -> Column:
-    """The text without its padding if the rest fits the pattern, else null."""
-    text = text.cast("string")
-    return F.when(text.rlike(rf"\A{pattern}\z"), text).when(
-        text.rlike(rf"\A{PADDING}{pattern}{PADDING}\z"), strip(text)
-    )
+def _fits(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A{PADDING}{pattern}{PADDING}\z")
 
 
 def nan_to_null(value: Column) -> Column:
@@ -33,12 +29,15 @@ def finite(value: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """Read a finite decimal number with optional padding, sign and exponent; else null."""
-    return finite(_padded(text, _NUMBER))
+    text = text.cast("string")
+    # Most numbers are too plain to need stripping and too short to overflow.
+    plain = F.when(text.rlike(r"\A[0-9]{1,99}+(?:\.[0-9]*+)?\z"), text.cast("double"))
+    return plain.when(_fits(text, _NUMBER), finite(strip(text)))
 
 
 def parse_integer(text: Column) -> Column:
     """Read a whole number of up to 64 bits with optional padding and sign; else null."""
-    return _padded(text, _INTEGER).try_cast("bigint")
+    return F.when(_fits(text, _INTEGER), strip(text).try_cast("bigint"))
 
 
 def coerce_target(text: Column) -> Column:

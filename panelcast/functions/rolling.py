@@ -51,16 +51,10 @@ def _rank(window: Parts) -> Column:
 
 
 def _standardised_sum(window: Parts, power: int) -> Column:
-    """The sum of a power of the values' z-scores; null if all values are equal.
-
-    Several times faster than Spark's ``skewness`` and ``kurtosis`` over a sliding frame.
-    """
+    """The sum of a power of the values' z-scores; null if all values are equal."""
     mean = F.try_divide(window["sum"], window["count"])
-
-    def add(total: Column, value: Column) -> Column:
-        return total + reduce(mul, [value - mean] * power)
-
-    total = F.aggregate(window["values"], F.lit(0.0), add)
+    deviations = F.transform(window["values"], lambda value: value - mean)
+    total = F.aggregate(deviations, F.lit(0.0), lambda so_far, d: so_far + reduce(mul, [d] * power))
     return F.try_divide(total, F.pow(window["variance"], power / 2))
 
 

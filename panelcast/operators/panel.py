@@ -88,6 +88,14 @@ def latest_reports(reports: DataFrame) -> DataFrame:
     return cells.select("month", "sector", "winner.amount", "winner.reported_at")
 
 
+def recent_reports(reports: DataFrame, months: Sequence[date]) -> DataFrame:
+    """:func:`latest_reports` of some months. All others shrink to one null month per sector."""
+    month = F.col("month")
+    return latest_reports(
+        reports.withColumn("month", F.when(F.array_contains(month_array(months), month), month))
+    )
+
+
 def total_reports(reports: DataFrame) -> DataFrame:
     """One total per month and sector, for tables with a row per sale."""
     return reports.groupBy("month", "sector").agg(F.sum("amount").alias("amount"))
@@ -138,6 +146,12 @@ def series_panel(reports: DataFrame) -> DataFrame:
     return dense_panel(latest_reports(reports), observed_months(reports))
 
 
+def panel_tail(reports: DataFrame, length: int) -> DataFrame:
+    """The last months of :func:`series_panel`, without shuffling the earlier ones."""
+    months = observed_months(reports)[-length:]
+    return dense_panel(recent_reports(reports, months), months)
+
+
 def densify(reports: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Every report that has both keys, repeats included, plus a zero row for each empty cell.
 

@@ -18,7 +18,8 @@ from panelcast.operators.columns import select_named
 from panelcast.operators.dataset import with_side_measures
 from panelcast.operators.features import Recipe, Series, add_features
 from panelcast.operators.ordering import sort_with_position
-from panelcast.plans.panel import read_keyed, series_panel
+from panelcast.plans.inputs import read_keyed
+from panelcast.plans.panel import series_panel
 from panelcast.sources.tables import read_table
 from panelcast.workspace import new_folder
 

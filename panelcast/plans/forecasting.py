@@ -1,7 +1,5 @@
 """Jobs that train, evaluate, tune and apply forecasters of each sector's monthly amount."""
 
-from datetime import date
-
 from pyspark.ml import Estimator
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +14,8 @@ from panelcast.operators.dataset import with_side_measures
 from panelcast.operators.features import Recipe, fill_zero
 from panelcast.operators.panel import dense_panel, latest_reports, observed_months
 from panelcast.plans.features import HOLDOUT_START, panel_features
-from panelcast.plans.panel import read_keyed, read_reports, series_panel
+from panelcast.plans.inputs import read_keyed, read_reports
+from panelcast.plans.panel import series_panel
 from panelcast.sources.sinks import write_months
 from panelcast.sources.tables import SIDE_TABLES, small_table
 from panelcast.workspace import checkpoint, new_folder
@@ -154,16 +153,13 @@ def feature_recipe_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_and_publish_model(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    holdout_start: date = HOLDOUT_START,
+    spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Merge, compare, prune and tune; save the final forecaster and report each stage's scores."""
     return workflow.train_and_publish(
         series_panel(spark, data_dir),
         read_keyed(spark, data_dir, *SIDE_TABLES),
-        validation.holdout(holdout_start),
+        HOLDOUT,
         output or new_folder(spark, "forecaster"),
     )
 

@@ -5,25 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.operators import dataset, merge, panel, quality
 from panelcast.operators.keys import canonicalize_keys
 from panelcast.operators.ordering import sort_with_position
-from panelcast.parallel import run_all
+from panelcast.plans.inputs import read_keyed, read_reports
 from panelcast.sources.sinks import write_csv
 from panelcast.sources.tables import MAIN_TABLE, SIDE_TABLES, read_table
 from panelcast.workspace import new_folder
 
 
-def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main table, cleaned."""
-    return panel.clean_reports(read_table(spark, data_dir, MAIN_TABLE))
-
-
-def read_keyed(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
-    """Tables by name, with canonical keys."""
-    tables = run_all(
-        spark, lambda name: canonicalize_keys(read_table(spark, data_dir, name)), names
-    )
-    return dict(zip(names, tables))
-
-
 def key_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months and the sectors that span the panel, each with its number of reports."""
     return quality.key_domains(read_reports(spark, data_dir))
@@ -110,7 +97,7 @@ def training_table_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shape of :func:`build_training_table`, and how far repeated keys inflate it."""
+    """The shape of the merged training table, and how far repeated keys inflate it."""
     main = read_table(spark, data_dir, MAIN_TABLE)
     *_, target = panel.main_columns(main)
     sides = read_keyed(spark, data_dir, *SIDE_TABLES)

@@ -14,7 +14,8 @@ from panelcast.ml.forecaster import Forecaster
 from panelcast.ml.linear import LeastSquares
 from panelcast.operators.features import Recipe
 from panelcast.plans.features import HOLDOUT_START, PRICE_RECIPE, SECTOR_DEALS
-from panelcast.plans.panel import read_reports, series_panel
+from panelcast.plans.inputs import read_reports
+from panelcast.plans.panel import series_panel
 from panelcast.sources import files
 from panelcast.sources.tables import MAIN_TABLE, stream_table
 from panelcast.streaming.feature_store import FeatureStore

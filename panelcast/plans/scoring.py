@@ -7,10 +7,11 @@ and save their own on the whole panel.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.ml.forecaster import LABEL, SECTOR_MONTHS, STANDARD_RECIPE, Forecaster
+from panelcast.ml.forecaster import LABEL, STANDARD_RECIPE, Forecaster
 from panelcast.ml.linear import LeastSquares
 from panelcast.ml.trees import Boosting
-from panelcast.operators.history import history_tail
+from panelcast.operators.panel import panel_tail
+from panelcast.plans.inputs import read_reports
 from panelcast.plans.panel import series_panel
 from panelcast.scoring import batches, jobs, requests
 from panelcast.sources.tables import read_table, table_path
@@ -55,7 +56,7 @@ def prediction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def features_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of every row of the accepted batches, continuing from the end of the panel."""
-    history = history_tail(series_panel(spark, data_dir), SECTOR_MONTHS, STANDARD_RECIPE)
+    history = panel_tail(read_reports(spark, data_dir), STANDARD_RECIPE.rows_behind)
     rows = batches.prepare_rows(read_table(spark, data_dir, "scoring_rows"))
     featured = batches.batch_features(batches.accepted_rows(rows), history, STANDARD_RECIPE)
     return featured.select("row_id", "batch_id", "sector", "year_month", *_FEATURES)

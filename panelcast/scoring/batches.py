@@ -102,6 +102,17 @@ def preview(scored: DataFrame, batch: str = "batch_id", order: str = "row_id") -
     return numbered.where(F.col("position") <= PREVIEW_ROWS)
 
 
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Rows to score from ``.csv``, from ``.json`` envelopes, or else from Parquet."""
+    if path.endswith(".csv"):
+        return read_csv(spark, path, text_columns=[YEAR_MONTH])
+    if path.endswith(".json"):
+        envelopes = spark.read.json(path, multiLine=True, primitivesAsString=True, mode="FAILFAST")
+        require_columns(envelopes, ["rows"])
+        return envelopes.select(F.inline("rows"))
+    return spark.read.parquet(path)
+
+
 def score_table(
     spark: SparkSession,
     model_path: str,
@@ -109,7 +120,7 @@ def score_table(
     output_path: str,
     clean_sectors: bool = False,
 ) -> DataFrame:
-    """Score a Parquet table or a CSV file of batches, and return the rows as written.
+    """Score the batches at a path, and return the rows as written.
 
     Writes all rows of the accepted batches to ``scored`` and the other batches, with their
     reasons, to ``rejected``.
@@ -119,10 +130,7 @@ def score_table(
             another case or with padding is unknown, and starts without history.
     """
     forecaster = Forecaster.load(spark, model_path)
-    if input_path.endswith(".csv"):
-        rows = read_csv(spark, input_path, text_columns=[YEAR_MONTH])
-    else:
-        rows = spark.read.parquet(input_path)
+    rows = read_batches(spark, input_path)
     require_columns(rows, [YEAR_MONTH, SECTOR])
     if clean_sectors:
         rows = rows.withColumn(SECTOR, normalize_sector(F.col(SECTOR)))

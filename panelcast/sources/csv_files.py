@@ -8,6 +8,7 @@ import re
 from collections.abc import Collection
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -124,7 +125,7 @@ def read_csv_folder(
             continue
         try:
             sides[stem] = read(name)
-        except UnreadableCsv as error:
+        except (UnreadableCsv, AnalysisException) as error:
             log.warning("skipping side table %s: %s", stem, error)
             skipped[stem] = "unreadable"
     return CsvFolder(read(main_file), sides, skipped)

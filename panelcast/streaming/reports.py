@@ -8,7 +8,13 @@ from pyspark.sql.types import StructType
 
 from panelcast.ml.forecaster import Forecaster
 from panelcast.operators.columns import with_all_keys
-from panelcast.operators.panel import clean_reports, dense_panel, latest_reports, observed_months
+from panelcast.operators.panel import (
+    clean_reports,
+    dense_panel,
+    latest_reports,
+    observed_months,
+    recent_reports,
+)
 from panelcast.sources.stored_table import StoredTable, hash_partition, month_partition
 from panelcast.streaming.job import StreamJob
 
@@ -57,9 +63,8 @@ class CurrentForecasts(StreamJob):
         months = sorted({*known, *observed_months(reports)})[-recipe.rows_behind :]
         stale = list(before.folders) if months != known else before.touched_by(reports)
 
-        together = before.read(stale).unionByName(reports).where(F.col("sector").isNotNull())
-        in_reach = F.when(F.col("month").isin(months), F.col("month"))
-        cells = latest_reports(together.withColumn("month", in_reach))
+        together = before.read(stale).unionByName(with_all_keys(reports, ["sector"]))
+        cells = recent_reports(together, months)
         after = before.commit(version, cells, stale, months=[m.isoformat() for m in months])
 
         changed = [part for part, held in after.folders.items() if held != before.folders.get(part)]

@@ -290,17 +290,30 @@ def test_error_quantiles_lie_at_their_ranks(spark, data_dir):
     )
 
 
-def test_training_publishes_a_model_that_forecasts(spark, data_dir, filled, tmp_path):
-    model, output = str(tmp_path / "model"), str(tmp_path / "forecasts")
-    main(["train", data_dir, model, "--holdout-start", "2024-01-01"])
+def test_past_amounts_beat_the_baseline_and_are_published(spark, data_dir, filled, tmp_path):
     train, test = split(filled)
-    stages = spark.read.json(f"{model}/reports/stages").toPandas().set_index("stage")
+    report = forecasting.train_and_publish_model(spark, data_dir, str(tmp_path))
+    stages = report.toPandas().set_index("stage")
     assert stages.n_features.to_dict() == {"baseline": 89, "features": 4, "tuned": 4}
     assert (stages.n_test == len(test)).all()
-    assert stages.rmse[["features", "tuned"]].max() < min(
-        0.5 * mean_rmse(train, test), stages.rmse["baseline"]
-    )
+    worst = stages.rmse[["features", "tuned"]].max()
+    assert worst < min(0.5 * mean_rmse(train, test), stages.rmse["baseline"])
 
-    main(["forecast", model, output, "--horizon", "2"])
-    months = spark.read.parquet(output).groupBy("month").count()
+    months = Forecaster.load(spark, str(tmp_path)).forecast(2).groupBy("month").count()
     assert_same_rows(months, [(date(2025, m, 1), filled.sector.nunique()) for m in (1, 2)])
+
+
+def test_from_a_lone_csv_file_to_forecasts_on_the_command_line(spark, tmp_path):
+    lines = [f"{month_number(n):%Y-%m},{size},{size}\n" for n in range(30) for size in (10, 500)]
+    (tmp_path / "sales.csv").write_text("date,sector,amount new house trans\n" + "".join(lines))
+    model, output = str(tmp_path / "model"), str(tmp_path / "forecasts")
+    options = "--main-file sales.csv --holdout-start 2022-01-01 --candidates 1 --trees 3".split()
+    main(["train", str(tmp_path), model, *options])
+    stages = spark.read.json(f"{model}/reports/stages")
+    assert_same_rows(stages.select("stage"), [("features",), ("tuned",)])
+
+    main(["forecast", model, output, "--horizon", "2"])
+    assert_same_rows(
+        spark.read.parquet(output).select("month", "sector", "prediction"),
+        [(month_number(n), str(size), float(size)) for n in (30, 31) for size in (10, 500)],
+    )

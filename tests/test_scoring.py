@@ -68,6 +68,13 @@ def test_scoring_a_csv_file_from_the_command_line(spark, next_is_one_more, tmp_p
         main(["score", next_is_one_more, str(tmp_path / "in.csv"), str(tmp_path / "out")])
 
 
+def test_scoring_a_json_envelope(spark, next_is_one_more, tmp_path):
+    rows = [{"year_month": 202009, "sector": "a", AMOUNT: 5}, {"year_month": 202010, "sector": "a"}]
+    (tmp_path / "in.json").write_text(json.dumps({"rows": rows}, indent=2))
+    result = score_table(spark, next_is_one_more, str(tmp_path / "in.json"), str(tmp_path / "out"))
+    assert_same_rows(result.select("to_predict", "prediction"), [(False, 81.0), (True, 6.0)])
+
+
 def test_answers_outcomes_and_previews_are_written(spark, next_is_one_more, tmp_path):
     known = {"year_month": "2020-09", "sector": "a", AMOUNT: 5}
     many = "".join(f"2021-{month},z\n" for month in range(12, 0, -1))
