@@ -4,8 +4,7 @@ MLlib reads its training data once per level of every tree. But a tree only asks
 of a threshold a value lies, and under squared error all rows on the same side of every
 threshold act like one row with their mean label and their count as its weight. With few
 features the rows are therefore condensed into such cells first: two passes over the data, after
-which the cost of growing, comparing and tuning trees no longer depends on its size. Every row
-counts, but bootstrap samples and subsamples draw cells and not single rows.
+which the cost of growing, comparing and tuning trees no longer depends on its size.
 """
 
 import math
@@ -36,6 +35,7 @@ from panelcast.workspace import checkpoint
 LEVELS = 40
 # With more features than this nearly every row has a cell to itself, so rows are used as they are.
 MAX_CONDENSED_FEATURES = 6
+_MAX_POINT_SHARE = 0.0005
 _VALUES_PER_TASK = 1_000_000
 
 _MODELS = {kind.__name__: kind for kind in (GBTRegressionModel, RandomForestRegressionModel)}
@@ -87,7 +87,10 @@ class TrainingSet:
             most_points = n_rows
         if n_rows == 0:
             raise ValueError("there are no rows to learn from")
-        points = _cells(rows, features, label, levels) if levels else _points(rows, features, label)
+        if levels is None:
+            points = _points(rows, features, label)
+        else:
+            points = _split_heavy(_cells(rows, features, label, levels), n_rows)
 
         # MLlib draws its samples by partition and position. Fixing both by the points' content
         # makes a seed give the same trees however the input happened to be split.
@@ -163,7 +166,15 @@ def _cells(
     return (
         placed.groupBy(indices)
         .agg(mean.alias("label"), F.count("*").alias("weight"))
-        .withColumns({"values": F.array(*values), "content": F.xxhash64(*indices)})
+        .withColumn("values", F.array(*values))
+    )
+
+
+def _split_heavy(cells: DataFrame, n_rows: int) -> DataFrame:
+    """Divide heavy cells into equal points, so that no random sample can leave one out whole."""
+    shares = F.ceil(F.col("weight") / max(1.0, n_rows * _MAX_POINT_SHARE))
+    return cells.withColumn("share", F.explode(F.sequence(F.lit(1), shares))).withColumns(
+        {"weight": F.col("weight") / shares, "content": F.xxhash64("values", "share")}
     )
 
 

@@ -11,9 +11,12 @@ from panelcast.functions.text import column
 from panelcast.operators.columns import select_named, stack
 from panelcast.operators.features import TIME, Recipe, Series, add_features
 from panelcast.operators.history import STEPS_BACK, history_tail
-from panelcast.sources.stored_table import StoredTable, hash_partition, month_partition
+from panelcast.operators.skew import lookup_table
+from panelcast.sources.stored_table import Snapshot, StoredTable, hash_partition, month_partition
 from panelcast.streaming.job import StreamJob
+from panelcast.workspace import checkpoint
 
+_UNTIL = "needed_until"
 # The partition of the rows at the end of their series, after that of any month.
 _OPEN_END = 99_999_999
 
@@ -59,45 +62,57 @@ class CurrentHistory(_SeriesJob):
 class CurrentFeatures(_SeriesJob):
     """Every row with its features, corrected whenever a late row takes its place before it.
 
-    A row is stored under the month of the last row that reaches back to it, not under its own.
-    The partitions from some month on then hold that month's and all later rows together with
-    exactly the earlier rows that they need, however old those are. A micro-batch reads and
-    rewrites only the partitions from its earliest month on.
+    A row is stored under ``needed_until``, the month of the last row that reaches back to it. The
+    partitions from some month on then hold that month's and all later rows together with exactly
+    the earlier rows that they need, however old those are. A micro-batch derives features anew
+    for its own series from their earliest new month on, and rewrites only the partitions in which
+    a stored row changed. The series' keys, time and tiebreak must identify a row.
     """
 
     def __init__(self, rows: DataFrame, path: str, series: Series, recipe: Recipe):
         if recipe.rows_ahead or not series.ascending:
             raise ValueError("features of a stream can only look at earlier rows")
         super().__init__(rows, path, series, recipe)
-        self.needed_until = Recipe("_month", lags=-recipe.rows_behind, windows=())
-        [until] = self.needed_until.feature_names
-        self.features = StoredTable(
-            self.spark,
-            f"{path}/features",
-            self._schema(*recipe.feature_names),
-            F.coalesce(column(until).cast("int"), F.lit(_OPEN_END)),
-            f"{recipe.feature_names} by {series.columns}",
-        )
+        schema = self._schema(*recipe.feature_names).add(_UNTIL, IntegerType())
+        settings = f"{recipe.feature_names} by {series.columns}"
+        self.features = StoredTable(self.spark, f"{path}/features", schema, F.col(_UNTIL), settings)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        series, names = self.series, self.recipe.feature_names
-        [earliest] = self._with_month(batch).agg(F.min("_month")).first()
-        if earliest is None:
+        before = self.features.snapshot(before=version)
+        if not before.folders:
+            before.commit(version, self._derive(batch))
             return
 
-        before = self.features.snapshot(before=version)
-        affected = [part for part in before.folders if part >= earliest]
-        stored = before.read(affected).withColumnsRenamed({n: f"_stored_{n}" for n in names})
-        rows = self._with_month(stack([stored, batch]))
-        derived = add_features(rows, series, self.recipe, self.needed_until)
+        names = self.recipe.feature_names
+        outcome = F.struct(*map(column, names), _UNTIL)
+        context = self._context(before, batch).withColumn("_stored", outcome)
+        derived = self._derive(stack([context, batch]))
+        # Rows from before their series' first new month are only there as context, and lack theirs.
+        settled = F.col("_month") < F.col("_since")
+        kept = {n: F.when(settled, F.col("_stored")[n]).otherwise(column(n)) for n in names}
+        changed = checkpoint(derived.withColumns(kept).where(~outcome.eqNullSafe(F.col("_stored"))))
 
-        # Rows from before the earliest month are only there as context, and lack their own.
-        settled = F.col("_month") < earliest
-        kept = {n: F.when(settled, column(f"_stored_{n}")).otherwise(column(n)) for n in names}
-        before.commit(version, derived.withColumns(kept), affected)
+        stale = before.touched_by(changed.select(f"_stored.{_UNTIL}"))
+        unchanged = before.read(stale).join(changed, self.series.columns, "left_anti")
+        before.commit(version, stack([unchanged, changed]), stale)
 
     def read(self) -> DataFrame:
-        return self.features.snapshot().read()
+        return self.features.snapshot().read().drop(_UNTIL)
+
+    def _context(self, stored: Snapshot, batch: DataFrame) -> DataFrame:
+        """The stored rows that the batch can affect or needs, with their series' ``_since``."""
+        arrived = self._with_month(batch)
+        [earliest] = arrived.agg(F.coalesce(F.min("_month"), F.lit(_OPEN_END))).first()
+        starts = lookup_table(arrived, self.series.keys, F.min("_month").alias("_since"))
+        recent = stored.read([part for part in stored.folders if part >= earliest])
+        return recent.join(starts, list(self.series.keys)).where(F.col(_UNTIL) >= F.col("_since"))
+
+    def _derive(self, rows: DataFrame) -> DataFrame:
+        """Add the features and ``needed_until``, which is itself a look ahead in the series."""
+        reaching = Recipe("_month", lags=-self.recipe.rows_behind, windows=())
+        [month] = map(column, reaching.feature_names)
+        derived = add_features(self._with_month(rows), self.series, self.recipe, reaching)
+        return derived.withColumn(_UNTIL, F.coalesce(month.cast("int"), F.lit(_OPEN_END)))
 
     def _with_month(self, rows: DataFrame) -> DataFrame:
         timed = self.series.with_time(rows)

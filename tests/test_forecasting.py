@@ -84,7 +84,7 @@ def test_condensing_keeps_every_rows_weight_and_label(spark):
     rows = planted(spark)
     points = TrainingSet.prepare(rows, PLANTED, "amount").points
     size, weight, total = points.agg(
-        F.count("*"), F.sum("weight"), F.expr("sum(weight * label)")
+        F.count_distinct("_features"), F.sum("weight"), F.expr("sum(weight * label)")
     ).first()
     assert size <= LEVELS * 13
     assert (weight, total) == pytest.approx(rows.agg(F.count("*"), F.sum("amount")).first())
@@ -101,6 +101,14 @@ def test_trees_find_a_planted_step_however_the_rows_are_split(spark, learner):
     assert shares["signal"] > 0.9 and shares["constant"] == shares["empty"] == 0
 
 
+def test_subsampling_never_loses_a_value_that_many_rows_share(spark):
+    rows = spark.range(30_000).select((F.col("id") % 3).alias("x"))
+    rows = rows.withColumn("amount", F.col("x") * 100.0)
+    training = TrainingSet.prepare(rows, ["x"], "amount")
+    models = {seed: Boosting(trees=1, subsample=0.3, seed=seed).grow(training) for seed in range(5)}
+    assert all(scores.rmse < 1e-6 for scores in score_models(models, rows).values())
+
+
 def test_scores_equal_those_of_mllib(spark):
     model = LeastSquares().fit(planted(spark), PLANTED, "amount")
     scores = score_models({"fit": model}, planted(spark))["fit"]

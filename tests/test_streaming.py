@@ -16,14 +16,16 @@ from pyspark.sql.types import StructType
 from panelcast.cli import main
 from panelcast.ml.forecaster import Forecaster, panel_features
 from panelcast.ml.linear import LeastSquares
+from panelcast.operators.features import Recipe
 from panelcast.operators.panel import series_panel
 from panelcast.plans import panel, refresh, refresh_sql
-from panelcast.plans.features import HOLDOUT_START
+from panelcast.plans.features import HOLDOUT_START, SECTOR_DEALS
 from panelcast.sources import files
 from panelcast.sources.stored_table import StoredTable
 from panelcast.sources.tables import MAIN_TABLE, STREAM_SCHEMAS, small_table, stream_table
 from panelcast.streaming.feature_store import FeatureStore
 from panelcast.streaming.reports import CurrentForecasts
+from panelcast.streaming.series import CurrentFeatures
 from tests.support import assert_matches_sql, assert_same_rows, month_number, rows_of
 
 JOBS = [
@@ -82,6 +84,23 @@ def test_late_rows_restarts_and_crashes_change_nothing(
     assert_matches_sql(result, sql, odd_dir)
 
 
+def test_a_very_late_deal_rewrites_only_the_partitions_next_to_it(spark, tmp_path):
+    def deliver(*deals):
+        rows = [(row_id, time, "a", None, None, float(row_id), None) for row_id, time in deals]
+        table = small_table(spark, rows, STREAM_SCHEMAS["resale_deals"])
+        table.write.parquet(str(tmp_path / "resale_deals.parquet"), mode="append")
+        source = stream_table(spark, str(tmp_path), "resale_deals")
+        recipe = Recipe("deal_price", windows=())
+        job = CurrentFeatures(source, str(tmp_path / "state"), SECTOR_DEALS, recipe)
+        lags = dict(rows_of(job.catch_up().select("row_id", "deal_price_lag1")))
+        return lags, job.features.snapshot().folders
+
+    lags, folders = deliver(*((month, datetime(2020, month, 1)) for month in range(1, 13)))
+    corrected, now = deliver((99, datetime(2020, 2, 15)))
+    assert corrected == lags | {99: 2.0, 3: 99.0}
+    assert {part for part in now if now[part] != folders[part]} == {202002, 202003, 202004}
+
+
 def test_a_new_month_moves_the_forecast_of_silent_sectors(spark, next_is_one_more, tmp_path):
     def deliver(*reports):
         rows = [(month, sector, None, None, amount, None) for month, sector, amount in reports]
