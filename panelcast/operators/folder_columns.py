@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.headers import GRAINS, KEY_NAMES
@@ -64,14 +64,17 @@ def _settle_clashes(columns: DataFrame) -> DataFrame:
     A longer name can be taken too, so this repeats until no name changes: twice, as a rule.
     """
     name, claim = F.col("name"), ["folder", "folded"]
+    lost = F.col("place") != F.col("holder")
+    # A file may repeat a name many times; its n-th loser goes straight to n stems.
+    rivals = Window.partitionBy(*claim, "file_id").orderBy("at")
+    stems = F.repeat(F.concat(F.lit("_"), "stem"), F.count_if(lost).over(rivals).cast("int"))
     while True:
         folded = columns.withColumn("folded", F.lower(name))
         holders = lookup_table(folded, claim, F.min("place").alias("holder"))
-        lost = F.col("place") != F.col("holder")
         columns = checkpoint(
             folded.join(holders, claim)
             .where(~(lost & F.col("is_bridged")))
-            .withColumn("name", F.when(lost, F.concat_ws("_", name, "stem")).otherwise(name))
+            .withColumn("name", F.when(lost, F.concat(name, stems)).otherwise(name))
             .withColumn("renamed", lost)
             .drop("folded", "holder")
         )

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.sources.files import full_name
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which all executors can reach.
@@ -12,11 +14,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and not context.master.startswith("local"):
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured is not None:
+        if current is None or not current.startswith(f"{full_name(spark, configured)}/"):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="panelcast-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="panelcast-"))
     return context.getCheckpointDir()
 
 

@@ -56,6 +56,7 @@ FOLDERS = {
         "b.csv": "city,size\nUlm,1\n",
     },
     "keys only": {MAIN_FILE: MAIN, "a.csv": "sector\na\na\n", "b.csv": "Year,x,X,year\n1,2,3,2021"},
+    "unnamed columns": {MAIN_FILE: MAIN, "a.csv": "year" + "," * 60, "b.csv": "sector" + "," * 60},
     "no records": {MAIN_FILE: "month,sector,amount_new_house_transactions", "a.csv": "year,x"},
     "no target": {MAIN_FILE: "month,sector,turnover\n2021-11,a,1\n"},
     "no main": {"a.csv": "year,x\n2021,1\n"},
