@@ -35,8 +35,10 @@ from panelcast.workspace import checkpoint
 LEVELS = 40
 # With more features than this nearly every row has a cell to itself, so rows are used as they are.
 MAX_CONDENSED_FEATURES = 6
+# No training point stands for more than this share of the rows.
 _MAX_POINT_SHARE = 0.0005
-_VALUES_PER_TASK = 1_000_000
+_VALUES_PER_TASK = 1_500_000
+_MAX_TASKS = 100_000
 
 _MODELS = {kind.__name__: kind for kind in (GBTRegressionModel, RandomForestRegressionModel)}
 
@@ -94,7 +96,7 @@ class TrainingSet:
 
         # MLlib draws its samples by partition and position. Fixing both by the points' content
         # makes a seed give the same trees however the input happened to be split.
-        tasks = math.ceil(most_points * len(features) / _VALUES_PER_TASK)
+        tasks = min(math.ceil(most_points * len(features) / _VALUES_PER_TASK), _MAX_TASKS)
         settled = points.repartition(tasks, "content").sortWithinPartitions("content")
         vectors = array_to_vector(F.col("values")).alias("_features")
         return cls(list(features), checkpoint(settled.select(vectors, "label", "weight")), n_rows)

@@ -9,6 +9,7 @@ from pyspark.sql.types import AtomicType
 from panelcast.functions.text import column
 from panelcast.operators.columns import with_all_keys
 from panelcast.operators.partitioning import estimated_bytes
+from panelcast.workspace import checkpoint
 
 DEFAULT_SHARD_ROWS = 50_000
 # Bounds on the broadcast list of hot keys and on the copies of a left row. Further keys take
@@ -16,6 +17,8 @@ DEFAULT_SHARD_ROWS = 50_000
 MAX_HOT_KEYS = 10_000
 MAX_SHARDS = 10_000
 _SAMPLES_PER_SHARD = 32
+# A table too small to fill two shards with rows of this size is not searched for hot keys.
+_MIN_ROW_BYTES = 5
 _SEED = 20_190_101
 
 
@@ -40,13 +43,14 @@ def left_join(
     about ``shard_rows``; exact copies, which share a shard, adaptive execution can split there.
     """
     keys = list(keys)
-    # A table with fewer bytes than twenty for each row of one shard is not worth a look.
-    is_tiny = estimated_bytes(right) < 20 * shard_rows
+    is_tiny = estimated_bytes(right) < 2 * shard_rows * _MIN_ROW_BYTES
     hot = None if is_tiny else _hot_keys(right, keys, shard_rows)
     right = with_all_keys(right, keys)
     if hot is None:
         return left.join(right, keys, "left")
 
+    # Both joins read the left side, which in a chain of joins would otherwise double each time.
+    left = checkpoint(left)
     calm = left.join(hot, keys, "left_anti").join(right.join(hot, keys, "left_anti"), keys, "left")
     content = [column(f.name) for f in right.schema if isinstance(f.dataType, AtomicType)]
     every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
