@@ -9,7 +9,7 @@ from panelcast.ml.linear import LeastSquares, LinearModel
 from panelcast.ml.stages import LagRoller, LagRollerModel
 from panelcast.ml.trees import Boosting, Forest, TreeModel
 from panelcast.operators.features import POLICIES, Recipe, Series, add_features, next_features
-from panelcast.operators.partitioning import spread
+from panelcast.partitioning import spread
 from panelcast.sources import files
 from panelcast.workspace import checkpoint
 

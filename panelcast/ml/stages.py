@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelcast.columns import require_columns, select_named
 from panelcast.functions.text import column
-from panelcast.operators.columns import require_columns, select_named
 from panelcast.operators.features import TIME, Recipe, Series, fill_zero
 from panelcast.operators.history import features_with_history, history_tail
 from panelcast.sources import files

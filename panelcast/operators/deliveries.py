@@ -11,14 +11,14 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.columns import with_evaluated
 from panelcast.functions.dates import MONTH_FORMATS, detect_month, has_shape, normalize_year
 from panelcast.functions.headers import GRAINS, KEY_NAMES, column_position, target_position
 from panelcast.functions.text import normalize_sector, strip
-from panelcast.operators.columns import with_evaluated
 from panelcast.operators.ordering import number_in_groups
-from panelcast.operators.partitioning import spread
 from panelcast.operators.pieces import Ordering
 from panelcast.operators.skew import lookup_table
+from panelcast.partitioning import spread
 from panelcast.sources.csv_files import MAIN_FILE
 from panelcast.sources.csv_text import decode_csv, explode_records, field_at, inferred_type
 from panelcast.workspace import checkpoint

@@ -11,11 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from panelcast.columns import require_columns, select_named
 from panelcast.functions import rolling
 from panelcast.functions.dates import sortable_time
 from panelcast.functions.numbers import finite, nan_to_null
 from panelcast.functions.text import column
-from panelcast.operators.columns import require_columns, select_named
 from panelcast.operators.pieces import BORROWED, DEFAULT_PIECE_ROWS, PIECE, Ordering, find_cuts
 
 TIME = "_sortable_time"

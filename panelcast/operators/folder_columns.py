@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.columns import stack
 from panelcast.functions.headers import GRAINS, KEY_NAMES
-from panelcast.operators.columns import stack
 from panelcast.operators.skew import lookup_table
 from panelcast.workspace import checkpoint
 

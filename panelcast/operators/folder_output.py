@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators.columns import stack
+from panelcast.columns import stack
 from panelcast.operators.folder_columns import PANEL_KEYS
 from panelcast.operators.folder_tables import FolderTables
 from panelcast.sources.csv_text import csv_line

@@ -1,4 +1,4 @@
-"""Building the training tables of all delivered folders in one Spark job.
+"""Building the training tables of all delivered folders at once.
 
 Every folder has columns of its own, so side values travel in a map from column name to text.
 Side files of one grain are first combined with each other, which leaves one join per grain for
@@ -12,10 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.columns import stack
 from panelcast.functions.headers import GRAINS, KEY_NAMES, target_position
 from panelcast.functions.numbers import coerce_target
 from panelcast.operators import deliveries
-from panelcast.operators.columns import stack
 from panelcast.operators.folder_columns import PANEL_KEYS, grain_has, headers, name_columns
 from panelcast.operators.ordering import number_in_groups
 from panelcast.operators.panel import densify
@@ -48,7 +48,8 @@ def merge_folders(
     """Densify each folder's main file and attach its side files, apart from all other folders."""
     opened = checkpoint(deliveries.open_files(files, main_file, exclude))
     described = deliveries.describe(opened)
-    mains, grains = checkpoint(deliveries.main_files(described)), deliveries.side_grains(described)
+    mains = checkpoint(deliveries.main_files(described))
+    grains = deliveries.side_grains(described)
 
     sound = mains.where(F.col("status") == "ok")
     attached = checkpoint(grains.dropna(subset="grain").join(sound, "folder", "left_semi"))
@@ -76,9 +77,10 @@ def merge_folders(
 
 def _attachments(ranked: DataFrame, columns: DataFrame) -> DataFrame:
     """Per side file: its grain, its ``rank`` from 0 in that grain, and the columns ``added``."""
-    added = columns.groupBy("file_id").agg(F.collect_list(F.struct("at", "name")).alias("added"))
+    by_file = columns.dropna(subset="file_id").groupBy("file_id")
+    added = by_file.agg(F.collect_list(F.struct("at", "name")).alias("added"))
     files = ranked.select("file_id", "grain", (F.col("rank") - 1).alias("rank"))
-    return files.join(added.dropna(subset="file_id"), "file_id", "left")
+    return files.join(added, "file_id", "left")
 
 
 def _bridge(sides: DataFrame, columns: DataFrame) -> DataFrame:

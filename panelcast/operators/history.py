@@ -6,9 +6,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.columns import require_columns, select_named, stack
 from panelcast.functions.numbers import nan_to_null
 from panelcast.functions.text import column
-from panelcast.operators.columns import require_columns, select_named, stack
 from panelcast.operators.features import TIME, Recipe, Series, add_features
 
 STEPS_BACK = "steps_back"

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from panelcast.columns import select_named, stack, with_all_keys
 from panelcast.functions.headers import GRAINS, KEY_NAMES, find_grain
 from panelcast.functions.text import quoted
-from panelcast.operators.columns import select_named, stack, with_all_keys
 from panelcast.operators.skew import left_join, lookup_table
 
 log = logging.getLogger(__name__)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.columns import select_named
 from panelcast.functions.text import column
-from panelcast.operators.columns import select_named
 from panelcast.operators.pieces import DEFAULT_PIECE_ROWS, PIECE, Ordering, find_cuts
 from panelcast.workspace import checkpoint
 

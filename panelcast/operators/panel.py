@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from panelcast.columns import require_columns, stack, with_all_keys
 from panelcast.functions.dates import MAX_MONTHS
 from panelcast.functions.headers import KEY_NAMES, find_column, find_target
 from panelcast.functions.numbers import coerce_target, finite
 from panelcast.functions.text import column
-from panelcast.operators.columns import require_columns, stack, with_all_keys
 from panelcast.operators.keys import clean_key, strip_headers
-from panelcast.operators.partitioning import spread
+from panelcast.partitioning import spread
 
 
 def main_columns(

@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.columns import select_named
 from panelcast.functions.text import column
-from panelcast.operators.columns import select_named
 
 PIECE, BORROWED = "_piece", "_borrowed"
 

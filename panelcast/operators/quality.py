@@ -12,9 +12,9 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.columns import require_columns, stack, with_all_keys
 from panelcast.functions.numbers import nan_to_null
 from panelcast.functions.text import column
-from panelcast.operators.columns import require_columns, stack, with_all_keys
 from panelcast.operators.features import TIME, Series
 from panelcast.operators.merge import grain_keys, lay_out, per_key, sector_city_map
 from panelcast.operators.panel import fill_gaps, month_array, observed_months
@@ -112,17 +112,14 @@ def dataset_health(reports: DataFrame, sides: Mapping[str, DataFrame], target: s
     cells = merged.groupBy("month", "sector").agg(
         *(F.sum(F.col(name) * copies).alias(name) for name in ("_rows", "_zeros", "_nulls"))
     )
-
-    # The grid is dense, so its cells and its few months give the number of sectors.
-    n_months = F.size(F.collect_set("month")).cast("bigint")
     return cells.agg(
         _total("_rows").alias("n_rows"),
         F.lit(len(layout.header)).alias("n_columns"),
         F.lit(target).alias("target"),
         _total("_nulls").alias("null_targets"),
         _total("_zeros").alias("zero_targets"),
-        n_months.alias("n_months"),
-        (F.count("*") / F.greatest(n_months, F.lit(1))).cast("bigint").alias("n_sectors"),
+        F.count_distinct("month").alias("n_months"),
+        F.count_distinct("sector").alias("n_sectors"),
         F.count_if(F.col("_rows") > 1).alias("repeated_cells"),
         F.coalesce(F.max("_rows"), F.lit(0)).alias("max_cell_rows"),
     )

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from panelcast.columns import with_all_keys
 from panelcast.functions.text import column
-from panelcast.operators.columns import with_all_keys
-from panelcast.operators.partitioning import estimated_bytes
+from panelcast.partitioning import estimated_bytes
 from panelcast.workspace import checkpoint
 
 DEFAULT_SHARD_ROWS = 50_000

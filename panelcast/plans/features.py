@@ -10,11 +10,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.columns import select_named
 from panelcast.ml import forecaster
 from panelcast.ml.forecaster import SECTOR_MONTHS, STANDARD_RECIPE
 from panelcast.ml.stages import LagRoller, LagRollerModel
 from panelcast.operators import features, history, panel, quality
-from panelcast.operators.columns import select_named
 from panelcast.operators.dataset import with_side_measures
 from panelcast.operators.features import Recipe, Series, add_features
 from panelcast.operators.ordering import sort_with_position

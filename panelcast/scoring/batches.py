@@ -8,11 +8,11 @@ predictions are not fed back, so any number of batches is scored in one pass.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelcast.columns import require_columns
 from panelcast.functions.dates import detect_month
 from panelcast.functions.numbers import finite, nan_to_null
 from panelcast.functions.text import column, normalize_sector
 from panelcast.ml.forecaster import LABEL, Forecaster
-from panelcast.operators.columns import require_columns
 from panelcast.operators.features import Recipe, Series
 from panelcast.operators.history import features_with_history
 from panelcast.operators.pieces import DEFAULT_PIECE_ROWS

@@ -10,11 +10,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.columns import stack, with_evaluated
 from panelcast.functions.dates import detect_month
 from panelcast.functions.numbers import parse_number
 from panelcast.ml.forecaster import LABEL, Forecaster
-from panelcast.operators.columns import stack, with_evaluated
-from panelcast.operators.partitioning import spread
+from panelcast.partitioning import spread
 from panelcast.scoring.batches import AMOUNT, SECTOR, YEAR_MONTH, batch_features
 from panelcast.sources.csv_text import decode_csv, field_at
 from panelcast.sources.json_text import decode_json, member_string, member_text

@@ -10,8 +10,8 @@ hold commas, line breaks and doubled quotes. Empty lines and a byte-order mark a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.columns import with_evaluated
 from panelcast.functions.numbers import parse_integer, parse_number
-from panelcast.operators.columns import with_evaluated
 
 # Fields that stand for a missing value.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")

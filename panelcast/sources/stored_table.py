@@ -4,6 +4,7 @@ An update writes only the partitions that change, into a new folder, and then a
 of the folders that now make up the table. Until the manifest exists nothing has changed, and a
 version that has one is never written again, which makes replayed micro-batches harmless. Nothing
 is overwritten or deleted; :meth:`StoredTable.unused_folders` lists what retention may remove.
+A table has one writer at a time.
 """
 
 import re
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelcast.functions.text import column
-from panelcast.operators.partitioning import cluster_by
+from panelcast.partitioning import cluster_by
 from panelcast.sources import files
 
 
@@ -80,8 +81,13 @@ class StoredTable:
         return f"{self.path}/versions/{version}.json"
 
     def unused_folders(self) -> list[str]:
-        """Data that the current version does not need. Ask only while no job is writing."""
-        used = {folder for held in self.snapshot().folders.values() for folder in held}
+        """Data that is no longer needed. Ask only while no job is writing.
+
+        The version before the current one counts as needed, since a replay starts from it.
+        """
+        current = self.snapshot()
+        kept = [*current.folders.values(), *self.snapshot(before=current.version).folders.values()]
+        used = {folder for held in kept for folder in held}
         return [
             f"{self.path}/data/{update}/{name}"
             for update in files.list_names(self.spark, f"{self.path}/data")
@@ -124,7 +130,10 @@ class Snapshot:
     def commit(
         self, version: int, rows: DataFrame, replacing: Collection[int] = (), **notes
     ) -> "Snapshot":
-        """Make a version from this one, without the partitions ``replacing`` and with the rows."""
+        """Make a version from this one, without the partitions ``replacing`` and with the rows.
+
+        Rows that go into any other partition are added to what it holds.
+        """
         table = self.table
         if table.has_version(version):
             return table.snapshot(before=version + 1)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelcast.columns import stack
 from panelcast.ml.forecaster import LABEL, STANDARD_RECIPE, panel_features
-from panelcast.operators.columns import stack
 from panelcast.operators.features import Recipe
 from panelcast.operators.panel import fill_gaps, latest_reports, month_array, observed_months
 from panelcast.sources.stored_table import Snapshot, StoredTable, month_partition

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelcast.columns import with_all_keys
 from panelcast.ml.forecaster import Forecaster
-from panelcast.operators.columns import with_all_keys
 from panelcast.operators.panel import (
     clean_reports,
     dense_panel,

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
+from panelcast.columns import select_named, stack
 from panelcast.functions.text import column
-from panelcast.operators.columns import select_named, stack
 from panelcast.operators.features import TIME, Recipe, Series, add_features
 from panelcast.operators.history import STEPS_BACK, history_tail
 from panelcast.operators.skew import lookup_table

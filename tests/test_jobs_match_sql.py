@@ -1,5 +1,7 @@
 """Every job whose result SQL can state returns exactly that, on plain and on odd tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from panelcast.plans import (
@@ -94,14 +96,30 @@ JOBS = [
     (refresh.stream_request_counts, refresh_sql.DAILY_TRAFFIC),
 ]
 
-each_job = pytest.mark.parametrize(("job", "sql"), JOBS, ids=[job.__name__ for job, _ in JOBS])
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir, odd_dir):
+    """The results of the selected cases. Small jobs mostly wait, so several run side by side.
+
+    Streams run one after another, because PySpark starts its first one without a lock.
+    """
+    folders = {"data_dir": data_dir, "odd_dir": odd_dir}
+
+    def run(job, tables):
+        return job(spark, folders[tables]).toArrow()
 
-@each_job
-def test_on_the_sample_tables(spark, data_dir, job, sql):
-    assert_matches_sql(job(spark, data_dir), sql, data_dir)
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    batches, streams = ThreadPoolExecutor(3), ThreadPoolExecutor(1)
+    started = {}
+    for job, tables in ((case["job"], case["tables"]) for case in cases):
+        pool = streams if job.__module__ == refresh.__name__ else batches
+        started[job, tables] = pool.submit(run, job, tables)
+    yield started
+    for pool in (batches, streams):
+        pool.shutdown(cancel_futures=True)
 
 
-@each_job
-def test_on_tables_with_nulls_copies_and_hot_keys(spark, odd_dir, job, sql):
-    assert_matches_sql(job(spark, odd_dir), sql, odd_dir)
+@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
+@pytest.mark.parametrize(("job", "sql"), JOBS, ids=[job.__name__ for job, _ in JOBS])
+def test_job_matches_its_sql(request, results, job, sql, tables):
+    assert_matches_sql(results[job, tables].result(), sql, request.getfixturevalue(tables))

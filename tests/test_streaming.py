@@ -161,6 +161,8 @@ def test_an_update_leaves_other_partitions_and_earlier_versions_alone(spark, tmp
     assert [second.folders[part] == first.folders[part] for part in range(3)] == [False, True, True]
     assert_same_rows(second.read(), zip([*range(7), 9]))
     assert_same_rows(table.snapshot(before=1).read(), zip(range(6)))
+    assert table.unused_folders() == []
+    second.commit(2, spark.range(0))
     assert table.unused_folders() == [f"{tmp_path}/data/{first.folders[0][0]}"]
     with pytest.raises(ValueError, match="was made with"):
         replace(table, settings="4 buckets").snapshot()
