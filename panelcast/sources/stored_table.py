@@ -112,6 +112,10 @@ class Snapshot:
         reader = self.table.spark.read.schema(self.table.schema)
         return reader.option("recursiveFileLookup", True).parquet(*paths)
 
+    def added_to(self, at_least: int) -> list[int]:
+        """The partitions that have gained rows so many times since they were last written whole."""
+        return [part for part, held in self.folders.items() if len(held) > at_least]
+
     def touched_by(self, rows: DataFrame) -> list[int]:
         """The stored partitions into which any of the rows would go."""
         if not self.folders:

@@ -23,19 +23,30 @@ _FORECASTS = "sector string, month date, prediction double"
 
 
 class CurrentAmounts(StreamJob):
-    """The winning report of every month and sector. A micro-batch rewrites the months it names."""
+    """The winning report of every month and sector.
 
-    def __init__(self, reports: DataFrame, path: str):
+    Late reports touch many months, and rewriting each for a few rows would cost far more than
+    the rows themselves. So a micro-batch only adds its own winners to their months, and reading
+    picks the winner among those. A month is rewritten once ``max_additions`` have piled up.
+    """
+
+    def __init__(self, reports: DataFrame, path: str, max_additions: int = 32):
         super().__init__(reports, path)
         by_month = month_partition(F.col("month"))
         self.cells = StoredTable(self.spark, f"{path}/cells", StructType.fromDDL(_CELLS), by_month)
+        self.max_additions = max_additions
 
     def apply(self, batch: DataFrame, version: int) -> None:
+        before = self.cells.snapshot(before=version)
+        due = before.added_to(at_least=self.max_additions)
         reports = with_all_keys(clean_reports(batch), ["month", "sector"])
-        self.cells.snapshot(before=version).merge(version, reports, latest_reports)
+        before.commit(version, latest_reports(before.read(due).unionByName(reports)), due)
 
     def read(self) -> DataFrame:
-        return self.cells.snapshot().read()
+        stored = self.cells.snapshot()
+        unsettled = stored.added_to(at_least=1)
+        settled = stored.read(stored.folders.keys() - unsettled)
+        return settled.unionByName(latest_reports(stored.read(unsettled)))
 
 
 class CurrentForecasts(StreamJob):

@@ -7,6 +7,7 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
 from panelcast.cli import main
+from panelcast.functions.dates import detect_month
 from panelcast.ml import selection, tuning, validation
 from panelcast.ml.forecaster import Forecaster
 from panelcast.ml.linear import LeastSquares
@@ -16,7 +17,8 @@ from panelcast.operators.features import Recipe
 from panelcast.plans import features_sql, forecasting, panel_sql
 from panelcast.plans.features import HOLDOUT_START
 from panelcast.plans.forecasting import FEATURES
-from panelcast.sources.tables import small_table
+from panelcast.scoring.batches import AMOUNT
+from panelcast.sources.tables import MAIN_TABLE, SIDE_TABLES, read_table, small_table, table_path
 from tests.support import assert_same_rows, month_number, run_sql
 
 CELL = ["month", "sector"]
@@ -195,6 +197,21 @@ def test_the_baseline_predicts_every_row_from_side_columns(spark, odd_dir):
     assert rmse(train.prediction, train) < mean_rmse(train, train)
 
 
+@pytest.mark.parametrize("job", [forecasting.baseline_side_columns, forecasting.forest_forecast])
+def test_held_out_amounts_never_affect_a_fit(spark, data_dir, tmp_path, job):
+    for name in SIDE_TABLES:
+        (tmp_path / f"{name}.parquet").symlink_to(table_path(data_dir, name))
+    held_out = detect_month(F.col("month")) >= HOLDOUT_START
+    reports = read_table(spark, data_dir, MAIN_TABLE)
+    altered = reports.withColumn(AMOUNT, F.when(held_out, "1").otherwise(F.col(AMOUNT)))
+    altered.repartition(3).write.parquet(table_path(str(tmp_path), MAIN_TABLE))
+
+    def predictions(folder: str):
+        return job(spark, folder).where(F.col("month") <= HOLDOUT_START).drop("amount")
+
+    assert_same_rows(predictions(str(tmp_path)), predictions(data_dir))
+
+
 def test_past_amounts_matter_more_than_all_side_columns(spark, data_dir):
     ranking = forecasting.feature_importance(spark, data_dir).toPandas().set_index("feature")
     assert sorted(ranking.place) == list(range(1, 94))

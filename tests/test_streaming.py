@@ -24,7 +24,7 @@ from panelcast.sources import files
 from panelcast.sources.stored_table import StoredTable
 from panelcast.sources.tables import MAIN_TABLE, STREAM_SCHEMAS, small_table, stream_table
 from panelcast.streaming.feature_store import FeatureStore
-from panelcast.streaming.reports import CurrentForecasts
+from panelcast.streaming.reports import CurrentAmounts, CurrentForecasts
 from panelcast.streaming.series import CurrentFeatures
 from tests.support import assert_matches_sql, assert_same_rows, month_number, rows_of
 
@@ -84,6 +84,20 @@ def test_late_rows_restarts_and_crashes_change_nothing(
     assert_matches_sql(result, sql, odd_dir)
 
 
+def test_restatements_are_added_first_and_folded_in_later(spark, tmp_path):
+    def deliver(amount: str, day: int):
+        report = ("2020-01", "a", None, None, amount, datetime(2020, 2, day))
+        table = small_table(spark, [report], STREAM_SCHEMAS[MAIN_TABLE])
+        table.write.parquet(str(tmp_path / f"{MAIN_TABLE}.parquet"), mode="append")
+        source = stream_table(spark, str(tmp_path), MAIN_TABLE)
+        job = CurrentAmounts(source, str(tmp_path / "state"), max_additions=2)
+        [(current,)] = rows_of(job.catch_up().select("amount"))
+        return current, job.cells.snapshot().read().count()
+
+    reports = [("1", 5), ("2", 9), ("3", 7), ("4", 1)]
+    assert [deliver(*report) for report in reports] == [(1, 1), (2, 2), (2, 3), (2, 1)]
+
+
 def test_a_very_late_deal_rewrites_only_the_partitions_next_to_it(spark, tmp_path):
     def deliver(*deals):
         rows = [(row_id, time, "a", None, None, float(row_id), None) for row_id, time in deals]
