@@ -43,12 +43,13 @@ def answer_json_requests(log: DataFrame, model_path: str, output: str) -> DataFr
 def score_csv_uploads(log: DataFrame, model_path: str, output: str) -> DataFrame:
     """Write every uploaded row with its prediction to ``scored``, and a ``preview`` per upload.
 
-    Uploads differ in their further columns, so these are written together in ``other_columns``.
+    Uploads differ in their further columns, so these are written as JSON in ``other_columns``.
     Returns the scored rows with their features.
     """
     _, scored = _score(requests.decode_csv_uploads(log, keep_fields=True), model_path, output)
     scored = checkpoint(scored.withColumn("position", position_in_batch("request_id", "record_no")))
-    sent = [YEAR_MONTH, SECTOR, AMOUNT, "other_columns"]
+    others = F.when(F.array_size("other_columns") > 0, F.to_json("other_columns"))
+    sent = [YEAR_MONTH, SECTOR, AMOUNT, others.alias("other_columns")]
     write_csv(scored.select("request_id", "record_no", *sent, "prediction"), f"{output}/scored")
     first = preview(scored, "request_id", "record_no")
     shown = ["request_id", "position", SECTOR, YEAR_MONTH, "prediction"]

@@ -66,9 +66,8 @@ def _with_csv_content(requests: DataFrame, keep_fields: bool = False) -> DataFra
             return _record(*sent.values())
         named = F.transform("header", lambda name, i: F.create_map(name, F.get(fields, i)))
         others = F.filter(named, lambda _, i: ~i.isin(*at.values()))
-        listed = F.when(F.array_size(others) > 0, F.to_json(others))
         with_amount = _record(*sent.values()).withField(AMOUNT, sent[AMOUNT])
-        return with_amount.withField("other_columns", listed)
+        return with_amount.withField("other_columns", others)
 
     content = _content(F.transform("records", record), lambda name: at[name] >= 0)
     decoded = decode_csv(requests, F.when(F.col("kind") == "csv", F.col("body")))
@@ -99,8 +98,8 @@ def decode_csv_uploads(log: DataFrame, keep_fields: bool = False) -> DataFrame:
     """:func:`decode_requests` for the CSV uploads alone.
 
     Args:
-        keep_fields: Also give each record its amount as sent, and its remaining fields as a JSON
-            list in ``other_columns``.
+        keep_fields: Also give each record its amount as sent, and in ``other_columns`` its
+            remaining fields, each under its name.
     """
     return _with_csv_content(_distinct(log, "csv"), keep_fields).select(*_ABOUT, "csv.*")
 
@@ -151,13 +150,9 @@ def responses(validated: DataFrame, scored: DataFrame) -> DataFrame:
     """Each request with its ``response``: JSON with its counts and predictions, or its error."""
     entry = F.struct(SECTOR, "month", "record_no", YEAR_MONTH, "prediction").alias("entry")
     about = ["status", "n_rows_input", "n_rows_pred", "error"]
+    entries = scored.where("to_predict").select("request_id", entry)
     gathered = (
-        stack(
-            [
-                validated.select("request_id", *about),
-                scored.where("to_predict").select("request_id", entry),
-            ]
-        )
+        stack([validated.select("request_id", *about), entries])
         .groupBy("request_id")
         .agg(*(F.max(name).alias(name) for name in about), F.collect_list("entry").alias("entries"))
     )

@@ -10,6 +10,7 @@ from panelcast.ml.forecaster import Forecaster
 from panelcast.scoring.requests import decode_requests, score_requests, validate
 from panelcast.sources.stored_table import StoredTable, day_partition
 from panelcast.streaming.job import StreamJob
+from panelcast.workspace import cached
 
 _OUTCOMES = (
     "request_id bigint, received_at timestamp_ntz, kind string, status string, "
@@ -40,12 +41,9 @@ class _RequestJob(StreamJob):
         before = self.outcomes.snapshot(before=version)
         if touched := before.touched_by(batch):
             batch = batch.join(before.read(touched), ["request_id", "received_at"], "left_anti")
-        validated = validate(decode_requests(batch)).persist()
-        try:
+        with cached(validate(decode_requests(batch))) as validated:
             self.handle(validated, version)
             before.commit(version, validated)
-        finally:
-            validated.unpersist()
 
     @abstractmethod
     def handle(self, validated: DataFrame, version: int) -> None:

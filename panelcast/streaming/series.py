@@ -14,7 +14,7 @@ from panelcast.operators.history import STEPS_BACK, history_tail
 from panelcast.operators.skew import lookup_table
 from panelcast.sources.stored_table import Snapshot, StoredTable, hash_partition, month_partition
 from panelcast.streaming.job import StreamJob
-from panelcast.workspace import checkpoint
+from panelcast.workspace import cached
 
 _UNTIL = "needed_until"
 # The partition of the rows at the end of their series, after that of any month.
@@ -90,11 +90,12 @@ class CurrentFeatures(_SeriesJob):
         # Rows from before their series' first new month are only there as context, and lack theirs.
         settled = F.col("_month") < F.col("_since")
         kept = {n: F.when(settled, F.col("_stored")[n]).otherwise(column(n)) for n in names}
-        changed = checkpoint(derived.withColumns(kept).where(~outcome.eqNullSafe(F.col("_stored"))))
+        differs = ~outcome.eqNullSafe(F.col("_stored"))
 
-        stale = before.touched_by(changed.select(f"_stored.{_UNTIL}"))
-        unchanged = before.read(stale).join(changed, self.series.columns, "left_anti")
-        before.commit(version, stack([unchanged, changed]), stale)
+        with cached(derived.withColumns(kept).where(differs)) as changed:
+            stale = before.touched_by(changed.select(f"_stored.{_UNTIL}"))
+            unchanged = before.read(stale).join(changed, self.series.columns, "left_anti")
+            before.commit(version, stack([unchanged, changed]), stale)
 
     def read(self) -> DataFrame:
         return self.features.snapshot().read().drop(_UNTIL)

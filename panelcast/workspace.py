@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,3 +36,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors while a step reuses them. Whatever is lost is computed again.
+
+    Unlike a checkpoint this leaves nothing behind, which suits the micro-batches of a stream.
+    """
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()
