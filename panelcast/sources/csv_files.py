@@ -17,7 +17,8 @@ from panelcast.functions.headers import KEY_NAMES
 from panelcast.functions.numbers import parse_integer, parse_number
 from panelcast.functions.text import WHITE_SPACE
 from panelcast.sources import files
-from panelcast.sources.csv_text import inferred_type, token_to_null
+from panelcast.sources.csv_text import closes_its_quotes, inferred_type, token_to_null
+from panelcast.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +28,7 @@ _PARSERS = {"bigint": parse_integer, "double": parse_number, "string": lambda te
 
 
 class UnreadableCsv(ValueError):
-    """The file has no header, or a record with more fields than the header."""
+    """The file has no header, an unclosed quote, or a record longer than the header."""
 
 
 @dataclass(frozen=True)
@@ -77,6 +78,8 @@ def read_csv(
     too_long, *types = raw.agg(F.count(surplus), *map(inferred_type, values)).first()
     if too_long:
         raise UnreadableCsv(f"{path} has {too_long} records longer than its header")
+    if multiline and _ends_inside_quotes(spark, path):
+        raise UnreadableCsv(f"{path} has a quote that is never closed")
 
     as_text = {name.lower() for name in text_columns}.union(*KEY_NAMES.values())
     typed = [
@@ -86,6 +89,29 @@ def read_csv(
     return raw.select(typed).toDF(*_distinct_names(names))
 
 
+def _ends_inside_quotes(spark: SparkSession, path: str) -> bool:
+    """Whether a file was cut off in a quoted field, which Spark's reader takes for a long value.
+
+    Each line is read twice: as if it began outside quotes and as if it began inside. Where both
+    readings end alike, nothing earlier matters. From the last such line on, every line that
+    leaves a quote open flips the state.
+    """
+    line = F.col("value")
+    lines = checkpoint(
+        spark.read.text(path)
+        .where(line.contains('"'))
+        .select(
+            F.col("_metadata.file_path").alias("file"),
+            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+            (~closes_its_quotes(line)).alias("opens"),
+            (~closes_its_quotes(F.concat(F.lit('"'), line))).alias("stays_open"),
+        )
+    )
+    decisive = lines.where("opens = stays_open").groupBy("file").agg(F.max("place").alias("last"))
+    flips = lines.join(decisive, "file", "left").where("opens AND (last IS NULL OR place >= last)")
+    return not flips.groupBy("file").count().where("count % 2 = 1").isEmpty()
+
+
 def _distinct_names(names: list[str]) -> list[str]:
     """Number repeated and empty names by position. The rightmost keeps the plain name."""
     folded = [name.lower() for name in names]

@@ -23,11 +23,16 @@ _LINE = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _FIELD_PARTS = rf'(?:"({_INSIDE_QUOTES})")?+([^,]*+),'
 
 
+def closes_its_quotes(text: Column) -> Column:
+    """Whether every quoted field that the text opens also ends within it."""
+    return text.rlike(rf"\A(?:(?!\z){_LINE})*+\z")
+
+
 def _lines(text: Column) -> Column:
     """The text of each record; null if a quote is never closed."""
     text = F.regexp_replace(text, r"\A\x{FEFF}", "")
     lines = F.when(~text.contains('"'), F.split(text, r"\r?\n")).when(
-        text.rlike(rf"\A(?:(?!\z){_LINE})*+\z"), F.regexp_extract_all(text, F.lit(_LINE), 1)
+        closes_its_quotes(text), F.regexp_extract_all(text, F.lit(_LINE), 1)
     )
     return F.array_remove(lines, "")
 

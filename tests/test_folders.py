@@ -1,6 +1,7 @@
 """Building training tables from folders of CSV files. The defects are made up for the tests."""
 
 import json
+from contextlib import nullcontext
 from datetime import date
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from panelcast.operators.folder_output import (
 )
 from panelcast.operators.folder_tables import merge_folders
 from panelcast.plans.deliveries import build_folder_tables
-from panelcast.sources.csv_files import MAIN_FILE, read_csv, read_deliveries
+from panelcast.sources.csv_files import MAIN_FILE, UnreadableCsv, read_csv, read_deliveries
 from panelcast.sources.sinks import write_csv, write_json
 from panelcast.sources.tables import read_table, small_table
 from tests import by_hand
@@ -148,6 +149,24 @@ def test_one_folder_of_large_files_gives_the_same_table_with_types(spark, root,
         }
 
 
+@pytest.mark.parametrize(
+    "records",
+    [
+        '1,"cut off',
+        '1,"a ""b"""\n2,"cut\noff\n3,4\n',
+        '1,5" pipe\n2,"cut off\n',
+        '1,5" pipe\n',
+        '1,"\n""\n","\n"\n',
+        '1,"\n""\n","\n',
+    ],
+)
+def test_a_file_is_refused_exactly_if_it_ends_inside_quotes(spark, tmp_path, records):
+    content = f'{BOM}"a,",b,c\n{records}'
+    (tmp_path / "file.csv").write_bytes(content.encode())
+    with nullcontext() if by_hand.csv_document(content) else pytest.raises(UnreadableCsv):
+        assert read_csv(spark, str(tmp_path / "file.csv")).columns == ["a,", "b", "c"]
+
+
 def test_a_folder_without_its_main_file_is_refused(spark, root):
     with pytest.raises(FileNotFoundError, match=MAIN_FILE):
         build_dataset_from_folder(spark, str(root / "no main"))
