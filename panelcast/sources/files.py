@@ -50,12 +50,16 @@ def read_document(spark: SparkSession, path: str) -> Any:
 
 
 def write_document(spark: SparkSession, path: str, document: Any) -> None:
-    """Create a JSON file that readers see whole or not at all. Never replaces one."""
+    write_bytes(spark, path, json.dumps(document).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that readers see whole or not at all. Never replaces one."""
     system, location = _locate(spark, path)
     _, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
-        stream.write(bytearray(json.dumps(document).encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):

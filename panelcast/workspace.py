@@ -38,6 +38,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Compute rows once and keep them as Parquet in the shared folder.
+
+    Unlike a checkpoint, the table can be read column by column, and Spark knows its size.
+    """
+    folder = new_folder(rows.sparkSession, label)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while a step reuses them. Whatever is lost is computed again.

@@ -40,14 +40,21 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def sample_tables() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory) -> str:
+def data_dir(sample_tables) -> str:
+    return str(sample_tables / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(sample_tables, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd")
-    write_odd_tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", folder)
+    write_odd_tables(sample_tables / "sf0.001", folder)
     return str(folder)
 
 
