@@ -5,15 +5,30 @@ They read ``documents``, ``pages``, ``benchmark`` and ``labels``. Those that wri
 """
 
 import os
+import warnings
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import decontamination, exact_dedup, packing, token_store
+from panelcast.llm import (
+    decontamination,
+    exact_dedup,
+    jaccard_join,
+    licenses,
+    packing,
+    pseudonyms,
+    token_store,
+    toxicity,
+    warc,
+)
+from panelcast.llm.license_templates import BASE_PHRASES
 from panelcast.llm.tokens import Encoder
 from panelcast.sources.tables import read_table
 from panelcast.workspace import new_folder
 
+SECRET_SETTING = "spark.panelcast.pseudonyms.secret"
+_TRIAL_SECRET = "public secret for trial runs"
+
 
 def token_files(
     spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None
@@ -25,11 +40,25 @@ def token_files(
     return _with_checksum(token_store.read_tokens(spark, output))
 
 
+def web_archives(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write all pages as WARC files, and report each record as the files hold it."""
+    output = output or new_folder(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), output)
+    return warc.read_archives(spark, output).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file", "offset"
+    )
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that differ in white space at most, and choose one of each group."""
     return exact_dedup.find_copies(read_table(spark, data_dir, "documents"))
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link documents whose five-word shingles have a Jaccard similarity of 0.8, and class them."""
+    return jaccard_join.find_near_copies(read_table(spark, data_dir, "documents"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of which benchmark items."""
     documents, benchmark = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
@@ -50,6 +79,54 @@ def packed_pieces(
     return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the private values of all documents by pseudonyms of the same format.
+
+    The secret is the session's ``spark.panelcast.pseudonyms.secret``. Without it the job warns and
+    uses a public one, with which anybody can turn the pseudonyms back.
+    """
+    secret = spark.conf.get(SECRET_SETTING, _TRIAL_SECRET)
+    if secret == _TRIAL_SECRET:
+        warnings.warn(f"{SECRET_SETTING} is not set: these pseudonyms protect nothing", stacklevel=2)
+    texts = pseudonyms.pseudonymize(read_table(spark, data_dir, "documents"), secret)
+    return texts.select(
+        "doc_id",
+        "text",
+        F.size("spans").cast("bigint").alias("n_replaced"),
+        _listed(F.col("spans.kind")).alias("kinds"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents with a classifier that has not seen the labels of a fifth of them."""
+    model = toxicity_model(spark, data_dir)
+    scores = toxicity.score_documents(read_table(spark, data_dir, "documents"), model)
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scores.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+
+
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names or quotes, and where it names the three commonest."""
+    found = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+    base = F.filter("spans", lambda span: span.template < len(BASE_PHRASES))
+    return found.withColumn("base", base).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("bigint").alias("n_base"),
+        F.array_min("base.first_word").alias("first_word"),
+        F.array_max("base.first_word").alias("last_word"),
+        _listed(F.col("base.label")).alias("base_labels"),
+        _listed(F.col("spans.label")).alias("labels"),
+        F.coalesce(F.array_max("spans.similarity"), F.lit(0.0)).alias("score"),
+    )
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The classifier of a data folder, trained on the labels that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return toxicity.train(read_table(spark, data_dir, "documents"), labels)
+
+
 def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of any documents, each with the checksum of its ids and its place."""
     encoder = _encoder(tokenizer_dir, "word_bpe_49k.json", end_id=1)
@@ -65,3 +142,11 @@ def _encoder(tokenizer_dir: str | None, name: str, end_id: int) -> Encoder:
 
 def _with_checksum(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+
+
+def _listed(values: Column) -> Column:
+    return F.array_join(F.array_sort(F.array_distinct(values)), ",")

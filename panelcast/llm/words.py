@@ -5,6 +5,7 @@ A to Z are lower-cased. A word is a run of ASCII letters, digits and characters
 
 import string
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column
@@ -21,6 +22,14 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 STRIDE = 0x9E3779B97F4A7C15
 
 
+class HashedWords(NamedTuple):
+    """For every word a 64-bit hash and its first eight bytes; for every text its words' offset."""
+
+    hashes: np.ndarray
+    heads: np.ndarray
+    offsets: np.ndarray
+
+
 def words_of(text: Column) -> Column:
     """The array of a text's words."""
     lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
@@ -37,20 +46,22 @@ def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return _bounds(text.translate(_FOLD))
 
 
-def hash_words(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word of several texts, and the offsets of each text's words."""
+def hash_words(texts: Sequence[bytes]) -> HashedWords:
+    """The words of several texts, hashed eight bytes at a time without a loop in Python."""
     folded = b" ".join([*texts, bytes(8)]).translate(_FOLD)
     starts, ends = _bounds(folded)
     lengths = ends - starts
     eight_at = np.ndarray(len(folded) - 7, "<u8", folded, strides=(1,))
-    hashes = mix(eight_at[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+    heads = eight_at[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+    hashes = mix(heads)
 
     longer = np.flatnonzero(lengths > 8)
     further = (lengths[longer] - 1) // 8
     word, skipped = np.repeat(longer, further), 8 * ranges(1, further)
     parts = eight_at[starts[word] + skipped] & _LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
     np.add.at(hashes, word, mix(mix(parts) + skipped.astype(np.uint64) * STRIDE))
-    return hashes, np.searchsorted(starts, offsets_of([len(text) + 1 for text in texts]))
+    text_starts = offsets_of([len(text) + 1 for text in texts])
+    return HashedWords(hashes, heads, np.searchsorted(starts, text_starts))
 
 
 def _bounds(folded: bytes) -> tuple[np.ndarray, np.ndarray]:
