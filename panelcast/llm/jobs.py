@@ -21,6 +21,7 @@ from panelcast.llm import (
     toxicity,
     warc,
 )
+from panelcast.llm.html.extraction import extract_text
 from panelcast.llm.license_templates import BASE_PHRASES
 from panelcast.llm.tokens import Encoder
 from panelcast.sources.tables import read_table
@@ -79,6 +80,12 @@ def packed_pieces(
     return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without the boilerplate around it."""
+    texts = extract_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the private values of all documents by pseudonyms of the same format.
 
