@@ -46,7 +46,7 @@ def web_archives(spark: SparkSession, data_dir: str, output: str | None = None)
     output = output or new_folder(spark, "archives")
     warc.write_archives(read_table(spark, data_dir, "pages"), output)
     return warc.read_archives(spark, output).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file", "offset"
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
 
 

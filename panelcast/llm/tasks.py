@@ -1,10 +1,6 @@
 """Running NumPy code inside Spark tasks, on a bounded amount of text at a time."""
 
-import io
-import threading
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,29 +11,10 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from panelcast.llm.arrays import chunks
-from panelcast.sources.files import write_bytes
-from panelcast.workspace import new_folder
+from panelcast.shipping import ship_package
 
 SLICE_BYTES = 1 << 20
 
-_PACKAGE = Path(__file__).resolve().parents[1]
-_ARCHIVE = f"{_PACKAGE.name}-tasks.zip"
-_shipping = threading.Lock()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on every executor, including those that join later."""
-    with _shipping:
-        if any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-            for source in sorted(_PACKAGE.rglob("*.py")):
-                archive.writestr(str(source.relative_to(_PACKAGE.parent)), source.read_bytes())
-        path = f"{new_folder(spark, 'code')}/{_ARCHIVE}"
-        write_bytes(spark, path, content.getvalue())
-        spark.sparkContext.addPyFile(path)
-
 
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], schema: str
