@@ -36,6 +36,8 @@ BOILERPLATE_CUES = {
 }
 _CUES = CONTENT_CUES | BOILERPLATE_CUES
 _CUE_BITS = {word: 1 << bit for bit, words in enumerate(_CUES.values()) for word in words.split()}
+# Names such as "has-sidebar" and "menu-open" say what a page has, and not what an element is.
+_STATE = re.compile(r"\b(?:has|no|with|without)[-_]\S+|\b[a-z]++[-_](?:open|closed|enabled)\b")
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 _TAG_GROUPS = {
@@ -108,8 +110,8 @@ class Forest:
 
 @lru_cache(maxsize=1 << 14)
 def _cue_bits(tag: str, names: str) -> int:
-    words = [word.lower() for word in _TOKEN.findall(names)] + [tag] * (tag != "body")
-    return sum({_CUE_BITS.get(word, 0) for word in words})
+    words = _TOKEN.findall(_STATE.sub("", names)) + [tag] * (tag != "body")
+    return sum({_CUE_BITS.get(word.lower(), 0) for word in words})
 
 
 def node_features(forest: Forest) -> dict[str, np.ndarray]:
@@ -135,6 +137,7 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
         "link_density": forest.below(own_links) / chars,
         "text_density": forest.chars / np.maximum(forest.below(~is_a["text"]), 1),
         "sentence_share": forest.below(sentences) / np.maximum(runs, 1),
+        "short_runs": forest.below(is_a["text"] & (forest.own_chars < 40)) / np.maximum(runs, 1),
         "controls": forest.below(forest.of_nodes(lambda node: node.controls)),
         "has_title": has_title,
         "children": children,
@@ -157,12 +160,14 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
         "is_named": forest.of_nodes(lambda node: bool(node.names))[element],
     }
 
-    # A wrapper such as <div class="has-sidebar"> names boilerplate, but holds the article as well.
+    # A wrapper such as <form> or <div class="sidebar-left"> names boilerplate, but holds the article
+    # as well; an article's own header names boilerplate, but holds the headline.
     cues = forest.of_nodes(lambda node: _cue_bits(node.tag, node.names))
+    says_content = (cues > 0) & (cues >> len(CONTENT_CUES) == 0)
+    is_wrapper = has_title & ((share > 0.5) & (runs > 2) | has_article)
+    cues = np.where(is_wrapper & ~says_content, 0, cues)
     says_boilerplate = cues >> len(CONTENT_CUES) > 0
-    says_content = (cues > 0) & ~says_boilerplate
-    is_wrapper = has_title & ((share > 0.5) | has_article)
-    inherited = forest.above(np.where(is_wrapper & says_boilerplate, 0, cues), np.bitwise_or)
+    inherited = forest.above(cues, np.bitwise_or)
     for bit, name in enumerate(_CUES):
         features[f"in_{name}"] = inherited >> bit & 1
     for name, says in (("boilerplate", says_boilerplate), ("content", says_content)):
@@ -170,6 +175,7 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
         distance = forest.depth[element] - forest.depth[cued]
         features[f"{name}_distance"] = np.where(cued == root, _NONE, distance)
         features |= {f"{name}_share": share[cued], f"{name}_has_title": has_title[cued]}
+        features[f"{name}_cues_of_page"] = forest.below(says)[root]
 
     # The anchor is the element whose own paragraphs hold the most text that nothing speaks against.
     is_clean = inherited >> len(CONTENT_CUES) == 0
@@ -180,7 +186,12 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
     title = forest.best_of_page(is_a["title"] * (title_rank - subtree["link_density"]))
     features |= {"is_clean": is_clean, "clean_share": clean / np.maximum(clean[root], 1)}
     runs_before = np.cumsum(is_a["text"]) - is_a["text"]
-    for name, landmark in (("anchor", anchor), ("title", title)):
+    plain_before = np.cumsum(own_plain) - own_plain
+    features["text_before"] = (plain_before - plain_before[root]) / np.maximum(plain[root], 1)
+    holds_anchor, holds_title = (forest.below(forest.index == at) > 0 for at in (anchor, title))
+    # The story is the smallest element that holds both the headline and the anchor.
+    story = forest.best_of_page(forest.depth * (holds_anchor & (holds_title | (title == root))))
+    for name, landmark in (("anchor", anchor), ("title", title), ("story", story)):
         shared = forest.nearest(forest.below(forest.index == landmark) > 0)
         features |= {
             f"steps_up_to_{name}": forest.depth[element] - forest.depth[shared],
@@ -189,6 +200,11 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
             f"{name}_is_root": landmark == root,
             f"link_density_around_{name}": subtree["link_density"][shared],
         }
+
+    # A node's branch is the largest part of the page around it that holds neither of the two.
+    on_path = holds_anchor | holds_title
+    branch = forest.nearest(on_path | on_path[forest.parent])
+    features |= {f"branch_{key}": values[branch] for key, values in subtree.items()}
     return features
 
 

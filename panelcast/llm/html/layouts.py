@@ -28,7 +28,7 @@ _SEMANTIC_TAGS = {
     "meta": ["footer", "p", "div"],
 }
 _WRAPPERS = ("wrapper", "container", "page", "row", "col-md-8", "inner", "layout", "site", "box")
-_MISLEADING_WRAPPERS = ("has-sidebar", "layout with-nav", "no-ads", "comments-open", "menu-closed")
+_MISLEADING_WRAPPERS = ("sidebar-left", "layout nav-fixed", "ad-layout", "content-sidebar-wrap")
 
 
 def generated_pages(spark: SparkSession, pages: int = 3000, first_seed: int = 0) -> DataFrame:
@@ -70,6 +70,8 @@ class _Site(random.Random):
         if self.chance(0.08):
             cells = "".join(f"<td>{cell}</td>" for cell in columns if cell)
             columns = [f"<table><tr>{cells}</tr></table>"]
+        elif self.chance(0.05):
+            columns = [self.element("div", "".join(columns), self.choice(_MISLEADING_WRAPPERS))]
         top = self.sometimes(0.25, self.notice) + self.choice((self.header, self.menu, str))()
         top += self.sometimes(0.3, self.menu) + (self.advert() if self.chance(0.35) else "")
         bottom = self.sometimes(0.2, self.form) + self.sometimes(0.15, self.advert)
@@ -77,8 +79,8 @@ class _Site(random.Random):
         body = top + self.wrapped("".join(columns)) + bottom if self.chance(0.95) else article
         if self.chance(0.04):
             body = f"<form>{body}<input></form>"
-        elif self.chance(0.08):
-            body = f'<div class="{self.choice(_MISLEADING_WRAPPERS)}">{body}</div>'
+        elif self.chance(0.04):
+            body = self.element("div", body, self.choice(_MISLEADING_WRAPPERS))
         return f"<html><head><title>{self.words(2, 8)}</title></head><body>{self.wrapped(body)}"
 
     def article(self) -> str:

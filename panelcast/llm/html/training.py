@@ -12,7 +12,7 @@ from panelcast.llm.tasks import map_batches, text_slices
 from panelcast.workspace import new_folder, stored
 
 
-def train(pages: DataFrame, trees: int = 60, depth: int = 6, rate: float = 0.3) -> NodeClassifier:
+def train(pages: DataFrame, trees: int = 80, depth: int = 6, rate: float = 0.3) -> NodeClassifier:
     """Learn from pages whose ``html`` marks its main text with the attribute ``data-main``.
 
     Within a marked element, ``data-main="false"`` takes a part out again. All nodes of all pages
@@ -35,8 +35,8 @@ def train(pages: DataFrame, trees: int = 60, depth: int = 6, rate: float = 0.3)
         maxIter=trees,
         maxDepth=depth,
         stepSize=rate,
-        minInstancesPerNode=20,
-        featureSubsetStrategy="0.5",
+        minInstancesPerNode=50,
+        featureSubsetStrategy="0.3",
         seed=1,
     )
     nodes = nodes.repartition(max(spark.sparkContext.defaultParallelism, len(nodes.inputFiles())))
