@@ -1,5 +1,7 @@
 """Running NumPy code inside Spark tasks, on a bounded amount of text at a time."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -27,6 +29,7 @@ def map_batches(
     def as_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        _release_memory()
 
     return rows.mapInArrow(as_batches, fields)
 
@@ -42,6 +45,7 @@ def text_function(
     def per_text(texts: pa.Array) -> pa.Array:
         parts = chunks(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
         values = [pa.array(work(texts[part].to_pylist()), arrow_type) for part in parts]
+        _release_memory()
         return pa.chunked_array(values, arrow_type).combine_chunks()
 
     return F.arrow_udf(per_text, data_type)
@@ -59,3 +63,10 @@ def text_slices(
 def as_columns(records: list[dict]) -> dict[str, list]:
     """Records with the same fields, at least one, as columns."""
     return {name: [record[name] for record in records] for name in records[0]}
+
+
+def _release_memory() -> None:
+    """Hand freed memory back. Spark keeps idle workers, which would each hold on to their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)

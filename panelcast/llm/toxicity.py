@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.arrays import mix, run_offsets
+from panelcast.llm.arrays import mix, offsets_of, run_offsets
 from panelcast.llm.documents import doc_id, text_bytes
 from panelcast.llm.ftrl import Ftrl, SparseRows, sigmoid
 from panelcast.llm.tasks import map_batches, text_function, text_slices
@@ -152,36 +152,46 @@ def _fit_shard(slices: list, learner: Ftrl) -> dict:
     """Train on one shard, with each feature scaled by its smoothed log odds ratio.
 
     This scaling (Wang and Manning, ACL 2012) lets a rare but telling word overcome the L1 penalty
-    before the many common words that merely come with it.
+    before the many common words that merely come with it. Texts are hashed a second time for
+    training, so that only the features which can get a weight are held in memory.
     """
-    parts = [featurize(batch["text"].to_pylist()) for batch in slices]
-    part_labels = [batch["label"].to_numpy().astype(np.float32) for batch in slices]
-    labels = np.concatenate(part_labels)
+    labels = np.concatenate([batch["label"].to_numpy() for batch in slices])
     prior = _prior_log_odds(labels)
-    toxic = np.full(1 << FEATURE_BITS, _PRIOR_EXAMPLES * sigmoid(prior), np.float32)
-    clean = _PRIOR_EXAMPLES - toxic
-    for (rows, features, _), truth in zip(parts, part_labels):
-        np.add.at(toxic, features, truth[rows])
-        np.add.at(clean, features, 1 - truth[rows])
-    scales = np.log(toxic / clean) - prior
-
-    first_row = 0
-    for index, (rows, features, values) in enumerate(parts):
-        scaled = values * scales[features]
-        useful = scaled > 0 if learner.monotone else scaled != 0
-        parts[index] = SparseRows(rows[useful] + first_row, features[useful], scaled[useful])
-        first_row += len(part_labels[index])
-    matrix = SparseRows(*map(np.concatenate, zip(*parts)))
-    used, columns = np.unique(matrix.columns, return_inverse=True)
-    weights, intercept = learner.fit(matrix._replace(columns=columns), labels, len(used), prior)
+    scales = _log_odds_ratios(slices, prior)
+    useful = scales > 0 if learner.monotone else scales != 0
+    used = np.flatnonzero(useful).astype(np.int32)
+    scales = scales[used]
+
+    def scaled(batch, first_row: int) -> SparseRows:
+        rows, features, values = featurize(batch["text"].to_pylist(), useful)
+        columns = np.searchsorted(used, features).astype(np.int32)
+        return SparseRows(rows + first_row, columns, values * scales[columns])
+
+    first_rows = offsets_of(list(map(len, slices))).tolist()
+    matrix = SparseRows(*map(np.concatenate, zip(*map(scaled, slices, first_rows))))
+    weights, intercept = learner.fit(matrix, labels, len(used), prior)
     kept = np.flatnonzero(weights)
     return {
         "feature": np.append(used[kept], _INTERCEPT),
-        "weight": np.append(weights[kept] * scales[used[kept]], intercept),
+        "weight": np.append(weights[kept] * scales[kept], intercept),
         "examples": np.full(len(kept) + 1, len(labels)),
     }
 
 
+def _log_odds_ratios(slices: list, prior: float) -> np.ndarray:
+    """How far each feature raises the log odds of being toxic; zero for those never seen."""
+    toxic, clean = np.zeros((2, 1 << FEATURE_BITS), np.float32)
+    for batch in slices:
+        rows, features, _ = featurize(batch["text"].to_pylist())
+        truth = batch["label"].to_numpy().astype(np.float32)[rows]
+        np.add.at(toxic, features, truth)
+        np.add.at(clean, features, 1 - truth)
+    for counts, log_odds in ((toxic, prior), (clean, -prior)):
+        counts /= _PRIOR_EXAMPLES * sigmoid(log_odds)
+        np.log1p(counts, out=counts)
+    return toxic - clean
+
+
 def _prior_log_odds(labels: np.ndarray) -> float:
     toxic = float(labels.sum()) + _PRIOR_TOXIC
     return float(np.log(toxic / (len(labels) + _PRIOR_EXAMPLES - toxic)))
