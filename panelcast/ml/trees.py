@@ -1,10 +1,7 @@
-"""Random forests and gradient-boosted trees, grown by MLlib.
+"""Random forests and gradient-boosted trees, grown by MLlib on all training rows.
 
-MLlib reads its training data once per level of every tree. But a tree only asks on which side
-of a threshold a value lies, and under squared error all rows on the same side of every
-threshold act like one row with their mean label and their count as its weight. With few
-features the rows are therefore condensed into such cells first: two passes over the data, after
-which the cost of growing, comparing and tuning trees no longer depends on its size.
+MLlib reads its training data once per level of every tree, so the rows are turned into vectors and
+spread over the cluster once, and any number of ensembles is grown on that.
 """
 
 import math
@@ -12,9 +9,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml import Estimator
-from pyspark.ml.feature import Bucketizer
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     GBTRegressionModel,
@@ -31,14 +27,7 @@ from panelcast.functions.text import column, quoted
 from panelcast.sources import files
 from panelcast.workspace import checkpoint
 
-# The values that a condensed feature can take, and so the thresholds that a tree chooses from.
-LEVELS = 40
-# With more features than this nearly every row has a cell to itself, so rows are used as they are.
-MAX_CONDENSED_FEATURES = 6
-# No training point stands for more than this share of the rows.
-_MAX_POINT_SHARE = 0.0005
 _VALUES_PER_TASK = 1_500_000
-_MAX_TASKS = 100_000
 
 _MODELS = {kind.__name__: kind for kind in (GBTRegressionModel, RandomForestRegressionModel)}
 
@@ -73,7 +62,7 @@ class TreeModel:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Weighted points, prepared once, on which any number of ensembles can be grown."""
+    """One point per row, prepared once, on which any number of ensembles can be grown."""
 
     features: Sequence[str]
     points: DataFrame
@@ -81,25 +70,24 @@ class TrainingSet:
 
     @classmethod
     def prepare(cls, rows: DataFrame, features: Sequence[str], label: str) -> "TrainingSet":
-        if len(features) <= MAX_CONDENSED_FEATURES:
-            levels, n_rows = _find_levels(rows, features)
-            most_points = min(n_rows, LEVELS ** len(features))
-        else:
-            levels, n_rows = None, rows.count()
-            most_points = n_rows
+        n_rows = rows.count()
         if n_rows == 0:
             raise ValueError("there are no rows to learn from")
-        if levels is None:
-            points = _points(rows, features, label)
-        else:
-            points = _split_heavy(_cells(rows, features, label, levels), n_rows)
-
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, math.ceil(n_rows * len(features) / _VALUES_PER_TASK))
         # MLlib draws its samples by partition and position. Fixing both by the points' content
         # makes a seed give the same trees however the input happened to be split.
-        tasks = min(math.ceil(most_points * len(features) / _VALUES_PER_TASK), _MAX_TASKS)
+        points = _points(rows, features, label)
         settled = points.repartition(tasks, "content").sortWithinPartitions("content")
         vectors = array_to_vector(F.col("values")).alias("_features")
-        return cls(list(features), checkpoint(settled.select(vectors, "label", "weight")), n_rows)
+        return cls(list(features), checkpoint(settled.select(vectors, "label")), n_rows)
+
+    def only(self, features: Sequence[str]) -> "TrainingSet":
+        """The same points with some of their features, without preparing them again."""
+        indices = [self.features.index(name) for name in features]
+        slicer = VectorSlicer(inputCol="_all", outputCol="_features", indices=indices)
+        points = slicer.transform(self.points.withColumnRenamed("_features", "_all")).drop("_all")
+        return TrainingSet(list(features), points, self.n_rows)
 
 
 def _values(features: Sequence[str]) -> Column:
@@ -120,74 +108,16 @@ def _points(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     return rows.withColumn("_values", _values(features)).select(
         F.col("_values").alias("values"),
         finite_or_zero(label).alias("label"),
-        F.lit(1).alias("weight"),
         F.xxhash64("_values", *(column(field.name) for field in others)).alias("content"),
     )
 
 
-def _find_levels(rows: DataFrame, features: Sequence[str]) -> tuple[list[np.ndarray], int]:
-    """Each feature's levels, and the number of rows.
-
-    Levels are quantiles, closer together in the tails, where squared errors are made. They are
-    read off a histogram with 256 steps for each doubling of a value: its size is bounded by the
-    range of a double, and unlike a sketch it does not depend on the order of the rows.
-    """
-    value = F.col("value")
-    step = F.pow(2.0, F.floor(F.log2(F.abs(value))) - 8)
-    stepped = F.coalesce(F.floor(F.try_divide(value, step)) * step, F.lit(0.0))
-    values = F.posexplode(F.array(*map(finite_or_zero, features))).alias("feature", "value")
-    counted = rows.select(values).groupBy("feature", stepped.alias("value")).count()
-    histogram = counted.toArrow().to_pandas()
-
-    shares = (1 - np.cos(np.linspace(0, np.pi, LEVELS))) / 2
-    levels = [
-        np.unique(np.quantile(own["value"], shares, weights=own["count"], method="inverted_cdf"))
-        for _, own in histogram.groupby("feature")
-    ]
-    return levels, int(histogram["count"].sum()) // len(features)
-
-
-def _cells(
-    rows: DataFrame, features: Sequence[str], label: str, levels: Sequence[np.ndarray]
-) -> DataFrame:
-    """Move each value to the nearest of its feature's levels, and merge the rows that coincide.
-
-    MLlib puts thresholds halfway between levels, just where "nearest" changes, so the trees
-    apply to the original values as they are.
-    """
-    inputs = [f"value{i}" for i in range(len(features))]
-    indices = [f"level{i}" for i in range(len(features))]
-    points = rows.select(*map(finite_or_zero, (*features, label))).toDF(*inputs, "label")
-    # Bucketizer wants two buckets at least, so a last one starts where no value can be.
-    edges = [[-np.inf, *(v[:-1] / 2 + v[1:] / 2), np.finfo(float).max, np.inf] for v in levels]
-    placed = Bucketizer(splitsArray=edges, inputCols=inputs, outputCols=indices).transform(points)
-
-    # The last digits of a mean depend on the order of addition, and would decide tied splits.
-    mean = F.greatest(F.min("label"), F.least(F.max("label"), F.avg("label").cast("float")))
-    values = (F.get(F.lit(own), F.col(index).cast("int")) for own, index in zip(levels, indices))
-    return (
-        placed.groupBy(indices)
-        .agg(mean.alias("label"), F.count("*").alias("weight"))
-        .withColumn("values", F.array(*values))
-    )
-
-
-def _split_heavy(cells: DataFrame, n_rows: int) -> DataFrame:
-    """Divide heavy cells into equal points, so that no random sample can leave one out whole."""
-    shares = F.ceil(F.col("weight") / max(1.0, n_rows * _MAX_POINT_SHARE))
-    return cells.withColumn("share", F.explode(F.sequence(F.lit(1), shares))).withColumns(
-        {"weight": F.col("weight") / shares, "content": F.xxhash64("values", "share")}
-    )
-
-
 class _Ensemble(ABC):
     def fit(self, rows: DataFrame, features: Sequence[str], label: str) -> TreeModel:
         return self.grow(TrainingSet.prepare(rows, features, label))
 
     def grow(self, training: TrainingSet) -> TreeModel:
-        estimator = self._estimator().setParams(
-            featuresCol="_features", weightCol="weight", predictionCol="_prediction", maxBins=LEVELS
-        )
+        estimator = self._estimator().setFeaturesCol("_features").setPredictionCol("_prediction")
         return TreeModel(training.features, estimator.fit(training.points))
 
     @abstractmethod
@@ -197,11 +127,15 @@ class _Ensemble(ABC):
 
 @dataclass(frozen=True)
 class Forest(_Ensemble):
-    """A random forest. Each split chooses among ``feature_share`` of the features."""
+    """A random forest.
+
+    Each split chooses among ``feature_share`` of the features and ``max_bins`` of their quantiles.
+    """
 
     trees: int = 12
     max_depth: int = 6
     feature_share: float = 0.7
+    max_bins: int = 128
     seed: int = 7
 
     def _estimator(self) -> Estimator:
@@ -209,6 +143,7 @@ class Forest(_Ensemble):
             numTrees=self.trees,
             maxDepth=self.max_depth,
             featureSubsetStrategy=str(float(self.feature_share)),
+            maxBins=self.max_bins,
             seed=self.seed,
         )
 
@@ -221,6 +156,7 @@ class Boosting(_Ensemble):
     max_depth: int = 4
     learning_rate: float = 0.7
     subsample: float = 1.0
+    max_bins: int = 128
     seed: int = 7
 
     def _estimator(self) -> Estimator:
@@ -230,5 +166,6 @@ class Boosting(_Ensemble):
             # MLlib fits each tree to twice the remaining error.
             stepSize=self.learning_rate / 2,
             subsamplingRate=self.subsample,
+            maxBins=self.max_bins,
             seed=self.seed,
         )

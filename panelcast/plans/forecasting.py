@@ -9,14 +9,14 @@ from panelcast.ml import metrics, selection, tuning, validation, workflow
 from panelcast.ml.forecaster import LABEL, SECTOR_MONTHS, STANDARD_RECIPE, Forecaster
 from panelcast.ml.linear import LeastSquares, monthly_moments
 from panelcast.ml.stages import forecasting_stages
-from panelcast.ml.trees import Boosting, Forest
+from panelcast.ml.trees import Boosting, Forest, TrainingSet
 from panelcast.operators.dataset import with_side_measures
 from panelcast.operators.features import Recipe, fill_zero
 from panelcast.operators.panel import dense_panel, latest_reports, observed_months
 from panelcast.plans.features import HOLDOUT_START, panel_features
 from panelcast.plans.inputs import read_keyed, read_reports
 from panelcast.plans.panel import series_panel
-from panelcast.sources.sinks import write_months
+from panelcast.sources.sinks import write_json, write_months
 from panelcast.sources.tables import SIDE_TABLES, small_table
 from panelcast.workspace import checkpoint, new_folder
 
@@ -107,7 +107,8 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lag, rolling and side features ranked by what they contribute to a forest."""
     train, _ = HOLDOUT.split(_modelling_table(spark, data_dir))
     families = {"history": FEATURES, "side": workflow.side_features(train)}
-    ranking = selection.rank_features(train, families, workflow.WIDE_LEARNER)
+    training = TrainingSet.prepare(train, [*FEATURES, *families["side"]], LABEL)
+    ranking = selection.rank_features(training, families, workflow.WIDE_LEARNER)
     return small_table(spark, ranking, selection.RANKING_SCHEMA)
 
 
@@ -144,7 +145,19 @@ def random_search(spark: SparkSession, data_dir: str, output: str | None = None)
     search = tuning.random_search(rows, FEATURES, tuning.draw_candidates(4))
     best = Forecaster.from_regressor(search.best.fit(rows, FEATURES, LABEL), rows)
     best.save(output or new_folder(spark, "tuned-forecaster"))
-    return search.trials
+    return search.trials.drop("trees")
+
+
+def tuned_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Tuned beside untuned boosted forecasts, in three folds and the holdout; save the tuned."""
+    rows = checkpoint(panel_features(spark, data_dir))
+    contest = tuning.challenge(rows, FEATURES, HOLDOUT, tuning.draw_candidates(4))
+    output = output or new_folder(spark, "tuned-forecaster")
+    Forecaster.from_regressor(contest.search.best.fit(rows, FEATURES, LABEL), rows).save(output)
+    for name, report in (("trials", contest.search.trials), ("holdout", contest.scores)):
+        write_json(report.coalesce(1), f"{output}/reports/{name}")
+    predictions = ["untuned_prediction", "tuned_prediction"]
+    return contest.forecasts.select("fold", "month", "sector", LABEL, *predictions)
 
 
 def feature_recipe_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from panelcast.cli import main
@@ -12,7 +13,7 @@ from panelcast.ml import selection, tuning, validation
 from panelcast.ml.forecaster import Forecaster
 from panelcast.ml.linear import LeastSquares
 from panelcast.ml.metrics import score_models
-from panelcast.ml.trees import LEVELS, Boosting, Forest, TrainingSet
+from panelcast.ml.trees import Boosting, Forest, TrainingSet
 from panelcast.operators.features import Recipe
 from panelcast.plans import features_sql, forecasting, panel_sql
 from panelcast.plans.features import HOLDOUT_START
@@ -82,14 +83,25 @@ def test_nothing_is_fitted_on_no_rows(spark, learner):
         learner.fit(planted(spark, 0), PLANTED, "amount")
 
 
-def test_condensing_keeps_every_rows_weight_and_label(spark):
+def test_every_row_is_a_training_point_and_every_core_has_some(spark):
     rows = planted(spark)
-    points = TrainingSet.prepare(rows, PLANTED, "amount").points
-    size, weight, total = points.agg(
-        F.count_distinct("_features"), F.sum("weight"), F.expr("sum(weight * label)")
-    ).first()
-    assert size <= LEVELS * 13
-    assert (weight, total) == pytest.approx(rows.agg(F.count("*"), F.sum("amount")).first())
+    training = TrainingSet.prepare(rows, PLANTED, "amount")
+    points = training.only(["signal"]).points
+    assert_same_rows(
+        points.select(vector_to_array(F.col("_features"))[0], "label"),
+        rows.select("signal", "amount"),
+    )
+    tasks = training.points.select(F.spark_partition_id()).distinct().count()
+    assert tasks == spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("n_features", [1, 6, 7])
+def test_trees_tell_close_large_values_apart_with_any_number_of_features(spark, n_features):
+    constants = {f"constant{n}": F.lit(1.0) for n in range(n_features - 1)}
+    rows = spark.range(2000).select((2020 + F.col("id") % 4).alias("x")).withColumns(constants)
+    labelled = rows.withColumn("amount", 100.0 * (F.col("x") - 2020))
+    model = Boosting(trees=2).fit(labelled, rows.columns, "amount")
+    assert score_models({"fit": model}, labelled)["fit"].r2 > 0.999
 
 
 @pytest.mark.parametrize("learner", [Forest(), Boosting(subsample=0.8)])
@@ -137,6 +149,8 @@ def test_folds_are_consecutive_and_end_with_the_last_month(spark):
 def test_a_seed_always_draws_the_same_different_candidates():
     assert tuning.draw_candidates(10, seed=1) == tuning.draw_candidates(10, seed=1)
     assert len(set(tuning.draw_candidates(10, seed=1))) == 10
+    slowest = min(tuning.draw_candidates(4), key=lambda candidate: candidate.learning_rate)
+    assert slowest.trees > Boosting.trees and slowest.learning_rate < Boosting.learning_rate
 
 
 def test_families_without_signal_are_pruned():
@@ -277,6 +291,27 @@ def test_random_search_marks_the_best_candidate_and_saves_its_refit(
     assert saved.getMaxDepth() == trials[trials.is_best].max_depth.iloc[0]
 
 
+def test_tuning_never_loses_on_its_folds_and_reports_the_holdout(spark, data_dir, filled, tmp_path):
+    result = forecasting.tuned_forecast(spark, data_dir, str(tmp_path)).toPandas()
+    train, holdout = split(filled)
+    folds = validation.time_folds(sorted(set(train.month)), 3)
+    tested = [split(train, fold.test_start, fold.test_end)[1] for fold in folds] + [holdout]
+    assert_same_rows(
+        result[["fold", *CELL, "amount"]].values,
+        [(n, *row) for n, test in enumerate(tested) for row in test[[*CELL, "amount"]].values],
+    )
+    errors = {
+        name: [rmse(rows[f"{name}_prediction"], rows) for _, rows in result.groupby("fold")]
+        for name in ("untuned", "tuned")
+    }
+    assert np.mean(errors["tuned"][:3]) <= np.mean(errors["untuned"][:3])
+    assert max(own[3] for own in errors.values()) < 0.5 * mean_rmse(train, holdout)
+    report = spark.read.json(str(tmp_path / "reports/holdout")).select("settings", "rmse")
+    assert_same_rows(report, [(name, own[3]) for name, own in errors.items()])
+    best = spark.read.json(str(tmp_path / "reports/trials")).where("is_best").first()
+    assert Forecaster.load(spark, str(tmp_path)).regressor.ensemble.getNumTrees == best.trees
+
+
 def test_a_loaded_forecaster_predicts_as_it_did_before_saving(spark, data_dir, filled, tmp_path):
     train, test = split(filled)
     result = forecasting.model_roundtrip(spark, data_dir, str(tmp_path)).toPandas()
@@ -337,6 +372,11 @@ def test_from_a_lone_csv_file_to_forecasts_on_the_command_line(spark, tmp_path):
     stages = spark.read.json(f"{model}/reports/stages")
     assert_same_rows(stages.select("stage"), [("features",), ("tuned",)])
 
+    hints = [f"{month_number(n):%m/%Y},{size},{size}\n" for n in range(30) for size in (10, 500)]
+    (tmp_path / "hints.csv").write_text("month,sector,hint\n" + "".join(hints))
+    main(["train", str(tmp_path), f"{model}2", "--month-format", "%m/%Y", *options])
+    assert spark.read.json(f"{model}2/reports/stages").where("stage = 'baseline'").first().r2 > 0.99
+
     main(["forecast", model, output, "--horizon", "2"])
     assert_same_rows(
         spark.read.parquet(output).select("month", "sector", "prediction"),
