@@ -29,7 +29,7 @@ from panelcast.workspace import checkpoint
 OUTPUTS = ("all", "drop_sources", "features_only")
 
 
-class _LagRollerParams(Params):
+class _LagRollerParams(Params, MLReadable, MLWritable):
     series = Param(Params._dummy(), "series", "which rows form a series, and their order")
     recipe = Param(Params._dummy(), "recipe", "the lags and windows to derive")
     output = Param(Params._dummy(), "output", f"the columns to return, one of {OUTPUTS}")
@@ -57,6 +57,13 @@ class _LagRollerParams(Params):
         """The names of the new columns; known without fitting."""
         return self.getRecipe().feature_names
 
+    def write(self) -> MLWriter:
+        return _Writer(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _Reader()
+
 
 class LagRoller(Estimator, _LagRollerParams):
     """Learns the end of each series, so that later rows get features without the training rows."""
@@ -90,7 +97,7 @@ class LagRoller(Estimator, _LagRollerParams):
         return self._copyValues(LagRollerModel(history, [*kept, *recipe.feature_names]))
 
 
-class LagRollerModel(Model, _LagRollerParams, MLReadable, MLWritable):
+class LagRollerModel(Model, _LagRollerParams):
     """Derives features, continuing each series from a history that never changes.
 
     Attributes:
@@ -114,43 +121,36 @@ class LagRollerModel(Model, _LagRollerParams, MLReadable, MLWritable):
             checked = checked.orderBy(*map(column, order))
         return select_named(checked, self.output_columns)
 
-    def write(self) -> MLWriter:
-        return _Writer(self)
-
-    @classmethod
-    def read(cls) -> MLReader:
-        return _Reader()
-
 
 class _Writer(MLWriter):
-    """Saves the history as Parquet and then the settings, where ``PipelineModel`` expects them."""
+    """Saves any history as Parquet and then the settings, where a pipeline expects them."""
 
-    def __init__(self, model: LagRollerModel):
+    def __init__(self, stage: LagRoller | LagRollerModel):
         super().__init__()
-        self.model = model
+        self.stage = stage
 
     def saveImpl(self, path: str) -> None:
-        model = self.model
-        params = {param.name: value for param, value in model.extractParamMap().items()}
-        params |= {"series": asdict(model.getSeries()), "recipe": asdict(model.getRecipe())}
-        model.history.write.parquet(f"{path}/history")
-        metadata = {
-            "class": f"{LagRollerModel.__module__}.{LagRollerModel.__name__}",
-            "uid": model.uid,
-            "paramMap": params,
-            "outputColumns": model.output_columns,
-            "historySchema": model.history.schema.jsonValue(),
-        }
+        stage, kind = self.stage, type(self.stage)
+        params = {param.name: value for param, value in stage.extractParamMap().items()}
+        params |= {"series": asdict(stage.getSeries()), "recipe": asdict(stage.getRecipe())}
+        name = f"{kind.__module__}.{kind.__name__}"
+        metadata = {"class": name, "uid": stage.uid, "paramMap": params}
+        if isinstance(stage, LagRollerModel):
+            stage.history.write.parquet(f"{path}/history")
+            metadata["outputColumns"] = stage.output_columns
+            metadata["historySchema"] = stage.history.schema.jsonValue()
         files.write_document(self.sparkSession, f"{path}/metadata/part-00000", metadata)
 
 
 class _Reader(MLReader):
-    def load(self, path: str) -> LagRollerModel:
+    def load(self, path: str) -> LagRoller | LagRollerModel:
         metadata = files.read_document(self.sparkSession, f"{path}/metadata/part-00000")
-        schema = StructType.fromJson(metadata["historySchema"])
-        history = self.sparkSession.read.schema(schema).parquet(f"{path}/history")
         params = metadata["paramMap"]
         params |= {"series": Series(**params["series"]), "recipe": Recipe(**params["recipe"])}
+        if "historySchema" not in metadata:
+            return LagRoller(**params)._resetUid(metadata["uid"])
+        schema = StructType.fromJson(metadata["historySchema"])
+        history = self.sparkSession.read.schema(schema).parquet(f"{path}/history")
         model = LagRollerModel(history, metadata["outputColumns"])
         return model._resetUid(metadata["uid"])._set(**params)
 

@@ -10,6 +10,7 @@ from panelcast.columns import require_columns, select_named, stack
 from panelcast.functions.numbers import nan_to_null
 from panelcast.functions.text import column
 from panelcast.operators.features import TIME, Recipe, Series, add_features
+from panelcast.operators.pieces import Ordering
 
 STEPS_BACK = "steps_back"
 
@@ -47,21 +48,21 @@ def prepend_history(
     """Put before each series the history rows that precede its first row, as ``is_history``.
 
     History at or after that row is left out: the batch has its own version of those rows, and
-    a second copy would hand a row its own value as its lag. Each batch that ``batch_keys``
-    tells apart gets its own copy of the history. Only one row per batch and series takes part
-    in the join, which is an inner one so that adaptive execution can split a hot key.
+    a second copy would hand a row its own value as its lag. Equal times go by the tiebreak if the
+    history has it, and otherwise count as the same row. Each batch that ``batch_keys`` tells apart
+    gets its own copy of the history. Only one row per batch and series takes part in the join,
+    which is an inner one so that adaptive execution can split a hot key.
     """
-    first = F.min(TIME) if series.ascending else F.max(TIME)
+    ties = series.tiebreak if set(series.tiebreak) <= set(history.columns) else ()
+    ordering = Ordering(series.keys, TIME, ties, series.ascending)
     keys = {f"_key{i}": column(key) for i, key in enumerate(series.keys)}
-    groups = [*map(column, batch_keys), *(key.alias(alias) for alias, key in keys.items())]
-    starts = series.with_time(rows).groupBy(groups).agg(first.alias("_start"))
+    starts = _starts(series.with_time(rows).withColumns(keys), [*batch_keys, *keys], ordering)
 
-    time, start = F.col(TIME), F.col("_start")
     earlier = (
         starts.join(
             series.with_time(history), [key.eqNullSafe(F.col(a)) for a, key in keys.items()]
         )
-        .where(time < start if series.ascending else time > start)
+        .where(F.col(TIME).isNotNull() & ordering.is_after(F.col("_start"), ordering.place()))
         .drop(*keys, TIME, "_start", STEPS_BACK)
     )
     return stack(
@@ -69,6 +70,17 @@ def prepend_history(
     )
 
 
+def _starts(rows: DataFrame, groups: Sequence[str], ordering: Ordering) -> DataFrame:
+    """The place of each group's first row that has a time, as ``_start``."""
+    groups, time = [column(name) for name in groups], column(ordering.first)
+    places = rows.withColumn("_start", F.when(time.isNotNull(), ordering.place()))
+    if ordering.ascending:
+        return places.groupBy(groups).agg(F.min("_start").alias("_start"))
+    # Ties ascend even where time descends.
+    per_time = places.groupBy(*groups, time).agg(F.min("_start").alias("_start"))
+    return per_time.groupBy(groups).agg(F.max("_start").alias("_start"))
+
+
 def features_with_history(
     rows: DataFrame,
     history: DataFrame,

@@ -1,11 +1,11 @@
 import pytest
 from pyspark.errors import SparkRuntimeException
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from panelcast.ml.stages import LagRoller, LagRollerModel, forecasting_stages
-from panelcast.operators.features import Recipe, Series
+from panelcast.operators.features import Recipe, Series, add_features
 from panelcast.sources.sinks import write_parquet
 from panelcast.sources.tables import small_table
 from tests.support import assert_same_rows, rows_of
@@ -91,7 +91,20 @@ def test_history_outlives_the_training_table(past, later, tmp_path):
 
 
 def test_the_stages_are_fitted_and_saved_within_a_pipeline(past, later, tmp_path):
-    fitted = forecasting_stages(SERIES, RECIPE, "y", LinearRegression()).fit(past)
+    forecasting_stages(SERIES, RECIPE, "y", LinearRegression()).save(str(tmp_path / "unfitted"))
+    unfitted = Pipeline.load(str(tmp_path / "unfitted"))
+    roller = unfitted.getStages()[0]
+    assert (roller.getSeries(), roller.getRecipe()) == (SERIES, RECIPE)
+    fitted = unfitted.fit(past)
     fitted.save(str(tmp_path / "model"))
     loaded = PipelineModel.load(str(tmp_path / "model"))
     assert_same_rows(*(model.transform(later).drop("features") for model in (loaded, fitted)))
+
+
+@pytest.mark.parametrize("ascending", [True, False])
+def test_a_split_inside_tied_times_gives_the_features_of_one_pass(spark, ascending):
+    months = sorted([1, 2, 2, 2, 2, 3], reverse=not ascending)
+    rows = [(n, "a", f"2024-{month}", 9.0 - n) for n, month in enumerate(months)]
+    rows, series = small_table(spark, rows, SCHEMA), Series("g", "t", "id", ascending)
+    continued = LagRoller(series, RECIPE).fit(rows.where("id < 3")).transform(rows.where("id >= 3"))
+    assert_same_rows(continued, add_features(rows, series, RECIPE).where("id >= 3"))
