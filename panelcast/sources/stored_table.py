@@ -10,7 +10,7 @@ A table has one writer at a time.
 import re
 import uuid
 from collections.abc import Callable, Collection, Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +21,9 @@ from panelcast.functions.text import column
 from panelcast.partitioning import cluster_by
 from panelcast.sources import files
 
+# Appended folders are merged in groups of this many.
+_MERGE_FANOUT = 8
+
 
 def month_partition(time: Column | date) -> Column | int:
     """The number of a month's partition, such as 202403."""
@@ -131,6 +134,25 @@ class Snapshot:
         together = self.read(touched).unionByName(rows, allowMissingColumns=True)
         self.commit(version, combine(together), touched)
 
+    def append(self, version: int, rows: DataFrame) -> "Snapshot":
+        """Add rows, and now and then merge the latest folders, as a counter carries its digits.
+
+        Every 8th version merges the folders of the last 8, every 64th those of the last 64, and so
+        on. After a million versions a partition has fewer than 50 folders, and no row has been
+        written more than seven times.
+        """
+        span = 1
+        while (version + 1) % (span * _MERGE_FANOUT) == 0:
+            span *= _MERGE_FANOUT
+        kept, merged = dict(self.folders), {}
+        for part, held in self.folders.items():
+            recent = [name for name in held if int(name.partition("-")[0]) > version - span]
+            if len(recent) > 1:
+                kept[part], merged[part] = held[: -len(recent)], recent
+        if merged:
+            rows = rows.unionByName(replace(self, folders=merged).read(), allowMissingColumns=True)
+        return replace(self, folders=kept).commit(version, rows)
+
     def commit(
         self, version: int, rows: DataFrame, replacing: Collection[int] = (), **notes
     ) -> "Snapshot":

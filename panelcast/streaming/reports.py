@@ -1,5 +1,6 @@
 """Streams of monthly reports, which may come late, twice, or as restatements."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,8 @@ from panelcast.operators.panel import (
     observed_months,
     recent_reports,
 )
-from panelcast.sources.stored_table import StoredTable, hash_partition, month_partition
+from panelcast.sources.stored_table import StoredTable, month_partition
+from panelcast.streaming.buckets import DEFAULT_BUCKET_ROWS, Buckets
 from panelcast.streaming.job import StreamJob
 
 _CELLS = "month date, sector string, amount double, reported_at timestamp_ntz"
@@ -57,15 +59,17 @@ class CurrentForecasts(StreamJob):
     micro-batch rewrites the buckets of its sectors, or all of them if it brings a new month.
     """
 
-    def __init__(self, reports: DataFrame, path: str, model_path: str, buckets: int = 8):
+    def __init__(
+        self, reports: DataFrame, path: str, model_path: str, bucket_rows: int = DEFAULT_BUCKET_ROWS
+    ):
         super().__init__(reports, path)
         self.forecaster = Forecaster.load(self.spark, model_path)
-        by_sector = hash_partition(["sector"], buckets)
-        settings = f"{buckets} buckets for the model at {model_path}"
-        self.recent, self.forecasts = (
-            StoredTable(self.spark, f"{path}/{name}", StructType.fromDDL(ddl), by_sector, settings)
+        settings = f"the model at {model_path}"
+        recent, self.forecasts = (
+            StoredTable(self.spark, f"{path}/{name}", StructType.fromDDL(ddl), settings=settings)
             for name, ddl in (("recent", _CELLS), ("forecasts", _FORECASTS))
         )
+        self.recent = Buckets(recent, ["sector"], bucket_rows)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         recipe, reports = self.forecaster.recipe, clean_reports(batch)
@@ -76,11 +80,13 @@ class CurrentForecasts(StreamJob):
 
         together = before.read(stale).unionByName(with_all_keys(reports, ["sector"]))
         cells = recent_reports(together, months)
-        after = before.commit(version, cells, stale, months=[m.isoformat() for m in months])
+        after = self.recent.rewrite(before, version, cells, stale, months=list(map(str, months)))
 
-        changed = [part for part, held in after.folders.items() if held != before.folders.get(part)]
+        parts = before.folders.keys() | after.folders.keys()
+        changed = [part for part in parts if after.folders.get(part) != before.folders.get(part)]
         forecasts = self.forecaster.forecast(history=dense_panel(after.read(changed), months))
-        self.forecasts.snapshot(before=version).commit(version, forecasts, changed)
+        same_buckets = replace(self.forecasts, partition=after.table.partition)
+        same_buckets.snapshot(before=version).commit(version, forecasts, changed)
 
     def read(self) -> DataFrame:
         return self.forecasts.snapshot().read()

@@ -43,7 +43,7 @@ class _RequestJob(StreamJob):
             batch = batch.join(before.read(touched), ["request_id", "received_at"], "left_anti")
         with cached(validate(decode_requests(batch))) as validated:
             self.handle(validated, version)
-            before.commit(version, validated)
+            before.append(version, validated)
 
     @abstractmethod
     def handle(self, validated: DataFrame, version: int) -> None:
@@ -61,7 +61,7 @@ class RequestScorer(_RequestJob):
 
     def handle(self, validated: DataFrame, version: int) -> None:
         predicted = score_requests(validated, self.forecaster).where("to_predict")
-        self.predictions.snapshot(before=version).commit(version, predicted)
+        self.predictions.snapshot(before=version).append(version, predicted)
 
     def read(self) -> DataFrame:
         return self.predictions.snapshot().read()

@@ -12,7 +12,8 @@ from panelcast.functions.text import column
 from panelcast.operators.features import TIME, Recipe, Series, add_features
 from panelcast.operators.history import STEPS_BACK, history_tail
 from panelcast.operators.skew import lookup_table
-from panelcast.sources.stored_table import Snapshot, StoredTable, hash_partition, month_partition
+from panelcast.sources.stored_table import Snapshot, StoredTable, month_partition
+from panelcast.streaming.buckets import DEFAULT_BUCKET_ROWS, Buckets
 from panelcast.streaming.job import StreamJob
 from panelcast.workspace import cached
 
@@ -37,23 +38,28 @@ class _SeriesJob(StreamJob):
 class CurrentHistory(_SeriesJob):
     """The last rows of each series that a recipe reaches, and no more.
 
-    A micro-batch rewrites the buckets of its series. More buckets make small batches cheaper; a
-    large bucket is written by many tasks either way.
+    A micro-batch rewrites the buckets of its series, each of about ``bucket_rows`` rows.
     """
 
     def __init__(
-        self, rows: DataFrame, path: str, series: Series, recipe: Recipe, buckets: int = 8
+        self,
+        rows: DataFrame,
+        path: str,
+        series: Series,
+        recipe: Recipe,
+        bucket_rows: int = DEFAULT_BUCKET_ROWS,
     ):
         super().__init__(rows, path, series, recipe)
         schema = self._schema().add(STEPS_BACK, IntegerType())
-        by_series = hash_partition(series.keys, buckets)
-        settings = f"{buckets} buckets of {recipe.rows_behind} rows by {series.columns}"
-        self.tails = StoredTable(self.spark, f"{path}/tails", schema, by_series, settings)
+        settings = f"{recipe.rows_behind} rows by {series.columns}"
+        table = StoredTable(self.spark, f"{path}/tails", schema, settings=settings)
+        self.tails = Buckets(table, series.keys, bucket_rows)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.tails.snapshot(before=version).merge(
-            version, batch, lambda rows: history_tail(rows, self.series, self.recipe)
-        )
+        before = self.tails.snapshot(before=version)
+        stale = before.touched_by(batch)
+        tails = history_tail(stack([before.read(stale), batch]), self.series, self.recipe)
+        self.tails.rewrite(before, version, tails, stale)
 
     def read(self) -> DataFrame:
         return self.tails.snapshot().read()
@@ -65,22 +71,29 @@ class CurrentFeatures(_SeriesJob):
     A row is stored under ``needed_until``, the month of the last row that reaches back to it. The
     partitions from some month on then hold that month's and all later rows together with exactly
     the earlier rows that they need, however old those are. A micro-batch derives features anew
-    for its own series from their earliest new month on, and rewrites only the partitions in which
-    a stored row changed. The series' keys, time and tiebreak must identify a row.
+    for its own series from their earliest new month on, and writes only the rows that are new or
+    changed, plus a note in the partition that a row has left. Reading takes each row's latest
+    version, and a partition is rewritten once ``max_additions`` have piled up. The series' keys,
+    time and tiebreak must identify a row.
     """
 
-    def __init__(self, rows: DataFrame, path: str, series: Series, recipe: Recipe):
+    def __init__(
+        self, rows: DataFrame, path: str, series: Series, recipe: Recipe, max_additions: int = 32
+    ):
         if recipe.rows_ahead or not series.ascending:
             raise ValueError("features of a stream can only look at earlier rows")
         super().__init__(rows, path, series, recipe)
         schema = self._schema(*recipe.feature_names).add(_UNTIL, IntegerType())
-        settings = f"{recipe.feature_names} by {series.columns}"
+        schema = schema.add("_version", "long").add("_has_left", "boolean")
+        settings = f"versions of {recipe.feature_names} by {series.columns}"
         self.features = StoredTable(self.spark, f"{path}/features", schema, F.col(_UNTIL), settings)
+        self.max_additions = max_additions
 
     def apply(self, batch: DataFrame, version: int) -> None:
         before = self.features.snapshot(before=version)
+        stamp = {"_version": F.lit(version), "_has_left": F.lit(False)}
         if not before.folders:
-            before.commit(version, self._derive(batch))
+            before.commit(version, self._derive(batch).withColumns(stamp))
             return
 
         names = self.recipe.feature_names
@@ -92,13 +105,27 @@ class CurrentFeatures(_SeriesJob):
         kept = {n: F.when(settled, F.col("_stored")[n]).otherwise(column(n)) for n in names}
         differs = ~outcome.eqNullSafe(F.col("_stored"))
 
-        with cached(derived.withColumns(kept).where(differs)) as changed:
-            stale = before.touched_by(changed.select(f"_stored.{_UNTIL}"))
-            unchanged = before.read(stale).join(changed, self.series.columns, "left_anti")
-            before.commit(version, stack([unchanged, changed]), stale)
+        with cached(derived.withColumns(kept | stamp).where(differs)) as changed:
+            was_until = F.col("_stored")[_UNTIL]
+            moved = changed.where(was_until != F.col(_UNTIL))
+            notes = moved.withColumns({_UNTIL: was_until, "_has_left": F.lit(True)})
+            due = before.added_to(at_least=self.max_additions)
+            added, is_due = stack([changed, notes]), F.col(_UNTIL).isin(due)
+            folded = self._latest(stack([before.read(due), added.where(is_due)]))
+            before.commit(version, stack([added.where(~is_due), folded]), due)
 
     def read(self) -> DataFrame:
-        return self.features.snapshot().read().drop(_UNTIL)
+        stored = self.features.snapshot()
+        corrected = stored.added_to(at_least=1)
+        settled = stored.read(stored.folders.keys() - corrected)
+        rows = settled.unionByName(self._latest(stored.read(corrected)))
+        return rows.drop(_UNTIL, "_version", "_has_left")
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        """The last version of each row in each partition, unless the row has left it."""
+        identity = map(column, (*self.series.columns, _UNTIL))
+        latest = rows.groupBy(*identity).agg(F.max_by(F.struct("*"), "_version").alias("_row"))
+        return latest.select("_row.*").where("NOT _has_left")
 
     def _context(self, stored: Snapshot, batch: DataFrame) -> DataFrame:
         """The stored rows that the batch can affect or needs, with their series' ``_since``."""
@@ -106,7 +133,8 @@ class CurrentFeatures(_SeriesJob):
         [earliest] = arrived.agg(F.coalesce(F.min("_month"), F.lit(_OPEN_END))).first()
         starts = lookup_table(arrived, self.series.keys, F.min("_month").alias("_since"))
         recent = stored.read([part for part in stored.folders if part >= earliest])
-        return recent.join(starts, list(self.series.keys)).where(F.col(_UNTIL) >= F.col("_since"))
+        own = recent.join(starts, list(self.series.keys))
+        return self._latest(own.where(F.col(_UNTIL) >= F.col("_since")))
 
     def _derive(self, rows: DataFrame) -> DataFrame:
         """Add the features and ``needed_until``, which is itself a look ahead in the series."""

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from panelcast.cli import main
 from panelcast.ml.forecaster import Forecaster, panel_features
 from panelcast.ml.linear import LeastSquares
-from panelcast.operators.features import Recipe
+from panelcast.operators.features import Recipe, add_features
 from panelcast.operators.panel import series_panel
 from panelcast.plans import panel, refresh, refresh_sql
 from panelcast.plans.features import HOLDOUT_START, SECTOR_DEALS
@@ -25,7 +25,7 @@ from panelcast.sources.stored_table import StoredTable
 from panelcast.sources.tables import MAIN_TABLE, STREAM_SCHEMAS, small_table, stream_table
 from panelcast.streaming.feature_store import FeatureStore
 from panelcast.streaming.reports import CurrentAmounts, CurrentForecasts
-from panelcast.streaming.series import CurrentFeatures
+from panelcast.streaming.series import CurrentFeatures, CurrentHistory
 from tests.support import assert_matches_sql, assert_same_rows, month_number, rows_of
 
 JOBS = [
@@ -121,7 +121,8 @@ def test_a_new_month_moves_the_forecast_of_silent_sectors(spark, next_is_one_mor
         table = small_table(spark, rows, STREAM_SCHEMAS[MAIN_TABLE])
         table.write.parquet(str(tmp_path / f"{MAIN_TABLE}.parquet"), mode="append")
         source = stream_table(spark, str(tmp_path), MAIN_TABLE)
-        return CurrentForecasts(source, str(tmp_path / "state"), next_is_one_more).catch_up()
+        job = CurrentForecasts(source, str(tmp_path / "state"), next_is_one_more, bucket_rows=1)
+        return job.catch_up()
 
     february, march = month_number(1), month_number(2)
     assert rows_of(deliver(("unknown", "a", "1"))) == []
@@ -180,3 +181,47 @@ def test_an_update_leaves_other_partitions_and_earlier_versions_alone(spark, tmp
     assert table.unused_folders() == [f"{tmp_path}/data/{first.folders[0][0]}"]
     with pytest.raises(ValueError, match="was made with"):
         replace(table, settings="4 buckets").snapshot()
+
+
+def deals(spark, row_ids):
+    """Each of 200 sectors has a deal every other day, and negative ids fall between them."""
+    days = {n: 1 + abs(n) // 200 * 2 + (n < 0) for n in row_ids}
+    rows = [(n, datetime(2020, 1, day), str(n % 200), float(n)) for n, day in days.items()]
+    schema = "row_id bigint, date timestamp_ntz, sector_id string, deal_price double"
+    return small_table(spark, rows, schema)
+
+
+def rows_written(table: Path, version: int) -> int:
+    return sum(pq.read_metadata(f).num_rows for f in table.glob(f"data/{version}-*/*/*.parquet"))
+
+
+def test_a_late_deal_writes_only_the_rows_that_it_changes_until_they_are_folded_in(spark, tmp_path):
+    recipe, batches = Recipe("deal_price", windows=3), [range(3000), [-600], [-2800], [-1000]]
+    job = CurrentFeatures(deals(spark, []), str(tmp_path), SECTOR_DEALS, recipe, max_additions=2)
+    for version, row_ids in enumerate(batches):
+        job.apply(deals(spark, row_ids), version)
+        so_far = deals(spark, itertools.chain(*batches[: version + 1]))
+        rebuilt = add_features(so_far, SECTOR_DEALS, recipe)
+        assert_same_rows(job.read().select(rebuilt.columns), rebuilt)
+    assert rows_written(tmp_path / "features", 1) == 4 >= rows_written(tmp_path / "features", 2)
+    assert len(job.features.snapshot().folders[202001]) == 1
+
+
+def test_buckets_double_so_that_one_series_costs_a_few_rows_at_any_size(spark, tmp_path):
+    recipe = Recipe("deal_price", windows=6)
+    job = CurrentHistory(deals(spark, []), str(tmp_path), SECTOR_DEALS, recipe, bucket_rows=100)
+    for version, row_ids in enumerate([range(150), range(150, 3000), [-2800]]):
+        job.apply(deals(spark, row_ids), version)
+    assert [job.tails.snapshot(before=n).notes["buckets"] for n in (1, 2, 3)] == [2, 16, 16]
+    assert rows_written(tmp_path / "tails", 2) < 150 and job.read().count() == 200 * 6
+    assert job.read().where("sector_id = '0' AND steps_back = 1").first().row_id == -2800
+
+
+def test_appended_folders_are_merged_so_that_their_list_stays_short(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), StructType.fromDDL("id bigint"))
+    for version in range(66):
+        rows = spark.range(version, version + 1, 1, 1)
+        assert len(table.snapshot(before=version).append(version, rows).folders[0]) <= 14
+    assert len(table.snapshot().folders[0]) == 3
+    assert_same_rows(table.snapshot().read(), zip(range(66)))
+    assert sum(rows_written(tmp_path, version) for version in range(66)) < 3 * 66
