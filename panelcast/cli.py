@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.ml.forecaster import Forecaster
+from panelcast.ml.local_models import forecast_folders
 from panelcast.ml.trees import Boosting
 from panelcast.ml.tuning import draw_candidates
 from panelcast.ml.validation import holdout
@@ -20,7 +21,7 @@ from panelcast.operators.keys import canonicalize_keys
 from panelcast.operators.merge import DUPLICATE_POLICIES
 from panelcast.operators.panel import clean_reports, series_panel
 from panelcast.operators.quality import table_health
-from panelcast.plans.inputs import read_keyed, read_reports
+from panelcast.plans.inputs import read_reports
 from panelcast.plans.listing import all_jobs
 from panelcast.scoring.batches import score_table
 from panelcast.scoring.jobs import answer_json_requests, score_csv_uploads
@@ -28,7 +29,7 @@ from panelcast.session import build_session
 from panelcast.sources import files
 from panelcast.sources.csv_files import MAIN_FILE, read_csv_folder, read_deliveries
 from panelcast.sources.sinks import write_csv, write_months, write_parquet
-from panelcast.sources.tables import SIDE_TABLES, small_table, stream_table
+from panelcast.sources.tables import SIDE_TABLES, read_table, small_table, stream_table
 from panelcast.streaming.requests import RequestScorer
 from panelcast.workspace import checkpoint
 
@@ -40,7 +41,6 @@ def build(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
         given.folder,
         given.main_file,
         given.exclude,
-        multiline=not given.single_line,
         month_format=given.month_format,
         on_duplicate=given.on_duplicate,
     )
@@ -53,7 +53,8 @@ def build(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 
 def build_all(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Merge each of many folders of CSV files into a training table of its own."""
-    tables = merge_folders(read_deliveries(spark, given.root), given.main_file, given.exclude)
+    delivered = read_deliveries(spark, given.root)
+    tables = merge_folders(delivered, given.main_file, given.exclude, given.month_format)
     report = write_folder_tables(tables, given.output)
     if given.csv:
         export_folder_tables(spark, given.output)
@@ -66,11 +67,11 @@ def train(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Compare and tune models on CSV files or Parquet tables, and save the final forecaster."""
     if files.exists(spark, f"{given.data_dir}/{given.main_file}"):
         folder = read_csv_folder(spark, given.data_dir, given.main_file, given.exclude)
-        reports = clean_reports(folder.main)
-        sides = {name: canonicalize_keys(side) for name, side in folder.sides.items()}
+        reports, raw_sides = clean_reports(folder.main), folder.sides
     else:
         reports = read_reports(spark, given.data_dir)
-        sides = read_keyed(spark, given.data_dir, *SIDE_TABLES)
+        raw_sides = {name: read_table(spark, given.data_dir, name) for name in SIDE_TABLES}
+    sides = {name: canonicalize_keys(side, given.month_format) for name, side in raw_sides.items()}
     candidates = draw_candidates(given.candidates, base=Boosting(trees=given.trees))
     return train_and_publish(
         series_panel(reports), sides, holdout(given.holdout_start), given.model, candidates
@@ -84,6 +85,12 @@ def forecast(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     return forecasts.groupBy("month").agg(F.sum("prediction").alias("total")).orderBy("month")
 
 
+def forecast_all(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Fit a forecaster for each of many folders of CSV files, and forecast its coming month."""
+    forecasts = forecast_folders(read_deliveries(spark, given.root), given.output, given.main_file)
+    return forecasts.agg(F.count_distinct("folder").alias("folders"), F.count("*").alias("rows"))
+
+
 def score(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Score a Parquet table or a CSV file of batches."""
     scored = score_table(spark, given.model, given.input, given.output, given.clean_sectors)
@@ -139,22 +146,20 @@ def _parser() -> argparse.ArgumentParser:
     for own in (one, many, training):
         own.add_argument("--main-file", default=MAIN_FILE, help="the file with the target")
         own.add_argument("--exclude", nargs="*", default=(), help="file names to leave out")
+        own.add_argument("--month-format", help="of the side files, such as %%m/%%Y")
     many.add_argument("--csv", action="store_true", help="also write each table as CSV")
     one.add_argument("--output", help="where to write the table as CSV")
-    one.add_argument("--month-format", help="of the side files, such as %%Y/%%m")
     one.add_argument("--on-duplicate", choices=DUPLICATE_POLICIES, default="keep")
-    one.add_argument(
-        "--single-line",
-        action="store_true",
-        help="no field holds a line break; splits large files",
-    )
 
     training.add_argument("--candidates", type=int, default=4, help="settings to try")
-    training.add_argument("--trees", type=int, default=Boosting.trees, help="per boosted model")
+    training.add_argument(
+        "--trees", type=int, default=Boosting.trees, help="when untuned; slower learners get more"
+    )
     training.add_argument(
         "--holdout-start", type=date.fromisoformat, required=True, help="such as 2024-01-01"
     )
     command(forecast, "model", "output").add_argument("--horizon", type=int, default=1)
+    command(forecast_all, "root", "output").add_argument("--main-file", default=MAIN_FILE)
     command(score, "model", "input", "output").add_argument(
         "--clean-sectors", action="store_true", help="ignore the case and padding of sectors"
     )

@@ -12,8 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import with_evaluated
-from panelcast.functions.dates import MONTH_FORMATS, detect_month, has_shape, normalize_year
+from panelcast.functions.dates import (
+    MONTH_FORMATS,
+    detect_month,
+    has_shape,
+    normalize_year,
+    parse_month,
+)
 from panelcast.functions.headers import GRAINS, KEY_NAMES, column_position, target_position
+from panelcast.functions.numbers import coerce_target
 from panelcast.functions.text import normalize_sector, strip
 from panelcast.operators.ordering import number_in_groups
 from panelcast.operators.pieces import Ordering
@@ -79,11 +86,12 @@ def infer_column_types(opened: DataFrame) -> DataFrame:
     )
 
 
-def record_keys() -> list[Column]:
+def record_keys(month_format: str | None = None) -> list[Column]:
     """The cleaned month, year, sector and city of an exploded record."""
     raw = {key: field_at(F.col("fields"), F.col("key_at")[key]) for key in KEY_NAMES}
+    month = parse_month(raw["month"], month_format) if month_format else detect_month(raw["month"])
     return [
-        detect_month(raw["month"]).alias("month"),
+        month.alias("month"),
         normalize_year(raw["year"]).alias("year"),
         normalize_sector(raw["sector"]).alias("sector"),
         raw["city"].alias("city"),
@@ -140,6 +148,15 @@ def main_files(opened: DataFrame) -> DataFrame:
     return opened.groupBy("folder").agg(main).select("folder", status.alias("status"), "main.*")
 
 
+def main_reports(opened: DataFrame) -> DataFrame:
+    """``folder``, ``month``, ``sector`` and ``amount`` from the main files that have all three."""
+    mains = opened.where(F.col("role") == "main")
+    located = with_evaluated(mains, target_at=target_position(F.col("header")))
+    sound = located.dropna(subset=["key_at.month", "key_at.sector", "target_at"])
+    amount = coerce_target(field_at(F.col("fields"), F.col("target_at"))).alias("amount")
+    return explode_records(sound).select("folder", *record_keys(), amount).drop("year", "city")
+
+
 def describe(opened: DataFrame) -> DataFrame:
     """Every file without its records, but with its stem and size if it is a main or side file."""
     is_table, name = F.col("role").isin("main", "side"), F.col("file_name")

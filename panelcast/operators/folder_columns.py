@@ -11,6 +11,9 @@ from panelcast.operators.skew import lookup_table
 from panelcast.workspace import checkpoint
 
 PANEL_KEYS = ("month", "sector", "year")
+# The types of those keys and the target, and of the keys that a side file can add as columns.
+_PANEL_TYPES = ["date", "string", "int", "double"]
+_KEY_TYPES = {"year": "bigint", "city": "string"}
 
 
 def grain_has(key: str) -> Column:
@@ -27,12 +30,13 @@ def name_columns(mains: DataFrame, sides: DataFrame) -> DataFrame:
 
     Returns:
         ``folder``, the column's sortable ``place`` and final ``name``, the ``file_id`` and
-        position ``at`` that it comes from, if any, and whether it ``is_bridged``.
+        position ``at`` that it comes from, if any, whether it ``is_bridged``, and its ``type``
+        where that does not depend on its values.
     """
     panel = mains.select(
         "folder",
         F.posexplode(F.array(*map(F.lit, PANEL_KEYS), "target_column")).alias("at", "name"),
-    )
+    ).withColumn("type", F.get(F.lit(_PANEL_TYPES), "at"))
 
     def by_key(value: Callable[[str], Column]) -> Column:
         """``value`` of the key that the column holds; null if it holds none."""
@@ -40,17 +44,18 @@ def name_columns(mains: DataFrame, sides: DataFrame) -> DataFrame:
         return F.coalesce(*(F.when(is_here[key], value(key)) for key in KEY_NAMES))
 
     name = F.coalesce(by_key(F.lit), "delivered").alias("name")
+    key_type = by_key(lambda key: F.lit(_KEY_TYPES.get(key))).alias("type")
     delivered = (
         sides.select("*", F.posexplode("header").alias("at", "delivered"))
         .where(~by_key(grain_has).eqNullSafe(True))
-        .select("folder", "file_name", "file_id", "stem", "at", name)
+        .select("folder", "file_name", "file_id", "stem", "at", name, key_type)
     )
 
     # Each file by city asks for the bridge's city to come before it, unless that name is taken.
     bridged = (
         sides.where(grain_has("city"))
         .select("folder", "file_name")
-        .withColumns({"at": F.lit(-1), "name": F.lit("city")})
+        .withColumns({"at": F.lit(-1), "name": F.lit("city"), "type": F.lit(_KEY_TYPES["city"])})
     )
     # Nulls sort first, which puts the panel's columns before all, and the bridge before its file.
     place = F.struct("file_name", "file_id", "at")
@@ -79,10 +84,13 @@ def _settle_clashes(columns: DataFrame) -> DataFrame:
             .drop("folded", "holder")
         )
         if columns.where("renamed").count() == 0:
-            return columns.select("folder", "place", "name", "file_id", "at", "is_bridged")
+            return columns.select("folder", "place", "name", "type", "file_id", "at", "is_bridged")
 
 
-def headers(columns: DataFrame) -> DataFrame:
-    """Each folder's ``columns``: its names in order."""
-    in_order = F.sort_array(F.collect_list(F.struct("place", "name")))
-    return columns.groupBy("folder").agg(in_order["name"].alias("columns"))
+def headers(columns: DataFrame, inferred: DataFrame) -> DataFrame:
+    """Each folder's ``columns`` and their ``types``, given those ``inferred`` from its files."""
+    sources = inferred.select("file_id", (F.col("column_no") - 1).alias("at"), "inferred_type")
+    described = F.struct("place", "name", F.coalesce("type", "inferred_type").alias("type"))
+    in_order = F.sort_array(F.collect_list(described))
+    by_folder = columns.join(sources, ["file_id", "at"], "left").groupBy("folder")
+    return by_folder.agg(in_order["name"].alias("columns"), in_order["type"].alias("types"))

@@ -3,23 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.columns import stack
 from panelcast.operators.folder_columns import PANEL_KEYS
 from panelcast.operators.folder_tables import FolderTables
-from panelcast.sources.csv_text import csv_line
+from panelcast.parallel import run_together
+from panelcast.sources.csv_groups import DEFAULT_FILE_BYTES, read_csv_groups, write_csv_groups
+from panelcast.sources.csv_text import as_type, field_at
 from panelcast.sources.sinks import write_json, write_parquet
-from panelcast.workspace import checkpoint
+
+_PANEL = (*PANEL_KEYS, "target")
 
 
 def write_folder_tables(tables: FolderTables, output: str) -> DataFrame:
     """Write ``tables``, ``folders`` and ``problems`` under a path, and report on each folder."""
-    rows = write_parquet(tables.rows.sortWithinPartitions("folder"), f"{output}/tables")
-    folders = write_parquet(tables.folders, f"{output}/folders")
-    write_json(tables.problems, f"{output}/problems")
-
+    rows, folders, _ = run_together(
+        tables.rows.sparkSession,
+        lambda: write_parquet(tables.rows.sortWithinPartitions("folder"), f"{output}/tables"),
+        lambda: write_parquet(tables.folders, f"{output}/folders"),
+        lambda: write_json(tables.problems, f"{output}/problems"),
+    )
     totals = rows.groupBy("folder").agg(
         F.count("*").alias("n_rows"),
-        F.sum(F.size("side_values") + len(PANEL_KEYS) + 1).alias("filled"),
+        F.sum(F.size("side_values") + len(_PANEL)).alias("filled"),
         F.sum("target").alias("target_sum"),
     )
     built, n_rows, n_columns = F.col("status") == "ok", F.col("n_rows"), F.array_size("columns")
@@ -39,44 +43,50 @@ def write_folder_tables(tables: FolderTables, output: str) -> DataFrame:
 
 
 def read_folder_table(spark: SparkSession, output: str, folder: str) -> DataFrame:
-    """One folder's written table with its own columns; side values are text, as delivered."""
+    """One folder's written table with its own columns, each of the type that its file gave it."""
     of_folder = F.col("folder") == folder
     entry = spark.read.parquet(f"{output}/folders").where(of_folder).first()
     if entry is None or entry.status != "ok":
         raise ValueError(f"folder {folder} has no table: {entry.status if entry else 'unknown'}")
-    side_values = [F.col("side_values")[name] for name in entry.columns[len(PANEL_KEYS) + 1 :]]
+    sides = list(zip(entry.columns, entry.types))[len(_PANEL) :]
+    side_values = [as_type(F.col("side_values")[name], data_type) for name, data_type in sides]
     rows = spark.read.parquet(f"{output}/tables").where(of_folder)
-    return rows.select(*PANEL_KEYS, "target", *side_values).toDF(*entry.columns)
+    return rows.select(*_PANEL, *side_values).toDF(*entry.columns)
 
 
-def export_folder_tables(spark: SparkSession, output: str, rows_per_file: int = 1_000_000) -> None:
+def export_folder_tables(
+    spark: SparkSession, output: str, file_bytes: int = DEFAULT_FILE_BYTES
+) -> None:
     """Write the tables under ``output`` once more as CSV text, in ``csv/folder=NAME``.
 
     Every file has its folder's own header. A directory per folder is handy for people but hard
     on a file system, so this is a step of its own.
     """
-    rows = spark.read.parquet(f"{output}/tables")
-    sizes = rows.groupBy("folder").agg(F.ceil(F.count("*") / rows_per_file).alias("parts"))
     folders = spark.read.parquet(f"{output}/folders").where(F.col("status") == "ok")
-    folders = folders.join(sizes, "folder", "left").fillna({"parts": 1})
+    headers = folders.select("folder", F.col("columns").alias("header"))
+    panel = F.array(*(F.col(name).cast("string") for name in _PANEL))
+    side_names = F.slice("header", len(_PANEL) + 1, F.array_size("header"))
+    fields = F.concat(panel, F.transform(side_names, lambda name: F.col("side_values")[name]))
+    rows = spark.read.parquet(f"{output}/tables").join(headers, "folder")
+    records = rows.withColumn("fields", fields).withColumn("unit", F.xxhash64("fields"))
+    write_csv_groups(headers, records, "folder", ("month", "sector"), f"{output}/csv", file_bytes)
 
-    headers = folders.select(
-        "folder",
-        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-        csv_line(F.col("columns")).alias("line"),
-    )
-    panel = [F.col(name).cast("string") for name in (*PANEL_KEYS, "target")]
-    side_names = F.slice("columns", len(panel) + 1, F.array_size("columns"))
-    values = F.concat(F.array(*panel), F.transform(side_names, lambda n: F.col("side_values")[n]))
-    lines = rows.join(checkpoint(folders), "folder").select(
+
+def exported_cells(spark: SparkSession, output: str) -> DataFrame:
+    """The exported files read back: one row per target or side value, in the column of its type."""
+    types = spark.read.parquet(f"{output}/folders").select("folder", "types")
+    records = read_csv_groups(spark, f"{output}/csv", "folder").join(types, "folder")
+    fields, at = F.col("fields"), F.col("at")
+    cells = records.select("*", F.posexplode("types").alias("at", "column_type"))
+    return cells.where(at >= len(PANEL_KEYS)).select(
         "folder",
-        F.pmod(F.xxhash64("month", "sector"), F.col("parts")).alias("part"),
-        csv_line(values).alias("line"),
-        "month",
-        "sector",
+        fields[0].cast("date").alias("month"),
+        fields[1].alias("sector"),
+        (at + 1).alias("column_no"),
+        F.get("header", at).alias("column_name"),
+        "column_type",
+        *(
+            F.when(F.col("column_type") == t, as_type(field_at(fields, at), t)).alias(f"{t}_value")
+            for t in ("bigint", "double", "string")
+        ),
     )
-    # A header has no month, and nulls sort first.
-    files = stack([headers, lines]).repartition("folder", "part")
-    ordered = files.sortWithinPartitions("folder", "part", "month", "sector")
-    writer = ordered.select("folder", "part", "line").write.mode("overwrite")
-    writer.partitionBy("folder", "part").text(f"{output}/csv")

@@ -3,7 +3,8 @@
 Every folder has columns of its own, so side values travel in a map from column name to text.
 Side files of one grain are first combined with each other, which leaves one join per grain for
 the panels however many folders and files there are. All joins are on the folder *and* a key, so
-a large folder is spread over the cluster like any other table.
+a large folder is spread over the cluster like any other table, and a key that a side file repeats
+very often is salted.
 """
 
 from collections.abc import Collection, Sequence
@@ -13,9 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import stack
-from panelcast.functions.headers import GRAINS, KEY_NAMES, target_position
-from panelcast.functions.numbers import coerce_target
-from panelcast.operators import deliveries
+from panelcast.functions.headers import GRAINS, KEY_NAMES
+from panelcast.operators import deliveries, skew
 from panelcast.operators.folder_columns import PANEL_KEYS, grain_has, headers, name_columns
 from panelcast.operators.ordering import number_in_groups
 from panelcast.operators.panel import densify
@@ -23,7 +23,11 @@ from panelcast.operators.pieces import Ordering
 from panelcast.parallel import run_together
 from panelcast.sources.csv_files import MAIN_FILE
 from panelcast.sources.csv_text import explode_records, field_at
-from panelcast.workspace import checkpoint
+from panelcast.workspace import checkpoint, stored
+
+# Fine grains come first, so that the values which coarse ones repeat on every row are not shuffled.
+# The city comes last, since any other file may be the one that names it.
+_JOIN_ORDER = ("month_sector", "year_sector", "sector", "bridge", "month", "year", "city")
 
 
 @dataclass(frozen=True)
@@ -33,7 +37,7 @@ class FolderTables:
     Attributes:
         rows: ``folder``, ``month``, ``sector``, ``year``, ``target`` and the non-null
             ``side_values`` of every row of every table.
-        folders: Each ``folder`` with its ``status`` and, if that is ok, its ``columns``.
+        folders: Each ``folder`` with its ``status`` and, if ok, its ``columns`` and ``types``.
         problems: Each skipped file and failed folder with its ``reason``.
     """
 
@@ -43,10 +47,19 @@ class FolderTables:
 
 
 def merge_folders(
-    files: DataFrame, main_file: str = MAIN_FILE, exclude: Collection[str] = ()
+    files: DataFrame,
+    main_file: str = MAIN_FILE,
+    exclude: Collection[str] = (),
+    month_format: str | None = None,
+    shard_rows: int = skew.DEFAULT_SHARD_ROWS,
 ) -> FolderTables:
-    """Densify each folder's main file and attach its side files, apart from all other folders."""
-    opened = checkpoint(deliveries.open_files(files, main_file, exclude))
+    """Densify each folder's main file and attach its side files, apart from all other folders.
+
+    Args:
+        month_format: The strftime format of the side files' months; by default any common one.
+        shard_rows: How many side rows of one key a task takes.
+    """
+    opened = stored(deliveries.open_files(files, main_file, exclude), "decoded-files")
     described = deliveries.describe(opened)
     mains = checkpoint(deliveries.main_files(described))
     grains = deliveries.side_grains(described)
@@ -54,27 +67,37 @@ def merge_folders(
     sound = mains.where(F.col("status") == "ok")
     attached = checkpoint(grains.dropna(subset="grain").join(sound, "folder", "left_semi"))
     by_name = Ordering(("folder", "grain"), "file_name", ("file_id",))
-    rows, columns, ranked = run_together(
+    rows, columns, ranked, types = run_together(
         files.sparkSession,
-        lambda: _panels(opened, sound),
+        lambda: _panels(opened),
         lambda: name_columns(sound, attached),
         lambda: number_in_groups(attached, by_name, "rank"),
+        lambda: stored(deliveries.infer_column_types(opened.where("role = 'side'")), "types"),
     )
-    sides = checkpoint(_side_records(opened, _attachments(ranked, columns)))
-    combined = _combine_files(sides)
-
-    rows = _attach(rows, _bridge(sides, columns), ["sector"])
-    for grain, keys in GRAINS.items():
-        if grain == "city":
+    records = _side_records(opened, _attachments(ranked, columns), month_format)
+    sides = stored(records, "side-records")
+    combined = _combine_files(sides, shard_rows)
+    tables = {grain: combined.where(F.col("grain") == grain) for grain in GRAINS}
+    tables["bridge"] = _bridge(sides, columns)
+
+    for name in _JOIN_ORDER:
+        if name == "city":
             rows = rows.withColumn("city", F.col("side_values")["city"])
-        rows = _attach(rows, combined.where(F.col("grain") == grain), keys)
+        rows = _attach(rows, tables[name], GRAINS.get(name, ["sector"]), shard_rows)
     return FolderTables(
         rows.select("folder", *PANEL_KEYS, "target", "side_values"),
-        mains.select("folder", "status").join(headers(columns), "folder", "left"),
+        mains.select("folder", "status").join(headers(columns, types), "folder", "left"),
         _problems(described, grains, mains),
     )
 
 
+def folder_panels(opened: DataFrame) -> DataFrame:
+    """Each sound folder's panel for modelling: a repeated month and sector keeps the greatest."""
+    reports = deliveries.main_reports(opened).groupBy("folder", "month", "sector")
+    cells = stored(reports.agg(F.max("amount").alias("amount")), "folder-reports")
+    return densify(cells, within=["folder"]).drop("year")
+
+
 def _attachments(ranked: DataFrame, columns: DataFrame) -> DataFrame:
     """Per side file: its grain, its ``rank`` from 0 in that grain, and the columns ``added``."""
     by_file = columns.dropna(subset="file_id").groupBy("file_id")
@@ -87,11 +110,15 @@ def _bridge(sides: DataFrame, columns: DataFrame) -> DataFrame:
     """The distinct sector-city pairs of the folders that need them, as a side table by sector."""
     needed = sides.join(columns.where("is_bridged"), "folder", "left_semi")
     pairs = needed.select("folder", "sector", "city").dropna().distinct()
-    return pairs.withColumn("values", F.create_map(F.lit("city"), "city"))
+    values = F.create_map(F.lit("city"), "city")
+    return pairs.withColumns({"values": values, "origin": F.xxhash64("city")})
+
 
+def _side_records(opened: DataFrame, attachments: DataFrame, month_format: str | None) -> DataFrame:
+    """Each side record's cleaned keys, and its other non-null values under their final names.
 
-def _side_records(opened: DataFrame, attachments: DataFrame) -> DataFrame:
-    """Each side record's cleaned keys, and its other non-null values under their final names."""
+    Its ``origin`` tells it from the other records of its key, for salting.
+    """
 
     def entry(source: Column) -> Column:
         # Month and sector are always part of the grain, and a city stays as written.
@@ -103,12 +130,13 @@ def _side_records(opened: DataFrame, attachments: DataFrame) -> DataFrame:
     )
     return (
         explode_records(opened.join(attachments, "file_id"))
-        .select("*", *deliveries.record_keys())
-        .select("folder", "grain", "rank", *KEY_NAMES, values.alias("values"))
+        .select("*", *deliveries.record_keys(month_format))
+        .withColumn("origin", F.xxhash64("file_id", "record_no"))
+        .select("folder", "grain", "rank", *KEY_NAMES, "origin", values.alias("values"))
     )
 
 
-def _combine_files(sides: DataFrame) -> DataFrame:
+def _combine_files(sides: DataFrame, shard_rows: int) -> DataFrame:
     """One side table per folder and grain.
 
     Attaching two files by the same key is the same as attaching their full outer join. Files
@@ -118,35 +146,35 @@ def _combine_files(sides: DataFrame) -> DataFrame:
     key = F.struct(*(F.when(grain_has(k), F.col(k)).alias(k) for k in KEY_NAMES))
     for name in KEY_NAMES:
         sides = sides.where(F.col(name).isNotNull() | ~grain_has(name))
-    sides = sides.select("folder", "grain", key.alias("key"), "rank", "values")
+    sides = sides.select("folder", "grain", key.alias("key"), "rank", "origin", "values")
 
     pair = ["folder", "grain", "key", "rank"]
     for _ in range(highest_rank.bit_length()):
         even, odd = (
             sides.where(F.col("rank") % 2 == parity)
             .withColumn("rank", F.shiftright("rank", 1))
-            .withColumnRenamed("values", name)
+            .withColumnsRenamed({"values": name, "origin": f"{name}_origin"})
             for parity, name in enumerate(("even", "odd"))
         )
-        both = even.join(odd, pair, "full").select(*pair, _merged("even", "odd").alias("values"))
-        sides = checkpoint(both)
-    return sides.select("folder", "grain", "key.*", "values")
+        both = skew.full_join(even, odd, pair, shard_rows).withColumns(
+            {"values": _merged("even", "odd"), "origin": F.xxhash64("even_origin", "odd_origin")}
+        )
+        sides = stored(both.select(*pair, "origin", "values"), "side-records")
+    return sides.select("folder", "grain", "key.*", "origin", "values")
 
 
-def _panels(opened: DataFrame, sound: DataFrame) -> DataFrame:
+def _panels(opened: DataFrame) -> DataFrame:
     """The dense panel of each sound folder, still without side values."""
-    mains = opened.join(sound.select("file_id"), "file_id")
-    records = explode_records(mains.withColumn("target_at", target_position(F.col("header"))))
-    amount = coerce_target(field_at(F.col("fields"), F.col("target_at"))).alias("amount")
-    reports = records.select("folder", *deliveries.record_keys(), amount).drop("year", "city")
-    panels = densify(checkpoint(reports), within=["folder"]).withColumnRenamed("amount", "target")
+    reports = stored(deliveries.main_reports(opened), "folder-reports")
+    panels = densify(reports, within=["folder"]).withColumnRenamed("amount", "target")
     return panels.withColumn("side_values", F.lit(None).cast("map<string, string>"))
 
 
-def _attach(rows: DataFrame, side: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _attach(rows: DataFrame, side: DataFrame, keys: Sequence[str], shard_rows: int) -> DataFrame:
     on = ["folder", *keys]
-    joined = rows.join(side.select(*on, "values"), on, "left")
-    return joined.withColumn("side_values", _merged("side_values", "values")).drop("values")
+    joined = skew.left_join(rows, side.select(*on, "origin", "values"), on, shard_rows)
+    merged = joined.withColumn("side_values", _merged("side_values", "values"))
+    return merged.drop("origin", "values")
 
 
 def _merged(*maps: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from panelcast.columns import with_all_keys
+from panelcast.columns import stack, with_all_keys
 from panelcast.functions.text import column
 from panelcast.partitioning import estimated_bytes
 from panelcast.workspace import checkpoint
@@ -60,6 +60,14 @@ def left_join(
     return calm.unionByName(copied.join(sharded, [*keys, "_shard"]).drop("_shard"))
 
 
+def full_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], shard_rows: int = DEFAULT_SHARD_ROWS
+) -> DataFrame:
+    """``left.join(right, keys, "full")`` as two joins, so that any hot key can be split."""
+    unmatched = right.join(lookup_table(left, keys, F.count("*")), list(keys), "left_anti")
+    return stack([left_join(left, right, keys, shard_rows), unmatched])
+
+
 def _hot_keys(rows: DataFrame, keys: list[str], shard_rows: int) -> DataFrame | None:
     """The keys estimated to fill at least two shards, with their number of shards, or None."""
     share = min(1.0, _SAMPLES_PER_SHARD / shard_rows)

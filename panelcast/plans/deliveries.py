@@ -1,10 +1,13 @@
 """Jobs over ``csv_files``: the folders that local offices deliver, one row per file."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.operators import deliveries
-from panelcast.operators.folder_output import write_folder_tables
+from panelcast.ml.local_models import forecast_folders
+from panelcast.operators import deliveries, folder_output
 from panelcast.operators.folder_tables import merge_folders
+from panelcast.sources.csv_files import MAIN_FILE
 from panelcast.sources.tables import read_table
 from panelcast.workspace import new_folder
 
@@ -58,4 +61,27 @@ def side_file_grains(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_folder_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build and write a training table for every folder, and report its shape or its failure."""
     tables = merge_folders(read_table(spark, data_dir, "csv_files"), exclude=EXCLUDED_FILES)
-    return write_folder_tables(tables, output or new_folder(spark, "folder-tables"))
+    return folder_output.write_folder_tables(tables, output or new_folder(spark, "folder-tables"))
+
+
+def export_folder_tables(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    main_file: str = MAIN_FILE,
+    exclude: Collection[str] = EXCLUDED_FILES,
+    month_format: str | None = None,
+) -> DataFrame:
+    """Write every folder's training table as CSV, and read its values back with their types."""
+    output = output or new_folder(spark, "folder-tables")
+    files = read_table(spark, data_dir, "csv_files")
+    tables = merge_folders(files, main_file, exclude, month_format)
+    folder_output.write_folder_tables(tables, output)
+    folder_output.export_folder_tables(spark, output)
+    return folder_output.exported_cells(spark, output)
+
+
+def folder_forecasts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fit, test and save a linear forecaster for every folder, and forecast its coming month."""
+    files = read_table(spark, data_dir, "csv_files")
+    return forecast_folders(files, output or new_folder(spark, "folder-forecasts"))

@@ -7,28 +7,29 @@ import logging
 import re
 from collections.abc import Collection
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelcast.columns import stack
 from panelcast.functions.headers import KEY_NAMES
-from panelcast.functions.numbers import parse_integer, parse_number
 from panelcast.functions.text import WHITE_SPACE
+from panelcast.parallel import run_all
 from panelcast.sources import files
-from panelcast.sources.csv_text import closes_its_quotes, inferred_type, token_to_null
-from panelcast.workspace import checkpoint
+from panelcast.sources.csv_records import UnreadableCsv, read_records
+from panelcast.sources.csv_text import as_type, field_at, inferred_type, token_to_null
+from panelcast.sources.tables import small_table
+from panelcast.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
 MAIN_FILE = "new_house_transactions.csv"
 
-_PARSERS = {"bigint": parse_integer, "double": parse_number, "string": lambda text: text}
-
-
-class UnreadableCsv(ValueError):
-    """The file has no header, an unclosed quote, or a record longer than the header."""
+# Spark reads no file whose name starts with one of these, so such files are read from a copy.
+_HIDDEN = ("_", ".")
 
 
 @dataclass(frozen=True)
@@ -44,72 +45,39 @@ def read_csv(
     spark: SparkSession,
     path: str,
     schema: StructType | str | None = None,
-    multiline: bool = True,
     text_columns: Collection[str] = (),
+    place_column: str | None = None,
 ) -> DataFrame:
     """Read a CSV file, or a folder of parts, that has a header.
 
-    With a schema the file is read as it is, in one pass. Without one, names are stripped,
-    missing-value tokens become null, and a first pass over all values picks bigint, double or
-    string for each column. Key columns and ``text_columns`` always stay text, so that a sector
-    called 007 keeps its zeros.
+    Missing-value tokens become null. Without a schema, names are stripped, and all values of a
+    column decide between bigint, double and string. Key columns and ``text_columns`` always stay
+    text, so that a sector called 007 keeps its zeros.
 
     Args:
-        multiline: Whether quoted fields may hold line breaks. Spark cannot split such a file,
-            so turn this off for large files that have none.
+        place_column: The name of one more column, by which the records sort in file order.
     """
-
-    def reader(header: bool):
-        return spark.read.options(header=header, escape='"', multiLine=multiline)
-
-    if schema is not None:
-        return reader(header=True).csv(path, schema)
-
-    # In multi-line mode, Spark's look at the first record loses the escapes of a path.
-    first = reader(header=False).csv(path, multiLine=multiline and "\\" not in path).first()
-    names = [(name or "").strip(WHITE_SPACE) for name in first or ()]
-    if not any(names):
-        raise UnreadableCsv(f"{path} has no header")
-
-    # One field more than the header has shows up the records that are too long.
-    raw = reader(header=True).csv(path, ", ".join(f"f{i} string" for i in range(len(names) + 1)))
-    *values, surplus = (F.col(name) for name in raw.columns)
-    values = [token_to_null(value) for value in values]
-    too_long, *types = raw.agg(F.count(surplus), *map(inferred_type, values)).first()
-    if too_long:
-        raise UnreadableCsv(f"{path} has {too_long} records longer than its header")
-    if multiline and _ends_inside_quotes(spark, path):
-        raise UnreadableCsv(f"{path} has a quote that is never closed")
-
-    as_text = {name.lower() for name in text_columns}.union(*KEY_NAMES.values())
-    typed = [
-        value if name.lower() in as_text else _PARSERS[data_type](value)
-        for name, value, data_type in zip(names, values, types)
-    ]
-    return raw.select(typed).toDF(*_distinct_names(names))
-
-
-def _ends_inside_quotes(spark: SparkSession, path: str) -> bool:
-    """Whether a file was cut off in a quoted field, which Spark's reader takes for a long value.
-
-    Each line is read twice: as if it began outside quotes and as if it began inside. Where both
-    readings end alike, nothing earlier matters. From the last such line on, every line that
-    leaves a quote open flips the state.
-    """
-    line = F.col("value")
-    lines = checkpoint(
-        spark.read.text(path)
-        .where(line.contains('"'))
-        .select(
-            F.col("_metadata.file_path").alias("file"),
-            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-            (~closes_its_quotes(line)).alias("opens"),
-            (~closes_its_quotes(F.concat(F.lit('"'), line))).alias("stays_open"),
-        )
-    )
-    decisive = lines.where("opens = stays_open").groupBy("file").agg(F.max("place").alias("last"))
-    flips = lines.join(decisive, "file", "left").where("opens AND (last IS NULL OR place >= last)")
-    return not flips.groupBy("file").count().where("count % 2 = 1").isEmpty()
+    records = read_records(spark, path)
+    values = [field_at(F.col("fields"), F.lit(at)) for at in range(len(records.header))]
+    if schema is None:
+        names = [name.strip(WHITE_SPACE) for name in records.header]
+        as_text = {name.lower() for name in text_columns}.union(*KEY_NAMES.values())
+        undecided = [at for at, name in enumerate(names) if name.lower() not in as_text]
+        types = _infer_types(records.rows, undecided)
+        columns = [as_type(value, types.get(at, "string")) for at, value in enumerate(values)]
+    else:
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        names = fields.names
+        columns = [v.try_cast(field.dataType) for v, field in zip(values, fields, strict=True)]
+    if place_column:
+        names, columns = [*names, place_column], [*columns, "place"]
+    return records.rows.select(columns).toDF(*_distinct_names(names))
+
+
+def _infer_types(records: DataFrame, positions: list[int]) -> dict[int, str]:
+    cells = records.select(F.posexplode("fields")).where(F.col("pos").isin(positions))
+    found = cells.groupBy("pos").agg(inferred_type(token_to_null(F.col("col")))).collect()
+    return dict.fromkeys(positions, "double") | dict(found)
 
 
 def _distinct_names(names: list[str]) -> list[str]:
@@ -122,52 +90,77 @@ def _distinct_names(names: list[str]) -> list[str]:
 
 
 def read_csv_folder(
-    spark: SparkSession,
-    folder: str,
-    main_file: str = MAIN_FILE,
-    exclude: Collection[str] = (),
-    multiline: bool = True,
+    spark: SparkSession, folder: str, main_file: str = MAIN_FILE, exclude: Collection[str] = ()
 ) -> CsvFolder:
-    """Open each ``*.csv`` directly in a folder as a table. Only the main file has to be readable.
-
-    Spark reads no file whose name starts with an underscore or a dot; these are listed as
-    skipped.
-    """
+    """Open each ``*.csv`` directly in a folder as a table. Only the main file must be readable."""
     names = files.list_names(spark, folder)
     if main_file not in names:
         raise FileNotFoundError(f"{folder}/{main_file}")
 
-    def read(name: str) -> DataFrame:
-        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{folder}/{name}")
-        return read_csv(spark, literal, multiline=multiline)
-
-    sides, skipped = {}, {}
-    for name in names:
-        stem = name.removesuffix(".csv")
-        if stem == name or name == main_file:
-            continue
-        if name in exclude or name.startswith(("_", ".")):
-            skipped[stem] = "excluded" if name in exclude else "hidden"
-            continue
+    def read(name: str) -> DataFrame | str:
+        """A file's table, or the reason for skipping it."""
+        if name in exclude and name != main_file:
+            return "excluded"
+        path = f"{folder}/{name}"
+        if name.startswith(_HIDDEN):
+            files.copy(spark, path, path := f"{new_folder(spark, 'hidden')}/copy.csv")
         try:
-            sides[stem] = read(name)
+            return read_csv(spark, files.literal(path))
         except (UnreadableCsv, AnalysisException) as error:
-            log.warning("skipping side table %s: %s", stem, error)
-            skipped[stem] = "unreadable"
-    return CsvFolder(read(main_file), sides, skipped)
+            if name == main_file:
+                raise
+            log.warning("skipping side table %s: %s", name, error)
+            return "unreadable"
+
+    sides = [name for name in names if name.endswith(".csv") and name != main_file]
+    main, *results = run_all(spark, read, [main_file, *sides])
+    by_stem = {name.removesuffix(".csv"): result for name, result in zip(sides, results)}
+    skipped = {stem: result for stem, result in by_stem.items() if isinstance(result, str)}
+    return CsvFolder(main, {s: table for s, table in by_stem.items() if s not in skipped}, skipped)
 
 
 def read_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """One row of ``file_id``, ``folder``, ``file_name`` and ``content`` per file under ``root``.
 
-    Spark lists neither empty files nor those whose name starts with an underscore or a dot.
+    Empty files are included. Of names that start with an underscore or a dot, only the CSV files
+    directly in a folder are; the others are taken for the traces of other tools.
     """
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    relative = F.substr("path", F.lit(len(files.full_name(spark, root)) + 2))
-    parts = F.split(relative, "/", 2)
-    return found.where(relative.contains("/")).select(
-        F.xxhash64(relative).alias("file_id"),
+    root = files.full_name(spark, root)
+    found = _whole_files(spark, root)
+    # Spark lists empty files, but gives no row for them.
+    depth = _without_scheme(root).rstrip("/").count("/") + 1
+    names = (_without_scheme(unquote(uri)).split("/", depth)[-1] for uri in found.inputFiles())
+    listed = small_table(spark, [(name, "") for name in names], "name string, content string")
+    tables = [found, listed.join(found.select("name"), "name", "left_anti")]
+
+    if hidden := files.matching_files(spark, f"{files.literal(root)}/[^_.]*/[_.]*.csv"):
+        copies = new_folder(spark, "hidden")
+
+        def reveal(path: str) -> None:
+            folder, name = path.split("/")[-2:]
+            files.copy(spark, path, f"{copies}/{folder}/copy{name}")
+
+        run_all(spark, reveal, hidden)
+        own_name = F.regexp_replace("name", "/copy", "/")
+        tables.append(_whole_files(spark, copies).withColumn("name", own_name))
+
+    parts = F.split("name", "/", 2)
+    in_folders = stack(tables).where(F.col("name").contains("/"))
+    return in_folders.select(
+        F.xxhash64("name").alias("file_id"),
         F.get(parts, 0).alias("folder"),
         F.get(parts, 1).alias("file_name"),
+        "content",
+    )
+
+
+def _whole_files(spark: SparkSession, root: str) -> DataFrame:
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load(files.literal(root)).select(
+        F.substr("path", F.lit(len(root) + 2)).alias("name"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
     )
+
+
+def _without_scheme(path: str) -> str:
+    return re.sub(r"\A[^:/]+:(//[^/]*)?", "", path)

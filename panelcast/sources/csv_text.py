@@ -37,7 +37,8 @@ def _lines(text: Column) -> Column:
     return F.array_remove(lines, "")
 
 
-def _fields(line: Column) -> Column:
+def split_fields(line: Column) -> Column:
+    """The fields of one record, without their quotes."""
     closed = F.concat(line, F.lit(","))
     unquoted = F.zip_with(
         F.regexp_extract_all(closed, F.lit(_FIELD_PARTS), 1),
@@ -54,7 +55,7 @@ def decode_csv(documents: DataFrame, text: Column) -> DataFrame:
     longer than its header.
     """
     rows = F.col("_rows")
-    split = with_evaluated(documents, _rows=F.transform(_lines(text), _fields))
+    split = with_evaluated(documents, _rows=F.transform(_lines(text), split_fields))
     header = F.get(rows, 0)
     widths = F.transform(rows, lambda fields: F.array_size(fields))
     readable = F.array_max(widths) == F.array_size(header)
@@ -96,7 +97,13 @@ def inferred_type(value: Column) -> Column:
     return F.coalesce(F.get(names, F.max(width)), F.lit("double"))
 
 
-def csv_line(fields: Column) -> Column:
+def as_type(value: Column, data_type: str) -> Column:
+    """A value as the type that :func:`inferred_type` found for its column."""
+    parsers = {"bigint": parse_integer, "double": parse_number}
+    return parsers[data_type](value) if data_type in parsers else value
+
+
+def csv_line(fields: Column | str) -> Column:
     """An array of fields as one record, quoted where needed and with nulls left empty."""
 
     def encode(field: Column) -> Column:

@@ -1,6 +1,7 @@
 """Listing folders and keeping small JSON documents, on any file system that Spark can read."""
 
 import json
+import re
 import uuid
 from typing import Any
 
@@ -32,6 +33,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def literal(path: str) -> str:
+    """A path as a pattern that matches nothing else."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def matching_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The full names of the files that match a pattern, also those that Spark's readers hide."""
+    system, location = _locate(spark, pattern)
+    found = system.globStatus(location) or ()
+    return [entry.getPath().toString() for entry in found if entry.isFile()]
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    utilities = spark._jvm.org.apache.hadoop.fs.FileUtil
+    settings = spark._jsc.hadoopConfiguration()
+    utilities.copy(*_locate(spark, source), *_locate(spark, target), False, settings)
+
+
 def require_unused(spark: SparkSession, folder: str) -> None:
     """Refuse a folder that already holds something."""
     if list_names(spark, folder):

@@ -1,13 +1,18 @@
 """Building training tables from folders of CSV files. The defects are made up for the tests."""
 
 import json
+import random
 from contextlib import nullcontext
 from datetime import date
 from pathlib import Path
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from panelcast.cli import main
+from panelcast.ml.local_models import LocalForecasters
+from panelcast.operators import skew
 from panelcast.operators.dataset import build_dataset_from_folder
 from panelcast.operators.folder_output import (
     export_folder_tables,
@@ -15,17 +20,20 @@ from panelcast.operators.folder_output import (
     write_folder_tables,
 )
 from panelcast.operators.folder_tables import merge_folders
-from panelcast.plans.deliveries import build_folder_tables
+from panelcast.plans import deliveries
 from panelcast.sources.csv_files import MAIN_FILE, UnreadableCsv, read_csv, read_deliveries
+from panelcast.sources.csv_records import read_records
 from panelcast.sources.sinks import write_csv, write_json
 from panelcast.sources.tables import read_table, small_table
 from tests import by_hand
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, session_settings
 
 BOM = "\N{BYTE ORDER MARK}"
 MAIN = " Date ,Sector_ID,Amount New House Trans\n2021-11,A,5\n2021-11,007,x\n2022-01,a,7\n"
 OFFICE = {
     MAIN_FILE: MAIN,
+    ".dotted.csv": "year,dotted\n2021,yes\n",
+    "_scored.csv": "sector,scored\n007,12\n",
     "a_sales.csv": "month,sector,price\r\n2021/11,a,1.5\r\n202201,007,NA\r\n",
     "b_index.csv": "date,year,Price\n2022-01-15,2022.0,8\n",
     "c_plan.csv": "stat_year,sector_id,quota\n2021, A ,3\n",
@@ -90,24 +98,130 @@ def sides_as_text(rows):
     ]
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
-def test_all_delivered_folders_are_built_as_if_one_by_one(spark, request, tables):
-    data_dir, folders = request.getfixturevalue(tables), {}
+def delivered(spark, data_dir: str) -> dict[str, dict[str, str]]:
+    folders = {}
     for _, folder, name, content in rows_of(read_table(spark, data_dir, "csv_files")):
         folders.setdefault(folder, {})[name] = content
-    assert_same_rows(build_folder_tables(spark, data_dir), report_by_hand(folders))
+    return folders
+
+
+def as_table(spark, folders):
+    files = [(folder, *file) for folder, files in folders.items() for file in files.items()]
+    schema = "file_id bigint, folder string, file_name string, content string"
+    return small_table(spark, [(at, *file) for at, file in enumerate(files)], schema)
+
+
+def typed(value, data_type: str):
+    convert = {"bigint": int, "double": float}.get(data_type)
+    return convert(value) if convert and value is not None else value
+
+
+@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
+def test_all_delivered_folders_are_built_as_if_one_by_one(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    expected = report_by_hand(delivered(spark, data_dir))
+    assert_same_rows(deliveries.build_folder_tables(spark, data_dir), expected)
+
+
+def test_all_exported_values_come_back_in_their_types(spark, odd_dir):
+    cells = rows_of(deliveries.export_folder_tables(spark, odd_dir))
+    types = {(cell[0], cell[3]): cell[5] for cell in cells}
+    expected = []
+    for folder, files in delivered(spark, odd_dir).items():
+        _, header, rows = by_hand.folder_table(files)
+        for row in rows or ():
+            for number in range(4, len(header) + 1):
+                own = types[folder, number]
+                value = typed(row[number - 1], own)
+                slots = [value if own == kind else None for kind in ("bigint", "double", "string")]
+                expected.append((folder, *row[:2], number, header[number - 1], own, *slots))
+    assert set(types.values()) == {"bigint", "double", "string"}
+    assert_same_rows(cells, expected)
+
+
+def test_a_hot_key_of_a_hot_folder_is_salted_in_both_joins(spark, tmp_path, monkeypatch):
+    hot = {
+        MAIN_FILE: MAIN,
+        "a.csv": "sector,u\na,1\na,2\nelsewhere,3\n",
+        "b.csv": "sector,v\n007,0\n" + "".join(f"a,{n % 50}\n" for n in range(200)),
+    }
+    salted, find = [], skew._hot_keys
+
+    def spy(rows, keys, shard_rows):
+        found = find(rows, keys, shard_rows)
+        salted.extend([keys[1]] * (found is not None))
+        return found
+
+    monkeypatch.setattr(skew, "_hot_keys", spy)
+    tables = merge_folders(as_table(spark, {"hot": hot, "calm": FOLDERS["bridged"]}), shard_rows=20)
+    write_folder_tables(tables, str(tmp_path))
+    assert salted == ["grain", "sector"]
+    written = rows_of(read_folder_table(spark, str(tmp_path), "hot"))
+    assert_same_rows(sides_as_text(written), sides_as_text(by_hand.folder_table(hot)[2]))
+
+
+def forecasts_by_hand(folder: str, files: dict[str, str]):
+    _, _, rows = by_hand.folder_table({MAIN_FILE: files.get(MAIN_FILE)})
+    if not rows:
+        return
+    amounts = pd.DataFrame(rows).groupby([0, 1])[3].max().unstack()
+    past = pd.DataFrame([*amounts.to_numpy(), amounts.to_numpy()[0]]).shift()
+    features = [past, past.shift(2), *(sum(map(past.shift, range(n))) / n for n in (3, 6))]
+    x, y = np.nan_to_num(np.stack(features, axis=-1)), amounts.to_numpy()
+
+    def predict(months: int):
+        known, truth = x[:months].reshape(-1, 4), y[:months].ravel()
+        weights = np.linalg.lstsq(known - known.mean(0), truth - truth.mean(), 1e-11)[0]
+        return (x[months] - known.mean(0)) @ weights + truth.mean()
+
+    error = float(np.sqrt(np.mean((predict(len(y) - 1) - y[-1]) ** 2))) if len(y) > 1 else None
+    month = (amounts.index[-1] + pd.offsets.MonthBegin()).date()
+    for sector, prediction in zip(amounts.columns, predict(len(y)).tolist()):
+        yield folder, sector, month, prediction, y.size, error
+
+
+def test_every_folder_is_forecast_as_if_alone(spark, data_dir):
+    folders = delivered(spark, data_dir).items()
+    expected = [row for folder, files in folders for row in forecasts_by_hand(folder, files)]
+    assert_same_rows(deliveries.folder_forecasts(spark, data_dir), expected, 1e-6)
+
+
+def test_failed_folders_are_recorded_and_the_others_can_be_loaded(spark, tmp_path):
+    header = "month,sector,amount_new_house_transactions\n"
+    mains = {
+        "two months": MAIN,
+        "one row": f"{header}2021-01,a,4\n2021-01,a,6\n",
+        "empty": f"{header}soon,a,1\n",
+        "huge": f"{header}2021-01,a,1e308\n2021-02,a,1e308\n",
+        "torn": '"',
+    }
+    for folder, content in mains.items():
+        (tmp_path / "in" / folder).mkdir(parents=True)
+        (tmp_path / "in" / folder / MAIN_FILE).write_text(content)
+    main(["forecast-all", str(tmp_path / "in"), output := str(tmp_path / "out")])
+    expected = [row for f in list(mains)[:2] for row in forecasts_by_hand(f, {MAIN_FILE: mains[f]})]
+    assert_same_rows(spark.read.parquet(f"{output}/forecasts"), expected)
+    reasons = [("empty", "no_rows"), ("huge", "overflow"), ("torn", "no_main")]
+    assert_same_rows(spark.read.json(f"{output}/problems"), reasons)
+    loaded = LocalForecasters.load(spark, output).of("two months").forecast()
+    assert_same_rows(loaded.select("sector", "month", "prediction"), [r[1:4] for r in expected[:2]])
 
 
 def test_each_written_table_and_every_problem_can_be_read_back(spark, root, tmp_path):
     tables = merge_folders(read_deliveries(spark, str(root)), exclude=["old_prices.csv"])
     assert_same_rows(write_folder_tables(tables, str(tmp_path)), report_by_hand(FOLDERS))
 
-    export_folder_tables(spark, str(tmp_path), rows_per_file=3)
+    export_folder_tables(spark, str(tmp_path), file_bytes=150)
     for folder in ("office", "bridged", "many of one grain", "no records"):
         _, header, rows = by_hand.folder_table(FOLDERS[folder])
         written = read_folder_table(spark, str(tmp_path), folder)
         assert written.columns == header
-        assert_same_rows(written, sides_as_text(rows))
+        types = [data_type for _, data_type in written.dtypes]
+        assert_same_rows(written, [map(typed, row, types) for row in rows])
+        if folder == "office":
+            shown = ("dotted", "scored", "price", "year_b_index", "blank", "city")
+            expected = ["string", "bigint", "double", "bigint", "double", "string"]
+            assert [types[header.index(name)] for name in shown] == expected
 
         files = (tmp_path / "csv" / f"folder={folder}").glob("*/part-*")
         parts = [by_hand.csv_document(path.read_text("utf-8")) for path in files]
@@ -121,6 +235,7 @@ def test_each_written_table_and_every_problem_can_be_read_back(spark, root, tmp_
         spark.read.json(str(tmp_path / "problems")).select("folder", "file_name", "reason"),
         [
             ("office", "g_notes.csv", "no_key"),
+            ("office", "h_empty.csv", "unreadable"),
             ("office", "i_torn.csv", "unreadable"),
             ("office", "old_prices.csv", "excluded"),
             ("office", "readme.txt", "ignored"),
@@ -167,6 +282,32 @@ def test_a_file_is_refused_exactly_if_it_ends_inside_quotes(spark, tmp_path, rec
         assert read_csv(spark, str(tmp_path / "file.csv")).columns == ["a,", "b", "c"]
 
 
+@pytest.mark.parametrize("record", ["a,1,,LOST", "a,1,", '"a\n",1,,'])
+def test_a_record_longer_than_the_header_is_refused(spark, tmp_path, record):
+    (tmp_path / "file.csv").write_text(f"sector,v\n{record}\n")
+    with pytest.raises(UnreadableCsv, match="longer"):
+        read_csv(spark, str(tmp_path / "file.csv"))
+
+
+@pytest.mark.parametrize("line_breaks", [False, True])
+def test_a_file_is_read_by_several_tasks_as_a_plain_reader_reads_it(spark, tmp_path, line_breaks):
+    fields = ["a", "", " b ", '5" pipe', '"x,y"', '"""q"""', '"a"b', "c\rd", "é\\"]
+    long_field = '"' + 'line, ""quoted""\n\nplain\r\n' * 200 + '"'
+    fields += ['"\n"', '"x\r\n""\n"",y"', '",\n"'] * line_breaks
+    draw = random.Random(1)
+    lines = [",".join(draw.choices(fields, k=draw.randint(0, 3))) for _ in range(1500)]
+    lines.insert(700, long_field * line_breaks)
+    content = f'{BOM}\n"a",b,c\n' + "".join(line + draw.choice(["\n", "\r\n"]) for line in lines)
+    (tmp_path / "file.csv").write_bytes(content.encode())
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        records = read_records(spark, str(tmp_path / "file.csv"))
+    assert records.rows.select("place.split").distinct().count() > 5
+    rows = rows_of(records.rows.orderBy("place").select("fields"))
+    padded = [[field or None for field in [*fields, "", ""][:3]] for (fields,) in rows]
+    assert (records.header, padded) == by_hand.csv_document(content)
+
+
 def test_a_folder_without_its_main_file_is_refused(spark, root):
     with pytest.raises(FileNotFoundError, match=MAIN_FILE):
         build_dataset_from_folder(spark, str(root / "no main"))
@@ -192,11 +333,14 @@ def test_building_from_the_command_line(spark, root, tmp_path, capsys):
     options = ["--exclude", "old_prices.csv", "--on-duplicate", "most_complete"]
     main(["build", str(root / "office"), "--output", str(tmp_path / "one"), *options])
     assert "Amount New House Trans" in capsys.readouterr().out
-    written = read_csv(spark, str(tmp_path / "one")).select("month", "sector", "spend")
+    in_file_order = read_csv(spark, str(tmp_path / "one"), place_column="place").orderBy("place")
+    written = in_file_order.select("month", "sector", "spend")
     months = [(date(2021, 11, 1), 2), (date(2022, 1, 1), 4)]
     assert rows_of(written) == [
         (str(m), sector, spend) for m, spend in months for sector in ("007", "a")
     ]
 
-    main(["build-all", str(root), str(tmp_path / "all")])
+    main(["build-all", str(root), str(tmp_path / "all"), "--month-format", "%Y/%m"])
     assert "no_target" in capsys.readouterr().out
+    office = read_folder_table(spark, str(tmp_path / "all"), "office")
+    assert rows_of(office.selectExpr("max(price)", "max(Price_b_index)")) == [(1.5, None)]

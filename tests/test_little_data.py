@@ -34,6 +34,8 @@ def three_months(spark, tmp_path_factory) -> str:
     "job",
     [
         deliveries.build_folder_tables,
+        deliveries.export_folder_tables,
+        deliveries.folder_forecasts,
         panel.build_training_table,
         panel.sort_panel,
         features.fit_transform_features,
