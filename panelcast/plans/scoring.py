@@ -13,7 +13,7 @@ from panelcast.ml.trees import Boosting
 from panelcast.operators.panel import panel_tail
 from panelcast.plans.inputs import read_reports
 from panelcast.plans.panel import series_panel
-from panelcast.scoring import batches, jobs, requests
+from panelcast.scoring import batches, downloads, jobs, requests
 from panelcast.sources.tables import read_table, table_path
 from panelcast.workspace import new_folder
 
@@ -116,6 +116,16 @@ def score_csv_uploads(
     return scored.select("request_id", "record_no", "position", *sent, *_FEATURES, "prediction")
 
 
+def scored_upload_downloads(
+    spark: SparkSession, data_dir: str, model: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Write each CSV upload with its own columns and a prediction, and read every cell back."""
+    output = output or new_folder(spark, "downloads")
+    model = model or _publish(series_panel(spark, data_dir), LeastSquares())
+    jobs.score_csv_uploads(_log(spark, data_dir), model, output)
+    return downloads.cells(downloads.read_downloads(spark, output))
+
+
 def json_responses(
     spark: SparkSession, data_dir: str, model: str | None = None, output: str | None = None
 ) -> DataFrame:

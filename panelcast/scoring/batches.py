@@ -7,10 +7,11 @@ predictions are not fed back, so any number of batches is scored in one pass.
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from panelcast.columns import require_columns
 from panelcast.functions.dates import detect_month
-from panelcast.functions.numbers import finite, nan_to_null
+from panelcast.functions.numbers import finite, nan_to_null, parse_number
 from panelcast.functions.text import column, normalize_sector
 from panelcast.ml.forecaster import LABEL, Forecaster
 from panelcast.operators.features import Recipe, Series
@@ -25,6 +26,9 @@ YEAR_MONTH, SECTOR, AMOUNT = "year_month", "sector", "amount_new_house_transacti
 
 PREVIEW_ROWS = 10
 
+# Where a record stands in its file, which orders repeated months if there is no ``row_id``.
+_PLACE = "_place_in_file"
+
 
 def prepare_rows(rows: DataFrame) -> DataFrame:
     """Add the ``month`` named, the usable ``amount`` and ``to_predict`` to rows as sent.
@@ -34,7 +38,10 @@ def prepare_rows(rows: DataFrame) -> DataFrame:
     require_columns(rows, [YEAR_MONTH, SECTOR])
     if "batch_id" not in rows.columns:
         rows = rows.withColumn("batch_id", F.lit(0).cast("bigint"))
-    sent = column(AMOUNT).try_cast("double") if AMOUNT in rows.columns else F.lit(None)
+    sent = F.lit(None)
+    if AMOUNT in rows.columns:
+        is_text = isinstance(rows.schema[AMOUNT].dataType, StringType)
+        sent = parse_number(column(AMOUNT)) if is_text else column(AMOUNT).try_cast("double")
     return rows.withColumns(
         {
             "month": detect_month(F.col(YEAR_MONTH)),
@@ -76,7 +83,7 @@ def batch_features(
     piece_rows: int | None = DEFAULT_PIECE_ROWS,
 ) -> DataFrame:
     """Append features. A series is one batch and sector as written, by month and then ``order``."""
-    tiebreak = [order] if order in prepared.columns else []
+    tiebreak = [name for name in (order, _PLACE) if name in prepared.columns]
     series = Series(SECTOR, "month", tiebreak, piece_rows=piece_rows)
     return features_with_history(prepared, history, series, recipe, [batch])
 
@@ -105,11 +112,12 @@ def preview(scored: DataFrame, batch: str = "batch_id", order: str = "row_id") -
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """Rows to score from ``.csv``, from ``.json`` envelopes, or else from Parquet."""
     if path.endswith(".csv"):
-        return read_csv(spark, path, text_columns=[YEAR_MONTH])
+        return read_csv(spark, path, text_columns=[YEAR_MONTH], place_column=_PLACE)
     if path.endswith(".json"):
         envelopes = spark.read.json(path, multiLine=True, primitivesAsString=True, mode="FAILFAST")
         require_columns(envelopes, ["rows"])
-        return envelopes.select(F.inline("rows"))
+        records = envelopes.select("_metadata.file_path", F.posexplode("rows"))
+        return records.select("col.*", F.struct("file_path", "pos").alias(_PLACE))
     return spark.read.parquet(path)
 
 
@@ -140,6 +148,6 @@ def score_table(
 
     # The caller's own columns of these names step aside while scoring uses them.
     aside = {name: f"_sent_{name}" for name in ("month", LABEL)}
-    scored = score_rows(rows.withColumnsRenamed(aside), forecaster).drop(*aside)
+    scored = score_rows(rows.withColumnsRenamed(aside), forecaster).drop(*aside, _PLACE)
     restored = scored.withColumnsRenamed({moved: name for name, moved in aside.items()})
     return write_parquet(restored, f"{output_path}/scored")

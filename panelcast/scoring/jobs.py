@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from panelcast.ml.forecaster import LABEL, Forecaster
 from panelcast.scoring import requests
-from panelcast.scoring.batches import AMOUNT, SECTOR, YEAR_MONTH, position_in_batch, preview
-from panelcast.sources.sinks import write_csv, write_json
-from panelcast.workspace import checkpoint
+from panelcast.scoring.batches import SECTOR, YEAR_MONTH, position_in_batch, preview
+from panelcast.scoring.downloads import write_downloads
+from panelcast.sources.sinks import write_json
+from panelcast.workspace import checkpoint, stored
 
 
 def _score(decoded: DataFrame, model_path: str, output: str) -> tuple[DataFrame, DataFrame]:
     """The validated requests, and their scored records."""
     forecaster = Forecaster.load(decoded.sparkSession, model_path)
-    validated = checkpoint(requests.validate(decoded))
+    validated = stored(requests.validate(decoded), "requests")
     write_json(validated.select(*requests.OUTCOME_COLUMNS), f"{output}/outcomes")
     return validated, requests.score_requests(validated, forecaster)
 
@@ -41,17 +42,16 @@ def answer_json_requests(log: DataFrame, model_path: str, output: str) -> DataFr
 
 
 def score_csv_uploads(log: DataFrame, model_path: str, output: str) -> DataFrame:
-    """Write every uploaded row with its prediction to ``scored``, and a ``preview`` per upload.
+    """Write every upload with its own columns and the predictions, and a ``preview`` of each.
 
-    Uploads differ in their further columns, so these are written as JSON in ``other_columns``.
-    Returns the scored rows with their features.
+    See :mod:`panelcast.scoring.downloads` for the files. Returns the scored rows with features.
     """
-    _, scored = _score(requests.decode_csv_uploads(log, keep_fields=True), model_path, output)
-    scored = checkpoint(scored.withColumn("position", position_in_batch("request_id", "record_no")))
-    others = F.when(F.array_size("other_columns") > 0, F.to_json("other_columns"))
-    sent = [YEAR_MONTH, SECTOR, AMOUNT, others.alias("other_columns")]
-    write_csv(scored.select("request_id", "record_no", *sent, "prediction"), f"{output}/scored")
+    decoded = requests.decode_csv_uploads(log, keep_fields=True)
+    validated, scored = _score(decoded, model_path, output)
+    position = position_in_batch("request_id", "record_no")
+    scored = stored(scored.withColumn("position", position), "scored-records")
+    write_downloads(validated.where(F.col("status") == "ok"), scored, output)
     first = preview(scored, "request_id", "record_no")
     shown = ["request_id", "position", SECTOR, YEAR_MONTH, "prediction"]
     write_json(first.select(shown), f"{output}/preview")
-    return scored.drop("month", AMOUNT, "other_columns")
+    return scored.drop("month", "fields")

@@ -14,10 +14,11 @@ from panelcast.columns import stack, with_evaluated
 from panelcast.functions.dates import detect_month
 from panelcast.functions.numbers import parse_number
 from panelcast.ml.forecaster import LABEL, Forecaster
-from panelcast.partitioning import spread
+from panelcast.partitioning import estimated_bytes, spread
 from panelcast.scoring.batches import AMOUNT, SECTOR, YEAR_MONTH, batch_features
 from panelcast.sources.csv_text import decode_csv, field_at
 from panelcast.sources.json_text import decode_json, member_string, member_text
+from panelcast.workspace import stored
 
 # What the caller is told, by status.
 ERRORS = {
@@ -29,6 +30,8 @@ ERRORS = {
 
 _ABOUT = ("request_id", "received_at", "kind")
 _SENT = (YEAR_MONTH, SECTOR, AMOUNT)
+# From this size on, a look at the ids alone costs less than shuffling all bodies.
+LARGE_LOG_BYTES = 256 << 20
 
 OUTCOME_COLUMNS = (*_ABOUT, "status", "n_rows_input", "n_rows_pred", "error")
 
@@ -61,13 +64,8 @@ def _with_csv_content(requests: DataFrame, keep_fields: bool = False) -> DataFra
     at = {name: F.array_position("header", name).cast("int") - 1 for name in _SENT}
 
     def record(fields: Column) -> Column:
-        sent = {name: field_at(fields, at[name]) for name in _SENT}
-        if not keep_fields:
-            return _record(*sent.values())
-        named = F.transform("header", lambda name, i: F.create_map(name, F.get(fields, i)))
-        others = F.filter(named, lambda _, i: ~i.isin(*at.values()))
-        with_amount = _record(*sent.values()).withField(AMOUNT, sent[AMOUNT])
-        return with_amount.withField("other_columns", others)
+        read = _record(*(field_at(fields, at[name]) for name in _SENT))
+        return read.withField("fields", fields) if keep_fields else read
 
     content = _content(F.transform("records", record), lambda name: at[name] >= 0)
     decoded = decode_csv(requests, F.when(F.col("kind") == "csv", F.col("body")))
@@ -76,7 +74,13 @@ def _with_csv_content(requests: DataFrame, keep_fields: bool = False) -> DataFra
 
 def _distinct(log: DataFrame, kind: str | None = None) -> DataFrame:
     wanted = log if kind is None else log.where(F.col("kind") == kind)
-    return spread(wanted.dropDuplicates(["request_id"]))
+    if estimated_bytes(wanted) < LARGE_LOG_BYTES or not wanted.inputFiles():
+        return spread(wanted.dropDuplicates(["request_id"]))
+    counts = wanted.groupBy(F.col("request_id").alias("_repeated")).count()
+    repeated = stored(counts.where("count > 1").drop("count"), "repeated-requests")
+    same_id = F.col("request_id").eqNullSafe(F.col("_repeated"))
+    once = wanted.join(repeated, same_id, "left_semi").dropDuplicates(["request_id"])
+    return wanted.join(repeated, same_id, "left_anti").unionByName(once)
 
 
 def decode_requests(log: DataFrame) -> DataFrame:
@@ -98,10 +102,10 @@ def decode_csv_uploads(log: DataFrame, keep_fields: bool = False) -> DataFrame:
     """:func:`decode_requests` for the CSV uploads alone.
 
     Args:
-        keep_fields: Also give each record its amount as sent, and in ``other_columns`` its
-            remaining fields, each under its name.
+        keep_fields: Also keep each upload's ``header``, and each record's ``fields`` as sent.
     """
-    return _with_csv_content(_distinct(log, "csv"), keep_fields).select(*_ABOUT, "csv.*")
+    decoded = _with_csv_content(_distinct(log, "csv"), keep_fields)
+    return decoded.select(*_ABOUT, "csv.*", *["header"] * keep_fields)
 
 
 def validate(decoded: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Scoring with a saved forecaster. The requests, sound and damaged, are made up for the tests."""
 
+import csv
 import json
 from datetime import datetime
 
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from panelcast.cli import main
 from panelcast.plans import refresh_sql, scoring, scoring_sql
 from panelcast.plans.forecasting import FEATURES
+from panelcast.scoring import jobs, requests
 from panelcast.scoring.batches import AMOUNT, score_table
-from panelcast.sources.csv_files import read_csv
-from panelcast.sources.tables import STREAM_SCHEMAS, small_table
+from panelcast.scoring.downloads import download
+from panelcast.sources.tables import STREAM_SCHEMAS, read_table, small_table
 from tests import by_hand
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
@@ -106,17 +108,83 @@ def test_answers_outcomes_and_previews_are_written(spark, next_is_one_more, tmp_
         outcomes.select("request_id", "status", "n_rows_input", "n_rows_pred"),
         [(3, "ok", 2, 1), (4, "ok", 12, 12), (5, "malformed", None, None)],
     )
-    written = read_csv(spark, str(tmp_path / "csv/scored"), text_columns=[AMOUNT])
-    assert_same_rows(
-        written.where("request_id = 3").select(AMOUNT, "other_columns", "prediction"),
-        [("1e1", '[{"note":"x,y"}]', 81.0), (None, '[{"note":""}]', 11.0)],
+    assert download(spark, str(tmp_path / "csv"), 3) == (
+        f'note,sector,year_month,{AMOUNT},prediction\n"x,y",a,2020-09,1e1,81.0\n,a,2020-10,,11.0\n'
     )
+    with pytest.raises(ValueError, match="not an accepted upload"):
+        download(spark, str(tmp_path / "csv"), 5)
     preview = spark.read.json(str(tmp_path / "csv/preview")).where("request_id = 4")
     assert_same_rows(
         preview.select("position", "year_month"), [(n, f"2021-{n}") for n in range(1, 11)]
     )
 
 
+def uploads(spark, *bodies):
+    log = [(at, datetime(2025, 1, 1), "csv", body) for at, body in enumerate(bodies)]
+    return small_table(spark, log, STREAM_SCHEMAS["scoring_requests"])
+
+
+def test_a_plain_reader_finds_each_uploaded_column_by_its_name(spark, next_is_one_more, tmp_path):
+    noted = 'year_month,sector,note\n2020-09,a," two\nlines, ""é"" "\n2020-09,b\n'
+    guessed = "prediction,sector,owner,year_month\nhigh,a,me,2020-09\n"
+    jobs.score_csv_uploads(uploads(spark, noted, guessed, noted), next_is_one_more, str(tmp_path))
+    files, records = list(tmp_path.glob("scored/*/*/part-*")), []
+    for path in files:
+        with path.open(newline="", encoding="utf-8") as file:
+            records += csv.DictReader(file)
+    found = {(record.pop("request_id"), record.pop("position")): record for record in records}
+    first = {"year_month": "2020-09", "sector": "a", "prediction": "81.0"}
+    assert len(files) == 2 and len(found) == 5
+    assert found["0", "1"] == found["2", "1"] == first | {"note": ' two\nlines, "é" '}
+    assert found["0", "2"] == first | {"sector": "b", "note": "", "prediction": "1.0"}
+    assert found["1", "1"] == first | {"owner": "me"}
+
+
+def test_files_and_uploads_score_alike(spark, next_is_one_more, tmp_path):
+    sent = [("2020-09", "9"), ("2020-09", "5"), ("2020-10", "12d"), ("2020-11", "")]
+    body = f"year_month,sector,{AMOUNT}\n" + "".join(f"{m},a,{amount}\n" for m, amount in sent)
+    rows = [{"year_month": month, "sector": "a", AMOUNT: amount} for month, amount in sent]
+    (tmp_path / "in.csv").write_text(body)
+    (tmp_path / "in.json").write_text(json.dumps({"rows": rows}))
+    results = [jobs.score_csv_uploads(uploads(spark, body), next_is_one_more, f"{tmp_path}/upload")]
+    for kind in ("csv", "json"):
+        paths = f"{tmp_path}/in.{kind}", f"{tmp_path}/{kind}"
+        results.append(score_table(spark, next_is_one_more, *paths))
+    months = (month for month, _ in sent)
+    expected = list(zip(months, (False, False, True, True), (81.0, 10.0, 6.0, 1.0)))
+    for result in results:
+        assert_same_rows(result.select("year_month", "to_predict", "prediction"), expected)
+
+
+def test_downloads_hold_every_uploaded_cell_and_its_records_prediction(spark, data_dir):
+    known = run_sql(refresh_sql.REQUEST_PREDICTIONS, data_dir).to_pylist()
+    known = {(row["request_id"], row["record_no"]): row["prediction"] for row in known}
+    found = {row[:3]: row[3:] for row in rows_of(scoring.scored_upload_downloads(spark, data_dir))}
+    log = read_table(spark, data_dir, "scoring_requests").where("kind = 'csv'")
+    for request_id, body in set(rows_of(log.select("request_id", "body"))):
+        status, sent = by_hand.request("csv", body)
+        if status != "ok":
+            continue
+        header, records = by_hand.csv_document(body)
+        header += ["prediction"] * ("prediction" not in header)
+        order = sorted(range(len(sent)), key=lambda n: (sent[n][1], by_hand.month(sent[n][0])))
+        for position, n in enumerate(order, 1):
+            for at, name in enumerate(header):
+                *cell, prediction = found.pop((request_id, position, at + 1))
+                if at == header.index("prediction"):
+                    assert cell == [name, None] and prediction is not None
+                    assert prediction == pytest.approx(known.get((request_id, n + 1), prediction))
+                else:
+                    assert (*cell, prediction) == (name, records[n][at], None)
+    assert not found
+
+
+def test_a_large_log_loses_its_copies_without_shuffling_all_bodies(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(requests, "LARGE_LOG_BYTES", 0)
+    statuses = scoring.validate_requests(spark, odd_dir)
+    assert_matches_sql(statuses, scoring_sql.REQUEST_STATUSES, odd_dir)
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [
