@@ -160,8 +160,8 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
         "is_named": forest.of_nodes(lambda node: bool(node.names))[element],
     }
 
-    # A wrapper such as <form> or <div class="sidebar-left"> names boilerplate, but holds the article
-    # as well; an article's own header names boilerplate, but holds the headline.
+    # A wrapper such as <form> or <div class="sidebar-left"> names boilerplate, but holds the
+    # article as well; an article's own header names boilerplate, but holds the headline.
     cues = forest.of_nodes(lambda node: _cue_bits(node.tag, node.names))
     says_content = (cues > 0) & (cues >> len(CONTENT_CUES) == 0)
     is_wrapper = has_title & ((share > 0.5) & (runs > 2) | has_article)

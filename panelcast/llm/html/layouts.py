@@ -202,7 +202,8 @@ class _Site(random.Random):
 
     def part(self, kind: str, inner: str) -> str:
         """One part of the page, told by its tag, by its class, by both or by neither."""
-        tag = self.choice(_SEMANTIC_TAGS.get(kind, ["div"])) if self.chance(self.semantic) else "div"
+        tags = _SEMANTIC_TAGS.get(kind, ["div"])
+        tag = self.choice(tags) if self.chance(self.semantic) else "div"
         pattern = self.choice(("{}", "{}", "{}", "site-{}", "{}-area", "post-{}", "{}-content"))
         name = self.named(pattern.format(self.choice(_CUES[kind])))
         if tag not in ("div", "section", "p") and self.chance(0.6):

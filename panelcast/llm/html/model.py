@@ -46,5 +46,5 @@ class NodeClassifier:
 
     @classmethod
     def bundled(cls) -> "NodeClassifier":
-        """What ``training.train`` makes of ``layouts.generated_pages``, both with their defaults."""
+        """What ``training.train`` makes of ``layouts.generated_pages``, with their defaults."""
         return cls(json.loads(files(__package__).joinpath("trees.json").read_bytes()))

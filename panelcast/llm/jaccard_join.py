@@ -164,7 +164,7 @@ def _with_texts(candidates: DataFrame, nodes: DataFrame, texts: DataFrame) -> Da
 
 
 def _verify(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each linked node of each tile: the rows it ``links`` to there, and a connected ``root``."""
+    """Per linked node and tile: how many rows it ``links`` to there, and a connected ``root``."""
 
     def verify(batches):
         for batch in _whole_tiles(batches):

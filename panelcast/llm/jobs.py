@@ -94,7 +94,7 @@ def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     secret = spark.conf.get(SECRET_SETTING, _TRIAL_SECRET)
     if secret == _TRIAL_SECRET:
-        warnings.warn(f"{SECRET_SETTING} is not set: these pseudonyms protect nothing", stacklevel=2)
+        warnings.warn(f"{SECRET_SETTING} is not set: pseudonyms protect nothing", stacklevel=2)
     texts = pseudonyms.pseudonymize(read_table(spark, data_dir, "documents"), secret)
     return texts.select(
         "doc_id",

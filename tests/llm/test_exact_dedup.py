@@ -32,7 +32,7 @@ def test_names_tell_apart_texts_that_share_most_blocks(spark):
 
 
 def test_odd_rows_are_each_reported_and_one_of_each_text_stays(spark):
-    rows = [*odd_rows(), (1, "a\xa0"), (2, "A"), (None, " a"), (3, "a "), (None, "only"), (None, "only")]
+    rows = [*odd_rows(), (1, "a\xa0"), (2, "A"), (None, " a"), (3, "a "), *[(None, "only")] * 2]
     table, expected = documents(spark, rows), by_hand(rows)
     assert_same_rows(exact_dedup.find_copies(table, 50_000), [line[:-1] for line in expected])
     kept = exact_dedup.drop_copies(table, 200_000)

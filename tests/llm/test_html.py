@@ -30,8 +30,8 @@ REMARK = f"<p>I crossed it every day for years, {prose(3, 70)}.</p>"
 LAYOUTS = {
     "semantic": f"""<header><h1><a href=/>Daily</a></h1><nav>{LINKS}</nav></header>
         <main><article><header>{TITLE}</header>{FIRST}<aside>{REMARK}</aside>{REST}</article>
-        <section id=comments><h2>Comments</h2>{f"<article><b>Ann</b>{REMARK}</article>" * 9}</section>
-        </main><footer><p>&copy; Daily. All rights reserved.</p></footer>""",
+        <section id=comments><h2>Comments</h2>{f"<article><b>Ann</b>{REMARK}</article>" * 9}
+        </section></main><footer><p>&copy; Daily. All rights reserved.</p></footer>""",
     "classes": f"""<div class=cookie-banner><p>We use cookies to improve this site.</p>
         <button>Accept</button></div><div id=topMenu>{LINKS}</div><div class="page has-sidebar">
         <div class=post>{TITLE}<div class=entry-content>{FIRST}<div class=ad>Buy boats today.</div>

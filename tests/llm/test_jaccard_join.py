@@ -55,7 +55,8 @@ def planted_rows() -> list[tuple]:
 
 
 def test_words_hash_alike_exactly_if_they_are_equal():
-    texts = [*ODD_TEXTS, *("x" * n for n in range(30)), "aaaaaaaabbbbbbbbcccccccc A aaaaaaaaccccccccbbbbbbbb"]
+    swapped_parts = "aaaaaaaabbbbbbbbcccccccc A aaaaaaaaccccccccbbbbbbbb"
+    texts = [*ODD_TEXTS, *("x" * n for n in range(30)), swapped_parts]
     hashed = hash_words([(text or "").encode() for text in texts])
     own = [word for text in texts for word in words(text)]
     assert np.diff(hashed.offsets).tolist() == [len(words(text)) for text in texts]

@@ -40,7 +40,8 @@ def test_each_bin_is_the_fullest_that_holds_the_longest_piece(seed):
 def test_the_plan_beats_best_fit_decreasing_and_does_not_grow_with_the_counts():
     # Best fit decreasing puts 5 with 4, and needs a third bin.
     assert sum(bins for _, bins in packing.plan_bins({5: 1, 4: 1, 3: 3, 2: 1}, 10)) == 2
-    assert len(list(packing.plan_bins({length: 10**12 + length for length in range(1, 65)}, 64))) < 99
+    trillions = {length: 10**12 + length for length in range(1, 65)}
+    assert len(list(packing.plan_bins(trillions, 64))) < 99
 
 
 def test_odd_documents_can_be_read_back_from_their_sequences(spark):
