@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences, with the operators of ``panelcast.llm``.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder that also holds
-``labels`` and ``benchmark``. All but the last return the rows that they keep, unchanged and with all
-their columns. A null text counts as empty, null and repeated ids are allowed, and no documents give
-no rows.
+``labels`` and ``benchmark``. All but the last return the rows that they keep, unchanged and with
+all their columns. A null text counts as empty, null and repeated ids are allowed, and no documents
+give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +48,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each written as Parquet to the shared folder and reread."""
+    """Apply the stages to ``documents``, each written to the shared folder as Parquet."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
