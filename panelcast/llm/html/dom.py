@@ -69,7 +69,7 @@ def parse(html: str, marker: str | None = None) -> list[Node]:
     to single spaces. Text is ``marked`` if the nearest element around it that has the attribute
     ``marker`` does not set it to "false".
     """
-    outline, position = _Outline(marker), int(html.startswith("﻿"))
+    outline, position = _Outline(marker), int(html.startswith("\N{BYTE ORDER MARK}"))
     while found := _MARKUP.search(html, position):
         outline.add_text(html[position : found.start()])
         position = found.end()
@@ -107,7 +107,7 @@ class _Outline:
     def add_text(self, text: str) -> None:
         if text and not self._open[-1].hidden:
             if "&" in text:
-                text = unescape(_OVERLONG_REFERENCE.sub("�", text))
+                text = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
             self._run.append(text)
             if self._open[-1].linked:
                 self._link_chars += len(text.strip())

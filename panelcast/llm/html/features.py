@@ -149,7 +149,10 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
         features |= {f"{name}_{key}": values[relative] for key, values in subtree.items()}
     features |= {f"is_{name}": marks[element] for name, marks in is_a.items() if name != "text"}
     sibling_links = forest.among_children(subtree["link_density"]) / children
+    look_alike = _look_alike_share(forest)
     features |= {
+        "look_alike_share": look_alike[element],
+        "parent_look_alike_share": look_alike[parent],
         "sibling_link_density": sibling_links[parent],
         "sibling_chars": (forest.chars / children)[parent],
         "share_of_parent": forest.chars[element] / chars[parent],
@@ -204,10 +207,20 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
     # A node's branch is the largest part of the page around it that holds neither of the two.
     on_path = holds_anchor | holds_title
     branch = forest.nearest(on_path | on_path[forest.parent])
-    features |= {f"branch_{key}": values[branch] for key, values in subtree.items()}
+    described = [*subtree, "look_alike_share", "is_named", "is_list", "is_quote", "is_table"]
+    features |= {f"branch_{key}": features[key][branch] for key in described}
     return features
 
 
+def _look_alike_share(forest: Forest) -> np.ndarray:
+    """The share of the text beside a node that lies in siblings of the same tag and names."""
+    looks: dict[tuple, int] = {}
+    keys = ((parent, n.tag, n.names) for parent, n in zip(forest.parent.tolist(), forest.nodes))
+    look = np.array([looks.setdefault(key, len(looks)) for key in keys])
+    alike = np.bincount(look, forest.chars)[look] - forest.chars
+    return alike / np.maximum(forest.chars[forest.parent] - forest.chars, 1)
+
+
 def feature_matrix(forest: Forest, names: Sequence[str]) -> np.ndarray:
     """The named features, one row each, with a column for every node that holds text."""
     features, with_text = node_features(forest), forest.chars > 0

@@ -46,6 +46,13 @@ def make_page(seed: int) -> str:
     return _Site(seed).page()
 
 
+def _if_distinct(inset: str) -> str:
+    """An inset of an article, unless not even a reader could tell it from the text around it."""
+    opening = inset.partition(">")[0]
+    is_told = "class=" in opening or not opening.startswith(("<div", "<section", "<p"))
+    return inset if is_told or inset.count("<a ") > 1 or "<input" in inset else ""
+
+
 class _Site(random.Random):
     def __init__(self, seed: int):
         super().__init__(seed)
@@ -57,6 +64,7 @@ class _Site(random.Random):
         self.punctuated = self.choice((0, 0.7, 0.95, 1, 1))
         self.linked = self.choice((0, 0, 0.1, 0.4))
         self.clutter = self.choice((0.15, 0.6, 1, 1.4))
+        self.opaque = self.choice((0, 0.5, 1))
         self.nesting = self.choice((0, 0.15, 0.4))
 
     def page(self) -> str:
@@ -87,12 +95,12 @@ class _Site(random.Random):
         tag = self.choice(("h1",) * 7 + ("h2", "h2", "div", ""))
         name = self.choice(("", "", "", "title", "headline", "entry-title", self.words(1, 1)))
         title = self.element(tag, self.words(1, 12) + self.choice(("", ".")), name) if tag else ""
-        title += self.sometimes(0.25, self.byline)
+        title += _if_distinct(self.sometimes(0.25, self.byline))
         if self.chance(0.2):
             title = self.element(self.choice(("header", "div")), title, self.named("entry-header"))
         blocks = [self.block() for _ in range(self.choice((1, 1, 2, 3, 4, 6, 9, 14, 24)))]
         for inset in (self.advert, self.advert, self.related, self.form, self.notice, self.sidebar):
-            blocks.insert(self.randint(0, len(blocks)), self.sometimes(0.09, inset))
+            blocks.insert(self.randint(0, len(blocks)), _if_distinct(self.sometimes(0.1, inset)))
         if self.chance(0.15):
             size, tag = self.randint(1, 4), self.choice(("section", "div"))
             groups = ("".join(blocks[i : i + size]) for i in range(0, len(blocks), size))
@@ -101,8 +109,8 @@ class _Site(random.Random):
         if self.chance(0.4):
             name = self.named(self.choice(("entry-content", "article-body", "text", "content")))
             body = self.wrapped(self.element("div", body, name))
-        tail = self.sometimes(0.15, self.byline) + self.sometimes(0.2, self.related)
-        tail += self.sometimes(0.06, self.footer) + self.sometimes(0.15, self.comments)
+        endings = (self.byline, self.related, self.footer, self.comments)
+        tail = "".join(_if_distinct(self.sometimes(0.15, ending)) for ending in endings)
         if self.chance(0.1):
             return f"<span {MARKER}>{title}{body}<br></span>{tail}"
         if self.chance(0.12):
@@ -127,7 +135,8 @@ class _Site(random.Random):
                 def row() -> str:
                     return "<tr>" + self.several(width, width, lambda: f"<td>{self.prose(longest)}")
 
-                return f"<table>{self.several(1, 5, row)}</table>"
+                table = f"<table>{self.choice(('', '<tbody>'))}{self.several(1, 5, row)}</table>"
+                return self.wrapped(table)
         text = self.prose(self.paragraph_words if self.chance(0.8) else 5, self.linked)
         if self.paragraph_tag == "br":
             return f"{text}<br>"
@@ -212,7 +221,7 @@ class _Site(random.Random):
         return self.element(tag, inner if tag == "p" else self.wrapped(inner), name, mark)
 
     def named(self, name: str) -> str:
-        return name if self.chance(self.telling) else self.choice(("", "x", self.words(1, 1)))
+        return name if self.chance(self.telling) else self.words(1, 1) * self.chance(self.opaque)
 
     def element(self, tag: str, inner: str, name: str = "", mark: str = "") -> str:
         named = f' class="{name}"' if name else ""
