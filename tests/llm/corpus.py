@@ -22,8 +22,8 @@ ODD_TEXTS = [
     " \t\n",
     "--- *** ---",
     "a",
-    "Ünïcödé ÀÉ straße İ K 漢字 😀😀 é ́x ΟΔΟΣ",
-    "it's  two   spaces \n\n and  hard  ones　\n too ",
+    "Ünïcödé ÀÉ straße İ \N{KELVIN SIGN} 漢字 😀😀 e\u0301 \u0301x ΟΔΟΣ",
+    "it's  two   spaces \n\n and\xa0  hard\u2003  ones\u3000\n too ",
     "a <|endoftext|> inside<|endoftext|>\x00 1,234.5\r\n",
 ]
 

@@ -28,7 +28,8 @@ def own_ids(encoder: Encoder, texts: list) -> list[list[int]]:
 
 
 def hard_texts(seed: int) -> list[str]:
-    parts = [*" " * 4, *"\n\n\t\r\x1c\x85\xa0 　᠎́'.,7aBsΣİ漢😀à", "'ll", "<|endoftext|>"]
+    spaces = "    \n\n\t\r\x1c\x85\xa0\u2003\u2028\u3000\u180e"
+    parts = [*spaces, *"\u0301'.,7aBsΣİ漢😀à", "'ll", "<|endoftext|>"]
     draw = random.Random(seed)
     return ["".join(draw.choices(parts, k=draw.randint(0, 25))) for _ in range(1500)]
 
