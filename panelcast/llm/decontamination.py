@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from panelcast.columns import stack
 from panelcast.functions.text import column
 from panelcast.llm.arrays import offsets_of
-from panelcast.llm.documents import row_key, text_bytes, with_keys
+from panelcast.llm.documents import keep_where, row_key, text_bytes, with_keys
 from panelcast.llm.tasks import text_function
 from panelcast.llm.words import split_words, word_bounds
 from panelcast.operators.skew import lookup_table
@@ -24,8 +24,8 @@ from panelcast.partitioning import spread
 from panelcast.workspace import stored
 
 DEFAULT_WINDOW = 10
-# How much benchmark text is broadcast for one automaton, which takes about 400 times that memory
-# in each task. A larger benchmark is searched for in parts, one scan each, with the same result.
+# How much benchmark text is broadcast for one automaton, which takes some hundred times that much
+# memory in each task. A larger benchmark is sought in parts, one scan each, with the same result.
 DEFAULT_AUTOMATON_TEXT_BYTES = 1 << 20
 
 _SPANS = "array<struct<first_word: bigint, end_word: bigint, start: bigint, end: bigint>>"
@@ -110,11 +110,11 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which ``find_contamination`` hits no word, with all their columns."""
     first, *further = _scans(benchmark, fields, window, automaton_text_bytes)
-    clean = spread(documents)
+    clean = documents
     for scan in further:
         hits = documents.where(F.size(scan["spans"]) > 0).select(row_key()).distinct()
         clean = with_keys(clean, stored(hits, "contaminated"), "left_anti")
-    return clean.where(F.size(first["spans"]) == 0)
+    return keep_where(clean, F.size(first["spans"]) == 0)
 
 
 def _scans(

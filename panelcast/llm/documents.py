@@ -5,6 +5,8 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.columns import with_evaluated
+from panelcast.partitioning import spread
 from panelcast.workspace import stored
 
 # Row keys have a fixed size, so this many make a broadcast of about 64 MB.
@@ -34,6 +36,12 @@ def row_key() -> Column:
     return F.struct(no_id.alias("no_id"), doc_id(), text_hash.alias("text_hash")).alias("key")
 
 
+def keep_where(documents: DataFrame, condition: Column) -> DataFrame:
+    """A filter for a costly condition, which all cores share even if the table is small."""
+    name = _unused_name()
+    return with_evaluated(spread(documents), **{name: condition}).where(name).drop(name)
+
+
 def with_keys(documents: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
     """The documents whose row key is in ``keys.key``, or with "left_anti" all the others.
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import mix, offsets_of, run_offsets
-from panelcast.llm.documents import doc_id, text_bytes
+from panelcast.llm.documents import doc_id, keep_where, text_bytes
 from panelcast.llm.ftrl import Ftrl, SparseRows, sigmoid
 from panelcast.llm.tasks import map_batches, text_function, text_slices
 from panelcast.llm.words import STRIDE, hash_words
@@ -117,7 +117,7 @@ def drop_toxic(
     documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The rows that score below the threshold, with all their columns."""
-    return spread(documents).where(_score(documents.sparkSession, model) < threshold)
+    return keep_where(documents, _score(documents.sparkSession, model) < threshold)
 
 
 def featurize(texts: Sequence[bytes], wanted: np.ndarray | None = None) -> SparseRows:
