@@ -37,8 +37,8 @@ def open_files(
     """Decode each CSV file that lies directly in its folder.
 
     Replaces ``content`` by the stripped ``header`` and the ``records``, both null unless the
-    file is readable, and adds ``key_at``, the position of each key column, and the file's
-    ``role``: ignored, excluded, unreadable, main or side.
+    file is readable, and adds ``n_records``, ``key_at``, the position of each key column, and the
+    file's ``role``: ignored, excluded, unreadable, main or side.
     """
     name, header = F.col("file_name"), F.col("header")
     is_csv = name.endswith(".csv") & ~name.contains("/")
@@ -54,7 +54,8 @@ def open_files(
     key_at = F.struct(
         *(column_position(header, names).alias(key) for key, names in KEY_NAMES.items())
     )
-    return with_evaluated(stripped, role=role, key_at=key_at)
+    n_records = F.array_size("records").cast("bigint")
+    return with_evaluated(stripped, role=role, key_at=key_at, n_records=n_records)
 
 
 def _readable(opened: DataFrame) -> DataFrame:
@@ -164,7 +165,7 @@ def describe(opened: DataFrame) -> DataFrame:
         {
             "stem": F.when(is_table, F.left(name, F.length(name) - len(".csv"))),
             "n_columns": F.when(is_table, F.array_size("header")),
-            "n_records": F.when(is_table, F.array_size("records").cast("bigint")),
+            "n_records": F.when(is_table, F.col("n_records")),
         }
     )
     return checkpoint(described.drop("records"))

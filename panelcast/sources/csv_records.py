@@ -6,7 +6,7 @@ Here the file is read as lines and split by the same rules as in :mod:`panelcast
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelcast.columns import with_evaluated
@@ -37,10 +37,10 @@ def read_records(spark: SparkSession, path: str) -> CsvRecords:
         F.col("value").alias("text"),
     )
     records = stored(_parsed(lines), "csv-lines")
-    parts = _survey(records)
+    parts = _file_facts(records)
     if any(part.leaves_quotes_open for part in parts):
         records = stored(_parsed(_join_lines(records, path)), "csv-records")
-        parts = _survey(records)
+        parts = _file_facts(records)
 
     headers = {tuple(part.first.fields) for part in parts}
     if len(headers) != 1:
@@ -71,7 +71,7 @@ def _parsed(lines: DataFrame) -> DataFrame:
     )
 
 
-def _survey(records: DataFrame) -> list:
+def _file_facts(records: DataFrame) -> list:
     """One row for each file, which is no more than Spark's own listing of them."""
     by_file = records.where(F.col("fields").isNotNull()).groupBy("file")
     return by_file.agg(
