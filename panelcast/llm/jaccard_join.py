@@ -8,33 +8,35 @@
 4. Only the nodes that are left get their texts, and their pairs are verified exactly.
 
 A pair belongs to the first band on which it agrees, so it is counted once. Pairs never leave their
-task: a tile reports, per node, its number of links and one edge of a spanning forest. Counting the
-links among n different near copies still takes n²/2 comparisons, spread over the tiles.
+task: a tile reports, per node, its number of links and one edge of a spanning forest.
+
+A crowd of near copies would still cost a comparison per pair. So each member of a large bucket is
+first compared with one central node, and those close to it form a core whose pairs are skipped.
+Jaccard distance obeys the triangle inequality: two nodes within half the allowed distance of the
+centre are linked for certain, and for classes alone any link to the centre will do.
 """
 
-from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.columns import stack
 from panelcast.llm import minhash
-from panelcast.llm.arrays import chunks, ranges, run_offsets
-from panelcast.llm.components import connected_components, smallest_connected
+from panelcast.llm.components import connected_components
 from panelcast.llm.documents import keep_chosen, row_key, text_bytes, with_keys
 from panelcast.llm.minhash import Similarity
 from panelcast.llm.tasks import map_batches, text_slices
+from panelcast.llm.tiles import BUCKET, TILE, prune_tiles, verify_tiles
 from panelcast.operators.skew import lookup_table
 from panelcast.partitioning import spread
 from panelcast.workspace import stored
 
 DEFAULT_BLOCK_NODES = 1024
 _BLOCK_BYTES = 4 << 20
-_PAIRS_AT_ONCE = 1 << 16
-_TILE = ("band", "bucket", "low_block", "high_block")
+_ROUNDING = 1e-12
 
 
 def find_near_copies(
@@ -51,7 +53,8 @@ def find_near_copies(
     A text shorter than a shingle is one shingle. A text without words is linked only to identical
     ones, and null is the empty text. Repeated rows are linked to each other.
     """
-    return _classify(documents, similarity, block_nodes).select(
+    halfway = (1 + similarity.threshold) / 2 + _ROUNDING
+    return _classify(documents, similarity, block_nodes, halfway).select(
         "key.doc_id", F.col("leader.doc_id").alias("class_id"), "class_size", "n_links"
     )
 
@@ -62,17 +65,23 @@ def drop_near_copies(
     block_nodes: int = DEFAULT_BLOCK_NODES,
 ) -> DataFrame:
     """One row of each class, that with the smallest id, with all its columns."""
-    classes = _classify(documents, similarity, block_nodes)
+    classes = _classify(documents, similarity, block_nodes, similarity.threshold)
     chosen = (F.col("key") == F.col("leader")).alias("chosen")
     return keep_chosen(documents, classes.groupBy("key", chosen).agg(F.count("*").alias("rows")))
 
 
-def _classify(documents: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
+def _classify(
+    documents: DataFrame, similarity: Similarity, block_nodes: int, core_similarity: float
+) -> DataFrame:
     texts = documents.select("doc_id", "text")
     sketches = stored(_sketch(spread(texts), similarity), "sketches")
     nodes = stored(_distinct_sets(sketches), "shingle-sets")
-    candidates = stored(_prune(_deal_into_tiles(nodes, block_nodes), similarity), "candidates")
-    links = stored(_verify(_with_texts(candidates, nodes, texts), similarity), "links")
+    entries = stored(_shared_buckets(nodes, block_nodes), "buckets")
+    cores = _find_cores(entries, nodes, texts, similarity, core_similarity)
+    tiles = _deal_into_tiles(entries, cores, block_nodes).join(nodes, "node")
+    candidates = stored(prune_tiles(tiles, similarity), "candidates")
+    links = verify_tiles(candidates.join(_texts_of(candidates, nodes, texts), "node"), similarity)
+    links = stored(links if cores is None else stack([links, _core_links(cores)]), "links")
 
     components = connected_components(links.selectExpr("node AS a", "root AS b"))
     members = (
@@ -125,113 +134,97 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     return sets.withColumn("node", F.monotonically_increasing_id())
 
 
-def _deal_into_tiles(nodes: DataFrame, block_nodes: int) -> DataFrame:
-    """Each node that shares a bucket, once for each tile in which its block takes part."""
-    entries = nodes.select("node", "bytes", F.posexplode("bands").alias("band", "bucket"))
-    blocks = F.ceil(F.greatest(F.count("*") / block_nodes, F.sum("bytes") / _BLOCK_BYTES))
-    buckets = lookup_table(
-        entries, ["band", "bucket"], F.count("*").alias("size"), blocks.alias("blocks")
-    )
-    members = entries.join(buckets.where("size > 1"), ["band", "bucket"])
-    return (
-        members.join(nodes.select("node", "copies", "bands"), "node")
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("low_block", F.least("block", "other"))
-        .withColumn("high_block", F.greatest("block", "other"))
-        .select(*_TILE, "block", "node", "copies", "bands")
-    )
+def _blocks_needed(block_nodes: int, nodes: Column, size: Column) -> Column:
+    return F.ceil(F.greatest(nodes / block_nodes, size / _BLOCK_BYTES))
 
 
-def _prune(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The rows of each tile that take part in a pair which survives pruning."""
+def _shared_buckets(nodes: DataFrame, block_nodes: int) -> DataFrame:
+    """The entries of the buckets with several nodes. One that exceeds a block is ``crowded``."""
+    entries = nodes.select("node", "bytes", F.posexplode("bands").alias(*BUCKET))
+    crowded = _blocks_needed(block_nodes, F.count("*"), F.sum("bytes")) > 1
+    buckets = lookup_table(entries, BUCKET, F.count("*").alias("size"), crowded.alias("crowded"))
+    return entries.join(buckets.where("size > 1"), BUCKET)
 
-    def prune(batches):
-        for batch in _whole_tiles(batches):
-            needed = np.zeros(len(batch), bool)
-            for left, right in _likely_pairs(batch, similarity):
-                needed[left] = needed[right] = True
-            yield dict(zip(batch.schema.names, batch.filter(needed).columns))
 
-    return map_batches(_by_tile(tiles), prune, tiles.schema.simpleString())
-
-
-def _with_texts(candidates: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    needed = nodes.select("node", "key").join(candidates.select("node").distinct(), "node")
-    needed = stored(needed, "candidate-keys")
-    found = with_keys(texts, needed).select(row_key(), text_bytes()).distinct()
-    return candidates.join(needed, "node").join(found, "key").drop("key")
+def _find_cores(
+    entries: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity, least: float
+) -> DataFrame | None:
+    """The nodes at least so similar to their centre, which names their ``core``; None if no crowd.
 
+    A node is the more central the more company it has in its buckets, and its centre is the most
+    central node that it meets there.
+    """
+    crowd = entries.where("crowded")
+    if crowd.isEmpty():
+        return None
+    company = crowd.withColumn("company", F.sum("size").over(Window.partitionBy("node")))
+    best = lookup_table(company, BUCKET, F.max(F.struct("company", "node")).alias("best"))
+    centres = crowd.join(best, BUCKET).groupBy("node").agg(F.max("best")["node"].alias("core"))
+    found = stored(_texts_of(crowd, nodes, texts), "crowd-texts")
+    pairs = centres.join(found, "node").join(nodes.select("node", "copies"), "node")
+    pairs = pairs.join(found.selectExpr("node AS core", "text AS centre"), "core")
+
+    def compare(batches):
+        for batch in text_slices(batches):
+            distinct = batch["centre"].dictionary_encode()
+            both = batch["text"].to_pylist() + distinct.dictionary.to_pylist()
+            sets = minhash.shingle_sets(both, similarity.shingle_words)
+            own, centre = np.arange(len(batch)), len(batch) + distinct.indices.to_numpy()
+            close = minhash.jaccard(*sets, own, centre) >= least
+            yield {name: batch[name].filter(close) for name in ("node", "core", "copies")}
 
-def _verify(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per linked node and tile: how many rows it ``links`` to there, and a connected ``root``."""
+    return stored(map_batches(pairs, compare, "node bigint, core bigint, copies bigint"), "cores")
 
-    def verify(batches):
-        for batch in _whole_tiles(batches):
-            bounds = pairwise(_tile_offsets(batch).tolist())
-            found = [_link_tile(batch[start:stop], similarity) for start, stop in bounds]
-            yield dict(zip(("node", "root", "links"), map(np.concatenate, zip(*found))))
 
-    return map_batches(_by_tile(tiles), verify, "node bigint, root bigint, links bigint")
+def _core_links(cores: DataFrame) -> DataFrame:
+    sizes = lookup_table(cores, ["core"], F.sum("copies").alias("rows"))
+    return cores.join(sizes, "core").selectExpr("node", "core AS root", "rows - copies AS links")
 
 
-def _link_tile(tile: pa.RecordBatch, similarity: Similarity) -> tuple[np.ndarray, ...]:
-    left, right = map(np.concatenate, zip(*_likely_pairs(tile, similarity)))
-    sets = minhash.shingle_sets(tile["text"].to_pylist(), similarity.shingle_words)
-    similar = minhash.jaccard(*sets, left, right) >= similarity.threshold
-    left, right = left[similar], right[similar]
+def _deal_into_tiles(entries: DataFrame, cores: DataFrame | None, block_nodes: int) -> DataFrame:
+    """Each entry once for each tile in which its ``block`` takes part.
 
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    links = np.zeros(len(tile), np.int64)
-    np.add.at(links, left, copies[right])
-    np.add.at(links, right, copies[left])
-    roots = nodes[smallest_connected(len(tile), left, right)]
-    return nodes[links > 0], roots[links > 0], links[links > 0]
+    A node outside all cores counts as a core of its own. The largest core of a crowded bucket has
+    the last blocks, which meet only the others and not each other.
+    """
+    alone = -1 - F.col("node")
+    one_block = dict.fromkeys(("block", "other"), F.lit(0).cast("bigint"))
+    if cores is None:
+        tiles = entries.withColumns(one_block | {"core": alone})
+    else:
+        entries = entries.join(cores.select("node", "core"), "node", "left")
+        entries = stored(entries.withColumn("core", F.coalesce("core", alone)), "buckets")
+        crowd = entries.where("crowded")
+        inside, outer, inner = F.col("core") == F.col("largest"), F.col("outer"), F.col("inner")
+        chance = F.xxhash64("node")
+        block = F.when(inside, outer + F.pmod(chance, inner)).otherwise(F.pmod(chance, outer))
+        others = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
+        divided = crowd.join(_count_blocks(crowd, block_nodes).where(outer > 0), BUCKET)
+        divided = divided.withColumn("block", block).withColumn("other", F.explode(others))
+        tiles = stack([entries.where("NOT crowded").withColumns(one_block), divided])
+    sides = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
+    return tiles.withColumns(sides).select(*TILE, "block", "node", "core")
+
+
+def _count_blocks(crowd: DataFrame, block_nodes: int) -> DataFrame:
+    """Per bucket its ``largest`` core, that one's ``inner`` blocks and the rest's ``outer``."""
+    per_core = crowd.groupBy(*BUCKET, "core").agg(
+        F.count("*").alias("nodes"), F.sum("bytes").alias("bytes")
+    )
+    top = F.max(F.struct("nodes", "bytes", "core"))
+    rest = (F.sum(name) - top[name] for name in ("nodes", "bytes"))
+    return lookup_table(
+        per_core,
+        BUCKET,
+        top["core"].alias("largest"),
+        _blocks_needed(block_nodes, top["nodes"], top["bytes"]).alias("inner"),
+        _blocks_needed(block_nodes, *rest).alias("outer"),
+    )
 
 
-def _likely_pairs(tiles: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple]:
-    """The pairs of rows that belong to their tile and survive pruning, some at a time."""
-    bands = tiles["bands"].flatten().to_numpy().astype(similarity.band_type).reshape(len(tiles), -1)
-    band, low, high, block = (
-        tiles[name].to_numpy() for name in ("band", "low_block", "high_block", "block")
-    )
-    # Within one block a row meets the later rows; of two, the first block meets the second.
-    tile_ends = _run_ends(_tile_offsets(tiles))
-    block_ends = _run_ends(run_offsets(tile_ends, block))
-    rows = np.arange(len(tiles))
-    first_partner = np.where(low == high, rows + 1, block_ends)
-    partners = tile_ends - first_partner
-
-    for part in chunks(partners, _PAIRS_AT_ONCE):
-        left = np.repeat(rows[part], partners[part])
-        right = ranges(first_partner[part], partners[part])
-        for earlier in range(band[part].max()):
-            own = (bands[left, earlier] != bands[right, earlier]) | (band[left] <= earlier)
-            left, right = left[own], right[own]
-        yield minhash.prune(bands.view("<u2"), left, right, similarity)
-
-
-def _by_tile(rows: DataFrame) -> DataFrame:
-    return rows.repartition(*_TILE).sortWithinPartitions(*_TILE, "block", "node")
-
-
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that cut no tile."""
-    rest = None
-    for batch in batches:
-        batch = batch if rest is None else pa.concat_batches([rest, batch])
-        last_start = int(_tile_offsets(batch)[-2])
-        if last_start:
-            yield batch[:last_start]
-        rest = batch[last_start:]
-    if rest is not None:
-        yield rest
-
-
-def _tile_offsets(batch: pa.RecordBatch) -> np.ndarray:
-    return run_offsets(*(batch[name].to_numpy() for name in _TILE))
-
-
-def _run_ends(offsets: np.ndarray) -> np.ndarray:
-    """For each row, where its run ends."""
-    return np.repeat(offsets[1:], np.diff(offsets))
+def _texts_of(rows: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """One ``text`` for each ``node`` that the rows name."""
+    needed = nodes.select("node", "key").join(rows.select("node").distinct(), "node")
+    needed = stored(needed, "needed-keys")
+    found = with_keys(texts, needed).select(row_key(), text_bytes()).distinct()
+    return needed.join(found, "key").drop("key")

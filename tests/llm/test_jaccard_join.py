@@ -90,13 +90,27 @@ def test_tiled_buckets_give_every_link_once(spark):
 
 def test_one_row_of_each_class_stays_under_another_similarity(spark):
     table = documents(spark, planted_rows())
-    kept = jaccard_join.drop_near_copies(table, Similarity(shingle_words=3, threshold=0.55))
+    kept = jaccard_join.drop_near_copies(table, Similarity(3, 0.55), block_nodes=30)
     assert kept.columns == table.columns
     report = zip(by_hand(planted_rows(), 3, 0.55), planted_rows())
     leaders = {row for (doc_id, class_id, *_), row in report if doc_id == class_id}
     assert_same_rows(kept.select("doc_id", "text"), leaders)
 
 
+def test_a_crowd_of_close_copies_is_linked_without_meeting_in_any_tile(spark, monkeypatch):
+    dealt, prune = [], jaccard_join.prune_tiles
+
+    def count_and_prune(tiles, similarity):
+        dealt.append(tiles.count())
+        return prune(tiles, similarity)
+
+    monkeypatch.setattr(jaccard_join, "prune_tiles", count_and_prune)
+    rows = [(n, f"{prose(1, 100)} page{n}") for n in range(3000)]
+    found = jaccard_join.find_near_copies(documents(spark, rows))
+    assert_same_rows(found, [(n, 0, 3000, 2999) for n in range(3000)])
+    assert dealt[0] < 30
+
+
 def test_a_long_chain_is_one_component(spark):
     edges = [(n, n + 1) for n in range(60)] + [(100, 101), (101, 100), (7, 7)]
     found = dict(connected_components(small_table(spark, edges, "a bigint, b bigint")).collect())
