@@ -1,4 +1,4 @@
-"""Reading the columns of a documents table, and applying verdicts to its rows."""
+"""Reading the columns of a documents table, and applying decisions to its rows."""
 
 import uuid
 
@@ -54,14 +54,14 @@ def with_keys(documents: DataFrame, keys: DataFrame, how: str = "left_semi") ->
     return documents.join(listed, row_key() == F.col(name), how)
 
 
-def keep_chosen(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
+def keep_chosen(documents: DataFrame, decisions: DataFrame) -> DataFrame:
     """One row of ``documents`` for each key that is chosen.
 
-    ``verdicts`` has one row per ``key``, with the number of ``rows`` that share it and whether it
+    ``decisions`` has one row per ``key``, with the number of ``rows`` that share it and whether it
     is ``chosen``.
     """
-    changes = verdicts.where("NOT chosen OR rows > 1").select("key", "chosen")
-    changes = stored(changes, "verdicts")
+    changes = decisions.where("NOT chosen OR rows > 1").select("key", "chosen")
+    changes = stored(changes, "decisions")
     untouched = with_keys(documents, changes, "left_anti")
     repeated = changes.where("chosen")
     if repeated.isEmpty():

@@ -43,19 +43,20 @@ def find_copies(documents: DataFrame, block_chars: int = DEFAULT_BLOCK_CHARS) ->
     that of the normalised text; it plays no part in the comparison.
     """
     digest = F.sha2(normalized(whole_text()), 256)
-    verdicts = _verdicts(documents, block_chars, text_sha256=digest)
-    return _repeat(verdicts).select(
+    return _decide(documents, block_chars, text_sha256=digest).select(
         "key.doc_id",
-        F.col("winner.doc_id").alias("keep_id"),
+        F.col("winner.key.doc_id").alias("keep_id"),
         "group_size",
-        (F.col("chosen") & (F.col("repeat") == 0)).alias("kept"),
+        (F.col("serial") == F.col("winner.serial")).alias("kept"),
         "text_sha256",
     )
 
 
 def drop_copies(documents: DataFrame, block_chars: int = DEFAULT_BLOCK_CHARS) -> DataFrame:
     """The rows that ``find_copies`` keeps, with all their columns."""
-    return keep_chosen(documents, _verdicts(documents, block_chars))
+    chosen = (F.col("key") == F.col("winner.key")).alias("chosen")
+    by_key = _decide(documents, block_chars).groupBy("key", chosen)
+    return keep_chosen(documents, by_key.agg(F.count("*").alias("rows")))
 
 
 def name_texts(documents: DataFrame, block_chars: int = DEFAULT_BLOCK_CHARS) -> DataFrame:
@@ -126,27 +127,19 @@ def _pair_up(names: DataFrame) -> DataFrame:
     ).agg(F.struct(left.alias("left"), right.alias("right")).alias("value"))
 
 
-def _verdicts(documents: DataFrame, block_chars: int, **details: Column) -> DataFrame:
-    """One row per key: its ``rows``, its group's size and ``winner``, and whether that is it."""
+def _decide(documents: DataFrame, block_chars: int, **details: Column) -> DataFrame:
+    """Every row with its group's size and ``winner``. A stored ``serial`` tells repeats apart."""
     facts = spread(documents.select("doc_id", "text")).select(
         row_key(),
         F.length(whole_text()).alias("chars"),
         *(value.alias(name) for name, value in details.items()),
     )
-    counted = facts.groupBy(facts.columns).agg(F.count("*").alias("rows"))
-    members = stored(counted.join(name_texts(documents, block_chars), "key"), "identities")
+    named = facts.join(name_texts(documents, block_chars), "key")
+    members = stored(named.withColumn("serial", F.monotonically_increasing_id()), "identities")
     groups = lookup_table(
         members,
         ["identity"],
-        F.sum("rows").alias("group_size"),
-        F.min(F.struct(-F.col("chars"), "key"))["key"].alias("winner"),
+        F.count("*").alias("group_size"),
+        F.min(F.struct(-F.col("chars"), "key", "serial")).alias("winner"),
     )
-    return members.join(groups, "identity").withColumn("chosen", F.col("key") == F.col("winner"))
-
-
-def _repeat(verdicts: DataFrame, step: int = 1 << 16) -> DataFrame:
-    """Each verdict once for each of its ``rows``, in two steps so that no array grows large."""
-    last = F.col("rows") - 1
-    batches = verdicts.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(step))))
-    repeats = F.sequence("first", F.least(last, F.col("first") + step - 1))
-    return batches.withColumn("repeat", F.explode(repeats))
+    return members.join(groups, "identity")
