@@ -66,6 +66,8 @@ class Encoder:
         encoded = self._look_up(pieces.dictionary).take(pieces.indices)
         offsets = encoded.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
         ids = np.insert(encoded.values.to_numpy(), offsets[1:], self.end_id)
+        # Arrow would keep the earlier copies of the cache, which are too small to be used again.
+        pa.default_memory_pool().release_unused()
         return ids, offsets + np.arange(len(offsets))
 
     def _look_up(self, pieces: pa.Array) -> pa.Array:
