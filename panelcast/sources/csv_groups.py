@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import stack
+from panelcast.sources import files
 from panelcast.sources.csv_text import csv_line, decode_csv, explode_records
+from panelcast.sources.tables import small_table
 from panelcast.workspace import stored
 
 # A file is decoded as one value when it is read back, so files are kept small.
@@ -47,14 +49,18 @@ def write_csv_groups(
         int(records.sparkSession.conf.get("spark.sql.shuffle.partitions")),
     )
     # A header has none of the order's columns, and nulls sort first.
-    files = stack([first_lines, placed]).repartition(tasks, key, "part")
-    ordered = files.sortWithinPartitions(key, "part", *order).select(key, "part", "line")
+    dealt = stack([first_lines, placed]).repartition(tasks, key, "part")
+    ordered = dealt.sortWithinPartitions(key, "part", *order).select(key, "part", "line")
     ordered.write.mode("overwrite").partitionBy(key, "part").text(path)
     return groups.drop("header")
 
 
 def read_csv_groups(spark: SparkSession, path: str, key: str) -> DataFrame:
     """Every record's ``key``, ``part``, ``header`` and ``fields``; the first two are text."""
-    reader = spark.read.schema(f"value string, {key} string, part string")
-    documents = decode_csv(reader.text(path, wholetext=True), F.col("value")).drop("value")
+    schema = f"value string, {key} string, part string"
+    if any(name.startswith(f"{key}=") for name in files.list_names(spark, path)):
+        texts = spark.read.schema(schema).text(path, wholetext=True)
+    else:
+        texts = small_table(spark, [], schema)
+    documents = decode_csv(texts, F.col("value")).drop("value")
     return explode_records(documents).drop("record_no")
