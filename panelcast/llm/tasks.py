@@ -15,13 +15,14 @@ from panelcast.llm.arrays import chunks
 from panelcast.shipping import ship_package
 
 SLICE_BYTES = 1 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields its columns by name, as lists or arrays."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -37,7 +38,7 @@ def text_function(
     spark: SparkSession, work: Callable[[list], Iterable], returns: str
 ) -> Callable[[Column], Column]:
     """A column function from one that maps a list of texts to one value for each."""
-    ship_package(spark)
+    _prepare(spark)
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 
@@ -64,6 +65,16 @@ def as_columns(records: list[dict]) -> dict[str, list]:
     return {name: [record[name] for record in records] for name in records[0]}
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the code, and ask for small Arrow batches unless the session has chosen their size.
+
+    A batch of texts is held several times outside the heap, by the JVM and by the worker.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _release_memory() -> None:
     """Hand freed memory back. Spark keeps idle workers, which would each hold on to their peak."""
     pa.default_memory_pool().release_unused()
