@@ -80,13 +80,20 @@ def parse(html: str, marker: str | None = None) -> list[Node]:
             outline.end(tag)
             continue
         outline.start(tag, found["attributes"])
-        if tag in _RAW_ENDS and not found["attributes"].endswith("/"):
+        if tag in _RAW_ENDS and not _closes_itself(found["attributes"]):
             position = _RAW_ENDS[tag].search(html, position).start()
     outline.add_text(html[position:])
     outline.end_run()
     return outline.nodes
 
 
+def _closes_itself(attribute_text: str) -> bool:
+    """Whether a tag ends in a slash of its own. That of <a href=/news/> belongs to the address."""
+    if not attribute_text.endswith("/"):
+        return False
+    return all(found.end() < len(attribute_text) for found in _ATTRIBUTE.finditer(attribute_text))
+
+
 @dataclass(slots=True)
 class _Open:
     tag: str
@@ -130,7 +137,8 @@ class _Outline:
         if not around.hidden and (tag in _BLOCKS or tag in ("br", "hr")):
             self.end_run()
         self.nodes[around.node].controls += tag in _CONTROLS
-        if tag in _VOID or tag in _RAW_ENDS or tag not in _BLOCKS and attribute_text.endswith("/"):
+        is_empty = tag in _VOID or tag not in _BLOCKS and _closes_itself(attribute_text)
+        if is_empty or tag in _RAW_ENDS:
             return
 
         values = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(attribute_text)}

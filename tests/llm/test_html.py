@@ -66,6 +66,11 @@ def test_broken_markup_gives_the_text_that_a_browser_shows(page, expected):
     assert runs(page) == expected
 
 
+def test_the_last_slash_of_an_unquoted_address_does_not_close_its_tag():
+    page = "<a href=/news/>News</a><a id='x'/>!<iframe src=/ad/>no frames</iframe><svg/>?"
+    assert [(n.text, n.link_chars) for n in dom.parse(page) if n.text] == [("News!?", 4)]
+
+
 def test_hostile_markup_takes_linear_time():
     start = time.process_time()
     hostile = [piece * 20_000 for piece in ("<div>x", "<a b='", "<!--", "<", "<b></i>", '<a b="x')]
