@@ -13,6 +13,8 @@ _BLOCKS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p "
     "pre search section summary table tbody td tfoot th thead tr ul".split()
 )
+# Blocks that group other blocks, rather than being a paragraph, heading or item themselves.
+_CONTAINERS = frozenset("article body div main section td".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CONTROLS = frozenset("button input select textarea".split())
 # Elements whose content a reader does not see as text. That of the first group is not even markup.
@@ -68,6 +70,9 @@ def parse(html: str, marker: str | None = None) -> list[Node]:
     Runs end at block elements and line breaks; references are decoded and white space is reduced
     to single spaces. Text is ``marked`` if the nearest element around it that has the attribute
     ``marker`` does not set it to "false".
+
+    Inline and custom elements are no nodes, but their names pass to the blocks inside them. One
+    that is a whole run of a container, as <ins class="advert"> between paragraphs, counts as a div.
     """
     outline, position = _Outline(marker), int(html.startswith("\N{BYTE ORDER MARK}"))
     while found := _MARKUP.search(html, position):
@@ -101,6 +106,7 @@ class _Open:
     hidden: bool
     linked: bool
     marked: bool
+    inline_names: str = ""
 
 
 class _Outline:
@@ -109,13 +115,15 @@ class _Outline:
         self._marker = marker
         self._open = [_Open("body", 0, False, False, False)]
         self._open_tags = Counter()
-        self._run, self._link_chars = [], 0
+        self._run, self._run_names, self._link_chars = [], set(), 0
 
     def add_text(self, text: str) -> None:
         if text and not self._open[-1].hidden:
             if "&" in text:
                 text = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
             self._run.append(text)
+            if not text.isspace():
+                self._run_names.add(self._open[-1].inline_names)
             if self._open[-1].linked:
                 self._link_chars += len(text.strip())
 
@@ -123,8 +131,12 @@ class _Outline:
         if self._run:
             if text := " ".join("".join(self._run).split()):
                 around, linked = self._open[-1], min(self._link_chars, len(text))
-                self.nodes.append(Node("#text", around.node, "", text, linked, 0, around.marked))
-            self._run, self._link_chars = [], 0
+                parent = around.node
+                if all(self._run_names) and self.nodes[parent].tag in _CONTAINERS:
+                    self.nodes.append(Node("div", parent, " ".join(sorted(self._run_names))))
+                    parent = len(self.nodes) - 1
+                self.nodes.append(Node("#text", parent, "", text, linked, 0, around.marked))
+            self._run, self._run_names, self._link_chars = [], set(), 0
 
     def start(self, tag: str, attribute_text: str) -> None:
         if tag in _BLOCKS or tag == "hr":
@@ -145,13 +157,17 @@ class _Outline:
         hidden = around.hidden or tag in _UNSEEN or "hidden" in values
         hidden = hidden or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
         marked = values[self._marker] != "false" if self._marker in values else around.marked
-        node = around.node
+        names = [values[name] for name in _NAMING_ATTRIBUTES if name in values]
         if tag in _BLOCKS and not hidden:
-            node = len(self.nodes)
-            names = " ".join(values[name] for name in _NAMING_ATTRIBUTES if name in values)
+            node, inline_names = len(self.nodes), ""
+            names = " ".join([*names, around.inline_names]).strip()
             self.nodes.append(Node(tag, around.node, names))
+        else:
+            is_custom = "-" in tag
+            node = around.node
+            inline_names = around.inline_names or " ".join(names + [tag] * is_custom)
         linked = around.linked or tag == "a" and "href" in values
-        self._open.append(_Open(tag, node, hidden, linked, marked))
+        self._open.append(_Open(tag, node, hidden, linked, marked, inline_names))
         self._open_tags[tag] += 1
 
     def end(self, tag: str) -> None:

@@ -129,6 +129,7 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
     has_article = forest.below(is_a["article"] | is_a["main"]) > 0
     children = np.maximum(forest.among_children(np.ones(len(group))), 1)
     sentences = forest.of_nodes(lambda node: node.text.endswith((".", "!", "?", "。")))
+    has_copyright = forest.of_nodes(lambda node: "©" in node.text)
 
     subtree = {
         "chars": forest.chars,
@@ -137,6 +138,7 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
         "link_density": forest.below(own_links) / chars,
         "text_density": forest.chars / np.maximum(forest.below(~is_a["text"]), 1),
         "sentence_share": forest.below(sentences) / np.maximum(runs, 1),
+        "copyright_share": forest.below(forest.own_chars * has_copyright) / chars,
         "short_runs": forest.below(is_a["text"] & (forest.own_chars < 40)) / np.maximum(runs, 1),
         "controls": forest.below(forest.of_nodes(lambda node: node.controls)),
         "has_title": has_title,

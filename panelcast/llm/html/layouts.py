@@ -31,7 +31,7 @@ _WRAPPERS = ("wrapper", "container", "page", "row", "col-md-8", "inner", "layout
 _MISLEADING_WRAPPERS = ("sidebar-left", "layout nav-fixed", "ad-layout", "content-sidebar-wrap")
 
 
-def generated_pages(spark: SparkSession, pages: int = 3000, first_seed: int = 0) -> DataFrame:
+def generated_pages(spark: SparkSession, pages: int = 4000, first_seed: int = 0) -> DataFrame:
     """A table of ``page_id`` and labelled ``html``, the same in every run."""
 
     def generate(batches):
@@ -85,12 +85,32 @@ class _Site(random.Random):
         bottom = self.sometimes(0.2, self.form) + self.sometimes(0.15, self.advert)
         bottom += (self.footer() if self.chance(0.85) else "") + self.sometimes(0.25, self.notice)
         body = top + self.wrapped("".join(columns)) + bottom if self.chance(0.95) else article
+        if self.chance(0.06):
+            body = self.page_table(column)
+        elif self.chance(0.08):
+            body = self.flat_page()
         if self.chance(0.04):
             body = f"<form>{body}<input></form>"
         elif self.chance(0.04):
             body = self.element("div", body, self.choice(_MISLEADING_WRAPPERS))
         return f"<html><head><title>{self.words(2, 8)}</title></head><body>{self.wrapped(body)}"
 
+    def page_table(self, column: str) -> str:
+        """A whole page as one table, whose cells may hold their text without any element."""
+        top = self.choice((self.header(), self.menu(), self.words(1, 8), self.advert(), ""))
+        left = self.choice((self.menu(), self.links(2, 9, 2), self.sidebar(), ""))
+        bottom = self.choice((self.footer(), self.rights(), self.rights(), ""))
+        rows = ([top], [left, column, self.sometimes(0.3, self.sidebar)], [bottom])
+        cells = ("".join(f"<td>{cell}</td>" for cell in row if cell) for row in rows)
+        return self.element("table", "".join(f"<tr>{row}</tr>" for row in cells))
+
+    def flat_page(self) -> str:
+        """A page whose parts all stand side by side, with or without an element for the article."""
+        text = self.element("h1", self.words(1, 12)) + self.several(1, 20, self.block) + "<br>"
+        article = self.element(self.choice(("span", "span", "article")), text, "", f" {MARKER}")
+        ending = self.choice((self.footer(), self.notice(), f"<div>© {self.prose(15, 0.4)}</div>"))
+        return self.choice((self.header, self.menu))() + article + ending
+
     def article(self) -> str:
         tag = self.choice(("h1",) * 7 + ("h2", "h2", "div", ""))
         name = self.choice(("", "", "", "title", "headline", "entry-title", self.words(1, 1)))
@@ -99,8 +119,13 @@ class _Site(random.Random):
         if self.chance(0.2):
             title = self.element(self.choice(("header", "div")), title, self.named("entry-header"))
         blocks = [self.block() for _ in range(self.choice((1, 1, 2, 3, 4, 6, 9, 14, 24)))]
+        if self.chance(0.04):
+            rows = self.several(2, 30, lambda: f"<tr><td>{self.prose(self.paragraph_words)}")
+            return f"<table {MARKER}><tr><td>{title}{rows}</table>"
         for inset in (self.advert, self.advert, self.related, self.form, self.notice, self.sidebar):
             blocks.insert(self.randint(0, len(blocks)), _if_distinct(self.sometimes(0.1, inset)))
+        if self.chance(0.08):
+            return self.in_instalments([title + blocks[0], *blocks[1:]])
         if self.chance(0.15):
             size, tag = self.randint(1, 4), self.choice(("section", "div"))
             groups = ("".join(blocks[i : i + size]) for i in range(0, len(blocks), size))
@@ -111,19 +136,30 @@ class _Site(random.Random):
             body = self.wrapped(self.element("div", body, name))
         endings = (self.byline, self.related, self.footer, self.comments)
         tail = "".join(_if_distinct(self.sometimes(0.15, ending)) for ending in endings)
-        if self.chance(0.1):
+        if self.chance(0.18):
             return f"<span {MARKER}>{title}{body}<br></span>{tail}"
         if self.chance(0.12):
             return f"<span {MARKER}>{title}</span>" + self.part("article", body + tail)
         return self.part("article", title + body + tail)
 
+    def in_instalments(self, blocks: list[str]) -> str:
+        """An article in several containers that look alike, with other things between them."""
+        tag, size = self.choice(("div", "div", "section")), self.randint(2, 8)
+        name = self.named(self.choice(_CUES["article"] + _CUES["content"]))
+        parts = []
+        for first in range(0, len(blocks), size):
+            inner = "".join(blocks[first : first + size])
+            between = self.sometimes(0.6, self.choice((self.advert, self.advert, self.related)))
+            parts += [self.element(tag, inner, name, f" {MARKER}"), _if_distinct(between)]
+        return "".join(parts)
+
     def block(self) -> str:
         match self.choices(("text", "heading", "list", "quote", "table"), (40, 4, 2, 2, 1))[0]:
             case "heading":
                 return self.heading() + self.block()
             case "list":
-                longest = self.choice((4, 15, 60))
-                items = self.several(1, 7, lambda: f"<li>{self.prose(longest, self.linked)}</li>")
+                longest, most = self.choice((4, 15, 60, 160)), self.choice((7, 7, 30))
+                items = self.several(1, most, lambda: f"<li>{self.prose(longest, self.linked)}")
                 return self.element(self.choice(("ul", "ol")), items)
             case "quote":
                 text = self.prose(self.paragraph_words)
@@ -138,6 +174,8 @@ class _Site(random.Random):
                 table = f"<table>{self.choice(('', '<tbody>'))}{self.several(1, 5, row)}</table>"
                 return self.wrapped(table)
         text = self.prose(self.paragraph_words if self.chance(0.8) else 5, self.linked)
+        if self.chance(0.02):
+            text = self.rights()
         if self.paragraph_tag == "br":
             return f"{text}<br>"
         if self.chance(0.05):
@@ -154,9 +192,13 @@ class _Site(random.Random):
         return self.part("menu", self.links(2, 9, 2))
 
     def footer(self) -> str:
-        remarks = self.several(0, 2, lambda: self.remark(40)) or self.prose(40, 0.3)
+        remarks = self.several(0, 1, lambda: self.remark(40))
+        remarks += self.choice(("{}", "{}", "<p>{}</p>")).format(self.rights())
         return self.part("footer", self.sometimes(0.5, lambda: self.links(2, 7, 2)) + remarks)
 
+    def rights(self) -> str:
+        return self.choice(("", "© ", "© ", f"{self.words(1, 3)} © ")) + self.prose(25, 0.3)
+
     def sidebar(self) -> str:
         def widget() -> str:
             inner = self.choice((self.links(2, 7, 6), self.remark(90), self.advert(), self.form()))
@@ -214,6 +256,8 @@ class _Site(random.Random):
         tags = _SEMANTIC_TAGS.get(kind, ["div"])
         tag = self.choice(tags) if self.chance(self.semantic) else "div"
         pattern = self.choice(("{}", "{}", "{}", "site-{}", "{}-area", "post-{}", "{}-content"))
+        if kind in BOILERPLATE_CUES and self.chance(0.2):
+            pattern = "{}-" + self.choice(_CUES[self.choice(list(BOILERPLATE_CUES))])
         name = self.named(pattern.format(self.choice(_CUES[kind])))
         if tag not in ("div", "section", "p") and self.chance(0.6):
             name = ""

@@ -11,12 +11,14 @@ from panelcast.llm.html.model import NodeClassifier, Tree
 from panelcast.llm.tasks import map_batches, text_slices
 from panelcast.workspace import new_folder, stored
 
+_MIN_TASKS, _NODES_PER_TASK = 8, 100_000
 
-def train(pages: DataFrame, trees: int = 80, depth: int = 6, rate: float = 0.3) -> NodeClassifier:
+
+def train(pages: DataFrame, trees: int = 110, depth: int = 6, rate: float = 0.2) -> NodeClassifier:
     """Learn from pages whose ``html`` marks its main text with the attribute ``data-main``.
 
     Within a marked element, ``data-main="false"`` takes a part out again. All nodes of all pages
-    are used.
+    are used, and the trees do not depend on how the pages are partitioned.
     """
 
     def label(batches):
@@ -39,7 +41,9 @@ def train(pages: DataFrame, trees: int = 80, depth: int = 6, rate: float = 0.3)
         featureSubsetStrategy="0.3",
         seed=1,
     )
-    nodes = nodes.repartition(max(spark.sparkContext.defaultParallelism, len(nodes.inputFiles())))
+    # MLlib draws its thresholds by partition and position, so both follow from the content.
+    tasks, content = max(_MIN_TASKS, nodes.count() // _NODES_PER_TASK), F.xxhash64("features")
+    nodes = nodes.repartition(tasks, content).sortWithinPartitions(content, "label")
     fitted = booster.fit(nodes.withColumn("features", array_to_vector("features")))
     return _exported(spark, fitted)
 

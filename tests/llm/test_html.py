@@ -42,6 +42,12 @@ LAYOUTS = {
     "</div><div>&copy; Daily <a href=/i>Imprint</a></div>",
     "table": f"<table><tr><td>{LINKS}<td>{TITLE}{FIRST}{REST}</table><center><a href=/>Home</a>",
     "form": f"<form><div id=nav>{LINKS}</div><div id=content>{TITLE}{FIRST}{REST}</div></form>",
+    "page table": f"<table><tr><td colspan=2>The Daily<tr><td>{LINKS}<td>{TITLE}{FIRST}{REST}"
+    "<tr><td colspan=2>&copy; Daily, Harbour Street</table>",
+    "instalments": f"<nav>{LINKS}</nav><div class=text>{TITLE}{FIRST}</div><div class=promo>Buy "
+    f"boats today.</div><div class=text>{REST}</div><footer>Daily</footer>",
+    "custom elements": f"<site-nav>{LINKS}</site-nav><article>{TITLE}{FIRST}<ins class=advert>Buy "
+    f"boats today.</ins>{REST}</article><reader-comments>{REMARK}</reader-comments>",
     "fragment": TITLE + FIRST + REST,
 }
 
@@ -71,6 +77,12 @@ def test_the_last_slash_of_an_unquoted_address_does_not_close_its_tag():
     assert [(n.text, n.link_chars) for n in dom.parse(page) if n.text] == [("News!?", 4)]
 
 
+def test_names_of_inline_elements_pass_to_whole_runs_and_inner_blocks():
+    nodes = dom.parse("<b class=x>A</b>b<hr><ins class=ad>c</ins> <ad-slot><p id=y>d</p></ad-slot>")
+    found = [(node.text, nodes[node.parent].names) for node in nodes if node.text]
+    assert found == [("Ab", ""), ("c", "ad"), ("d", "y ad-slot")]
+
+
 def test_hostile_markup_takes_linear_time():
     start = time.process_time()
     hostile = [piece * 20_000 for piece in ("<div>x", "<a b='", "<!--", "<", "<b></i>", '<a b="x')]
