@@ -119,6 +119,23 @@ def _ip_address(match: re.Match, move: Move) -> str | None:
     return str(ipaddress.IPv4Address(move(int(address), 1 << 32, "ipv4")))
 
 
+def _ipv6_address(match: re.Match, move: Move) -> str | None:
+    """Each group keeps its number of digits and zeros stay, so that any abbreviation still fits."""
+    try:
+        address = ipaddress.IPv6Address(match["value"])
+    except ValueError:
+        return None
+    groups = [group.lstrip("0") for group in address.exploded.split(":")]
+    filled = list(filter(None, groups))
+    if len(filled) < 2:
+        return None
+    choices = [range(16 ** (len(group) - 1), 16 ** len(group)) for group in filled]
+    tweak = f"ipv6 {list(map(len, groups))}"
+    moved = iter(_move_fields([int(group, 16) for group in filled], choices, move, tweak))
+    pseudonym = re.sub("[1-9a-f][0-9a-f]*", lambda _: f"{next(moved):x}", match["value"].lower())
+    return pseudonym.upper() if match["value"].isupper() else pseudonym
+
+
 def _date(match: re.Match, move: Move) -> str | None:
     """Another day of the same year, so that ages stay about right."""
     year, month, day = int(match["year"]), match["month"], match["day"]
@@ -172,7 +189,7 @@ def _format(kind: str, value: str, rewrite: Callable, start: str = _START, end:
 
 
 # Every value of the formats below holds one of these; lines without any are not searched.
-CUE = re.compile(r"[0-9@_]|AKIA|ASIA")
+CUE = re.compile(r"[0-9@_:]|AKIA|ASIA")
 
 # Where valid values overlap, the earlier format wins. Dates with slashes are read month first if
 # that is possible, and those with dots day first.
@@ -198,6 +215,13 @@ FORMATS = (
     _format("card", r"[2-6]\d{3}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
     _format("ssn", r"\d{3}-\d\d-\d{4}", _ssn),
     _format("ip_address", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address, end=r"(?!\w)(?!\.\d)"),
+    _format(
+        "ip_address",
+        r"[0-9A-Fa-f]{4}(?:::?[0-9A-Fa-f]{1,4}){1,7}(?:::)?",
+        _ipv6_address,
+        start=r"(?<![\w:])",
+        end=r"(?!:?\w)(?!\.\d)",
+    ),
     _format(
         "date",
         _YEAR + r"(?P<mark>[-/])(?P<month>\d\d?)(?P=mark)(?P<day>\d\d?)",
@@ -208,7 +232,7 @@ FORMATS = (
     _format("date", r"(?P<day>\d\d?)(?P<mark>[./])(?P<month>\d\d?)(?P=mark)" + _YEAR, _date),
     _format("date", rf"(?P<month>{_MONTH}) (?P<day>\d\d?),? {_YEAR}", _date),
     _format("date", rf"(?P<day>\d\d?) (?P<month>{_MONTH}) {_YEAR}", _date),
-    _format("phone", r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}", _phone),
+    _format("phone", r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[ .-]\d{3}[.-])\d{4}", _phone),
     _format("phone", r"\+1[ .-]?\d{3}[ .-]?\d{3}[ .-]?\d{4}", _phone),
     _format("phone", r"\+[2-9](?:[ .-]?\(?\d\)?){6,13}[ .-]?\d", _phone),
 )

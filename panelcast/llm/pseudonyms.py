@@ -1,6 +1,6 @@
 """Replacing private values by keyed pseudonyms of the same format.
 
-Card and account numbers, social security and phone numbers, IPv4 addresses and dates are validated
+Card and account numbers, social security and phone numbers, IP addresses and dates are validated
 and then permuted among the valid values of their kind; e-mail addresses and secrets are permuted
 character class by character class. A pseudonym depends on the value and the secret alone, so equal
 values stay linked across documents, partitions and runs, with no table of values and no shuffle.
