@@ -8,10 +8,12 @@ merged. The span is then verified by its edit distance to the template, word by
 Texts are read once and never shuffled; only the matches are.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from panelcast.columns import with_evaluated
 from panelcast.llm.documents import row_key, whole_text
@@ -19,7 +21,6 @@ from panelcast.llm.license_templates import TEMPLATES, Template
 from panelcast.llm.words import split_words, words_of
 from panelcast.operators.skew import lookup_table
 from panelcast.partitioning import spread
-from panelcast.sources.tables import small_table
 from panelcast.workspace import stored
 
 DEFAULT_GRAM_WORDS = 4
@@ -75,7 +76,7 @@ def _match_grams(texts: DataFrame, templates: list[list[str]], gram_words: int)
         for template, (words, size) in enumerate(zip(templates, sizes))
         for first in range(len(words) - size + 1)
     ]
-    grams = small_table(texts.sparkSession, grams, "template int, first int, gram array<string>")
+    grams = _constant(texts.sparkSession, grams, "template int, first int, gram array<string>")
     grams = grams.withColumn("hash", F.xxhash64(*(F.get("gram", i) for i in range(min(sizes)))))
 
     # The empty word in front gives each document its extra row, and matches nothing.
@@ -159,4 +160,12 @@ def _template_facts(
         "template int, label string, min_similarity double, drift int, "
         "letters map<string, string>, spelling string"
     )
-    return small_table(spark, rows, schema)
+    return _constant(spark, rows, schema)
+
+
+def _constant(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """Rows as one literal of the plan, which the JVM expands by itself."""
+    fields = StructType.fromDDL(schema)
+    records = json.dumps([dict(zip(fields.names, row)) for row in rows])
+    parsed = F.from_json(F.lit(records), ArrayType(fields), {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
