@@ -21,8 +21,8 @@ from panelcast.workspace import stored
 DEFAULT_BLOCK_CHARS = 2048
 IGNORED_CHARACTERS = " \t\n\x0b\x0c\r"
 
-# Values that a sample shows to be common are named from a broadcast list of at most this length.
-# Any other value takes the sort, and holds about one in this many rows at most.
+# A value that fills one in this many rows of a sample is common, so there cannot be more of them.
+# Those are named from a broadcast list, and any other value takes the sort.
 MAX_COMMON_VALUES = 4096
 _SAMPLE_SHARE = 0.02
 _COMMON_IN_SAMPLE = 5
@@ -108,8 +108,10 @@ def _name(values: DataFrame, sample: DataFrame) -> DataFrame:
 
 
 def _common_values(sample: DataFrame) -> DataFrame:
-    counted = sample.groupBy("value").count().where(F.col("count") >= _COMMON_IN_SAMPLE)
-    common = counted.orderBy(F.desc("count"), "value").limit(MAX_COMMON_VALUES)
+    """The common values and their names. Each task decides alone, so only those few ever meet."""
+    counted = sample.groupBy("value").count()
+    share = counted.agg(F.sum("count") / MAX_COMMON_VALUES).scalar()
+    common = counted.where(F.col("count") >= F.greatest(share, F.lit(_COMMON_IN_SAMPLE)))
     in_order = common.agg(F.array_sort(F.collect_list("value")).alias("values"))
     ranked = in_order.select(F.posexplode("values").alias("rank", "value"))
     return ranked.select("value", (-1 - F.col("rank")).cast("bigint").alias("name"))

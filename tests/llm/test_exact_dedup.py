@@ -31,6 +31,15 @@ def test_names_tell_apart_texts_that_share_most_blocks(spark):
     assert_same_rows(found, [line[:-1] for line in by_hand(rows)])
 
 
+def test_only_values_with_a_large_share_are_named_from_the_list(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "MAX_COMMON_VALUES", 5)
+    texts = ["hot"] * 10_000 + [f"warm{n % 20}" for n in range(20_000)]
+    named = exact_dedup.name_texts(documents(spark, enumerate(texts)))
+    sizes = named.groupBy("identity.name").count().collect()
+    assert [rows for name, rows in sizes if name < 0] == [10_000]
+    assert [rows for name, rows in sizes if name >= 0] == [1000] * 20
+
+
 def test_odd_rows_are_each_reported_and_one_of_each_text_stays(spark):
     rows = [*odd_rows(), (1, "a\xa0"), (2, "A"), (None, " a"), (3, "a "), *[(None, "only")] * 2]
     table, expected = documents(spark, rows), by_hand(rows)
