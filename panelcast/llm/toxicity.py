@@ -36,6 +36,7 @@ _WORD_VALUE, _PAIR_VALUE = 4.0, 2.0
 # A feature reaches half its value at this share of a text's words.
 _HALF_VALUE_SHARE = 0.03
 _PRIOR_EXAMPLES, _PRIOR_TOXIC = 10, 1
+_SPARE_EXAMPLES = 100
 _INTERCEPT = -1
 
 
@@ -81,9 +82,7 @@ def train(
     ids and labels are ignored, labels that disagree are averaged, and copies of a labelled text
     count once. Without any example, every text gets the same low score.
     """
-    marks = labels.select(doc_id(), F.col("toxic").cast("double")).dropna()
-    marks = marks.groupBy("doc_id").agg(F.avg("toxic").alias("label"))
-    chosen = marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    chosen = choose_labels(labels, max_examples)
     examples = documents.select(doc_id(), text_bytes()).join(F.broadcast(chosen), "doc_id")
     examples = stored(examples.select("text", "label").distinct(), "examples")
     shards = -(-(examples.agg(F.sum(F.length("text"))).first()[0] or 1) // shard_bytes)
@@ -104,6 +103,20 @@ def train(
     return ToxicityModel(features[1:], totals[1:] / counts[0], float(totals[0] / counts[0]))
 
 
+def choose_labels(labels: DataFrame, max_examples: int) -> DataFrame:
+    """The ``max_examples`` labelled ids with the smallest hashes, each with its mean ``label``.
+
+    The hashes are uniform, so the number of ids says below which value the smallest lie. Only those
+    are shuffled and meet in one task, however many labels there are.
+    """
+    marks = labels.select(doc_id(), F.col("toxic").cast("double")).dropna()
+    ids = marks.agg(F.approx_count_distinct("doc_id")).scalar()
+    draw = F.xxhash64("doc_id")
+    likely = marks.where((draw / 2.0**64 + 0.5) * ids <= 2 * max_examples + _SPARE_EXAMPLES)
+    means = likely.groupBy("doc_id").agg(F.avg("toxic").alias("label"))
+    return means.orderBy(draw, "doc_id").limit(max_examples)
+
+
 def score_documents(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """For every row: ``doc_id``, and a ``score`` from 0 to 1 that depends on its text alone.
 

@@ -62,6 +62,13 @@ def test_word_order_is_learnt_across_shards_with_few_weights(spark, tmp_path):
     assert_same_rows(kept.select("doc_id"), [(n,) for n, score in scores if score < 0.5])
 
 
+@pytest.mark.parametrize("wanted", [1, 300, 9000])
+def test_the_smallest_hashes_are_chosen_even_if_one_id_has_most_labels(spark, wanted):
+    marks = labels(spark, [(n, 0) for n in range(5000)] + [(7, 0)] * 50_000)
+    ids = spark.range(5000).orderBy(F.xxhash64("id")).limit(wanted)
+    assert_same_rows(toxicity.choose_labels(marks, wanted), [(n, 0.0) for (n,) in ids.collect()])
+
+
 @pytest.mark.parametrize("marks", [[], [(1, 0)], [(2, 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, marks):
     table = documents(spark, [(1, "some words"), (2, None)])
