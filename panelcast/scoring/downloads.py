@@ -46,13 +46,17 @@ def write_downloads(uploads: DataFrame, scored: DataFrame, output: str) -> None:
     write_parquet(index.sortWithinPartitions("request_id"), f"{output}/index")
 
 
-def read_downloads(spark: SparkSession, output: str) -> DataFrame:
-    """Every written record: ``request_id``, ``position``, and its own ``header`` and ``fields``."""
+def read_downloads(spark: SparkSession, output: str, only: Column | None = None) -> DataFrame:
+    """Every written record: ``request_id``, ``position``, and its own ``header`` and ``fields``.
+
+    Args:
+        only: A condition on ``layout`` and ``part``, which says which files to open.
+    """
 
     def own(name: str) -> Column:
         return F.slice(name, len(_PLACE) + 1, F.array_size(name))
 
-    return read_csv_groups(spark, f"{output}/scored", "layout").withColumns(
+    return read_csv_groups(spark, f"{output}/scored", "layout", only).withColumns(
         {
             "request_id": F.col("fields")[0].cast("bigint"),
             "position": F.col("fields")[1].cast("int"),
@@ -69,7 +73,7 @@ def download(spark: SparkSession, output: str, request_id: int) -> str:
     if entry is None:
         raise ValueError(f"request {request_id} is not an accepted upload")
     in_file = (F.col("layout") == entry.layout) & (F.col("part") == str(entry.part))
-    records = read_downloads(spark, output).where(in_file & of_request)
+    records = read_downloads(spark, output, in_file).where(of_request)
     lines = sorted(records.select("position", *map(csv_line, ("header", "fields"))).collect())
     return "".join(f"{line}\n" for line in (lines[0][1], *(fields for *_, fields in lines)))
 

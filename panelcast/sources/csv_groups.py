@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import stack
-from panelcast.sources import files
+from panelcast.sources import files, mounted_groups
 from panelcast.sources.csv_text import csv_line, decode_csv, explode_records
 from panelcast.sources.tables import small_table
 from panelcast.workspace import stored
@@ -38,12 +38,13 @@ def write_csv_groups(
     lines = stored(lines, "csv-lines")
     sizes = lines.groupBy(key).agg(F.sum(F.octet_length("line") + 1).alias("bytes"))
     parts = F.coalesce(F.ceil(F.col("bytes") / file_bytes), F.lit(1)).alias("parts")
-    groups = stored(headers.join(sizes, key, "left").select(key, "header", parts), "csv-groups")
+    groups = headers.join(sizes, key, "left").select(key, "header", "bytes", parts)
+    groups = stored(groups, "csv-groups")
 
     every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
     first_lines = groups.select(key, every_part, csv_line(F.col("header")).alias("line"))
     own_part = F.pmod("unit", "parts")
-    placed = lines.join(groups.drop("header"), key).withColumn("part", own_part)
+    placed = lines.join(groups.select(key, "parts"), key).withColumn("part", own_part)
     tasks = max(
         records.sparkSession.sparkContext.defaultParallelism,
         int(records.sparkSession.conf.get("spark.sql.shuffle.partitions")),
@@ -51,16 +52,33 @@ def write_csv_groups(
     # A header has none of the order's columns, and nulls sort first.
     dealt = stack([first_lines, placed]).repartition(tasks, key, "part")
     ordered = dealt.sortWithinPartitions(key, "part", *order).select(key, "part", "line")
-    ordered.write.mode("overwrite").partitionBy(key, "part").text(path)
-    return groups.drop("header")
+    if mounted_groups.is_mounted(records.sparkSession, path):
+        index = groups.select(key, every_part, (F.col("bytes") / F.col("parts")).alias("bytes"))
+        mounted_groups.write_texts(index, ordered, key, path)
+    else:
+        ordered.write.mode("overwrite").partitionBy(key, "part").text(path)
+    return groups.select(key, "parts")
 
 
-def read_csv_groups(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """Every record's ``key``, ``part``, ``header`` and ``fields``; the first two are text."""
-    schema = f"value string, {key} string, part string"
-    if any(name.startswith(f"{key}=") for name in files.list_names(spark, path)):
-        texts = spark.read.schema(schema).text(path, wholetext=True)
-    else:
-        texts = small_table(spark, [], schema)
+def read_csv_groups(
+    spark: SparkSession, path: str, key: str, only: Column | None = None
+) -> DataFrame:
+    """Every record's ``key``, ``part``, ``header`` and ``fields``; the first two are text.
+
+    Args:
+        only: A condition on the first two, which says which files to open; by default all.
+    """
+    texts = _read_texts(spark, path, key, F.lit(True) if only is None else only)
     documents = decode_csv(texts, F.col("value")).drop("value")
     return explode_records(documents).drop("record_no")
+
+
+def _read_texts(spark: SparkSession, path: str, key: str, wanted: Column) -> DataFrame:
+    if mounted_groups.is_mounted(spark, path):
+        indexed = mounted_groups.read_texts(spark, path, key, wanted)
+        if indexed is not None:
+            return indexed
+    schema = f"value string, {key} string, part string"
+    if any(name.startswith(f"{key}=") for name in files.list_names(spark, path)):
+        return spark.read.schema(schema).text(path, wholetext=True).where(wanted)
+    return small_table(spark, [], schema)

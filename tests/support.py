@@ -2,6 +2,7 @@
 
 import io
 import math
+import uuid
 from collections.abc import Iterable, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import date
@@ -91,3 +92,18 @@ def session_settings(spark: SparkSession, settings: dict[str, str]):
 def month_number(number: int) -> date:
     """Months counted from January 2020."""
     return date(2020 + number // 12, number % 12 + 1, 1)
+
+
+@contextmanager
+def tasks_by_stage(spark: SparkSession):
+    """Gives a list that afterwards holds the number of tasks of each stage of the jobs within."""
+    context, group, tasks = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield tasks
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    for job in tracker.getJobIdsForGroup(group):
+        stages = map(tracker.getStageInfo, tracker.getJobInfo(job).stageIds)
+        tasks += [stage.numTasks for stage in stages if stage is not None]
