@@ -244,3 +244,14 @@ def test_long_groups_are_numbered_piece_by_piece(spark):
     numbered = number_in_groups(rows, ordering, "number", piece_rows=50)
     assert PIECE in plan_of(numbered)
     assert_same_rows(numbered, rows.withColumn("number", F.row_number().over(ordering.window())))
+
+
+@pytest.mark.parametrize("long_series", [0, 1])
+def test_more_rows_make_more_tasks_and_not_larger_ones(spark, long_series):
+    number = F.col("id")
+    key = F.when(number % 10 < long_series, -1).otherwise(number % 9973)
+    rows = spark.range(4_000_000).select(key.alias("key"), "id", (number % 7).alias("y"))
+    featured = add_features(rows, Series("key", "id"), Recipe("y", windows=(6, 500)))
+    sizes = featured.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert sizes.sum() == 4_000_000
+    assert sizes.median() < 300_000
